@@ -54,22 +54,15 @@ def near_duplicates(
 
 def _candidate_pairs(items: DataFrame, max_edits: int) -> DataFrame:
     signatures = _covering_signatures(items, max_edits)
-    # One member beyond the limit shows that a bucket is crowded. Spark applies this limit before
-    # the shuffle too, so no task receives a large bucket.
-    place = F.row_number().over(Window.partitionBy("bucket").orderBy("item"))
-    buckets = (
-        signatures.withColumn("place", place)
-        .where(F.col("place") <= CROWDED + 1)
-        .groupBy("bucket")
-        .agg(F.collect_list("item").alias("items"))
+    # Each text meets those before it in its bucket. One member beyond the limit shows that the
+    # bucket is crowded; Spark drops later ones before the shuffle, so no task receives them all.
+    so_far = Window.partitionBy("bucket").orderBy("item").rowsBetween(Window.unboundedPreceding, 0)
+    meetings = signatures.withColumns(
+        {"place": F.row_number().over(so_far), "met": F.collect_list("item").over(so_far)}
     )
-    buckets = materialize(buckets.where(F.size("items") > 1), "buckets")
-    pairs = (
-        buckets.where(F.size("items") <= CROWDED)
-        .select(F.explode("items").alias("a"), "items")
-        .select("a", F.explode("items").alias("b"))
-    )
-    crowded = buckets.where(F.size("items") > CROWDED).select("bucket")
+    meetings = materialize(meetings.where(F.col("place").between(2, CROWDED + 1)), "meetings")
+    pairs = meetings.select(F.explode("met").alias("a"), F.col("item").alias("b"))
+    crowded = meetings.where(F.col("place") > CROWDED).select("bucket")
     if not crowded.isEmpty():
         members = spread_join(signatures, materialize(crowded, "crowded"), ["bucket"], "left_semi")
         remaining = items.join(members.select("item").distinct(), "item", "left_semi")

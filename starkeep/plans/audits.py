@@ -23,6 +23,7 @@ from starkeep.plans.model import (
     FACTS,
     LINE_COLUMNS,
     LINE_KEY,
+    LINE_MEASURES,
     NAME_WIDTH,
     PRICE,
     PRODUCTS,
@@ -82,7 +83,7 @@ def source_key_problems(source: Tables) -> DataFrame:
     customers, lines = extracts.customers(source), source["src_order_details"]
     problems = {
         "src_customers": integrity.key_problems(customers, CUSTOMERS.ids, CUSTOMERS.attributes),
-        "src_order_details": integrity.key_problems(lines, LINE_KEY, ["unit_price", "quantity"]),
+        "src_order_details": integrity.key_problems(lines, LINE_KEY, LINE_MEASURES),
     }
     return _stacked(problems, "source_table").select(
         "source_table", *CUSTOMERS.ids, *LINE_KEY, "problem", "row_count", "variants"
@@ -140,7 +141,7 @@ def reconcile_daily_totals(source: Tables, warehouse: Tables) -> DataFrame:
 
     lines = source["src_order_details"].distinct()
     days = source["src_orders"].select("order_id", date_key("order_date").alias("date_key"))
-    given = totals(lines, "order_id", "unit_price", "quantity").toDF("order_id", *given_figures)
+    given = totals(lines, "order_id", *LINE_MEASURES).toDF("order_id", *given_figures)
     stored = totals(warehouse["fact_orders"], "order_date_key", PRICE, QUANTITY)
     return (
         given.join(days.dropna(), "order_id")

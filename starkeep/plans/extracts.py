@@ -84,27 +84,26 @@ def products(source: Tables) -> DataFrame:
     return shaped.select(*PRODUCTS.source_columns)
 
 
-def orders(source: Tables, calendar: Calendar) -> DataFrame:
+def dated_orders(orders: DataFrame, calendar: Calendar) -> DataFrame:
     """The order headers within the calendar, with their customer id and date key."""
-    dated = source["src_orders"].where(calendar.covers("order_date"))
+    dated = orders.where(calendar.covers("order_date"))
     return dated.select("order_id", customer_id(), date_key("order_date").alias("order_date_key"))
 
 
 def keyed_lines(
-    source: Tables,
+    lines: DataFrame,
+    orders: DataFrame,
     keys_from: Tables,
     calendar: Calendar = DEFAULT_CALENDAR,
     all_versions: bool = False,
 ) -> DataFrame:
-    """The order lines that have an order within the calendar, a customer and a product, with
-    the current keys that the dimensions of `keys_from` give them.
+    """The lines that have an order within the calendar, a customer and a product, with their keys.
 
-    Customers are looked up once per order, before orders meet their lines.
+    The keys are the current ones in the dimensions of `keys_from`. Customers are looked up once
+    per order, before orders meet their lines.
     """
-    lines = source["src_order_details"]
-    headers = lookup_key(
-        orders(source, calendar), keys_from["dim_customers"], CUSTOMERS, all_versions=all_versions
-    )
+    headers = dated_orders(orders, calendar)
+    headers = lookup_key(headers, keys_from["dim_customers"], CUSTOMERS, all_versions=all_versions)
     keyed = lookup_key(lines, keys_from["dim_products"], PRODUCTS, all_versions=all_versions)
     return spread_join(keyed, headers.drop("customer_id"), ["order_id"], like=lines)
 
@@ -115,15 +114,16 @@ def facts(
     calendar: Calendar = DEFAULT_CALENDAR,
     all_versions: bool = False,
 ) -> DataFrame:
-    """`keyed_lines` as fact rows. Repeated and conflicting lines are still there."""
-    return keyed_lines(source, keys_from, calendar, all_versions).select(*fact_columns())
+    """The source's `keyed_lines` as fact rows. Repeated and conflicting lines are still there."""
+    lines, orders = source["src_order_details"], source["src_orders"]
+    return keyed_lines(lines, orders, keys_from, calendar, all_versions).select(*fact_columns())
 
 
 def lines_with_optional_keys(
-    lines: DataFrame, headers: DataFrame, keys_from: Tables, calendar: Calendar = DEFAULT_CALENDAR
+    lines: DataFrame, orders: DataFrame, keys_from: Tables, calendar: Calendar = DEFAULT_CALENDAR
 ) -> DataFrame:
     """Every line with its three current keys, each null if it can't be found."""
-    headers = headers.select("order_id", customer_id(), order_date_key(calendar))
+    headers = orders.select("order_id", customer_id(), order_date_key(calendar))
     headers = lookup_key(headers, keys_from["dim_customers"], CUSTOMERS, "left").drop("customer_id")
     keyed = lookup_key(lines, keys_from["dim_products"], PRODUCTS, "left")
     joined = spread_join(keyed, headers, ["order_id"], "left", like=lines)
@@ -134,8 +134,8 @@ def lines_with_unknown_members(
     source: Tables, keys_from: Tables, calendar: Calendar = DEFAULT_CALENDAR
 ) -> DataFrame:
     """Every order line with its three keys; a failed lookup gives the unknown member's key."""
-    lines, headers = source["src_order_details"], source["src_orders"]
-    keyed = lines_with_optional_keys(lines, headers, keys_from, calendar)
+    lines, orders = source["src_order_details"], source["src_orders"]
+    keyed = lines_with_optional_keys(lines, orders, keys_from, calendar)
     return keyed.fillna(UNKNOWN_KEY, LOOKED_UP)
 
 
@@ -146,7 +146,8 @@ def lines_as_of_order_date(
     lines = source["src_order_details"]
     customer_periods = timeline(keys_from["dim_customers"], CUSTOMERS, calendar)
     product_periods = timeline(keys_from["dim_products"], PRODUCTS, calendar)
-    headers = lookup_as_of(orders(source, calendar), customer_periods, CUSTOMERS, "order_date_key")
+    headers = dated_orders(source["src_orders"], calendar)
+    headers = lookup_as_of(headers, customer_periods, CUSTOMERS, "order_date_key")
     dated = spread_join(lines, headers.drop("customer_id"), ["order_id"])
     keyed = lookup_as_of(dated, product_periods, PRODUCTS, "order_date_key", like=lines)
     return keyed.select(*LINE_COLUMNS, "order_date_key", "customer_key", "product_key")

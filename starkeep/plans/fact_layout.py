@@ -7,6 +7,7 @@ months it touches. Any other fact table is rewritten whole.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -46,14 +47,18 @@ def change_facts(
     With `by_month` the result is stored by month even if the table wasn't.
     """
     state = table.state()
+
+    def read(names: set[str]) -> DataFrame:
+        folders = [folder for name, folder in state.parts.items() if name in names]
+        return table.read_folders(folders, state.schema)
+
     months = _month_parts(state)
     touched = set(state.parts) - months
     if months:
-        changed = removed.select(_month_part()).union(added.select(_month_part())).distinct()
-        touched.update(name for (name,) in changed.collect())
-    folders = [folder for name, folder in state.parts.items() if name in touched]
-    stored = table.read_folders(folders, state.schema)
-    rows = stored.join(removed, list(FACTS.keys), "left_anti").unionByName(added)
+        # Rows that were appended since the last change are filed under their months as well.
+        dated = (rows.select(_month_part()) for rows in (removed, added, read(touched)))
+        touched |= {name for (name,) in reduce(DataFrame.union, dated).distinct().collect()}
+    rows = read(touched).join(removed, list(FACTS.keys), "left_anti").unionByName(added)
     if months or by_month:
         table.replace_parts(touched, rows, _month_part(), label, notes)
     else:

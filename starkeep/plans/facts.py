@@ -27,7 +27,7 @@ from starkeep.operators.actions import (
 from starkeep.operators.integrity import CONFLICTING, one_row_per_key
 from starkeep.operators.skew import spread_join
 from starkeep.plans import extracts, fact_layout
-from starkeep.plans.model import FACTS, LINE_KEY, QUANTITY, Load, Tables, revenue
+from starkeep.plans.model import FACTS, LINE_KEY, LINE_MEASURES, QUANTITY, Load, Tables, revenue
 from starkeep.plans.warehouse import Warehouse
 from starkeep.session import concurrently
 from starkeep.sources.scratch import materialize
@@ -116,10 +116,13 @@ def append_new_facts(source: Tables, warehouse: Warehouse, load: Load) -> None:
     product_ids = warehouse["dim_products"].select("product_key", "product_id")
     stored = table.read(state.number).select("order_id", "product_key")
     loaded = spread_join(stored, product_ids, ["product_key"]).select(*LINE_KEY).distinct()
-    lines = extracts.keyed_lines(source, warehouse, load.calendar)
-    unloaded = spread_join(lines, loaded, LINE_KEY, "left_anti", like=source["src_order_details"])
-    new = one_row_per_key(unloaded.select(*extracts.fact_columns()), FACTS.keys, FACTS.measures)
-    written = _write_and_quarantine(new.withColumn(merge.STORED, F.lit(False)), warehouse, load)
+    lines = one_row_per_key(source["src_order_details"], LINE_KEY, LINE_MEASURES)
+    lines = lines.join(loaded.withColumn("loaded", F.lit(True)), list(LINE_KEY), "left")
+    # Keys are looked up only for the few lines that are left.
+    left = materialize(lines.where(F.isnull("loaded") | F.col(CONFLICTING)), "unloaded-lines")
+    keyed = extracts.keyed_lines(left, source["src_orders"], warehouse, load.calendar)
+    new = keyed.select(*extracts.fact_columns(), CONFLICTING, F.lit(False).alias(merge.STORED))
+    written = _write_and_quarantine(new, warehouse, load)
     appended = {f"{name}-{state.number + 1}": folder for name, folder in written.items()}
     table.publish({**state.parts, **appended}, table.schema)
 

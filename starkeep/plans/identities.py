@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from starkeep.functions.dates import date_key
 from starkeep.functions.logic import decode, first_label
 from starkeep.functions.text import bounded, match_form, null_if_empty
-from starkeep.operators.components import connected_groups
+from starkeep.operators.components import connected_groups, links_by_shared_key
 from starkeep.operators.dimension import START
 from starkeep.operators.similarity import near_duplicates
 from starkeep.operators.skew import spread_join
@@ -130,19 +130,22 @@ def match_ids(
     model, claims = concurrently(
         records.sparkSession, lambda: learn_model(records), lambda: _claims(_features(records))
     )
-    keys = claims.groupBy(*_KEY).agg(F.count("*").alias("ids"), F.min("customer_id").alias("b"))
-    keys = materialize(keys, "claimed-keys")
-    shared = keys.where(F.col("ids") > 1)
-    for side in ("who", "place"):
-        shared = _with_chance(shared, keys, side, model.ids)
-
+    shared = claims.groupBy(*_KEY).agg(F.count("*").alias("ids")).where(F.col("ids") > 1)
+    shared = materialize(shared, "shared-keys")
+    who, place = concurrently(
+        records.sparkSession,
+        lambda: _other_holders(shared, claims, "who"),
+        lambda: _other_holders(shared, claims, "place"),
+    )
     # Of the other ids that share an id's key, so many are expected to be its own company's, and
     # so many to do so by chance.
     duplicates = duplicates_per_id * decode("rule", model.agreement)
-    strangers = model.ids * F.col("who_chance") * F.col("place_chance")
-    convincing = shared.where(duplicates >= min_probability * (duplicates + strangers))
-    members = spread_join(claims, materialize(convincing.select(*_KEY, "b"), "convincing"), _KEY)
-    links = members.select(F.col("customer_id").alias("a"), "b")
+    strangers = F.col("who_holders") * F.col("place_holders") / max(model.ids, 1)
+    convincing = who.join(place, list(_KEY)).where(
+        duplicates >= min_probability * (duplicates + strangers)
+    )
+    members = spread_join(claims, materialize(convincing.select(*_KEY), "convincing"), _KEY)
+    links = links_by_shared_key(materialize(members, "members"), "customer_id", _KEY)
     return connected_groups(records.select("customer_id"), links)
 
 
@@ -196,7 +199,7 @@ def _features(records: DataFrame) -> DataFrame:
 
 
 def _claims(features: DataFrame) -> DataFrame:
-    """The distinct keys (`rule`, `who`, `place`) that each id has held.
+    """The distinct keys (`rule`, `who`, `place`) that each id has held, with the values hashed.
 
     Of two names in a city that differ only by typing errors, holders of one also claim the other.
     """
@@ -212,20 +215,23 @@ def _claims(features: DataFrame) -> DataFrame:
     named = features.select("customer_id", "city", "name")
     mistyped = spread_join(named, spellings, ["city", "name"])
     mistyped = mistyped.select("customer_id", F.lit("name_and_city"), "who", "city")
-    return materialize(own.union(mistyped).distinct(), "claims")
+    hashed = {side: F.xxhash64(side) for side in ("who", "place")}
+    return materialize(own.union(mistyped).withColumns(hashed).distinct(), "claims")
 
 
-def _with_chance(shared: DataFrame, keys: DataFrame, side: str, all_ids: int) -> DataFrame:
-    """Add `<side>_chance`: the share of all ids that hold a key's value apart from that key.
+def _other_holders(shared: DataFrame, claims: DataFrame, side: str) -> DataFrame:
+    """Each shared key with `<side>_holders`: how many unrelated ids are taken to hold its value.
 
-    For a value that no one else holds, it goes by how often values of its kind are held twice.
+    They are the ids that hold the value but not the key, less one, which may be the company itself
+    after a move. If none is left, the figure is the share of all values that recur in that way.
     """
-    holders = keys.groupBy("rule", side).agg(
-        F.sum("ids").alias("holders"), (F.count("*") > 1).alias("reused")
-    )
-    reuse = (F.count_if("reused") + 1) / (F.count("*") + 2)
-    per_rule = F.broadcast(holders.groupBy("rule").agg(reuse.alias("reuse")))
-    counted = spread_join(shared, holders.drop("reused"), ["rule", side], like=keys)
-    others = F.greatest(F.col("holders") - F.col("ids"), "reuse")
-    chance = (others / max(all_ids, 1)).alias(f"{side}_chance")
-    return counted.join(per_rule, "rule").select(*shared.columns, chance)
+    value, key = ["rule", side], F.xxhash64(*_KEY)
+    ids = F.count_distinct("customer_id")
+    recurs = (ids > 1) & (F.min(key) != F.max(key))
+    holders = claims.groupBy(*value).agg(ids.alias("holders"), recurs.alias("recurs"))
+    holders = materialize(holders, "holders")
+    rate = (F.count_if("recurs") + 1) / (F.count("*") + 2)
+    per_rule = F.broadcast(holders.groupBy("rule").agg(rate.alias("rate")))
+    unrelated = F.greatest(F.col("holders") - F.col("ids") - 1, "rate")
+    counted = spread_join(shared, holders.where(F.col("holders") > 1), value).join(per_rule, "rule")
+    return counted.select(*_KEY, unrelated.alias(f"{side}_holders"))

@@ -44,7 +44,8 @@ FACTS = Fact(
 
 # An order line as the source identifies and stores it.
 LINE_KEY = ("order_id", "product_id")
-LINE_COLUMNS = (*LINE_KEY, "unit_price", "quantity")
+LINE_MEASURES = ("unit_price", "quantity")
+LINE_COLUMNS = (*LINE_KEY, *LINE_MEASURES)
 
 
 class Tables(Protocol):

@@ -74,12 +74,15 @@ def replay_snapshots(
 
     rows = archive.select(date_key("snapshot_date").alias(START), *extracts.customer_columns())
     replayed = replay.apply_snapshots(dim, rows, days, CUSTOMERS, withdrawn, after.spent_key)
-    unusable = unusable_rows(rows, replayed.conflicts).withColumnRenamed(START, "snapshot_day")
-    quarantine = warehouse.quarantine("customer_snapshots")
+
+    def write_quarantine() -> None:
+        quarantine = warehouse.quarantine("customer_snapshots")
+        if label is None or quarantine.state().label != label:
+            unusable = unusable_rows(rows, replayed.conflicts).withColumnRenamed(START, "day")
+            quarantine.replace_parts(map(str, days), unusable, F.col("day"), label)
+
     folder, _ = concurrently(
-        warehouse.spark,
-        lambda: table.write(replayed.dimension),
-        lambda: quarantine.replace_parts(map(str, days), unusable, F.col("snapshot_day")),
+        warehouse.spark, lambda: table.write(replayed.dimension), write_quarantine
     )
     table.publish({"all": folder}, state.schema, label, {"snapshots": asdict(after)})
     return table.read()

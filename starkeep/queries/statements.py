@@ -39,7 +39,8 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def named_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders within the calendar, published as the view `dated_orders` and read by SQL."""
-    publish_view(extracts.orders(Source(spark, data_dir), DEFAULT_CALENDAR), "dated_orders")
+    orders = Source(spark, data_dir)["src_orders"]
+    publish_view(extracts.dated_orders(orders, DEFAULT_CALENDAR), "dated_orders")
     return spark.sql("SELECT order_id, customer_id, order_date_key FROM dated_orders")
 
 

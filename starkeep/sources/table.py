@@ -95,6 +95,8 @@ class Table:
         kept = {name: path for name, path in self.state().parts.items() if name not in dropped}
         # Rebalancing gives a small part one file and spreads a huge part over many tasks.
         written = self.write_parts(rows.withColumn(_PART, part).hint("rebalance", _PART), _PART)
+        if displaced := sorted(kept.keys() & written.keys()):
+            raise ValueError(f"rows fall into parts that were to be kept: {', '.join(displaced)}")
         self.publish({**kept, **written}, rows.schema, label, notes)
 
     def write(self, rows: DataFrame) -> str:

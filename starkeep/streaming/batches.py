@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,8 @@ STATE_SETTINGS = {
     ),
 }
 
+_STARTING = threading.Lock()
+
 
 def start_batches(
     stream: DataFrame,
@@ -45,9 +48,11 @@ def start_batches(
         .option("checkpointLocation", warehouse.stream_checkpoint(name))
         .trigger(**trigger)
     )
-    unset = {key: value for key, value in STATE_SETTINGS.items() if not spark.conf.get(key, None)}
-    with temporary_settings(spark, unset):
-        return writer.start()
+    # A query copies the session's settings when it starts.
+    with _STARTING:
+        unset = {name: v for name, v in STATE_SETTINGS.items() if not spark.conf.get(name, None)}
+        with temporary_settings(spark, unset):
+            return writer.start()
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
