@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import io
 import os
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -14,11 +17,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from starkeep.operators import skew
+from starkeep.session import temporary_settings
 from starkeep.sources.schemas import EXTRACT, FEEDS, SCHEMAS
 from starkeep.sources.scratch import literal_rows
 
 INPUT_TABLES = (*EXTRACT, *FEEDS, "dim_products", "dim_customers", "fact_orders")
 
+# Settings under which even tiny tables are shuffled, and into several partitions.
+UNCOALESCED_SHUFFLES = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def data_folder(name: str) -> str:
     """One of the data sets under TEST_DATA_DIR."""
@@ -66,21 +77,40 @@ def database(folder: str) -> duckdb.DuckDBPyConnection:
 
 def assert_matches_sql(frame: DataFrame, sql: str, folder: str, ignore: Sequence[str] = ()) -> None:
     """Assert the same column names and types, and the same rows as often, apart from `ignore`."""
+    compared = ", ".join(f'"{name}"' for name in frame.columns if name not in ignore)
     with database(folder) as db:
         db.register("from_spark", frame.toArrow())
         db.execute("CREATE TABLE actual AS SELECT * FROM from_spark")
         db.execute(f"CREATE TABLE expected AS {sql}")
-        actual, expected = (
-            [column[:2] for column in db.sql(f"DESCRIBE {name}").fetchall()]
-            for name in ("actual", "expected")
-        )
-        assert actual == expected, f"columns {actual} instead of {expected}"
-        compared = ", ".join(f'"{name}"' for name in frame.columns if name not in ignore)
-        surplus, missing = (
-            db.sql(f"SELECT {compared} FROM {one} EXCEPT ALL SELECT {compared} FROM {other}").fetchall()
-            for one, other in (("actual", "expected"), ("expected", "actual"))
-        )
-        assert not surplus and not missing, (
-            f"{len(surplus)} surplus rows, such as {surplus[:3]}; "
-            f"{len(missing)} missing rows, such as {missing[:3]}"
-        )
+
+        def columns(name: str) -> list[tuple]:
+            return [column[:2] for column in db.sql(f"DESCRIBE {name}").fetchall()]
+
+        def only_in(one: str, other: str) -> list[tuple]:
+            difference = f"SELECT {compared} FROM {one} EXCEPT ALL SELECT {compared} FROM {other}"
+            return db.sql(difference).fetchall()
+
+        assert columns("actual") == columns("expected")
+        surplus, missing = only_in("actual", "expected"), only_in("expected", "actual")
+    assert not surplus and not missing, (
+        f"{len(surplus)} surplus rows, such as {surplus[:3]}; "
+        f"{len(missing)} missing rows, such as {missing[:3]}"
+    )
+
+
+def physical_plan(frame: DataFrame) -> str:
+    printed = io.StringIO()
+    with redirect_stdout(printed):
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+@contextmanager
+def as_if_huge(spark: SparkSession) -> Iterator[None]:
+    """Make small tables take the paths of huge ones: nothing is broadcast and many keys are hot."""
+    eager = {"SAMPLE_FRACTION": 1.0, "MIN_SAMPLED_ROWS": 2, "SLICES_PER_PARTITION": 40}
+    with (
+        mock.patch.multiple(skew, **eager),
+        temporary_settings(spark, UNCOALESCED_SHUFFLES),
+    ):
+        yield
