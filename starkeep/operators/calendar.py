@@ -39,7 +39,7 @@ class Calendar:
         return as_column(moment).cast("date").between(*self.bounds())
 
     def has_key(self, key: Column | str) -> Column:
-        """Whether an int is the date key of one of the days; a join to the table without the join."""
+        """Whether an int is the date key of one of the days. It saves a join to the table."""
         within = as_column(key).between(dates.key_of(self.first), dates.key_of(self.last))
         return within & dates.is_real_day(key)
 

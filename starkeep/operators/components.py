@@ -46,8 +46,8 @@ def connected_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
 def _component_labels(links: DataFrame) -> DataFrame:
     """A `label` for every linked `node`, equal exactly within a component.
 
-    Randomised contraction (Boegeholz, Brand and Todor, 2020): each node merges into the one among
-    itself and its neighbours with the least hash. Every pass shrinks the graph by a constant
+    Local contraction (Lacki, Mirrokni and Wlodarczyk, 2018): each node merges into the node with
+    the least hash within two links. Every pass is expected to shrink the graph by a constant
     factor, so even a long chain takes only a logarithmic number of passes.
     """
     contractions: list[DataFrame] = []
@@ -73,10 +73,10 @@ def _choose_labels(links: DataFrame, seed: int) -> DataFrame:
     def ticket(end: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
 
-    offers = links.select(
-        F.explode(F.array("a", "b")).alias("node"), F.least(ticket("a"), ticket("b")).alias("best")
-    )
-    return offers.groupBy("node").agg(F.min("best")["node"].alias("label"))
+    arcs = links.union(links.select("b", "a"))
+    near = arcs.groupBy("b").agg(F.min(F.least(ticket("a"), ticket("b"))).alias("best"))
+    offers = spread_join(arcs, near, ["b"])
+    return offers.groupBy(F.col("a").alias("node")).agg(F.min("best")["node"].alias("label"))
 
 
 def _stored_links(links: DataFrame) -> DataFrame:

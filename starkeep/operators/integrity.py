@@ -44,7 +44,7 @@ def orphans(child: DataFrame, parent: DataFrame, foreign_key: Mapping[str, str])
 
 
 def one_row_per_key(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Reduce each key to one row. Where its rows differ, `conflicting` is true and values are null."""
+    """Reduce each key to one row; if its rows differ, with `conflicting` true and null values."""
     differs = any_of(
         F.count(name).between(1, F.count("*") - 1) | ~F.equal_null(F.min(name), F.max(name))
         for name in values
@@ -58,7 +58,13 @@ def key_problems(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) ->
 
     The problem is 'null_key', 'conflict' if the rows differ in `values`, or else 'repeat'.
     """
-    variants = rows.groupBy(*keys, *values).agg(F.count("*").alias("_copies"))
+    # Nearly all keys are sound, so at first only their hashes are shuffled.
+    hashed = rows.withColumn("_key_hash", F.xxhash64(*keys))
+    counted = hashed.groupBy("_key_hash").agg(F.count("*").alias("_rows"))
+    repeated = materialize(counted.where(F.col("_rows") > 1), "repeated-keys")
+    marked = spread_join(hashed, repeated, ["_key_hash"], "left")
+    suspects = marked.where(F.isnotnull("_rows") | has_null(keys))
+    variants = suspects.groupBy(*keys, *values).agg(F.count("*").alias("_copies"))
     groups = variants.groupBy(*keys).agg(
         F.sum("_copies").alias("row_count"), F.count("*").alias("variants")
     )
@@ -76,6 +82,7 @@ def key_problems(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) ->
 def unusable_rows(rows: DataFrame, conflicts: DataFrame) -> DataFrame:
     """The rows whose key holds a null or is listed in `conflicts`, each with its `reason`."""
     keys = conflicts.columns
-    conflicting = spread_join(rows, measured(conflicts, "conflicts"), keys, "left_semi")
-    reason = F.when(has_null(keys), NULL_KEY).otherwise(CONFLICT)
-    return rows.where(has_null(keys)).unionByName(conflicting).withColumn("reason", reason)
+    listed = measured(conflicts, "conflicts").withColumn(CONFLICTING, F.lit(True))
+    reason = first_label({NULL_KEY: has_null(keys), CONFLICT: F.col(CONFLICTING)})
+    marked = spread_join(rows, listed, keys, "left").select(*rows.columns, reason.alias("reason"))
+    return marked.where(F.isnotnull("reason"))

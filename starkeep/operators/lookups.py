@@ -7,10 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starkeep.functions.dates import date_key, year_of
+from starkeep.functions.dates import date_key, key_of, year_of
 from starkeep.operators.calendar import Calendar
 from starkeep.operators.dimension import END, START, Dimension, current_rows
 from starkeep.operators.skew import spread_join
+from starkeep.sources.scratch import materialize
+
+# The history of an id with more versions than this is flattened year by year.
+LONG_HISTORY = 64
 
 YEAR = "_year"
 SINCE = "_since"
@@ -58,52 +62,78 @@ def timeline(
 ) -> DataFrame:
     """Flatten each id's history into periods that don't overlap and don't cross a year's end.
 
-    A period runs from `SINCE` up to, but not on, `UNTIL` and has the key and the `carry` columns
-    of the version that holds in it. Where versions overlap, the one with the greatest start date
-    and then the greatest key holds, whatever `is_current` says.
+    A period lies in `YEAR`, runs from `SINCE` up to, but not on, `UNTIL`, and has the key and the
+    `carry` columns of the version that holds in it. Where versions overlap, the one with the
+    greatest start date and then the greatest key holds, whatever `is_current` says.
+    """
+    spans = dim.select(
+        *spec.ids,
+        F.greatest(START, F.lit(key_of(calendar.first))).alias(SINCE),
+        F.least(END, F.lit(key_of(calendar.last) + 1)).alias(UNTIL),
+        F.struct(START, spec.key, *carry).alias("version"),
+    ).where(F.col(SINCE) < F.col(UNTIL))
+
+    long = dim.groupBy(*spec.ids).count().where(F.col("count") > LONG_HISTORY).drop("count")
+    long = materialize(long, "long-histories")
+    if long.isEmpty():
+        periods = _by_year(_flattened(spans, spec.ids))
+    else:
+        # With one version per pair of days, a year's group is bounded however many there were.
+        thinned = (
+            _by_year(spread_join(spans, long, spec.ids, "left_semi"))
+            .groupBy(*spec.ids, YEAR, SINCE, UNTIL)
+            .agg(F.max("version").alias("version"))
+        )
+        short = _flattened(spread_join(spans, long, spec.ids, "left_anti"), spec.ids)
+        periods = _by_year(short).unionByName(_flattened(thinned, [*spec.ids, YEAR]))
+    carried = (F.col("version")[name].alias(name) for name in (spec.key, *carry))
+    return periods.select(*spec.ids, YEAR, SINCE, UNTIL, *carried)
+
+
+def lookup_as_of(
+    rows: DataFrame,
+    dim: DataFrame,
+    spec: Dimension,
+    day: str,
+    calendar: Calendar,
+    *,
+    carry: Sequence[str] = (),
+    like: DataFrame | None = None,
+) -> DataFrame:
+    """Add the key and `carry` columns of the version that holds on each row's date key, or nulls.
+
+    No row is multiplied, and each is compared only with its id's `timeline` of the same year.
     """
-    first_year = F.greatest(year_of(START), F.lit(calendar.first.year))
-    last_year = F.least(year_of(END), F.lit(calendar.last.year))
-    years = F.explode(F.when(first_year <= last_year, F.sequence(first_year, last_year)))
+    # Spark's size estimate ignores that periods outnumber versions, and might broadcast too many.
+    periods = materialize(timeline(dim, spec, calendar, carry), "timeline")
+    holds = (F.col(SINCE) <= F.col(day)) & (F.col(day) < F.col(UNTIL))
+    dated = rows.withColumn(YEAR, year_of(day))
+    found = spread_join(dated, periods, [*spec.ids, YEAR], "left", where=holds, like=like)
+    return found.drop(YEAR, SINCE, UNTIL)
+
+
+def _by_year(spans: DataFrame) -> DataFrame:
+    years = F.explode(F.sequence(year_of(SINCE), year_of(F.col(UNTIL) - 1)))
     clipped = {
-        SINCE: F.greatest(START, F.col(YEAR) * 10000),
-        UNTIL: F.least(END, (F.col(YEAR) + 1) * 10000),
+        SINCE: F.greatest(SINCE, F.col(YEAR) * 10000),
+        UNTIL: F.least(UNTIL, (F.col(YEAR) + 1) * 10000),
     }
-    # Keeping one version per pair of days bounds each list by the length of a year, however many
-    # versions an id has.
-    spans = (
-        dim.withColumn(YEAR, years)
-        .withColumns(clipped)
-        .where(F.col(SINCE) < F.col(UNTIL))
-        .groupBy(*spec.ids, YEAR, SINCE, UNTIL)
-        .agg(F.max(F.struct(START, spec.key, *carry)).alias("version"))
-        .groupBy(*spec.ids, YEAR)
-        .agg(F.collect_list(F.struct("version", SINCE, UNTIL)).alias("spans"))
-    )
+    return spans.withColumn(YEAR, years).withColumns(clipped)
+
+
+def _flattened(spans: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Cut the few spans of each group at all their borders, and give each piece its version."""
     borders = F.sort_array(F.array_union(f"spans.{SINCE}", f"spans.{UNTIL}"))
 
-    def period(since: Column, until: Column) -> Column:
+    def piece(since: Column, until: Column) -> Column:
         holding = F.filter("spans", lambda span: (span[SINCE] <= since) & (since < span[UNTIL]))
         version = F.array_max(holding["version"])
         return F.struct(since.alias(SINCE), until.alias(UNTIL), version.alias("version"))
 
-    periods = F.zip_with("borders", F.slice("borders", 2, F.size("borders")), period)
+    pieces = F.zip_with(borders, F.slice(borders, 2, 2 * F.size("spans")), piece)
     return (
-        spans.withColumn("borders", borders)
-        .select(*spec.ids, YEAR, F.inline(periods))
+        spans.groupBy(*group)
+        .agg(F.collect_list(F.struct(SINCE, UNTIL, "version")).alias("spans"))
+        .select(*group, F.inline(F.when(F.size("spans") == 1, F.col("spans")).otherwise(pieces)))
         .where(F.isnotnull("version"))
-        .select(*spec.ids, YEAR, SINCE, UNTIL, *(f"version.{name}" for name in (spec.key, *carry)))
     )
-
-
-def lookup_as_of(
-    rows: DataFrame, periods: DataFrame, spec: Dimension, day: str, like: DataFrame | None = None
-) -> DataFrame:
-    """Add the columns of the `timeline` period that holds on each row's date key, or nulls.
-
-    No row is multiplied, and each is compared only with its id's periods of the same year.
-    """
-    holds = (F.col(SINCE) <= F.col(day)) & (F.col(day) < F.col(UNTIL))
-    dated = rows.withColumn(YEAR, year_of(day))
-    found = spread_join(dated, periods, [*spec.ids, YEAR], "left", where=holds, like=like)
-    return found.drop(YEAR, SINCE, UNTIL)

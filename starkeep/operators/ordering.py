@@ -35,7 +35,7 @@ def sorted_and_numbered(rows: DataFrame, order: Sequence[Column | str], name: st
 
 
 def latest_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The last row of each key by `order`. As an aggregate, it shrinks hot keys before the shuffle."""
+    """The last row of each key by `order`. Unlike a window, it shrinks hot keys as it reads."""
     others = [name for name in rows.columns if name not in keys and name not in order]
     latest = rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_latest"))
     return latest.select(*keys, "_latest.*").select(*rows.columns)

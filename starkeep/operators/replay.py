@@ -144,7 +144,7 @@ def _turning_points(
 def _snapshot_states(
     dim: DataFrame, snapshots: DataFrame, days: Sequence[int], spec: Dimension
 ) -> DataFrame:
-    """Each id's state in every snapshot that holds it, and its absence in the first that doesn't."""
+    """Each id's state in every snapshot that holds it, and its absence where it drops out."""
     given = snapshots.where(~has_null(spec.ids))
     given = given.select(*spec.ids, START, spec.values().alias(STATE))
     stored = current_rows(dim).select(*spec.ids, F.lit(_BEFORE_ALL_DAYS).alias(START))

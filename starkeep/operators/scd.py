@@ -72,7 +72,8 @@ def compare(
     """One row per id in the source or with a current version: the id, its `action`, and `new`,
     the source's attributes as a struct."""
     given = source.select(*spec.ids, spec.values().alias("given"))
-    stored = current_rows(dim).select(*spec.ids, _tracked(spec.values(), spec, policy).alias("stored"))
+    tracked = _tracked(spec.values(), spec, policy)
+    stored = current_rows(dim).select(*spec.ids, tracked.alias("stored"))
     # A side's rows are all equal exactly if its least and greatest are. Unlike a join, these
     # aggregates reduce any number of rows per id before the shuffle.
     per_id = (
@@ -101,7 +102,7 @@ def compare(
 def find_changes(
     dim: DataFrame, source: DataFrame, spec: Dimension, policy: Policy = Policy()
 ) -> tuple[DataFrame, Counts]:
-    """Run `compare` once. Return the rows that `apply_changes` needs and the count of each action."""
+    """Run `compare` once; return the rows that `apply_changes` needs and each action's count."""
     counter = ActionCounter(compare(dim, source, spec, policy))
     needed = counter.rows if policy.overwritten else counter.rows.where(F.col(ACTION) != UNCHANGED)
     return materialize(needed, "dimension-changes"), counter.counts()

@@ -92,11 +92,11 @@ def spread_join(
 def _salted(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: dict[int, int]
 ) -> tuple[DataFrame, DataFrame]:
-    hot_slices = F.broadcast(literal_rows(rows.sparkSession, hot.items(), "_hash long, _slices int"))
+    hot_slices = literal_rows(rows.sparkSession, hot.items(), "_hash long, _slices int")
     slices = F.coalesce("_slices", F.lit(1))
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(hot_slices, F.xxhash64(*keys) == F.col("_hash"), "left")
+        marked = side.join(F.broadcast(hot_slices), F.xxhash64(*keys) == F.col("_hash"), "left")
         return marked.select(*side.columns, salt.alias(_SALT))
 
     # A retried task must deal each row to the same slice, which rules out rand(). The partition

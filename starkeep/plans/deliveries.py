@@ -18,33 +18,35 @@ from starkeep.session import concurrently
 from starkeep.sources import order_files
 from starkeep.sources.order_files import FIELDS, REASON, SKIPPED
 from starkeep.sources.scratch import materialize
+from starkeep.sources.table import Table
 
 
-def ingest_lines(lines: DataFrame, warehouse: Warehouse, load: Load) -> DataFrame:
+def ingest_lines(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Append accepted lines, typed, to `delivered_lines` and quarantine the rejected ones.
 
-    Returns both kinds, the rejected with their `reject_reason` and no values.
+    Lines that an earlier run has stored are passed over. Returns the others, the rejected ones
+    with their `reject_reason` and no values.
     """
-    judged = order_files.judge_lines(lines)
+    parsed = order_files.parse_lines(lines)
     accepted, rejected = concurrently(
         warehouse.spark,
-        lambda: warehouse.table("delivered_lines").append(order_files.accepted(judged), load.id),
-        lambda: warehouse.quarantine("order_exports").append(order_files.rejected(judged), load.id),
+        lambda: _append_new(warehouse.table("delivered_lines"), order_files.accepted(parsed)),
+        lambda: _append_new(warehouse.quarantine("order_exports"), order_files.rejected(parsed)),
     )
     return accepted.unionByName(rejected.drop("raw_line"), allowMissingColumns=True)
 
 
 def file_report(lines: DataFrame) -> DataFrame:
     """Account for each file's lines: skipped, rejected, resent (seen in any file) or fresh."""
-    judged, reason = order_files.judge_lines(lines), F.col(REASON)
-    files = judged.groupBy("file_name").agg(
+    parsed, reason = order_files.parse_lines(lines), F.col(REASON)
+    files = parsed.groupBy("file_name").agg(
         F.count("*").alias("line_count"),
         F.count_if(reason == SKIPPED).alias("skipped"),
         F.count_if(reason != SKIPPED).alias("rejected"),
         F.count_if(reason.isNull()).alias("accepted"),
     )
     first_sendings = (
-        order_files.accepted(judged)
+        order_files.accepted(parsed)
         .groupBy(*FIELDS)
         .agg(F.min_by("file_name", "line_id").alias("file_name"))
         .groupBy("file_name")
@@ -68,10 +70,10 @@ def upsert_facts(lines: DataFrame, warehouse: Warehouse, load: Load) -> None:
     The files are no full extract, so facts that they don't mention stay. Rejected lines and lines
     whose keys can't be found are quarantined.
     """
-    judged = order_files.judge_lines(lines)
+    parsed = order_files.parse_lines(lines)
 
     def keyed_lines() -> DataFrame:
-        accepted = order_files.accepted(judged).withColumn("customer_id", extracts.customer_id())
+        accepted = order_files.accepted(parsed).withColumn("customer_id", extracts.customer_id())
         latest = materialize(latest_per(accepted, LINE_KEY, ["line_id"]), "latest-lines")
         keyed = latest.select("*", extracts.order_date_key(load.calendar))
         keyed = lookup_key(keyed, warehouse["dim_customers"], CUSTOMERS, "left")
@@ -81,10 +83,18 @@ def upsert_facts(lines: DataFrame, warehouse: Warehouse, load: Load) -> None:
     keyed, _ = concurrently(
         warehouse.spark,
         keyed_lines,
-        lambda: warehouse.quarantine("order_exports").append(order_files.rejected(judged), load.id),
+        lambda: _append_new(warehouse.quarantine("order_exports"), order_files.rejected(parsed)),
     )
     lacks_key = has_null(extracts.LOOKED_UP)
     warehouse.quarantine("unkeyed_lines").append(keyed.where(lacks_key), load.id)
     usable = keyed.where(~lacks_key)
     label = f"deliveries-{load.id}"
     fact_layout.replace_lines(warehouse, usable, usable.select(*extracts.fact_columns()), label)
+
+
+def _append_new(table: Table, lines: DataFrame) -> DataFrame:
+    """Append the lines that arrived after the table's last, and return them."""
+    number = table.state().number
+    last_id = table.read().agg(F.max("line_id")).collect()[0][0] if number else None
+    new = lines if last_id is None else lines.where(F.col("line_id") > last_id)
+    return table.append(new, f"lines-{number + 1}")

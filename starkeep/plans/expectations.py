@@ -117,9 +117,12 @@ def _expected_steps(seen: DataFrame, products: DataFrame) -> tuple[DataFrame, in
 def _inflation_since(seen: DataFrame) -> DataFrame:
     """For each `year`, the steps by which prices have risen from then to the last year seen.
 
-    A year's rise is the median rise of the products that were also sold the year before.
+    A year's rise is the median rise in the commonest price of the products that were also sold
+    the year before.
     """
-    yearly = _median_step(seen, ["product_id", "year"])
+    # Ties go to the higher price. All steps are far smaller than 2**20.
+    commonest = F.max_by("step", F.col("count") * 2**20 + F.col("step"))
+    yearly = seen.groupBy("product_id", "year").agg(commonest.alias("step"))
     years_of_product = Window.partitionBy("product_id").orderBy("year")
     previous = F.lag(F.struct("year", "step")).over(years_of_product)
     comparable = previous["year"].eqNullSafe(F.col("year") - 1)

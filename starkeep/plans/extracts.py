@@ -9,7 +9,7 @@ from starkeep.functions.dates import date_key
 from starkeep.functions.numbers import MONEY
 from starkeep.functions.text import bounded, fixed
 from starkeep.operators.calendar import Calendar
-from starkeep.operators.lookups import lookup_as_of, lookup_key, timeline
+from starkeep.operators.lookups import lookup_as_of, lookup_key
 from starkeep.operators.skew import spread_join
 from starkeep.plans.model import (
     CUSTOMER_ID_WIDTH,
@@ -143,11 +143,9 @@ def lines_as_of_order_date(
     source: Tables, keys_from: Tables, calendar: Calendar = DEFAULT_CALENDAR
 ) -> DataFrame:
     """The lines of orders within the calendar, with the versions that held on the order's day."""
-    lines = source["src_order_details"]
-    customer_periods = timeline(keys_from["dim_customers"], CUSTOMERS, calendar)
-    product_periods = timeline(keys_from["dim_products"], PRODUCTS, calendar)
+    lines, day = source["src_order_details"], "order_date_key"
     headers = dated_orders(source["src_orders"], calendar)
-    headers = lookup_as_of(headers, customer_periods, CUSTOMERS, "order_date_key")
+    headers = lookup_as_of(headers, keys_from["dim_customers"], CUSTOMERS, day, calendar)
     dated = spread_join(lines, headers.drop("customer_id"), ["order_id"])
-    keyed = lookup_as_of(dated, product_periods, PRODUCTS, "order_date_key", like=lines)
-    return keyed.select(*LINE_COLUMNS, "order_date_key", "customer_key", "product_key")
+    keyed = lookup_as_of(dated, keys_from["dim_products"], PRODUCTS, day, calendar, like=lines)
+    return keyed.select(*LINE_COLUMNS, day, "customer_key", "product_key")

@@ -20,8 +20,6 @@ from starkeep.plans.warehouse import Warehouse
 from starkeep.sources.scratch import materialize
 from starkeep.sources.table import State, Table
 
-_MONTH_PREFIX = "month-"
-
 
 def is_stored_by_month(table: Table) -> bool:
     return bool(_month_parts(table.state()))
@@ -57,7 +55,7 @@ def change_facts(
     if months:
         # Rows that were appended since the last change are filed under their months as well.
         dated = (rows.select(_month_part()) for rows in (removed, added, read(touched)))
-        touched |= {name for (name,) in reduce(DataFrame.union, dated).distinct().collect()}
+        touched |= {str(month) for (month,) in reduce(DataFrame.union, dated).distinct().collect()}
     rows = read(touched).join(removed, list(FACTS.keys), "left_anti").unionByName(added)
     if months or by_month:
         table.replace_parts(touched, rows, _month_part(), label, notes)
@@ -84,10 +82,9 @@ def replace_lines(
 
 
 def _month_part() -> Column:
-    # Date keys that are no days share one folder, so bad data can't create millions of them.
-    month = F.when(is_real_day("order_date_key"), month_of("order_date_key").cast("string"))
-    return F.concat(F.lit(_MONTH_PREFIX), month.otherwise("none"))
+    # Date keys that are no days share month 0, so bad data can't create millions of folders.
+    return F.when(is_real_day("order_date_key"), month_of("order_date_key")).otherwise(0)
 
 
 def _month_parts(state: State) -> set[str]:
-    return {name for name in state.parts if name.startswith(_MONTH_PREFIX)}
+    return {name for name in state.parts if name.isdigit()}

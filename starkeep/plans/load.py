@@ -19,7 +19,7 @@ from starkeep.plans.model import Load, Tables
 from starkeep.plans.warehouse import Warehouse
 from starkeep.session import concurrently
 from starkeep.sources.schemas import LOAD_LOG
-from starkeep.sources.scratch import literal_rows
+from starkeep.sources.scratch import literal_rows, scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -115,7 +115,8 @@ def resume_load(source: Tables, warehouse: Warehouse) -> LoadResult:
 def _run_step(warehouse: Warehouse, name: str, job: Callable[[], None] | None) -> StepResult:
     try:
         if job:
-            job()
+            with scratch_scope(warehouse.spark):
+                job()
     except Exception as error:
         logger.error("loading %s failed: %s", name, error)
         return StepResult(error=error)

@@ -17,6 +17,7 @@ from starkeep.operators.lookups import SINCE, UNTIL, YEAR, lookup_as_of, timelin
 from starkeep.operators.ordering import latest_per
 from starkeep.operators.skew import spread_join
 from starkeep.plans.model import CUSTOMERS, DEFAULT_CALENDAR, QUANTITY, Tables, revenue
+from starkeep.sources.scratch import materialize
 
 CATEGORY = "product_category_id"
 DAY = "order_date_key"
@@ -103,25 +104,20 @@ def revenue_country_then_and_now(
     """Yearly revenue by the customer's country on the day of the order and its country now."""
     dim = warehouse["dim_customers"]
     facts = dated_facts(warehouse, calendar).select("customer_key", DAY, revenue().alias("revenue"))
-    # Summed first, a customer has one row per day and then per year, so neither of the joins on
-    # its id has a hot key.
+    country_now = F.max_by("customer_country", "customer_key").alias("country_now")
+    now = current_rows(dim).groupBy("customer_id").agg(country_now)
+    owners = spread_join(dim.select("customer_key", "customer_id"), now, CUSTOMERS.ids, "left")
     daily = (
-        spread_join(facts, dim.select("customer_key", "customer_id"), ["customer_key"])
-        .groupBy("customer_id", DAY)
+        spread_join(facts, materialize(owners, "key-owners"), ["customer_key"])
+        .groupBy("customer_id", "country_now", DAY)
         .agg(F.count("*").alias("facts"), F.sum("revenue").alias("revenue"))
     )
-    periods = timeline(dim, CUSTOMERS, calendar, carry=["customer_country"])
-    sums = [total(name).alias(name) for name in ("facts", "revenue")]
-    yearly = (
-        lookup_as_of(daily, periods, CUSTOMERS, DAY, like=dim)
+    return (
+        lookup_as_of(daily, dim, CUSTOMERS, DAY, calendar, carry=["customer_country"], like=dim)
         .withColumnRenamed("customer_country", "country_then")
-        .groupBy("customer_id", year_of(DAY).alias("year_key"), "country_then")
-        .agg(*sums)
+        .groupBy(year_of(DAY).alias("year_key"), "country_then", "country_now")
+        .agg(total("facts").alias("facts"), total("revenue").alias("revenue"))
     )
-    country_now = F.max_by("customer_country", "customer_key").alias("country_now")
-    now = current_rows(dim).groupBy("customer_id").agg(country_now)
-    both = yearly.join(now, "customer_id", "left")
-    return both.groupBy("year_key", "country_then", "country_now").agg(*sums)
 
 
 def daily_revenue_series(warehouse: Tables, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:

@@ -100,7 +100,7 @@ def splice_snapshot(archive: DataFrame, warehouse: Warehouse, day: int) -> DataF
     return corrected.withColumn("effect", first_label(effects, otherwise="kept")).drop("_before")
 
 
-def judge_snapshots(snapshots: DataFrame, max_missing_percent: int = 20) -> DataFrame:
+def assess_snapshots(snapshots: DataFrame, max_missing_percent: int = 20) -> DataFrame:
     """Accept each snapshot unless it lacks too many ids of the last accepted one, its baseline.
 
     The rows are read once, into the number of ids per set of days on which an id appears. Each
@@ -128,8 +128,8 @@ def judge_snapshots(snapshots: DataFrame, max_missing_percent: int = 20) -> Data
         "snapshot_date int, baseline_date int, ids long, missing_ids long, new_ids long, "
         "accepted boolean"
     )
-    judged = literal_rows(snapshots.sparkSession, verdicts, schema)
-    return judged.withColumns({name: day_of(name) for name in ("snapshot_date", "baseline_date")})
+    assessed = literal_rows(snapshots.sparkSession, verdicts, schema)
+    return assessed.withColumns({name: day_of(name) for name in ("snapshot_date", "baseline_date")})
 
 
 def guard_snapshots(
@@ -137,9 +137,9 @@ def guard_snapshots(
 ) -> DataFrame:
     """Store complete snapshots as `accepted_snapshots` and quarantine the others, whole.
 
-    Returns the verdicts of `judge_snapshots`.
+    Returns the verdicts of `assess_snapshots`.
     """
-    verdicts = judge_snapshots(snapshots, max_missing_percent)
+    verdicts = assess_snapshots(snapshots, max_missing_percent)
 
     def snapshots_with(accepted: bool) -> DataFrame:
         days = verdicts.where(F.col("accepted") == accepted)

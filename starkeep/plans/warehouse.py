@@ -29,8 +29,8 @@ class Warehouse:
     def __getitem__(self, name: str) -> DataFrame:
         return self.table(name).read()
 
-    def table(self, name: str, schema: str | None = None) -> Table:
-        return Table(self.spark, f"{self.root}/{name}", schema or SCHEMAS.get(name))
+    def table(self, name: str) -> Table:
+        return Table(self.spark, f"{self.root}/{name}", SCHEMAS.get(name))
 
     def quarantine(self, name: str) -> Table:
         """The table that takes the rows which a job had to set aside."""

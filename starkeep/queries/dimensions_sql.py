@@ -40,7 +40,8 @@ SYNC_DIM_CUSTOMERS_IGNORE_CASE = synced(
 SYNC_DIM_CUSTOMERS_MIXED = with_tables(
     "SELECT * FROM result",
     renamed=f"""
-    SELECT d.* REPLACE (if(s.customer_id IS NULL, d.customer_name, s.customer_name) AS customer_name)
+    SELECT d.* REPLACE (
+        if(s.customer_id IS NULL, d.customer_name, s.customer_name) AS customer_name)
     FROM dim_customers d LEFT JOIN ({_SINGLE_CUSTOMERS}) s ON s.customer_id = d.customer_id""",
     result=synced(
         "renamed",

@@ -18,14 +18,13 @@ LOOKUP_DATE_KEY = f"SELECT *, {_ORDER_DAY} AS order_date_key FROM src_orders WHE
 
 LOOKUP_SURROGATE_KEY_ALL_VERSIONS = parts.keyed_lines(all_versions=True)
 
+_CUSTOMER_THEN = parts.version_on("dim_customers", CUSTOMERS, "buyer", "customer_key")
+_PRODUCT_THEN = parts.version_on("dim_products", PRODUCTS, "dated.product_id", "product_key")
+
 LOOKUP_KEYS_AT_ORDER_DATE = with_tables(
     f"""
-    SELECT * EXCLUDE (buyer),
-           {parts.version_on("dim_customers", CUSTOMERS, "buyer", "order_date_key", "customer_key")}
-               AS customer_key,
-           {parts.version_on("dim_products", PRODUCTS, "l.product_id", "order_date_key", "product_key")}
-               AS product_key
-    FROM dated l""",
+    SELECT * EXCLUDE (buyer), {_CUSTOMER_THEN} AS customer_key, {_PRODUCT_THEN} AS product_key
+    FROM dated""",
     dated=f"""
     SELECT l.*, {_ORDER_DAY} AS order_date_key, rpad(customer_id, 5, ' ') AS buyer
     FROM src_order_details l JOIN src_orders USING (order_id) WHERE {_IN_CALENDAR}""",
@@ -55,7 +54,8 @@ SELECT {FACT_KEYS}, new_unit_price, new_quantity FROM ({_ACTIONS}) WHERE action
 MERGE_INSERT = f"SELECT * FROM fact_orders UNION ALL {_INSERTS}"
 
 MERGE_UPDATE = f"""
-SELECT {FACT_KEYS}, if(action = 'update', new_unit_price, old_unit_price) AS actual_order_unit_price,
+SELECT {FACT_KEYS},
+       if(action = 'update', new_unit_price, old_unit_price) AS actual_order_unit_price,
        if(action = 'update', new_quantity, old_quantity) AS actual_order_quantity
 FROM ({_ACTIONS}) WHERE was_stored"""
 

@@ -48,7 +48,7 @@ def apply_order_detail_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_order_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the order files, typed or with the reason why they were rejected."""
     source, warehouse = trial(spark, data_dir, stored=())
-    return deliveries.ingest_lines(source["order_exports"], warehouse, Load(AFTER_FEEDS_DATE))
+    return deliveries.ingest_lines(source["order_exports"], warehouse)
 
 
 def export_file_report(spark: SparkSession, data_dir: str) -> DataFrame:

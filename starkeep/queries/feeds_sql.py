@@ -45,7 +45,8 @@ def after_snapshots(dim: str, snapshots: str = "customer_snapshots") -> str:
         ids=f"SELECT customer_id FROM given UNION SELECT customer_id FROM {dim}",
         seen="""
         SELECT customer_id, day,
-               list(DISTINCT struct_pack(customer_name, customer_city, customer_country)) AS variants
+               list(DISTINCT struct_pack(customer_name, customer_city, customer_country))
+                   AS variants
         FROM given GROUP BY ALL""",
     )
     return versioned(dim, states, CUSTOMERS, "day")
@@ -73,7 +74,8 @@ SPLICE_LATE_SNAPSHOT = with_tables(
            * EXCLUDE (customer_key), 'added'
     FROM final ANTI JOIN early USING (customer_id, start_date)""",
     on_time="""
-    SELECT * FROM customer_snapshots QUALIFY dense_rank() OVER (ORDER BY snapshot_date DESC) <> 2""",
+    SELECT * FROM customer_snapshots
+    QUALIFY dense_rank() OVER (ORDER BY snapshot_date DESC) <> 2""",
     early=after_snapshots(_NO_CUSTOMERS, "on_time"),
     final=REPLAY_CUSTOMER_SNAPSHOTS,
 )
@@ -87,18 +89,18 @@ sizes AS (
 shared AS (
     SELECT a.snapshot_date AS earlier, b.snapshot_date AS later, count(*) AS common
     FROM members a JOIN members b USING (id) GROUP BY ALL),
-judged AS (
+assessed AS (
     SELECT snapshot_date, NULL::DATE AS baseline_date, ids, 0::BIGINT AS missing_ids,
            ids AS new_ids, true AS accepted, place
     FROM sizes WHERE place = 1
     UNION ALL
     SELECT s.snapshot_date, b.snapshot_date, s.ids, b.ids - coalesce(common, 0),
            s.ids - coalesce(common, 0), (b.ids - coalesce(common, 0)) * 5 <= b.ids, s.place
-    FROM judged j
+    FROM assessed j
     JOIN sizes s ON s.place = j.place + 1
     JOIN sizes b ON b.snapshot_date = if(j.accepted, j.snapshot_date, j.baseline_date)
     LEFT JOIN shared ON earlier = b.snapshot_date AND later = s.snapshot_date)
-SELECT * EXCLUDE (place) FROM judged"""
+SELECT * EXCLUDE (place) FROM assessed"""
 
 APPLY_PRODUCT_CHANGES = versioned("dim_products", PRODUCT_STATES, PRODUCTS, "changed_at, change_id")
 
@@ -106,7 +108,7 @@ APPLY_ORDER_DETAIL_CHANGES = parts.after_log(
     "src_order_details", "order_detail_changes", "order_id, product_id", "unit_price, quantity"
 )
 
-INGEST_ORDER_EXPORTS = parts.JUDGED_LINES
+INGEST_ORDER_EXPORTS = parts.PARSED_LINES
 
 EXPORT_FILE_REPORT = with_tables(
     """
@@ -121,7 +123,7 @@ EXPORT_FILE_REPORT = with_tables(
                 WHEN line_id > min(line_id) OVER (
                     PARTITION BY order_id, customer_id, order_date, product_id, unit_price, quantity
                 ) THEN 'resent' ELSE 'fresh' END AS fate
-    FROM ({parts.JUDGED_LINES})""",
+    FROM ({parts.PARSED_LINES})""",
 )
 
 UPSERT_EXPORT_FACTS = with_tables(

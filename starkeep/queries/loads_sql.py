@@ -25,7 +25,8 @@ def _id_counts(dim: str, step: int, source: str, spec: Dimension) -> str:
            count(*) FILTER (given IS NULL) AS deleted,
            count(*) FILTER (len(given) = 1 AND held IS NOT DISTINCT FROM given) AS unchanged,
            count(*) FILTER (len(given) > 1) AS quarantined
-    FROM (SELECT {member}, {variants} AS given FROM ({source}) WHERE {member} IS NOT NULL GROUP BY 1)
+    FROM (SELECT {member}, {variants} AS given
+          FROM ({source}) WHERE {member} IS NOT NULL GROUP BY 1)
     FULL JOIN (SELECT {member}, {variants} AS held FROM {dim} WHERE is_current = 1 GROUP BY 1)
     USING ({member})"""
 
@@ -77,7 +78,8 @@ RESUME_STOPPED_LOAD = with_tables(
     UNION ALL SELECT 'dim_customers', {_VERSION_COUNTS} FROM loaded_customers
     UNION ALL SELECT 'dim_dates', 3652, NULL, NULL, NULL, NULL
     UNION ALL
-    SELECT 'fact_orders', count(*), NULL, NULL, NULL, coalesce(sum(actual_order_quantity), 0)::BIGINT
+    SELECT 'fact_orders', count(*), NULL, NULL, NULL,
+           coalesce(sum(actual_order_quantity), 0)::BIGINT
     FROM loaded_facts""",
     **LOADED,
 )

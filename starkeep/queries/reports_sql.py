@@ -40,9 +40,7 @@ TOP_PRODUCTS_PER_QUARTER = with_tables(
     FROM dim_products GROUP BY product_id""",
 )
 
-_COUNTRY_THEN = parts.version_on(
-    "dim_customers", CUSTOMERS, "own.customer_id", "order_date_key", "customer_country"
-)
+_COUNTRY_THEN = parts.version_on("dim_customers", CUSTOMERS, "own.customer_id", "customer_country")
 
 REVENUE_COUNTRY_THEN_AND_NOW = with_tables(
     """

@@ -90,15 +90,16 @@ def synced(
 
 def current_keys(dim: str, spec: Dimension) -> str:
     return f"""
-    SELECT {spec.ids[0]}, max({spec.key}) AS {spec.key} FROM {dim} WHERE is_current = 1 GROUP BY 1"""
+    SELECT {spec.ids[0]}, max({spec.key}) AS {spec.key}
+    FROM {dim} WHERE is_current = 1 GROUP BY 1"""
 
 
-def version_on(dim: str, spec: Dimension, member: str, day: str, column: str) -> str:
-    """A column of the version of an id that holds on a day, as a scalar subquery."""
+def version_on(dim: str, spec: Dimension, member: str, column: str) -> str:
+    """A column of the version of an id that holds on `order_date_key`, as a scalar subquery."""
     return f"""(
     SELECT v.{column} FROM {dim} v
-    WHERE v.{spec.ids[0]} = {member} AND v.start_date <= {day}
-      AND (v.end_date IS NULL OR v.end_date > {day})
+    WHERE v.{spec.ids[0]} = {member} AND v.start_date <= order_date_key
+      AND (v.end_date IS NULL OR v.end_date > order_date_key)
     ORDER BY v.start_date DESC, v.{spec.key} DESC LIMIT 1)"""
 
 
@@ -182,7 +183,7 @@ def facts_of_other_lines(lines: str) -> str:
 
 
 def parsed_number(text: str, pattern: str, data_type: str) -> str:
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN try_cast({text} AS {data_type}) END"
+    return f"if(regexp_full_match({text}, '{pattern}'), try_cast({text} AS {data_type}), NULL)"
 
 
 def parsed_money(text: str) -> str:
@@ -200,11 +201,11 @@ def field(number: int) -> str:
 
 
 # The lines of the order files that aren't skipped, typed or with a reason.
-JUDGED_LINES = with_tables(
+PARSED_LINES = with_tables(
     """
-    SELECT * EXCLUDE (raw_line) FROM judged WHERE reject_reason IS NULL
+    SELECT * EXCLUDE (raw_line) FROM parsed WHERE reject_reason IS NULL
     UNION ALL BY NAME
-    SELECT line_id, file_name, reject_reason FROM judged WHERE reject_reason IS NOT NULL""",
+    SELECT line_id, file_name, reject_reason FROM parsed WHERE reject_reason IS NOT NULL""",
     typed=f"""
     SELECT line_id, file_name, raw_line,
            {parsed_number(field(1), "[0-9]+", "BIGINT")} AS order_id,
@@ -212,8 +213,9 @@ JUDGED_LINES = with_tables(
            {parsed_number(field(4), "[0-9]+", "BIGINT")} AS product_id,
            {parsed_money(field(5))} AS unit_price,
            {parsed_number(field(6), "-?[0-9]+", "INT")} AS quantity
-    FROM order_exports WHERE trim(raw_line, ' ') <> '' AND NOT starts_with(raw_line, 'order_id,')""",
-    judged=f"""
+    FROM order_exports
+    WHERE trim(raw_line, ' ') <> '' AND NOT starts_with(raw_line, 'order_id,')""",
+    parsed=f"""
     SELECT *, CASE WHEN len(string_split(raw_line, ',')) <> 6 THEN 'field_count'
                    WHEN order_id IS NULL THEN 'order_id' WHEN customer_id = '' THEN 'customer_id'
                    WHEN order_date IS NULL THEN 'order_date'
@@ -222,7 +224,7 @@ JUDGED_LINES = with_tables(
                    WHEN quantity IS NULL AND {field(6)} <> '' THEN 'quantity' END AS reject_reason
     FROM typed""",
 )
-ACCEPTED_LINES = f"SELECT * FROM ({JUDGED_LINES}) WHERE reject_reason IS NULL"
+ACCEPTED_LINES = f"SELECT * FROM ({PARSED_LINES}) WHERE reject_reason IS NULL"
 
 # The three tables after the load of the extract, for `with_tables`.
 LOADED = {

@@ -60,7 +60,7 @@ def named_subquery(spark: SparkSession, data_dir: str) -> DataFrame:
 def insert_select(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order lines with the accepted lines of the order files appended."""
     tables = Source(spark, data_dir)
-    delivered = order_files.accepted(order_files.judge_lines(tables["order_exports"]))
+    delivered = order_files.accepted(order_files.parse_lines(tables["order_exports"]))
     return dml.insert_select(tables["src_order_details"], delivered.select(*LINE_COLUMNS))
 
 

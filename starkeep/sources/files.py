@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -49,11 +51,24 @@ class Folder:
 
     def create_temporary(self, prefix: str) -> str:
         """Create a new subfolder that is removed when this application ends; return its path."""
-        made = self._child(f"{prefix}-{uuid.uuid4().hex}")
-        self._fs.mkdirs(made)
+        made = self._create_subfolder(prefix)
         self._fs.deleteOnExit(made)
         return made.toString()
 
+    @contextmanager
+    def temporary(self, prefix: str) -> Iterator[str]:
+        """Create a new subfolder for the length of a block."""
+        made = self._create_subfolder(prefix)
+        try:
+            yield made.toString()
+        finally:
+            self._fs.delete(made, True)
+
+    def _create_subfolder(self, prefix: str) -> Any:
+        made = self._child(f"{prefix}-{uuid.uuid4().hex}")
+        self._fs.mkdirs(made)
+        return made
+
     def _child(self, name: str) -> Any:
         return self._path_type(self._path, name)
 

@@ -38,7 +38,7 @@ def field_text(fields: Column | str, name: str) -> Column:
     return F.trim(F.get(fields, FIELDS.index(name)))
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the six typed fields of `raw_line` and a `reject_reason` to every row.
 
     The reason is null for an accepted line, 'skipped' for a null, blank or header line,
@@ -56,16 +56,16 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     reason = first_label({SKIPPED: skipped, "field_count": F.size("_fields") != len(FIELDS), **bad})
     # Filters stop at a generator. Without it, each filter on the reason would be pushed down
     # with its own copy of the whole conversion.
-    judged = converted.withColumn(REASON, F.explode(F.array(reason)))
+    parsed = converted.withColumn(REASON, F.explode(F.array(reason)))
     values = [F.when(F.isnull(REASON), F.col(name)).alias(name) for name in FIELDS]
-    return judged.select(*lines.columns, *values, REASON)
+    return parsed.select(*lines.columns, *values, REASON)
 
 
-def accepted(judged: DataFrame) -> DataFrame:
+def accepted(parsed: DataFrame) -> DataFrame:
     """The lines that were converted, without their raw text."""
-    return judged.where(F.isnull(REASON)).drop("raw_line", REASON)
+    return parsed.where(F.isnull(REASON)).drop("raw_line", REASON)
 
 
-def rejected(judged: DataFrame) -> DataFrame:
+def rejected(parsed: DataFrame) -> DataFrame:
     """The lines that could not be converted, with their raw text and the reason."""
-    return judged.where(F.col(REASON) != SKIPPED).drop(*FIELDS)
+    return parsed.where(F.col(REASON) != SKIPPED).drop(*FIELDS)

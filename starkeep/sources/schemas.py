@@ -46,10 +46,24 @@ WAREHOUSE = {
     ),
 }
 
+STREAM_OUTPUTS = {
+    "product_history": WAREHOUSE["dim_products"],
+    "waiting_lines": _ORDER_LINE,
+    "staged_lines": f"{_ORDER_LINE}, customer_id string, order_date_key int",
+    "distinct_lines": (
+        "order_id bigint, customer_id string, order_date date, product_id bigint, "
+        f"unit_price {MONEY}, quantity int"
+    ),
+    "change_counts": (
+        "hour_start timestamp_ntz, changes bigint, inserts bigint, updates bigint, "
+        "deletes bigint, late_changes bigint"
+    ),
+}
+
 LOAD_LOG = (
     "load_id string, load_date int, attempt int, object string, step int, status int, "
     "message string, error string, inserted bigint, updated bigint, deleted bigint, "
     "unchanged bigint, quarantined bigint"
 )
 
-SCHEMAS = {**EXTRACT, **FEEDS, **WAREHOUSE, "load_log": LOAD_LOG}
+SCHEMAS = {**EXTRACT, **FEEDS, **WAREHOUSE, **STREAM_OUTPUTS, "load_log": LOAD_LOG}

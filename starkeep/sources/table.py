@@ -75,13 +75,16 @@ class Table:
 
     def append(self, rows: DataFrame, label: str) -> DataFrame:
         """Add rows as the part `label` unless that part exists, and return the part's rows."""
-        state = self.state()
-        folder = state.parts.get(label)
-        if folder is None:
-            folder = self.write(rows)
-            self.publish({**state.parts, label: folder}, state.schema or rows.schema, label)
+        folder = self.state().parts.get(label) or self.write(rows)
+        self.append_folder(folder, label, rows.schema)
         return self.read_folders([folder], rows.schema)
 
+    def append_folder(self, folder: str, label: str, schema: StructType | None = None) -> None:
+        """Like `append`, for rows that have been written already."""
+        state = self.state()
+        if label not in state.parts:
+            self.publish({**state.parts, label: folder}, state.schema or schema, label)
+
     def replace_parts(
         self,
         names: Iterable[str],
@@ -130,6 +133,18 @@ class Table:
         """The rows in some of the table's folders, published or not."""
         return self.spark.read.schema(schema).parquet(*map(self._resolve, folders))
 
+    def compact(self) -> None:
+        """Rewrite the parts that appends have piled up as one.
+
+        The latest part stays, so that the job which added it can still tell that it did.
+        """
+        state = self.state()
+        *earlier, latest = state.parts.items() or [None]
+        if len(earlier) > 1:
+            rows = self.read_folders(dict(earlier).values(), state.schema).hint("rebalance")
+            parts = dict([(f"up-to-{state.number}", self.write(rows)), latest])
+            self.publish(parts, state.schema, state.label, state.notes)
+
     def _resolve(self, folder: str) -> str:
         # The table's own folders are recorded relative to it, so a warehouse can be moved.
         return folder if ":" in folder else f"{self.path}/{folder}"

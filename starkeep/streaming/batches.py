@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starkeep.plans.warehouse import Warehouse
 from starkeep.session import temporary_settings
-from starkeep.sources.scratch import materialize
+from starkeep.sources.scratch import materialize, scratch_scope
 
 # State that is never evicted belongs on disk, not on the heap. A session's own choice stands.
 STATE_SETTINGS = {
@@ -39,7 +39,8 @@ def start_batches(
 
     def on_batch(rows: DataFrame, number: int) -> None:
         # Stored once, the batch can be read repeatedly without touching the stream's state again.
-        handle(materialize(rows, name, spark), f"{name}-{number}")
+        with scratch_scope(spark):
+            handle(materialize(rows, name, spark), f"{name}-{number}")
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = (

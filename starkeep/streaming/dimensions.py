@@ -15,7 +15,6 @@ from starkeep.plans.change_logs import product_states
 from starkeep.plans.model import PRODUCTS
 from starkeep.plans.snapshots import replay_snapshots
 from starkeep.plans.warehouse import Warehouse
-from starkeep.sources.schemas import SCHEMAS
 from starkeep.streaming.batches import start_batches
 
 
@@ -48,7 +47,7 @@ def start_product_history(
     still starts on the same day keeps its key.
     """
     days = warehouse.table("product_days")
-    history = warehouse.table("product_history", SCHEMAS["dim_products"])
+    history = warehouse.table("product_history")
     product_day = [*PRODUCTS.ids, START]
 
     def handle(log: DataFrame, label: str) -> None:

@@ -15,7 +15,6 @@ from starkeep.plans import extracts, fact_layout
 from starkeep.plans.model import DEFAULT_CALENDAR, LINE_COLUMNS, LINE_KEY, Tables
 from starkeep.plans.warehouse import Warehouse
 from starkeep.sources import order_files
-from starkeep.sources.schemas import SCHEMAS
 from starkeep.sources.scratch import materialize
 from starkeep.streaming.batches import first_arrivals, start_batches
 
@@ -59,8 +58,7 @@ def start_order_join(
     lines of an order in one task. Here a line is kept, in `waiting_lines`, only until its header
     is among the `known_orders`.
     """
-    known = warehouse.table("known_orders")
-    waiting = warehouse.table("waiting_lines", SCHEMAS["src_order_details"])
+    known, waiting, staged = map(warehouse.table, ["known_orders", "waiting_lines", "staged_lines"])
     header = F.struct(extracts.customer_id(), date_key("order_date").alias("order_date_key"))
     has_header = F.isnotnull("header")
 
@@ -69,10 +67,12 @@ def start_order_join(
             return
         known.append(rows.where(has_header).select("order_id", "header"), label)
         unmatched = waiting.read().union(rows.where(~has_header).select(*LINE_COLUMNS))
-        matched = materialize(spread_join(unmatched, known.read(), ["order_id"], "left"), "matched")
-        complete = matched.where(has_header).select(*LINE_COLUMNS, "header.*")
-        warehouse.table("staged_lines").append(complete, label)
-        waiting.replace(matched.where(~has_header).select(*LINE_COLUMNS), label)
+        matched = spread_join(unmatched, known.read(), ["order_id"], "left")
+        fate = F.when(has_header, "complete").otherwise("waiting").alias("fate")
+        folders = staged.write_parts(matched.select(*LINE_COLUMNS, "header.*", fate), "fate")
+        if complete := folders.pop("complete", None):
+            staged.append_folder(complete, label)
+        waiting.replace(staged.read_folders(folders.values(), waiting.schema), label)
 
     # A line without an order id would wait for ever.
     both = lines.where(F.isnotnull("order_id")).unionByName(
@@ -88,10 +88,10 @@ def start_order_file_ingest(
 
     Rejected lines are quarantined with their raw text and the reason.
     """
-    judged = order_files.judge_lines(lines)
+    parsed = order_files.parse_lines(lines)
     reason = F.col(order_files.REASON)
     rejection = F.when(reason.isNotNull(), F.struct(*lines.columns, reason)).alias("rejection")
-    wanted = judged.where(~reason.eqNullSafe(order_files.SKIPPED))
+    wanted = parsed.where(~reason.eqNullSafe(order_files.SKIPPED))
 
     def handle(rows: DataFrame, label: str) -> None:
         rejected = rows.where(F.isnotnull("rejection")).select("rejection.*")
@@ -115,15 +115,12 @@ def start_change_counts(
     }
 
     def handle(entries: DataFrame, label: str) -> None:
-        state = table.state()
-        if state.label == label:
+        if table.state().label == label:
             return
         ones = (applies.cast("long").alias(name) for name, applies in figures.items())
         counts = entries.select(hour_start("changed_at").alias("hour_start"), *ones)
-        if state.number:
-            counts = counts.union(table.read(state.number))
         sums = (F.sum(name).alias(name) for name in figures)
-        table.replace(counts.groupBy("hour_start").agg(*sums), label)
+        table.replace(table.read().unionByName(counts).groupBy("hour_start").agg(*sums), label)
 
     entries = first_arrivals(changes.select("change_id", "changed_at", "arrived_at", "op"))
     return start_batches(entries, warehouse, "change-counts", handle, interval)

@@ -44,7 +44,7 @@ BAD_FIELDS = [
     ["", ".5", "5.", "1.00005", "-1.00005", "1.000049999", "999999999999999.99995", "-0", "NaN"],
     ["", "-0", "2147483648", "-2147483648", "1.0", " 3 "],
 ]
-BAD_LINES = [None, "", "   ", "order_id,customer_id", " order_id,", "call me", ",,,,,", "1,2,3,4,5,6,"]
+BAD_LINES = [None, "", "   ", "order_id,customer_id", " order_id,", "call me", ",,,,,", ",,,,,,"]
 
 
 def awkward_tables(seed: int) -> dict[str, list[tuple]]:
@@ -168,7 +168,8 @@ def _log(rng, changed_row):
     for change_id in rng.sample(range(2**32, 2**32 + 1000), 250):
         changed_at = dt.datetime(1999, 12, 1) + dt.timedelta(hours=7 * rng.randrange(20))
         delay = dt.timedelta(seconds=rng.choice([-5, 0, 0.25, 3600, 3600.000001, 10**6]))
-        entries.append((change_id, changed_at, changed_at + delay, rng.choice("IUUUDd"), *changed_row()))
+        op = rng.choice("IUUUDd")
+        entries.append((change_id, changed_at, changed_at + delay, op, *changed_row()))
     return _repeated(rng, entries)
 
 

@@ -12,7 +12,8 @@ from tests.support import as_if_huge, write_data_folder
 @pytest.fixture(scope="session")
 def spark():
     settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
-    session = build_session("local[*]", settings)
+    # A failed task gets a second attempt, as on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

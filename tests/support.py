@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starkeep.operators import skew
+from starkeep.operators import lookups, skew
 from starkeep.session import temporary_settings
 from starkeep.sources.schemas import EXTRACT, FEEDS, SCHEMAS
 from starkeep.sources.scratch import literal_rows
@@ -111,6 +111,7 @@ def as_if_huge(spark: SparkSession) -> Iterator[None]:
     eager = {"SAMPLE_FRACTION": 1.0, "MIN_SAMPLED_ROWS": 2, "SLICES_PER_PARTITION": 40}
     with (
         mock.patch.multiple(skew, **eager),
+        mock.patch.object(lookups, "LONG_HISTORY", 3),
         temporary_settings(spark, UNCOALESCED_SHUFFLES),
     ):
         yield

@@ -16,7 +16,8 @@ def test_a_warehouse_is_adopted_loaded_and_exported(spark, tmp_path, awkward_fol
     products = Warehouse(spark, root)["dim_products"]
     assert_matches_sql(products, dimensions_sql.SYNC_DIM_PRODUCTS_KEEP_HISTORY, awkward_folder)
 
-    assert main(["load", *both, "--only", "dim_dates", "--calendar", "01/01/1990", "01/01/2000"]) == 0
+    wider = ["--calendar", "01/01/1990", "01/01/2000"]
+    assert main(["load", *both, "--only", "dim_dates", *wider]) == 0
     assert main(["resume", *both]) == 0
     assert main(["export", str(tmp_path), "--warehouse", root, "--format", "orc"]) == 0
     assert spark.read.orc(str(tmp_path / "dim_dates.orc")).count() == 3653

@@ -68,7 +68,8 @@ def test_change_delays(spark, folder):
             delays[feed, changed_at.date()].append((arrived_at - changed_at).total_seconds())
 
     rows = estimates.approx_change_delay(spark, folder).collect()
-    assert sorted(row[:3] for row in rows) == sorted((*key, p) for key in delays for p in (50, 95, 99))
+    wanted = [(*key, percentile) for key in delays for percentile in (50, 95, 99)]
+    assert sorted(row[:3] for row in rows) == sorted(wanted)
     for feed, day, percentile, changes, estimate in rows:
         exact = sorted(delays[feed, day])
         lowest = max(math.floor(changes * (percentile - 0.5) / 100), 1)

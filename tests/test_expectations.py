@@ -61,7 +61,8 @@ def test_one_huge_day_barely_moves_the_forecast(spark, orders):
 def test_a_short_history_gives_its_own_level(spark, known_days):
     midnight = dt.datetime.combine(CUT_OFF, dt.time())
     rows = [(0, None, midnight - dt.timedelta(back + 1)) for back in range(known_days)] * 4
-    forecast = forecast_daily_orders(table(spark, "src_orders", [*rows, (0, None, None)]), NEW_MONTH)
+    orders = table(spark, "src_orders", [*rows, (0, None, None)])
+    forecast = forecast_daily_orders(orders, NEW_MONTH)
     level = 4 if known_days else 0
     assert [row.expected_orders for row in forecast.collect()] == pytest.approx([level] * 30)
 

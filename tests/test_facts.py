@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from starkeep import Load, Source
 from starkeep.plans import deliveries, fact_layout, facts
-from starkeep.queries import facts_sql
+from starkeep.queries import facts_sql, feeds_sql
 from tests.support import assert_matches_sql, assert_rows, rows_of, table, write_data_folder
 
 
@@ -38,9 +39,9 @@ def test_only_changed_months_are_rewritten_and_empty_ones_go(warehouse, three_mo
     before = warehouse.table("fact_orders").state().parts
     report = facts.sync_changed_months(three_months, warehouse, Load())
     after = warehouse.table("fact_orders").state().parts
-    assert after.keys() == {"month-199801", "month-199802", "month-199804"}
-    assert after["month-199801"] == before["month-199801"]
-    assert after["month-199802"] != before["month-199802"]
+    assert after.keys() == {"199801", "199802", "199804"}
+    assert after["199801"] == before["199801"]
+    assert after["199802"] != before["199802"]
     assert_rows(
         report,
         [
@@ -52,7 +53,7 @@ def test_only_changed_months_are_rewritten_and_empty_ones_go(warehouse, three_mo
     )
 
 
-def test_appended_facts_are_filed_under_their_month_by_the_next_merge(spark, warehouse, three_months):
+def test_the_next_merge_files_appended_facts_under_their_month(spark, warehouse, three_months):
     late = [(9, 1, 19980105, 1, 10, 1)]
     stored = warehouse.table("fact_orders")
     stored.append(table(spark, "fact_orders", late), "late")
@@ -64,7 +65,7 @@ def test_appended_facts_are_filed_under_their_month_by_the_next_merge(spark, war
     )
     facts.sync_facts(source, warehouse, Load())
     assert_rows(stored.read(), [(1, 1, 19980101, 1, 10, 1), *late])
-    assert stored.state().parts.keys() == {"month-199801"}
+    assert stored.state().parts.keys() == {"199801"}
 
 
 def test_a_merge_by_month_equals_a_whole_merge_and_a_second_rewrites_nothing(warehouse, source):
@@ -112,6 +113,15 @@ def test_the_summary_follows_successive_merges_and_other_writers(warehouse, sour
         assert rows_of(summary) == rows_of(recomputed)
 
 
+def test_a_second_ingest_takes_only_the_lines_that_arrived_since(warehouse, source):
+    lines = source["order_exports"]
+    first = deliveries.ingest_lines(lines.where(F.col("line_id") < 2**32 + 300), warehouse)
+    second = deliveries.ingest_lines(lines, warehouse)
+    assert_matches_sql(first.union(second), feeds_sql.INGEST_ORDER_EXPORTS, source.location)
+    stored = warehouse["delivered_lines"].count() + warehouse["quarantine/order_exports"].count()
+    assert stored == first.count() + second.count()
+
+
 def test_delivered_lines_are_upserted_once_and_the_unusable_quarantined(warehouse, source):
     lines = source["order_exports"]
     deliveries.upsert_facts(lines, warehouse, Load())

@@ -77,15 +77,16 @@ def test_a_change_to_or_from_null_is_unknown_unless_null_safe(spark):
         (None, None, 2, 2): (None, False),
     }
     pairs = [("a", "b"), ("c", "d")]
-    judged = table(spark, "a int, b int, c int, d int", cases).select(
+    assessed = table(spark, "a int, b int, c int, d int", cases).select(
         "*", logic.measures_differ(pairs), logic.measures_differ(pairs, null_safe=True)
     )
-    assert_rows(judged, [values + verdicts for values, verdicts in cases.items()])
+    assert_rows(assessed, [values + verdicts for values, verdicts in cases.items()])
 
 
 def test_an_unknown_code_has_no_label(spark):
     labels = {1: "done", -1: "failed"}
-    assert_maps(spark, lambda code: logic.decode(code, labels), labels | {0: None, None: None}, "int")
+    expected = labels | {0: None, None: None}
+    assert_maps(spark, lambda code: logic.decode(code, labels), expected, "int")
 
 
 @pytest.mark.parametrize("zone", ["UTC", "Pacific/Kiritimati", "America/Sao_Paulo"])

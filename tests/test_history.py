@@ -45,9 +45,9 @@ def test_lookups_as_of_a_day_agree_with_a_search_of_all_versions(spark, any_size
 
     spec = Dimension("key", ("id",), ())
     dim = table(spark, "key long, id int, start_date int, end_date int", versions)
-    periods = lookups.timeline(dim, spec, Calendar.parse("01/01/1995", "12/31/1998"))
+    calendar = Calendar.parse("01/01/1995", "12/31/1998")
     asked = [(id_, day) for id_ in [None, *range(21)] for day in [19950101, 19961231, *days]]
-    found = lookups.lookup_as_of(table(spark, "id int, day int", asked), periods, spec, "day")
+    found = lookups.lookup_as_of(table(spark, "id int, day int", asked), dim, spec, "day", calendar)
     assert_rows(found, [(id_, day, holding(id_, day)) for id_, day in asked])
 
 

@@ -68,7 +68,8 @@ def test_a_product_is_added_renamed_and_deleted(seeded, extract, restamp, first_
         load = Load(day, products=Policy(restamp_history=restamp))
         run_load(extract(src_products=more), seeded, load, ["dim_products"])
     jam = (2, 77, "Jam", 2, "Sauces", DAY_1, first_end, 0)
-    assert_rows(seeded["dim_products"], [SYRUP, jam, (3, 77, "Jelly", 2, "Sauces", DAY_2, DAY_3, 0)])
+    jelly = (3, 77, "Jelly", 2, "Sauces", DAY_2, DAY_3, 0)
+    assert_rows(seeded["dim_products"], [SYRUP, jam, jelly])
 
 
 def test_a_customer_is_added_renamed_and_deleted(seeded, extract):
@@ -133,7 +134,8 @@ def test_facts_outside_a_new_calendar_fail_its_step(seeded, extract):
 
 
 def test_a_failed_step_stops_no_other_and_is_made_up_for_later(seeded, extract):
-    source = extract(src_products=[(77, "Jam", 2)], src_order_details=[(11, 77, 3, 1), (11, 76, 1, 1)])
+    lines = [(11, 77, 3, 1), (11, 76, 1, 1)]
+    source = extract(src_products=[(77, "Jam", 2)], src_order_details=lines)
     broken = {name: rows for name, rows in source.items() if name != "src_categories"}
     result = run_load(broken, seeded, Load(DAY_1))
     assert [step.status for step in result.steps.values()] == [-1, 1, 1, 1]
@@ -147,7 +149,7 @@ def test_a_failed_step_stops_no_other_and_is_made_up_for_later(seeded, extract):
     assert seeded["fact_orders"].count() == 3
 
 
-def test_a_load_that_breaks_off_in_the_facts_resumes_to_the_same_end(spark, tmp_path, awkward_folder):
+def test_a_load_broken_off_in_the_facts_resumes_to_the_same_end(spark, tmp_path, awkward_folder):
     source = Source(spark, awkward_folder)
     unbroken = Warehouse(spark, str(tmp_path / "unbroken")).adopt(awkward_folder)
     stopped = Warehouse(spark, str(tmp_path / "stopped")).adopt(awkward_folder)
@@ -155,8 +157,9 @@ def test_a_load_that_breaks_off_in_the_facts_resumes_to_the_same_end(spark, tmp_
     expected = run_load(source, unbroken, Load(19991201, **settings))
 
     lines = source["src_order_details"]
-    failing = lines.withColumn("quantity", F.when(F.col("quantity") != -7, 1).otherwise(F.raise_error("x")))
-    result = run_load(source.with_tables(src_order_details=failing), stopped, Load(19991201, **settings))
+    failing = lines.where(F.assert_true(~F.col("quantity").eqNullSafe(-7)).isNull())
+    broken = source.with_tables(src_order_details=failing)
+    result = run_load(broken, stopped, Load(19991201, **settings))
     assert result.steps["fact_orders"].error
     assert rows_of(stopped["fact_orders"]) == rows_of(source["fact_orders"])
     dimension_states = [stopped.table(name).state() for name in STEPS[:3]]
@@ -196,13 +199,16 @@ def test_an_added_attribute_survives_later_syncs(seeded, extract):
 def test_a_placeholder_is_added_once_for_an_unknown_buyer(seeded, extract):
     source = extract(src_orders=[(12, "new", None), (13, "new  x", ORDERED), (14, None, ORDERED)])
     placeholder = (2, "new  ", None, None, None, DAY_1, None, 1)
-    assert_rows(dimensions.infer_missing_customers(source, seeded, Load(DAY_1)), [(*placeholder, 2)])
+    added = dimensions.infer_missing_customers(source, seeded, Load(DAY_1))
+    assert_rows(added, [(*placeholder, 2)])
     assert_rows(dimensions.infer_missing_customers(source, seeded, Load(DAY_2)), [])
     assert_rows(seeded["dim_customers"], [ACME, placeholder])
 
 
 @pytest.mark.parametrize("file_format", exports.FORMATS)
-def test_an_export_changes_no_value_and_overwrites_nothing(spark, tmp_path, awkward_folder, file_format):
+def test_an_export_changes_no_value_and_overwrites_nothing(
+    spark, tmp_path, awkward_folder, file_format
+):
     calendar = Calendar.parse("02/28/1996", "03/01/1996").table(spark)
     stored = Source(spark, awkward_folder).with_tables(dim_dates=calendar)
     exported = exports.export_tables(stored, str(tmp_path), file_format)

@@ -23,7 +23,8 @@ def edit_distance(one, other):
     for row, char in enumerate(one, start=1):
         above, costs = costs, [row]
         for column, other_char in enumerate(other):
-            costs.append(min(above[column] + (char != other_char), above[column + 1] + 1, costs[-1] + 1))
+            replaced = above[column] + (char != other_char)
+            costs.append(min(replaced, above[column + 1] + 1, costs[-1] + 1))
     return costs[-1]
 
 
@@ -59,7 +60,8 @@ def test_both_methods_find_exactly_the_near_duplicates(spark, monkeypatch, crowd
     for _ in range(120):
         text = rng.choice(texts)
         place = rng.randrange(len(text) + 1)
-        texts.append(text[:place] + rng.choice(["", *"aez ł🌿\n"]) + text[place + rng.randrange(2) :])
+        inserted, deleted = rng.choice(["", *"aez ł🌿\n"]), rng.randrange(2)
+        texts.append(text[:place] + inserted + text[place + deleted :])
     rows = [(rng.randrange(2), text) for text in texts]
 
     expected = [
@@ -92,7 +94,8 @@ def test_long_chains_and_large_stars_become_one_group_each(spark):
     star = [(1000, node) for node in range(1001, 1400)]
     links = [*chain, *star, (2000, 2000), (2001, 2002), (2002, 2001)]
     nodes = {node for link in links for node in link} | {3000}
-    found = connected_groups(table(spark, "id int", zip(nodes)), table(spark, "a int, b int", links))
+    ids = table(spark, "id int", zip(nodes))
+    found = connected_groups(ids, table(spark, "a int, b int", links))
     assert_rows(found, groups_by_search(nodes, links))
 
 
@@ -151,22 +154,27 @@ def test_identities_follow_renames_and_typing_errors_but_not_common_names(spark,
 
     # Made-up companies: many unrelated ones, a name that every town has, and one that signed up
     # four times.
-    unrelated = [(f"U{n}", word(n), word(-n), f"{n} Way", f"Town {n % 40}", "Land") for n in range(1, 300)]
-    common = [(f"K{n}", "Kiosk", word(n + 500), f"{n} Row", f"Town {n // 2}", "Land") for n in range(60)]
+    unrelated = [
+        (f"U{n}", word(n), word(n + 1000), f"{n} Way", f"Town {n % 40}", "Land") for n in range(300)
+    ]
+    common = [
+        (f"K{n}", "Kiosk", word(n + 500), f"{n} Row", f"Town {n // 2}", "Land") for n in range(60)
+    ]
     repeated = [
         ("A1", "Birch Traders", "Kim Doe", "1 Quay", "Town 2", "Land"),
         ("A2", "Alder Imports", None, None, "Town 1", None),
         ("A3", "Birch Tradres", None, None, "Town 2", "Land"),
         ("A4", "Birch Traders", "KIM DOE ", "1 quay", "Town 3", "Other"),
     ]
+    customers = [*unrelated, *common, *repeated]
     former = [(1, "A1   ", "Alder Imports", "Town 1", "Land", 19950101, 19970101, 0)]
     warehouse.table("dim_customers").replace(table(spark, "dim_customers", former))
     source = {
-        "src_customers": table(spark, "src_customers", [*unrelated, *common, *repeated, [None] * 6]),
+        "src_customers": table(spark, "src_customers", [*customers, [None] * 6]),
         "customer_snapshots": table(spark, "customer_snapshots"),
     }
     resolved = identities.resolve_identities(source, warehouse, 19991201)
-    assert resolved.count() == len(unrelated) + len(common) + len(repeated)
+    assert resolved.count() == len(customers)
     assert_rows(
         resolved.where("group_size > 1").drop("contact_name", "contact_street"),
         [(f"A{n}   ", "A1   ", 4, "Birch Traders", "Town 2", "Land") for n in (1, 2, 3, 4)],

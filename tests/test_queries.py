@@ -59,7 +59,8 @@ def test_the_comparison_notices_another_result(spark, awkward_folder):
 
 
 def test_history_is_listed_in_order(spark, awkward_folder, any_size):
-    positions = [row.row_position for row in QUERIES["order_by_key"](spark, awkward_folder).collect()]
+    listed = QUERIES["order_by_key"](spark, awkward_folder)
+    positions = [row.row_position for row in listed.collect()]
     assert positions == list(range(1, len(positions) + 1))
 
 

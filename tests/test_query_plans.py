@@ -41,7 +41,7 @@ def folder(spark):
         "approx_similar_customers",
     ],
 )
-def test_no_step_pairs_all_rows_uses_one_partition_or_calls_python(spark, folder, name, monkeypatch):
+def test_no_step_pairs_all_rows_uses_one_task_or_calls_python(spark, folder, name, monkeypatch):
     written = []
     write = DataFrameWriter.parquet
 
@@ -77,6 +77,6 @@ def test_the_top_products_are_picked_before_the_shuffle(spark, folder):
     assert re.search(r"row_number\(\), 10, Partial", plan)
 
 
-def test_filtering_judged_lines_splits_each_line_once(spark, folder):
-    judged = order_files.judge_lines(Source(spark, folder)["order_exports"])
-    assert physical_plan(order_files.accepted(judged)).count("split(") == 1
+def test_filtering_parsed_lines_splits_each_line_once(spark, folder):
+    parsed = order_files.parse_lines(Source(spark, folder)["order_exports"])
+    assert physical_plan(order_files.accepted(parsed)).count("split(") == 1

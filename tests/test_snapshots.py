@@ -17,7 +17,8 @@ def december(day):
 
 def archive_of(spark, rows):
     """Snapshots from (day of December, id, name)."""
-    return table(spark, "customer_snapshots", [(december(d), *rest, None, None) for d, *rest in rows])
+    dated = [(december(day), id_, name, None, None) for day, id_, name in rows]
+    return table(spark, "customer_snapshots", dated)
 
 
 def test_a_late_snapshot_splits_moves_and_confirms_versions(spark, warehouse):
@@ -49,7 +50,8 @@ def test_a_late_snapshot_splits_moves_and_confirms_versions(spark, warehouse):
             assert row.customer_key > max(first_keys.values())
         else:
             assert row.customer_key == first_keys[row.customer_id, row.start_date]
-    assert_rows(warehouse["quarantine/customer_snapshots"].select("customer_name"), [("A",), ("B",)])
+    quarantined = warehouse["quarantine/customer_snapshots"]
+    assert_rows(quarantined.select("day", "customer_name"), [(19991215, "A"), (19991215, "B")])
 
 
 @pytest.mark.parametrize("day", [5, 15, 25])
@@ -61,7 +63,7 @@ def test_any_snapshot_may_come_last(spark, warehouse, awkward_folder, day):
     assert_matches_sql(spliced, in_order, awkward_folder, ignore=["customer_key"])
 
 
-def test_a_snapshot_is_judged_against_the_last_accepted_one(spark, warehouse):
+def test_a_snapshot_is_assessed_against_the_last_accepted_one(spark, warehouse):
     members = {1: "abcde", 2: "abcd", 3: "ab", 4: [None], 5: "abcx", 6: "abcdx"}
     archive = archive_of(spark, [(day, id_, "") for day, ids in members.items() for id_ in ids])
     assert_rows(

@@ -3,12 +3,14 @@ from __future__ import annotations
 import shutil
 from pathlib import Path
 from unittest import mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from starkeep import Source
+from starkeep.session import concurrently
 from starkeep.sources import scratch
 from starkeep.sources.files import Folder
 from starkeep.sources.table import Table
@@ -50,6 +52,16 @@ def test_an_append_is_applied_once_per_label(spark, stored):
     assert_rows(stored.read(), [(0,), (0,)])
 
 
+def test_compacting_keeps_the_rows_and_the_latest_label(spark, stored):
+    stored.compact()
+    for day in range(4):
+        stored.append(spark.range(day, day + 1), f"day-{day}")
+    stored.compact()
+    stored.append(spark.range(3, 4), "day-3")
+    assert len(stored.state().parts) == 2
+    assert_rows(stored.read(), [(0,), (1,), (2,), (3,)])
+
+
 def test_replacing_parts_leaves_the_others_alone(spark, stored):
     stored.replace_parts([], spark.range(6), F.col("id") % 3)
     before = stored.state().parts
@@ -116,6 +128,19 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert files and all(shared in path for path in files)
 
 
+def test_a_scope_removes_only_the_tables_made_inside_it(spark):
+    def make():
+        return scratch.materialize(spark.range(3), "test")
+
+    before = make()
+    with scratch.scratch_scope(spark):
+        inside = [make(), *concurrently(spark, make)]
+        files = [Path(urlparse(uri).path) for rows in inside for uri in rows.inputFiles()]
+        assert all(path.exists() for path in files)
+    assert not any(path.exists() for path in files)
+    assert before.count() == make().count() == 3
+
+
 def session_without_shared_folder(master):
     session = mock.Mock()
     session.conf.get.return_value = None

@@ -32,7 +32,10 @@ class Stream:
 STREAMS = {
     "order-files": Stream(("order_exports",), "distinct_lines", streams_sql.STREAM_ORDER_EXPORTS),
     "customer-sync": Stream(
-        ("customer_snapshots",), "dim_customers", streams_sql.STREAM_CUSTOMER_SNAPSHOTS, "customer_key"
+        ("customer_snapshots",),
+        "dim_customers",
+        streams_sql.STREAM_CUSTOMER_SNAPSHOTS,
+        "customer_key",
     ),
     "product-history": Stream(
         ("product_changes",), "product_history", streams_sql.STREAM_PRODUCT_HISTORY, "product_key"
@@ -91,7 +94,8 @@ def test_batches_and_restarts_do_not_alter_the_result(
     warehouse.adopt(awkward_folder)
     for static in {"src_categories", "src_orders"} - set(stream.feeds):
         landing.deliver(static, TABLES[static])
-    shuffled = {feed: random.Random(1).sample(TABLES[feed], len(TABLES[feed])) for feed in stream.feeds}
+    rng = random.Random(1)
+    shuffled = {feed: rng.sample(TABLES[feed], len(TABLES[feed])) for feed in stream.feeds}
 
     def run():
         main(["stream", name, "--source", str(landing.folder), "--warehouse", warehouse.root])
