@@ -64,6 +64,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--only", nargs="+", choices=STEPS, default=STEPS, help="the tables to load")
     load.add_argument("--keep-history", action="store_true", help="leave closed versions alone")
     load.add_argument("--null-safe", action="store_true", help="merge changes to and from null")
+    load.add_argument("--max-loss", type=float, default=1.0, help="share a table may shrink by")
 
     command(_resume, "source", "warehouse")
 
@@ -76,8 +77,8 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("folder")
     export.add_argument("--format", choices=exports.FORMATS, default="parquet")
 
-    show = command(_show, "warehouse")
-    show.add_argument("table", help="such as load_log or quarantine/dim_customers")
+    for run in (_show, _compact, _unused):
+        command(run, "warehouse").add_argument("table", help="such as quarantine/dim_customers")
 
     query = command(_query)
     query.add_argument("name", choices=catalog.queries(), metavar="name")
@@ -97,7 +98,7 @@ def _load(options: argparse.Namespace) -> int:
     """bring the warehouse in step with a full extract"""
     policy = Policy(restamp_history=not options.keep_history)
     calendar = Calendar.parse(*options.calendar) if options.calendar else DEFAULT_CALENDAR
-    load = Load(options.date, calendar, policy, policy, options.null_safe)
+    load = Load(options.date, calendar, policy, policy, options.null_safe, options.max_loss)
     return _report(run_load(_source(options), _warehouse(options), load, options.only))
 
 
@@ -138,6 +139,17 @@ def _show(options: argparse.Namespace) -> None:
     _print(_warehouse(options)[options.table])
 
 
+def _compact(options: argparse.Namespace) -> None:
+    """join the many small parts of a table that is appended to"""
+    _warehouse(options).table(options.table).compact()
+
+
+def _unused(options: argparse.Namespace) -> None:
+    """list the folders that a table's latest state doesn't need"""
+    for folder in _warehouse(options).table(options.table).unused_folders():
+        print(folder)
+
+
 def _query(options: argparse.Namespace) -> None:
     """run a ready-made query over a data folder"""
     result = catalog.queries()[options.name](build_session(), options.data)

@@ -34,6 +34,17 @@ def measured(rows: DataFrame, purpose: str) -> DataFrame:
     return rows if is_small(rows) else materialize(rows, purpose)
 
 
+def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """A table that has at least the rows with the given keys.
+
+    A large table is cut down to them if they are few, so that a small batch can look things up in
+    it at the cost of a scan rather than a shuffle.
+    """
+    if is_small(table) or not is_small(keys):
+        return table
+    return materialize(spread_join(table, keys.distinct(), keys.columns, "left_semi"), "narrowed")
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The xxhash64 of each key that is too frequent for one task, with the slices it needs.
 

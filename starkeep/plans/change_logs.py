@@ -31,7 +31,10 @@ def product_states(log: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 def apply_product_changes(source: Tables, warehouse: Warehouse) -> DataFrame:
-    """Version `dim_products` from `product_changes` as if a sync had followed every change."""
+    """Version `dim_products` from `product_changes` as if a sync had followed every change.
+
+    The log must begin where the dimension ends: entries that are applied again count as changes.
+    """
     log, table = source["product_changes"], warehouse.table("dim_products")
     states = product_states(log, source["src_categories"]).distinct()
     sequences = Sequences.of(log, PRODUCTS.ids, CHANGE_ORDER)

@@ -84,6 +84,7 @@ def _sync(
     state = table.state()
     dim = table.read(state.number)
     changes, counts = scd.find_changes(dim, members, spec, policy)
+    load.check_loss(counts)
 
     def write_dimension() -> dict[str, str]:
         if not (counts.inserted or counts.updated or counts.deleted or policy.overwritten):

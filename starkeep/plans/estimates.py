@@ -20,6 +20,7 @@ from starkeep.sources.scratch import materialize
 # Base-2 logarithms of the sketch sizes: standard errors of about 1.2% and 0.4%.
 HLL_PRECISION = 13
 THETA_PRECISION = 16
+MERGE_LANES = 256
 # Percentiles are off by at most one rank in this many.
 PERCENTILE_ACCURACY = 1000
 
@@ -102,7 +103,14 @@ def snapshot_churn(snapshots: DataFrame) -> DataFrame:
     # The hash skips nulls, so it is also told where they are.
     row_hash = F.xxhash64(*columns, *(column.isNull() for column in columns))
     sketch = F.theta_sketch_agg(F.when(F.isnotnull("customer_id"), row_hash), THETA_PRECISION)
-    sketches = snapshots.groupBy(date_key("snapshot_date").alias("day")).agg(sketch.alias("sketch"))
+    # Merged in two steps, so that no task receives the sketches of all of a day's files.
+    sketches = (
+        snapshots.withColumn("lane", F.spark_partition_id() % MERGE_LANES)
+        .groupBy(date_key("snapshot_date").alias("day"), "lane")
+        .agg(sketch.alias("sketch"))
+        .groupBy("day")
+        .agg(F.theta_union_agg("sketch", THETA_PRECISION).alias("sketch"))
+    )
     sketches = materialize(sketches, "snapshot-sketches")
 
     days = F.lit([day for (day,) in sketches.select("day").collect()]).cast("array<int>")

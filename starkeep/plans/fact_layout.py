@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starkeep.functions.dates import is_real_day, month_of
-from starkeep.operators.skew import spread_join
+from starkeep.operators.skew import narrowed, spread_join
 from starkeep.plans.model import FACTS, LINE_KEY
 from starkeep.plans.warehouse import Warehouse
 from starkeep.sources.scratch import materialize
@@ -75,6 +75,7 @@ def replace_lines(
     keys = table.read().select(*FACTS.keys)
     of_orders = spread_join(keys, lines.select("order_id").distinct(), ["order_id"], "left_semi")
     product_ids = warehouse["dim_products"].select("product_key", "product_id")
+    product_ids = narrowed(product_ids, lines.select("product_id"))
     named = spread_join(of_orders, product_ids, ["product_key"], like=keys)
     replaced = spread_join(named, lines.select(*LINE_KEY), LINE_KEY, "left_semi", like=keys)
     removed = materialize(replaced.select(*FACTS.keys), "replaced-facts")

@@ -62,6 +62,7 @@ def sync_facts(source: Tables, warehouse: Warehouse, load: Load) -> None:
     (parts, counts), _ = concurrently(
         warehouse.spark, write_facts, lambda: _quarantine_null_ids(source, warehouse, load)
     )
+    load.check_loss(counts)
     table.publish(parts, table.schema, load.id, {"counts": asdict(counts)})
 
 
@@ -185,6 +186,7 @@ def _summed(contributions: DataFrame) -> DataFrame:
 def _find_changes(source: Tables, warehouse: Warehouse, load: Load) -> tuple[DataFrame, Counts]:
     counter = ActionCounter(classify_facts(source, warehouse, load))
     changes = materialize(counter.rows.where(F.col(ACTION) != UNCHANGED), "fact-changes")
+    load.check_loss(counter.counts())
     return changes, counter.counts()
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starkeep.functions.dates import today_key
+from starkeep.operators.actions import Counts
 from starkeep.operators.calendar import Calendar
 from starkeep.operators.dimension import Dimension
 from starkeep.operators.merge import Fact
@@ -64,8 +65,12 @@ class Load:
 
     By default a load restamps history: when it closes an id, it moves the end date of all the
     id's versions, as the warehouse's earlier loads did. Pass `Policy()` to leave closed versions
-    alone. `null_safe` makes the fact merge apply changes to and from null. The `id` tells a
-    restarted load which tables it has already written.
+    alone. `null_safe` makes the fact merge apply changes to and from null.
+
+    What the extract lacks counts as deleted, so one that broke off would empty the warehouse. A
+    step fails instead if its table would lose more than the share `max_loss` of its live rows.
+
+    The `id` tells a restarted load which tables it has already written.
     """
 
     date: int = field(default_factory=today_key)
@@ -73,8 +78,15 @@ class Load:
     products: Policy = Policy(restamp_history=True)
     customers: Policy = Policy(restamp_history=True)
     null_safe: bool = False
+    max_loss: float = 1.0
     id: str = field(default_factory=lambda: uuid.uuid4().hex)
 
+    def check_loss(self, counts: Counts) -> None:
+        stored = counts.updated + counts.deleted + counts.unchanged
+        lost = counts.deleted - counts.inserted
+        if lost > self.max_loss * stored:
+            raise ValueError(f"{lost} of {stored} rows would be lost; is the extract complete?")
+
     def to_record(self) -> dict[str, Any]:
         bounds = [self.calendar.first.isoformat(), self.calendar.last.isoformat()]
         return {**asdict(self), "calendar": bounds}

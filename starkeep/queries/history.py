@@ -36,6 +36,13 @@ def collapse_repeated_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.collapse_repeated_versions(warehouse, "dim_products")
 
 
+def rekey_collapsed_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table with its product keys moved to the versions that survive a collapse."""
+    _, warehouse = trial(spark, data_dir)
+    upkeep.collapse_repeated_versions(warehouse, "dim_products")
+    return upkeep.follow_key_map(warehouse, "dim_products")
+
+
 def roll_back_dimension(spark: SparkSession, data_dir: str, day: int = 19990630) -> DataFrame:
     """The customer dimension with all loads after a day undone."""
     _, warehouse = trial(spark, data_dir, ["dim_customers"])

@@ -27,20 +27,31 @@ REPAIR_END_DATES = with_tables(
     FROM dim_products""",
 )
 
-COLLAPSE_REPEATED_VERSIONS = with_tables(
-    """
-    SELECT first(product_key ORDER BY start_date, product_key) AS product_key,
-           product_id, product_name, product_category_id, product_category_name,
-           min(start_date) AS start_date,
-           last(end_date ORDER BY start_date, product_key) AS end_date,
-           last(is_current ORDER BY start_date, product_key) AS is_current, count(*) AS versions
-    FROM chains
-    GROUP BY product_id, chain, product_name, product_category_id, product_category_name""",
+_CHAINS = with_tables(
+    f"SELECT *, sum((NOT continues)::INT) OVER ({_PRODUCT_ORDER}) AS chain FROM compared",
     compared=f"""
     SELECT *, lag({_PRODUCT_VALUES}) OVER ({_PRODUCT_ORDER}) IS NOT DISTINCT FROM {_PRODUCT_VALUES}
               AND coalesce(lag(end_date) OVER ({_PRODUCT_ORDER}) >= start_date, true) AS continues
     FROM dim_products""",
-    chains=f"SELECT *, sum((NOT continues)::INT) OVER ({_PRODUCT_ORDER}) AS chain FROM compared",
+)
+
+COLLAPSE_REPEATED_VERSIONS = f"""
+SELECT first(product_key ORDER BY start_date, product_key) AS product_key,
+       product_id, product_name, product_category_id, product_category_name,
+       min(start_date) AS start_date,
+       last(end_date ORDER BY start_date, product_key) AS end_date,
+       last(is_current ORDER BY start_date, product_key) AS is_current, count(*) AS versions
+FROM ({_CHAINS})
+GROUP BY product_id, chain, product_name, product_category_id, product_category_name"""
+
+REKEY_COLLAPSED_FACTS = with_tables(
+    """
+    SELECT f.* REPLACE (coalesce(survivor, f.product_key) AS product_key)
+    FROM fact_orders f LEFT JOIN survivors s ON s.product_key = f.product_key""",
+    survivors=f"""
+    SELECT product_key, first(product_key) OVER (
+               PARTITION BY product_id, chain ORDER BY start_date, product_key) AS survivor
+    FROM ({_CHAINS})""",
 )
 
 ROLL_BACK_DIMENSION = """

@@ -29,9 +29,8 @@ class Source:
         override = self.overrides.get(name)
         if isinstance(override, DataFrame):
             return override
-        if override is None and self.location.startswith(CATALOG_PREFIX):
-            table = self.spark.table(f"{self.location.removeprefix(CATALOG_PREFIX)}.{name}")
-            return table.to(StructType.fromDDL(SCHEMAS[name]))
+        if override is None and self._database:
+            return self.spark.table(f"{self._database}.{name}").to(_schema(name))
         path = override or f"{self.location}/{name}.parquet"
         return self.spark.read.schema(SCHEMAS[name]).parquet(path)
 
@@ -40,15 +39,26 @@ class Source:
         return replace(self, overrides={**self.overrides, **tables})
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The files of a table in a folder, as a stream that picks up new ones as they land."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        """A table as a stream that picks up new files as they land."""
+        reader = self.spark.readStream
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        if self._database:
+            return reader.table(f"{self._database}.{name}").to(_schema(name))
         # A file stream accepts a single file only as a glob; the braces make the name one.
-        return reader.parquet(f"{self.location}/{{{name}.parquet}}")
+        return reader.schema(SCHEMAS[name]).parquet(f"{self.location}/{{{name}.parquet}}")
+
+    @property
+    def _database(self) -> str | None:
+        in_catalog = self.location.startswith(CATALOG_PREFIX)
+        return self.location.removeprefix(CATALOG_PREFIX) if in_catalog else None
 
 
 def publish_view(rows: DataFrame, name: str) -> DataFrame:
     """Name a transformation for use in SQL, replacing an earlier definition, and read it."""
     rows.createOrReplaceTempView(name)
     return rows.sparkSession.table(name)
+
+
+def _schema(name: str) -> StructType:
+    return StructType.fromDDL(SCHEMAS[name])

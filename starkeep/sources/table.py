@@ -145,6 +145,15 @@ class Table:
             parts = dict([(f"up-to-{state.number}", self.write(rows)), latest])
             self.publish(parts, state.schema, state.label, state.notes)
 
+    def unused_folders(self) -> list[str]:
+        """The folders of earlier states and failed writes, for whoever keeps the storage tidy.
+
+        Removing them ends reading of earlier states. A write in progress is listed too.
+        """
+        used = {"/".join(folder.split("/")[:2]) for folder in self.state().parts.values()}
+        written = {f"data/{name}" for name in Folder(self.spark, f"{self.path}/data").names()}
+        return sorted(map(self._resolve, written - used))
+
     def _resolve(self, folder: str) -> str:
         # The table's own folders are recorded relative to it, so a warehouse can be moved.
         return folder if ":" in folder else f"{self.path}/{folder}"

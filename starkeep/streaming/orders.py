@@ -10,7 +10,7 @@ from starkeep.functions.dates import date_key, hour_start
 from starkeep.functions.logic import has_null
 from starkeep.operators import changelog
 from starkeep.operators.calendar import Calendar
-from starkeep.operators.skew import spread_join
+from starkeep.operators.skew import narrowed, spread_join
 from starkeep.plans import extracts, fact_layout
 from starkeep.plans.model import DEFAULT_CALENDAR, LINE_COLUMNS, LINE_KEY, Tables
 from starkeep.plans.warehouse import Warehouse
@@ -36,11 +36,8 @@ def start_fact_merge(
     def handle(latest: DataFrame, label: str) -> None:
         if warehouse.table("fact_orders").state().label == label:
             return
-        upserts = latest.where(~changelog.is_delete())
-        their_orders = upserts.select("order_id").distinct()
-        headers = source["src_orders"].join(their_orders, "order_id", "left_semi")
-        keyed = extracts.lines_with_optional_keys(upserts, headers, warehouse, calendar)
-        keyed, lacks_key = materialize(keyed, "keyed-changes"), has_null(extracts.LOOKED_UP)
+        keyed = _with_keys(latest.where(~changelog.is_delete()), source, warehouse, calendar)
+        lacks_key = has_null(extracts.LOOKED_UP)
         warehouse.quarantine("unkeyed_changes").append(keyed.where(lacks_key), label)
         added = keyed.where(~lacks_key).select(*extracts.fact_columns())
         fact_layout.replace_lines(warehouse, latest, added, label, by_month=True)
@@ -67,7 +64,8 @@ def start_order_join(
             return
         known.append(rows.where(has_header).select("order_id", "header"), label)
         unmatched = waiting.read().union(rows.where(~has_header).select(*LINE_COLUMNS))
-        matched = spread_join(unmatched, known.read(), ["order_id"], "left")
+        orders = narrowed(known.read(), unmatched.select("order_id"))
+        matched = spread_join(unmatched, orders, ["order_id"], "left")
         fate = F.when(has_header, "complete").otherwise("waiting").alias("fate")
         folders = staged.write_parts(matched.select(*LINE_COLUMNS, "header.*", fate), "fate")
         if complete := folders.pop("complete", None):
@@ -124,3 +122,17 @@ def start_change_counts(
 
     entries = first_arrivals(changes.select("change_id", "changed_at", "arrived_at", "op"))
     return start_batches(entries, warehouse, "change-counts", handle, interval)
+
+
+def _with_keys(
+    lines: DataFrame, source: Tables, warehouse: Warehouse, calendar: Calendar
+) -> DataFrame:
+    """A batch of order lines with their keys, each null if it can't be found."""
+    orders = narrowed(source["src_orders"], lines.select("order_id"))
+    buyers = orders.select(extracts.customer_id())
+    dimensions = {
+        "dim_products": narrowed(warehouse["dim_products"], lines.select("product_id")),
+        "dim_customers": narrowed(warehouse["dim_customers"], buyers),
+    }
+    keyed = extracts.lines_with_optional_keys(lines, orders, dimensions, calendar)
+    return materialize(keyed, "keyed-changes")

@@ -10,8 +10,12 @@ from tests.support import as_if_huge, write_data_folder
 
 
 @pytest.fixture(scope="session")
-def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
+def spark(tmp_path_factory):
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+    }
     # A failed task gets a second attempt, as on a cluster.
     session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")

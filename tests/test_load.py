@@ -171,6 +171,14 @@ def test_a_load_broken_off_in_the_facts_resumes_to_the_same_end(spark, tmp_path,
         assert rows_of(stopped[name]) == rows_of(unbroken[name])
 
 
+def test_an_extract_that_broke_off_can_be_refused(seeded, extract):
+    cut_short = extract(only={"src_products": [], "src_order_details": []})
+    result = run_load(cut_short, seeded, Load(DAY_1, max_loss=0.5))
+    assert [step.status for step in result.steps.values()] == [-1, 1, 1, -1]
+    assert_rows(seeded["dim_products"], [SYRUP])
+    assert_rows(seeded["fact_orders"], [FIRST_FACT])
+
+
 def test_a_second_load_changes_nothing(spark, warehouse, awkward_folder):
     source = Source(spark, awkward_folder)
     run_load(source, warehouse.adopt(awkward_folder), Load(19991201))

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from starkeep.operators.ordering import Sequences, latest_per, numbered
-from starkeep.operators.skew import hot_keys, spread_join
+from starkeep.operators.skew import hot_keys, narrowed, spread_join
 from starkeep.session import temporary_settings
 from tests.support import UNCOALESCED_SHUFFLES, assert_rows, rows_of, table
 
@@ -53,6 +53,13 @@ def test_no_task_gets_all_rows_of_a_hot_key(spark, skewed, columns):
     assert largest_partition(spread_join(rows, names, ["key"])) < ROWS / 4
 
 
+def test_a_large_table_is_narrowed_only_for_few_keys(spark, skewed):
+    few = table(spark, "id long", [(3,), (3,), (None,)])
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        assert_rows(narrowed(skewed.select("key", "id"), few), [(7, 3)])
+        assert narrowed(skewed, skewed.select("id")) is skewed
+
+
 def test_a_join_that_keeps_unmatched_table_rows_is_refused(skewed):
     with pytest.raises(ValueError):
         spread_join(skewed, skewed, ["key"], "full")

@@ -95,6 +95,14 @@ def test_a_copied_table_reads_its_own_files(spark, stored, tmp_path):
     assert all("/copy/" in path for path in copy.inputFiles())
 
 
+def test_unused_folders_are_listed_but_not_removed(spark, stored):
+    replaced = Path(urlparse(stored.replace(spark.range(2)).inputFiles()[0]).path).parent
+    stored.replace_parts(["all"], spark.range(2), F.col("id"))
+    stored.replace_parts(["1"], spark.range(1, 2), F.col("id"))
+    assert stored.unused_folders() == [str(replaced)]
+    assert stored.read(1).count() == 2
+
+
 def test_a_record_is_never_replaced(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.create_text("note", "żółć")

@@ -162,6 +162,18 @@ def test_a_running_stream_holds_a_line_until_its_header_lands(spark, landing, wa
     assert_rows(warehouse["waiting_lines"], [])
 
 
+def test_a_catalog_table_can_be_streamed_file_by_file(spark, landing, warehouse):
+    for change_id in (1, 2, 1):
+        landing.deliver("order_detail_changes", [entry(change_id, 1, "U", 5, 76, 1, 1)])
+    spark.sql(f"CREATE DATABASE shop LOCATION '{landing.folder}/shop'")
+    path = f"{landing.folder}/order_detail_changes.parquet"
+    spark.catalog.createTable("shop.order_detail_changes", path)
+    changes = Source(spark, "catalog:shop").stream("order_detail_changes", files_per_batch=1)
+    orders.start_change_counts(changes, warehouse).awaitTermination()
+    assert warehouse.table("change_counts").state().number == 3
+    assert_rows(warehouse["change_counts"], [(dt.datetime(1999, 12, 1, 12), 2, 0, 2, 0, 0)])
+
+
 def test_a_stream_leaves_the_session_settings_as_they_were(spark, warehouse, awkward_folder):
     before = spark.conf.getAll
     changes = Source(spark, awkward_folder).stream("order_detail_changes")
