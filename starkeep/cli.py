@@ -6,12 +6,13 @@ import argparse
 import datetime as dt
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from starkeep.functions.dates import key_of, today_key
+import starkeep
+from starkeep.functions.dates import key_of
 from starkeep.operators.calendar import Calendar
 from starkeep.operators.scd import Policy
 from starkeep.plans import exports
@@ -41,7 +42,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="starkeep")
+    parser = argparse.ArgumentParser(prog="starkeep", description=starkeep.__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     locations = {
         "source": "folder with one <table>.parquet per source table, or catalog:<database>",
@@ -59,8 +60,20 @@ def _parser() -> argparse.ArgumentParser:
     adopt.add_argument("folder", help="holds dim_products, dim_customers and fact_orders")
 
     load = command(_load, "source", "warehouse")
-    load.add_argument("--date", type=_date_key, default=today_key(), help="yyyyMMdd; default today")
-    load.add_argument("--calendar", nargs=2, metavar="MM/dd/yyyy", help="its first and last day")
+    load.add_argument(
+        "--date",
+        type=_date_as("%Y%m%d"),
+        default=dt.date.today(),
+        metavar="yyyyMMdd",
+        help="the day on which versions are opened and closed; default today",
+    )
+    load.add_argument(
+        "--calendar",
+        type=_date_as("%m/%d/%Y"),
+        nargs=2,
+        metavar="MM/dd/yyyy",
+        help="the calendar's first and last day; default 1990 to 1999",
+    )
     load.add_argument("--only", nargs="+", choices=STEPS, default=STEPS, help="the tables to load")
     load.add_argument("--keep-history", action="store_true", help="leave closed versions alone")
     load.add_argument("--null-safe", action="store_true", help="merge changes to and from null")
@@ -97,8 +110,8 @@ def _adopt(options: argparse.Namespace) -> None:
 def _load(options: argparse.Namespace) -> int:
     """bring the warehouse in step with a full extract"""
     policy = Policy(restamp_history=not options.keep_history)
-    calendar = Calendar.parse(*options.calendar) if options.calendar else DEFAULT_CALENDAR
-    load = Load(options.date, calendar, policy, policy, options.null_safe, options.max_loss)
+    calendar = Calendar(*options.calendar) if options.calendar else DEFAULT_CALENDAR
+    load = Load(key_of(options.date), calendar, policy, policy, options.null_safe, options.max_loss)
     return _report(run_load(_source(options), _warehouse(options), load, options.only))
 
 
@@ -165,8 +178,14 @@ def _queries(options: argparse.Namespace) -> None:
         print(f"{name}: {inspect.getdoc(query)}")
 
 
-def _date_key(text: str) -> int:
-    return key_of(dt.datetime.strptime(text, "%Y%m%d"))
+def _date_as(pattern: str) -> Callable[[str], dt.date]:
+    def parse(text: str) -> dt.date:
+        try:
+            return dt.datetime.strptime(text, pattern).date()
+        except ValueError as error:
+            raise argparse.ArgumentTypeError(error) from error
+
+    return parse
 
 
 def _source(options: argparse.Namespace) -> Source:

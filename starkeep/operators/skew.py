@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -19,10 +18,13 @@ SLICES_PER_PARTITION = 4
 _SALT = "_salt"
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
+def is_small(rows: DataFrame, parts: int = 1) -> bool:
+    """Whether rows, or each of so many equal parts, are within Spark's broadcast threshold.
+
+    The size is the estimate by which Spark itself plans joins.
+    """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit * parts
 
 
 def measured(rows: DataFrame, purpose: str) -> DataFrame:
@@ -53,17 +55,12 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """
     if is_small(rows):
         return {}
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = SLICES_PER_PARTITION * partitions
     sample = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0)
-    counted = sample.select(F.xxhash64(*keys).alias("key_hash")).rollup("key_hash").count()
-    counts = dict(counted.orderBy(F.desc("count")).limit(slices + 1).collect())
-    sampled = counts.pop(None, 0)
-    return {
-        key_hash: math.ceil(slices * count / sampled)
-        for key_hash, count in counts.items()
-        if count >= MIN_SAMPLED_ROWS and slices * count > sampled
-    }
+    counted = sample.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
+    share = F.col("count") / counted.agg(F.sum("count")).scalar()
+    slices = F.ceil(share * SLICES_PER_PARTITION * _shuffle_partitions(rows))
+    hot = counted.where((F.col("count") >= MIN_SAMPLED_ROWS) & (slices > 1))
+    return dict(hot.select("key_hash", slices).collect())
 
 
 def spread_join(
@@ -87,12 +84,14 @@ def spread_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join can't be spread")
     keys = list(on)
-    like = rows if like is None else like
-    sampled_keys = [key for key in keys if key in like.columns]
-    hot = {} if is_small(table) else hot_keys(like, sampled_keys)
-    if hot:
-        rows, table = _salted(rows, table, sampled_keys, hot)
-        keys.append(_SALT)
+    if not is_small(table):
+        # A hash join saves sorting the rows, but each partition of the table must fit in memory.
+        hashable = is_small(table, _shuffle_partitions(table)) and not is_small(rows)
+        if salted := _salted(rows, table, on, rows if like is None else like):
+            rows, table = salted
+            keys.append(_SALT)
+        if hashable:
+            table = table.hint("shuffle_hash")
     other = {key: f"_other_{key}" for key in keys}
     conditions = [F.col(key) == F.col(other[key]) for key in keys]
     if where is not None:
@@ -101,16 +100,29 @@ def spread_join(
 
 
 def _salted(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: dict[int, int]
-) -> tuple[DataFrame, DataFrame]:
+    rows: DataFrame, table: DataFrame, on: Sequence[str], like: DataFrame
+) -> tuple[DataFrame, DataFrame] | None:
+    """Both sides with a further key column that splits the hot keys; None if there are none."""
+    keys = [key for key in on if key in like.columns]
+    # Equal keys have equal hashes only once they have the same type.
+    common_types = rows.select(*keys).union(table.select(*keys)).schema
+    typed = {field.name: F.col(field.name).cast(field.dataType) for field in common_types}
+    hot = hot_keys(like.withColumns(typed), keys)
+    if not hot:
+        return None
     hot_slices = literal_rows(rows.sparkSession, hot.items(), "_hash long, _slices int")
+    is_listed = F.xxhash64(*typed.values()) == F.col("_hash")
     slices = F.coalesce("_slices", F.lit(1))
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(F.broadcast(hot_slices), F.xxhash64(*keys) == F.col("_hash"), "left")
+        marked = side.join(F.broadcast(hot_slices), is_listed, "left")
         return marked.select(*side.columns, salt.alias(_SALT))
 
     # A retried task must deal each row to the same slice, which rules out rand(). The partition
     # number separates identical copies of a row.
     dealt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), slices)
     return with_salt(rows, dealt), with_salt(table, F.explode(F.sequence(F.lit(0), slices - 1)))
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -16,6 +16,10 @@ TUNING = {
     # Let Spark split a skewed join that sampling missed, also beyond 2,000 shuffle partitions.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.shuffle.accurateBlockSkewedFactor": "5.0",
+    # Join without sorting wherever the smaller side turns out to fit in memory.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Sketches have a bounded size, so thousands can be kept before Spark falls back on sorting.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # A load or a stream's batch compiles more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

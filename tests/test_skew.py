@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starkeep.operators.ordering import Sequences, latest_per, numbered
 from starkeep.operators.skew import hot_keys, narrowed, spread_join
 from starkeep.session import temporary_settings
-from tests.support import UNCOALESCED_SHUFFLES, assert_rows, rows_of, table
+from tests.support import UNCOALESCED_SHUFFLES, assert_rows, physical_plan, rows_of, table
 
 ROWS = 60_000
 
@@ -39,8 +39,10 @@ def test_only_frequent_keys_are_hot(spark, skewed):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_spread_join_equals_a_plain_one(spark, skewed, how):
-    names = table(spark, "key long, name string", [(7, "a"), (7, "b"), (8, "c"), (None, "d")])
+@pytest.mark.parametrize("key_type", ["long", "int"])
+def test_a_spread_join_equals_a_plain_one(spark, skewed, how, key_type):
+    rows = [(7, "a"), (7, "b"), (8, "c"), (None, "d")]
+    names = table(spark, f"key {key_type}, name string", rows)
     spread = spread_join(skewed, names, ["key"], how)
     assert rows_of(spread) == rows_of(skewed.join(names, "key", how).select(*spread.columns))
 
@@ -53,6 +55,14 @@ def test_no_task_gets_all_rows_of_a_hot_key(spark, skewed, columns):
     assert largest_partition(spread_join(rows, names, ["key"])) < ROWS / 4
 
 
+@pytest.mark.parametrize(
+    ("size", "join"), [(100, "BroadcastHash"), (500, "ShuffledHash"), (5000, "SortMerge")]
+)
+def test_the_size_of_the_table_decides_how_it_is_joined(spark, skewed, size, join):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        assert f"{join}Join" in physical_plan(spread_join(skewed, spark.range(size), ["id"]))
+
+
 def test_a_large_table_is_narrowed_only_for_few_keys(spark, skewed):
     few = table(spark, "id long", [(3,), (3,), (None,)])
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
