@@ -62,7 +62,7 @@ def assign_surrogate_keys(
     return keyed.select(key, *new_rows.columns)
 
 
-def open_versions(members: DataFrame, dim: DataFrame, spec: Dimension, day: int) -> DataFrame:
-    """Turn source rows, one per id, into new current versions for `dim` that start on `day`."""
-    keyed = assign_surrogate_keys(members, dim, spec.key, spec.ids)
+def open_versions(members: DataFrame, spec: Dimension, day: int, after_key: int) -> DataFrame:
+    """Turn source rows, one per id, into current versions that start on `day`, keyed by id."""
+    keyed = numbered(members, spec.ids, spec.key, after_key)
     return keyed.withColumns({START: F.lit(day), END: F.lit(None).cast("int"), CURRENT: F.lit(1)})

@@ -15,15 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starkeep.functions.logic import has_null
-from starkeep.operators.dimension import (
-    CURRENT,
-    END,
-    START,
-    Dimension,
-    current_rows,
-    greatest_key,
-    is_current,
-)
+from starkeep.operators.dimension import CURRENT, END, START, Dimension, current_rows, is_current
 from starkeep.operators.dml import insert_select, update_where
 from starkeep.operators.integrity import CONFLICTING
 from starkeep.operators.ordering import Sequences, numbered
@@ -48,15 +40,14 @@ def apply_states(
     states: DataFrame,
     spec: Dimension,
     sequences: Sequences,
+    after_key: int,
     keys_from: DataFrame | None = None,
-    after_key: int | None = None,
 ) -> Replayed:
     """Close and open versions of `dim` wherever an id's state differs from the one before.
 
     `sequences` gives the order of an id's states, by columns that are never null. A state that is
-    marked `conflicting` is passed over. New keys follow that order and lie above `after_key`, by
-    default the dimension's greatest. When history is rebuilt, a version gets back the key that
-    `keys_from` has for its id and start date.
+    marked `conflicting` is passed over. New keys follow `after_key` in that order. When history
+    is rebuilt, a version gets back the key that `keys_from` has for its id and start date.
     """
     turns = _turning_points(dim, states, spec, sequences)
     if keys_from is None:
@@ -66,7 +57,6 @@ def apply_states(
         turns = turns.join(known, [*spec.ids, START], "left")
     opens = F.isnotnull(START) & F.isnotnull(STATE) & ~F.col(CONFLICTING)
     needs_key = opens & F.isnull(spec.key)
-    after_key = greatest_key(dim, spec.key) if after_key is None else after_key
     turns = numbered(turns, [~needs_key, *sequences.order, *spec.ids], "_number", after_key)
 
     closings = turns.where(F.isnull(START)).select(*spec.ids, F.col(END).alias("_closed_on"))
@@ -92,8 +82,8 @@ def apply_snapshots(
     snapshots: DataFrame,
     days: Sequence[int],
     spec: Dimension,
+    after_key: int,
     keys_from: DataFrame | None = None,
-    after_key: int | None = None,
 ) -> Replayed:
     """Sync `dim` with the full snapshots of the given days, in order.
 
@@ -102,7 +92,7 @@ def apply_snapshots(
     """
     states = _snapshot_states(dim, snapshots, sorted(days), spec)
     # An id has at most one state per snapshot, so no sequence is long.
-    return apply_states(dim, states, spec, Sequences(spec.ids, [START]), keys_from, after_key)
+    return apply_states(dim, states, spec, Sequences(spec.ids, [START]), after_key, keys_from)
 
 
 def rewind(dim: DataFrame, base: DataFrame, spec: Dimension, day: int) -> DataFrame:

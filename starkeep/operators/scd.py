@@ -40,6 +40,7 @@ from starkeep.operators.dimension import (
     END,
     Dimension,
     current_rows,
+    greatest_key,
     is_current,
     open_versions,
 )
@@ -109,9 +110,14 @@ def find_changes(
 
 
 def apply_changes(
-    dim: DataFrame, changes: DataFrame, spec: Dimension, load_date: int, policy: Policy = Policy()
+    dim: DataFrame,
+    changes: DataFrame,
+    spec: Dimension,
+    load_date: int,
+    after_key: int,
+    policy: Policy = Policy(),
 ) -> DataFrame:
-    """The whole dimension after the changes, with new keys in the order of the business ids."""
+    """The whole dimension after the changes. New keys follow `after_key`, in the order of ids."""
     action = F.col(ACTION)
     in_source = action.isin(INSERT, UPDATE, UNCHANGED)
     closes = action.isin(INSERT, UPDATE, DELETE) & (is_current() | F.lit(policy.restamp_history))
@@ -124,7 +130,8 @@ def apply_changes(
     stored = update_where(stored, in_source & is_current(), new_values(policy.overwrite_current))
     stored = update_where(stored, closes, {END: load_date, CURRENT: 0})
     members = changes.where(action.isin(INSERT, UPDATE)).select(*spec.ids, "new.*")
-    return insert_select(stored.select(*dim.columns), open_versions(members, dim, spec, load_date))
+    opened = open_versions(members, spec, load_date, after_key)
+    return insert_select(stored.select(*dim.columns), opened)
 
 
 def sync(
@@ -132,7 +139,7 @@ def sync(
 ) -> DataFrame:
     """The dimension's next state after a sync with a full snapshot of its source."""
     changes, _ = find_changes(dim, source, spec, policy)
-    return apply_changes(dim, changes, spec, load_date, policy)
+    return apply_changes(dim, changes, spec, load_date, greatest_key(dim, spec.key), policy)
 
 
 def _tracked(values: Column, spec: Dimension, policy: Policy) -> Column:

@@ -15,6 +15,7 @@ from starkeep.operators.dimension import (
     END,
     Dimension,
     current_rows,
+    greatest_key,
     is_current,
     open_versions,
 )
@@ -42,7 +43,7 @@ def expire_changed(
 def insert_versions(dim: DataFrame, source: DataFrame, spec: Dimension, day: int) -> DataFrame:
     """Step 2: open a version for each source row that no current version equals."""
     members = added_or_changed(dim, source, spec).where(~has_null(spec.ids))
-    return insert_select(dim, open_versions(members, dim, spec, day))
+    return insert_select(dim, open_versions(members, spec, day, greatest_key(dim, spec.key)))
 
 
 def expire_deleted(

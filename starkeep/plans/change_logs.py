@@ -38,7 +38,9 @@ def apply_product_changes(source: Tables, warehouse: Warehouse) -> DataFrame:
     log, table = source["product_changes"], warehouse.table("dim_products")
     states = product_states(log, source["src_categories"]).distinct()
     sequences = Sequences.of(log, PRODUCTS.ids, CHANGE_ORDER)
-    return table.replace(replay.apply_states(table.read(), states, PRODUCTS, sequences).dimension)
+    last_key = warehouse.last_key("dim_products", PRODUCTS.key)
+    replayed = replay.apply_states(table.read(), states, PRODUCTS, sequences, last_key)
+    return table.replace(replayed.dimension)
 
 
 def apply_line_changes(source: Tables, warehouse: Warehouse) -> DataFrame:

@@ -73,7 +73,8 @@ def infer_missing_customers(source: Tables, warehouse: Warehouse, load: Load) ->
     waiting = buyers.groupBy("customer_id").agg(F.count("*").alias("waiting_orders"))
     missing = waiting.join(dim.select("customer_id").distinct(), "customer_id", "left_anti")
     template = dim.limit(0).withColumn("waiting_orders", F.lit(None).cast("long"))
-    placeholders = insert_select(template, open_versions(missing, dim, CUSTOMERS, load.date))
+    last_key = warehouse.last_key("dim_customers", CUSTOMERS.key)
+    placeholders = insert_select(template, open_versions(missing, CUSTOMERS, load.date, last_key))
     return table.append(placeholders, f"placeholders-{table.state().number}")
 
 
@@ -83,13 +84,18 @@ def _sync(
     table, spec = warehouse.table(name), DIMENSIONS[name]
     state = table.state()
     dim = table.read(state.number)
-    changes, counts = scd.find_changes(dim, members, spec, policy)
+    (changes, counts), last_key = concurrently(
+        warehouse.spark,
+        lambda: scd.find_changes(dim, members, spec, policy),
+        lambda: warehouse.last_key(name, spec.key),
+    )
     load.check_loss(counts)
 
     def write_dimension() -> dict[str, str]:
         if not (counts.inserted or counts.updated or counts.deleted or policy.overwritten):
             return dict(state.parts)
-        return {"all": table.write(scd.apply_changes(dim, changes, spec, load.date, policy))}
+        synced = scd.apply_changes(dim, changes, spec, load.date, last_key, policy)
+        return {"all": table.write(synced)}
 
     def write_quarantine() -> None:
         if counts.conflicts or counts.null_keys:

@@ -104,12 +104,11 @@ def run_load(
 
 
 def resume_load(source: Tables, warehouse: Warehouse) -> LoadResult:
-    """Finish the warehouse's latest load, with the settings that it recorded when it started."""
-    attempts = warehouse.attempts()
-    latest = attempts.last_number()
-    if not latest:
+    """Finish all four steps of the latest load, with the settings it recorded when it started."""
+    record = warehouse.attempts().latest()
+    if record is None:
         raise ValueError(f"no load has been started in {warehouse.root}")
-    return run_load(source, warehouse, Load.from_record(attempts.read(latest)))
+    return run_load(source, warehouse, Load.from_record(record))
 
 
 def _run_step(warehouse: Warehouse, name: str, job: Callable[[], None] | None) -> StepResult:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starkeep.functions.dates import date_key, day_of
 from starkeep.functions.logic import first_label
 from starkeep.operators import replay
-from starkeep.operators.dimension import END, START, greatest_key
+from starkeep.operators.dimension import END, START
 from starkeep.operators.integrity import unusable_rows
 from starkeep.plans import extracts
 from starkeep.plans.model import CUSTOMERS
@@ -28,8 +28,6 @@ class _Progress:
     # The dimension's state, and its greatest key, before the first snapshot.
     base_state: int
     base_key: int
-    # No key up to this one is handed out again, even if its version has been withdrawn.
-    spent_key: int
     last_day: int | None = None
 
 
@@ -63,17 +61,16 @@ def replay_snapshots(
     if not days:
         return dim
 
-    last_key = greatest_key(dim, CUSTOMERS.key)
+    last_key = warehouse.retire_keys("dim_customers", CUSTOMERS.key)
     noted = state.notes.get("snapshots")
-    before = _Progress(**noted) if noted else _Progress(state.number, last_key, last_key)
-    after = _Progress(before.base_state, before.base_key, max(before.spent_key, last_key), days[-1])
+    before = _Progress(**noted) if noted else _Progress(state.number, last_key)
     withdrawn = None
     if before.last_day is not None and days[0] <= before.last_day:
         withdrawn = dim.where((F.col(CUSTOMERS.key) > before.base_key) & (F.col(START) >= days[0]))
         dim = replay.rewind(dim, table.read(before.base_state), CUSTOMERS, days[0])
 
     rows = archive.select(date_key("snapshot_date").alias(START), *extracts.customer_columns())
-    replayed = replay.apply_snapshots(dim, rows, days, CUSTOMERS, withdrawn, after.spent_key)
+    replayed = replay.apply_snapshots(dim, rows, days, CUSTOMERS, last_key, withdrawn)
 
     def write_quarantine() -> None:
         quarantine = warehouse.quarantine("customer_snapshots")
@@ -84,6 +81,7 @@ def replay_snapshots(
     folder, _ = concurrently(
         warehouse.spark, lambda: table.write(replayed.dimension), write_quarantine
     )
+    after = replace(before, last_day=days[-1])
     table.publish({"all": folder}, state.schema, label, {"snapshots": asdict(after)})
     return table.read()
 

@@ -36,6 +36,7 @@ def collapse_repeated_versions(warehouse: Warehouse, name: str) -> DataFrame:
     marked = materialize(history.mark_chains(table.read(), spec), "chains")
     key_map = marked.select(spec.key, history.SURVIVOR)
     warehouse.table(f"{name}_key_map").append(key_map, _label_of(table))
+    warehouse.retire_keys(name, spec.key)
     return _replace_annotated(table, history.collapse_chains(marked, spec))
 
 
@@ -54,11 +55,12 @@ def follow_key_map(warehouse: Warehouse, name: str) -> DataFrame:
 
 def roll_back_dimension(warehouse: Warehouse, name: str, day: int) -> DataFrame:
     """Undo the loads after `day`, keeping their versions in `<name>_removed`. Returns the rest."""
-    table = warehouse.table(name)
+    table, spec = warehouse.table(name), DIMENSIONS[name]
     dim = table.read()
     removed = dim.where(F.col(START) > day)
     warehouse.table(f"{name}_removed").append(removed, f"{_label_of(table)}-after-{day}")
-    return table.replace(history.roll_back(dim, DIMENSIONS[name], day))
+    warehouse.retire_keys(name, spec.key)
+    return table.replace(history.roll_back(dim, spec, day))
 
 
 def archive_unused_versions(warehouse: Warehouse, name: str, closed_before: int) -> DataFrame:
@@ -68,6 +70,7 @@ def archive_unused_versions(warehouse: Warehouse, name: str, closed_before: int)
     unused = history.unused_versions(dim, warehouse["fact_orders"], spec, closed_before)
     label = f"{_label_of(table)}-before-{closed_before}"
     archived = warehouse.table(f"{name}_archive").append(unused, label)
+    warehouse.retire_keys(name, spec.key)
     table.replace(dim.join(archived, spec.key, "left_anti"))
     return archived
 

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starkeep.operators.dimension import greatest_key
 from starkeep.sources.files import Journal
 from starkeep.sources.schemas import SCHEMAS
 from starkeep.sources.table import Table
@@ -40,6 +41,21 @@ class Warehouse:
         """The settings of every load that was started or restarted."""
         return Journal(self.spark, f"{self.root}/attempts")
 
+    def last_key(self, name: str, key: str) -> int:
+        """The greatest surrogate key that a dimension holds or has retired."""
+        retired = self._retired_keys(name).latest()
+        held = greatest_key(self[name], key)
+        return max(held, retired["up_to"]) if retired else held
+
+    def retire_keys(self, name: str, key: str) -> int:
+        """Keep the keys up to `last_key` from being handed out again, and return it.
+
+        A job calls this before it removes versions, since facts may still name their keys.
+        """
+        last_key = self.last_key(name, key)
+        self._retired_keys(name).add({"up_to": last_key})
+        return last_key
+
     def stream_checkpoint(self, name: str) -> str:
         """Where a stream records its progress; beside the tables, which refer to its batches."""
         return f"{self.root}/streams/{name}"
@@ -51,3 +67,6 @@ class Warehouse:
             if not table.state().number:
                 table.adopt(f"{folder}/{name}.parquet")
         return self
+
+    def _retired_keys(self, name: str) -> Journal:
+        return Journal(self.spark, f"{self.root}/{name}/retired_keys")

@@ -87,6 +87,10 @@ class Journal:
     def read(self, number: int) -> dict[str, Any]:
         return json.loads(self._folder.read_text(f"{number:08d}.json"))
 
+    def latest(self) -> dict[str, Any] | None:
+        number = self.last_number()
+        return self.read(number) if number else None
+
     def add(self, record: dict[str, Any]) -> int:
         """Store a record and return its number."""
         number = self.last_number() + 1

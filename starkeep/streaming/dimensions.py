@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starkeep.functions.dates import date_key
 from starkeep.operators import replay
 from starkeep.operators.changelog import last_changes
-from starkeep.operators.dimension import START, greatest_key
+from starkeep.operators.dimension import START
 from starkeep.operators.ordering import Sequences
 from starkeep.plans.change_logs import product_states
 from starkeep.plans.model import PRODUCTS
@@ -53,16 +53,14 @@ def start_product_history(
     def handle(log: DataFrame, label: str) -> None:
         arrived = last_changes(product_states(log, categories), product_day)
         touched = days.append(arrived, label).select("product_id").distinct()
-        state = history.state()
-        if state.label == label:
+        if history.state().label == label:
             return
-        stored = history.read(state.number)
-        spent_key = max(state.notes.get("spent_key", 0), greatest_key(stored, PRODUCTS.key))
+        stored, last_key = history.read(), warehouse.retire_keys("product_history", PRODUCTS.key)
         states = last_changes(days.read().join(touched, "product_id", "left_semi"), product_day)
         rebuilt = replay.apply_states(
-            stored.limit(0), states, PRODUCTS, Sequences(PRODUCTS.ids, [START]), stored, spent_key
+            stored.limit(0), states, PRODUCTS, Sequences(PRODUCTS.ids, [START]), last_key, stored
         )
         untouched = stored.join(touched, "product_id", "left_anti")
-        history.replace(rebuilt.dimension.unionByName(untouched), label, {"spent_key": spent_key})
+        history.replace(rebuilt.dimension.unionByName(untouched), label)
 
     return start_batches(changes, warehouse, "product-history", handle, interval)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starkeep import Calendar, Load, Policy, Warehouse, resume_load, run_load
 from starkeep.functions.dates import today_key
 from starkeep.operators.actions import Counts
-from starkeep.plans import audits, dimensions, exports, extracts
+from starkeep.plans import audits, dimensions, exports, extracts, upkeep
 from starkeep.plans.load import STEPS
 from starkeep.sources.schemas import WAREHOUSE
 from starkeep.sources.source import Source
@@ -196,6 +196,13 @@ def test_unknown_steps_and_a_resume_without_a_load_are_refused(warehouse):
         resume_load({}, warehouse)
 
 
+def test_the_key_of_a_version_that_was_rolled_back_is_not_used_again(seeded, extract):
+    run_load(extract(src_products=[(77, "Jam", 2)]), seeded, Load(DAY_1), ["dim_products"])
+    upkeep.roll_back_dimension(seeded, "dim_products", DAY_0)
+    run_load(extract(src_products=[(78, "Salt", 2)]), seeded, Load(DAY_2), ["dim_products"])
+    assert_rows(seeded["dim_products"], [SYRUP, (3, 78, "Salt", 2, "Sauces", DAY_2, None, 1)])
+
+
 def test_an_added_attribute_survives_later_syncs(seeded, extract):
     dimensions.add_customer_attribute(extract(), seeded, "contact_name", "contact")
     source = extract(src_customers=[("C2", "Bolt", "Lee", None, None, None)])

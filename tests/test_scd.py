@@ -141,7 +141,7 @@ def test_a_replay_equals_one_sync_after_another_and_can_be_wound_back(spark, sna
     archive = [(day, *row) for day in days for row in snapshots[day]]
     archive = table(spark, f"start_date int, {SOURCE}", archive)
 
-    replayed = replay.apply_snapshots(base, archive, days, SHOPS).dimension
+    replayed = replay.apply_snapshots(base, archive, days, SHOPS, len(states[1])).dimension
     assert_rows(replayed, states[-1])
     rewound = replay.rewind(table(spark, STORED, rows_of(replayed)), base, SHOPS, day=2)
     assert_rows(rewound, states[2])
