@@ -30,8 +30,9 @@ class Fact:
 def classify(
     target: DataFrame, source: DataFrame, spec: Fact, null_safe: bool = False
 ) -> DataFrame:
-    """One row per key on either side: its `action`, whether it is `stored`, and every measure
-    as `old_<measure>` and `new_<measure>`.
+    """One row per key on either side, with its `action` and whether it is `stored`.
+
+    Every measure appears as `old_<measure>` and `new_<measure>`.
 
     Identical source rows count once, and a key with differing ones is a conflict. A matched key
     is updated if `measures_differ` says so, which without `null_safe` misses a change to or from

@@ -70,8 +70,12 @@ class Policy:
 def compare(
     dim: DataFrame, source: DataFrame, spec: Dimension, policy: Policy = Policy()
 ) -> DataFrame:
-    """One row per id in the source or with a current version: the id, its `action`, and `new`,
-    the source's attributes as a struct."""
+    """One row per id that is in the source or has a current version.
+
+    It holds the id, its `action`, and `new`, the source's attributes as a struct.
+    """
+    if unknown := {*policy.overwritten, *policy.ignore_case} - set(spec.attributes):
+        raise ValueError(f"the dimension has no attribute {', '.join(sorted(unknown))}")
     given = source.select(*spec.ids, spec.values().alias("given"))
     tracked = _tracked(spec.values(), spec, policy)
     stored = current_rows(dim).select(*spec.ids, tracked.alias("stored"))

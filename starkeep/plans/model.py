@@ -10,7 +10,7 @@ from typing import Any, Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starkeep.functions.dates import today_key
+from starkeep.functions.dates import key_of, today_key
 from starkeep.operators.actions import Counts
 from starkeep.operators.calendar import Calendar
 from starkeep.operators.dimension import Dimension
@@ -81,7 +81,12 @@ class Load:
     max_loss: float = 1.0
     id: str = field(default_factory=lambda: uuid.uuid4().hex)
 
+    def __post_init__(self) -> None:
+        if key_of(dt.datetime.strptime(str(self.date), "%Y%m%d")) != self.date:
+            raise ValueError(f"the load date must be an int of the form yyyyMMdd: {self.date!r}")
+
     def check_loss(self, counts: Counts) -> None:
+        """Raise if these changes would shrink a table by more than `max_loss`."""
         stored = counts.updated + counts.deleted + counts.unchanged
         lost = counts.deleted - counts.inserted
         if lost > self.max_loss * stored:

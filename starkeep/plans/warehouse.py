@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starkeep.operators.dimension import greatest_key
-from starkeep.sources.files import Journal
+from starkeep.sources.files import Folder, Journal
 from starkeep.sources.schemas import SCHEMAS
 from starkeep.sources.table import Table
 
@@ -60,12 +59,15 @@ class Warehouse:
         """Where a stream records its progress; beside the tables, which refer to its batches."""
         return f"{self.root}/streams/{name}"
 
-    def adopt(self, folder: str, names: Iterable[str] = STORED_TABLES) -> Warehouse:
-        """Start unwritten tables from `<folder>/<name>.parquet`, which is never changed."""
-        for name in names:
+    def adopt(self, folder: str) -> Warehouse:
+        """Start the unwritten stored tables from `<folder>/<name>.parquet`, which never changes."""
+        paths = {name: f"{folder}/{name}.parquet" for name in STORED_TABLES}
+        if missing := [path for path in paths.values() if not Folder(self.spark, path).exists()]:
+            raise FileNotFoundError(", ".join(missing))
+        for name, path in paths.items():
             table = self.table(name)
             if not table.state().number:
-                table.adopt(f"{folder}/{name}.parquet")
+                table.adopt(path)
         return self
 
     def _retired_keys(self, name: str) -> Journal:

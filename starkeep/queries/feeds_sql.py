@@ -19,8 +19,9 @@ def versioned(dim: str, states: str, spec: Dimension, order: str) -> str:
                day, next_day, (next_day IS NULL)::INT
         FROM turns WHERE state IS NOT NULL""",
         stored=f"SELECT * FROM {dim}",
+        # Two variants are enough to show that an id's current versions disagree.
         held=f"""
-        SELECT {member}, list(DISTINCT struct_pack({", ".join(spec.attributes)})) AS variants
+        SELECT {member}, list(DISTINCT struct_pack({", ".join(spec.attributes)}))[:2] AS variants
         FROM stored WHERE is_current = 1 GROUP BY 1""",
         compared=f"""
         SELECT s.*, row_number() OVER ({in_order}) AS place,

@@ -23,7 +23,9 @@ def trial(
 ) -> tuple[Source, Warehouse]:
     """The folder as a source, and a scratch warehouse that starts from its `stored` tables."""
     warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
-    return Source(spark, data_dir), warehouse.adopt(data_dir, stored)
+    for name in stored:
+        warehouse.table(name).adopt(f"{data_dir}/{name}.parquet")
+    return Source(spark, data_dir), warehouse
 
 
 def trial_step(spark: SparkSession, data_dir: str, table: str, **settings: Any) -> Warehouse:

@@ -62,6 +62,18 @@ def test_the_load_date_defaults_to_today():
     assert Load().date == today_key()
 
 
+@pytest.mark.parametrize("date", [19990229, 199911, "19991201", dt.date(1999, 12, 1)])
+def test_a_load_date_that_is_no_date_key_is_refused(date):
+    with pytest.raises(ValueError):
+        Load(date)
+
+
+def test_a_folder_without_the_stored_tables_is_not_adopted(warehouse, tmp_path):
+    with pytest.raises(FileNotFoundError, match="fact_orders"):
+        warehouse.adopt(str(tmp_path))
+    assert warehouse["fact_orders"].count() == 0
+
+
 @pytest.mark.parametrize(("restamp", "first_end"), [(True, DAY_3), (False, DAY_2)])
 def test_a_product_is_added_renamed_and_deleted(seeded, extract, restamp, first_end):
     for day, more in [(DAY_1, [(77, "Jam", 2)]), (DAY_2, [(77, "Jelly", 2)]), (DAY_3, [])]:

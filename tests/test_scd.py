@@ -84,6 +84,11 @@ def test_columns_can_be_overwritten_instead_of_versioned(spark):
     ) == [(1, "x", 1, None, "Oslo", 10, 20, 0), (2, "x", 1, None, "Rome", 20, None, 1)]
 
 
+def test_a_policy_for_an_unknown_attribute_is_refused(spark):
+    with pytest.raises(ValueError, match="no attribute city"):
+        synced(spark, [], [], ignore_case=["city"])
+
+
 def test_every_id_is_counted_once(spark):
     stored = [(shop, "x", shop, "Now", "Oslo", 20, None, 1) for shop in (1, 2, 3, 4)]
     source = [
