@@ -39,7 +39,7 @@ def orphans(child: DataFrame, parent: DataFrame, foreign_key: Mapping[str, str])
     if is_small(parents):
         return spread_join(checked, parents, on, "left_anti")
     # Shuffle the distinct keys rather than the child rows. The missing ones are usually few.
-    missing = materialize(checked.select(*on).distinct().join(parents, on, "left_anti"), "missing")
+    missing = measured(checked.select(*on).distinct().join(parents, on, "left_anti"), "missing")
     return spread_join(checked, missing, on, "left_semi")
 
 

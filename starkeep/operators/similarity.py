@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starkeep.operators.skew import spread_join
+from starkeep.operators.skew import measured, spread_join
 from starkeep.sources.scratch import materialize
 
 # A signature that more texts share than this is handed to the second method.
@@ -64,7 +64,7 @@ def _candidate_pairs(items: DataFrame, max_edits: int) -> DataFrame:
     pairs = meetings.select(F.explode("met").alias("a"), F.col("item").alias("b"))
     crowded = meetings.where(F.col("place") > CROWDED).select("bucket")
     if not crowded.isEmpty():
-        members = spread_join(signatures, materialize(crowded, "crowded"), ["bucket"], "left_semi")
+        members = spread_join(signatures, measured(crowded, "crowded"), ["bucket"], "left_semi")
         remaining = items.join(members.select("item").distinct(), "item", "left_semi")
         variants = materialize(_deletion_variants(remaining, max_edits), "variants")
         alike = spread_join(variants.toDF("bucket", "a"), variants.toDF("bucket", "b"), ["bucket"])

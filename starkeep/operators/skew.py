@@ -31,9 +31,9 @@ def measured(rows: DataFrame, purpose: str) -> DataFrame:
     """Rows that are probably few, in a form that lets Spark see how few before it plans a join.
 
     Without that, Spark starts to shuffle the large side of the join before it learns that it
-    could have broadcast this one.
+    could have broadcast this one. Rebalancing keeps them from being spread over one file per task.
     """
-    return rows if is_small(rows) else materialize(rows, purpose)
+    return rows if is_small(rows) else materialize(rows.hint("rebalance"), purpose)
 
 
 def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
     """
     if is_small(table) or not is_small(keys):
         return table
-    return materialize(spread_join(table, keys.distinct(), keys.columns, "left_semi"), "narrowed")
+    return measured(spread_join(table, keys.distinct(), keys.columns, "left_semi"), "narrowed")
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:

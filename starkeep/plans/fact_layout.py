@@ -14,10 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starkeep.functions.dates import is_real_day, month_of
-from starkeep.operators.skew import narrowed, spread_join
+from starkeep.operators.skew import measured, narrowed, spread_join
 from starkeep.plans.model import FACTS, LINE_KEY
 from starkeep.plans.warehouse import Warehouse
-from starkeep.sources.scratch import materialize
 from starkeep.sources.table import State, Table
 
 
@@ -78,7 +77,7 @@ def replace_lines(
     product_ids = narrowed(product_ids, lines.select("product_id"))
     named = spread_join(of_orders, product_ids, ["product_key"], like=keys)
     replaced = spread_join(named, lines.select(*LINE_KEY), LINE_KEY, "left_semi", like=keys)
-    removed = materialize(replaced.select(*FACTS.keys), "replaced-facts")
+    removed = measured(replaced.select(*FACTS.keys), "replaced-facts")
     change_facts(table, removed, added, label, by_month=by_month)
 
 

@@ -31,6 +31,7 @@ from starkeep.plans.model import FACTS, LINE_KEY, LINE_MEASURES, QUANTITY, Load,
 from starkeep.plans.warehouse import Warehouse
 from starkeep.session import concurrently
 from starkeep.sources.scratch import materialize
+from starkeep.sources.table import Table
 
 
 def classify_facts(source: Tables, warehouse: Tables, load: Load) -> DataFrame:
@@ -46,7 +47,7 @@ def sync_facts(source: Tables, warehouse: Warehouse, load: Load) -> None:
     """
     table = warehouse.table("fact_orders")
     if fact_layout.is_stored_by_month(table):
-        _apply_changes(*_find_changes(source, warehouse, load), source, warehouse, load)
+        _apply_changes(table, *_find_changes(source, warehouse, load), load)
         return
 
     def write_facts() -> tuple[dict[str, str], Counts]:
@@ -85,12 +86,11 @@ def sync_changed_months(source: Tables, warehouse: Warehouse, load: Load) -> Dat
         lambda: _find_changes(source, warehouse, load),
         lambda: fact_layout.store_by_month(table),
     )
-    _apply_changes(changes, counts, source, warehouse, load, by_month=True)
+    _apply_changes(table, changes, counts, load, by_month=True)
 
     month = month_of("order_date_key").alias("month_key")
     events = (
-        changes.where(F.col(ACTION) != CONFLICT)
-        .select(month, ACTION)
+        changes.select(month, ACTION)
         .union(before.select(month, F.lit("before")))
         .union(table.read().select(month, F.lit("after")))
     )
@@ -161,7 +161,7 @@ def sync_facts_and_summary(source: Tables, warehouse: Warehouse, load: Load) ->
     folder, _ = concurrently(
         warehouse.spark,
         lambda: summary.write(updated),
-        lambda: _apply_changes(changes, counts, source, warehouse, load),
+        lambda: _apply_changes(facts, changes, counts, load),
     )
     summary.publish({"all": folder}, updated.schema, load.id, {"facts_state": facts.state().number})
     return summary.read()
@@ -184,28 +184,26 @@ def _summed(contributions: DataFrame) -> DataFrame:
 
 
 def _find_changes(source: Tables, warehouse: Warehouse, load: Load) -> tuple[DataFrame, Counts]:
+    """Classify once and quarantine what is unusable; return the changed keys and the counts."""
     counter = ActionCounter(classify_facts(source, warehouse, load))
-    changes = materialize(counter.rows.where(F.col(ACTION) != UNCHANGED), "fact-changes")
-    load.check_loss(counter.counts())
-    return changes, counter.counts()
+    changes, _ = concurrently(
+        warehouse.spark,
+        lambda: materialize(counter.rows.where(F.col(ACTION) != UNCHANGED), "fact-changes"),
+        lambda: _quarantine_null_ids(source, warehouse, load),
+    )
+    counts = counter.counts()
+    load.check_loss(counts)
+    if counts.conflicts:
+        _quarantine_conflicts(changes.where(F.col(ACTION) == CONFLICT), warehouse, load)
+    return changes.where(F.col(ACTION) != CONFLICT), counts
 
 
 def _apply_changes(
-    changes: DataFrame,
-    counts: Counts,
-    source: Tables,
-    warehouse: Warehouse,
-    load: Load,
-    by_month: bool = False,
+    table: Table, changes: DataFrame, counts: Counts, load: Load, by_month: bool = False
 ) -> None:
-    action = F.col(ACTION)
-    _quarantine_null_ids(source, warehouse, load)
-    if counts.conflicts:
-        _quarantine_conflicts(changes.where(action == CONFLICT), warehouse, load)
-    removed = changes.where(action.isin(UPDATE, DELETE))
-    added = changes.where(action.isin(INSERT, UPDATE)).select(*merge.merged_columns(FACTS))
-    table, notes = warehouse.table("fact_orders"), {"counts": asdict(counts)}
-    fact_layout.change_facts(table, removed, added, load.id, notes, by_month)
+    removed = changes.where(F.col(ACTION) != INSERT)
+    added = changes.where(F.col(ACTION) != DELETE).select(*merge.merged_columns(FACTS))
+    fact_layout.change_facts(table, removed, added, load.id, {"counts": asdict(counts)}, by_month)
 
 
 def _write_and_quarantine(rows: DataFrame, warehouse: Warehouse, load: Load) -> dict[str, str]:

@@ -43,14 +43,14 @@ def collapse_repeated_versions(warehouse: Warehouse, name: str) -> DataFrame:
 def follow_key_map(warehouse: Warehouse, name: str) -> DataFrame:
     """Move facts from versions that were collapsed away to the survivors. Returns all facts."""
     key, maps = DIMENSIONS[name].key, warehouse.table(f"{name}_key_map")
-    state = maps.state()
-    stored = facts = warehouse["fact_orders"]
+    state, table = maps.state(), warehouse.table("fact_orders")
+    stored = facts = table.read()
     for folder in state.parts.values():
         key_map = maps.read_folders([folder], state.schema)
         moved = key_map.where(F.col(key) != F.col(history.SURVIVOR))
         facts = spread_join(facts, moved, [key], "left", like=stored)
         facts = facts.withColumn(key, F.coalesce(history.SURVIVOR, key)).drop(history.SURVIVOR)
-    return warehouse.table("fact_orders").replace(facts)
+    return table.replace(facts)
 
 
 def roll_back_dimension(warehouse: Warehouse, name: str, day: int) -> DataFrame:

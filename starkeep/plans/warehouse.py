@@ -34,7 +34,7 @@ class Warehouse:
 
     def quarantine(self, name: str) -> Table:
         """The table that takes the rows which a job had to set aside."""
-        return self.table(f"quarantine/{name}")
+        return Table(self.spark, f"{self.root}/quarantine/{name}", sparse=True)
 
     def attempts(self) -> Journal:
         """The settings of every load that was started or restarted."""

@@ -91,8 +91,8 @@ class Journal:
         number = self.last_number()
         return self.read(number) if number else None
 
-    def add(self, record: dict[str, Any]) -> int:
-        """Store a record and return its number."""
-        number = self.last_number() + 1
+    def add(self, record: dict[str, Any], after: int | None = None) -> int:
+        """Store a record and return its number. With `after`, fail unless that is the latest."""
+        number = (self.last_number() if after is None else after) + 1
         self._folder.create_text(f"{number:08d}.json", json.dumps(record, indent=1))
         return number

@@ -7,7 +7,8 @@ lists its folders has been stored:
     <table>/data/<random name>/     Parquet files, never changed or removed
     <table>/states/00000007.json    the folders that make up the table's seventh state
 
-Readers follow the latest record and so never see half a write. A table has one writer at a time.
+Readers follow the latest record and so never see half a write. A table has one writer at a time:
+publishing fails if someone else has published since the table was opened.
 """
 
 from __future__ import annotations
@@ -41,13 +42,19 @@ class Table:
 
     A writer may attach a `label`, such as the id of a load or of a stream's batch, to tell after
     a restart whether its write went through, and `notes` that it wants to find again.
+
+    A `sparse` table takes a few rows from each of very many tasks, and gathers them before writing.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str | None = None, sparse: bool = False
+    ) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
+        self.sparse = sparse
         self._states = Journal(spark, f"{path}/states")
+        self._last_known = self._states.last_number()
 
     def state(self, number: int | None = None) -> State:
         """The latest state, or an earlier one by its number."""
@@ -105,7 +112,7 @@ class Table:
     def write(self, rows: DataFrame) -> str:
         """Write rows to a new folder that no reader sees yet, and return the folder."""
         folder = f"data/{uuid.uuid4().hex}"
-        rows.write.parquet(self._resolve(folder))
+        (rows.hint("rebalance") if self.sparse else rows).write.parquet(self._resolve(folder))
         return folder
 
     def write_parts(self, rows: DataFrame, by: str) -> dict[str, str]:
@@ -127,7 +134,11 @@ class Table:
     ) -> None:
         """Make the given folders the table's next state."""
         ddl = schema if isinstance(schema, str) else schema.toNullable().toDDL()
-        self._states.add({"parts": parts, "schema": ddl, "label": label, "notes": notes or {}})
+        record = {"parts": parts, "schema": ddl, "label": label, "notes": notes or {}}
+        try:
+            self._last_known = self._states.add(record, after=self._last_known)
+        except FileExistsError as error:
+            raise RuntimeError(f"{self.path} was changed by another writer") from error
 
     def read_folders(self, folders: Iterable[str], schema: StructType | str) -> DataFrame:
         """The rows in some of the table's folders, published or not."""
@@ -139,8 +150,8 @@ class Table:
         The latest part stays, so that the job which added it can still tell that it did.
         """
         state = self.state()
-        *earlier, latest = state.parts.items() or [None]
-        if len(earlier) > 1:
+        if len(state.parts) > 2:
+            *earlier, latest = state.parts.items()
             rows = self.read_folders(dict(earlier).values(), state.schema).hint("rebalance")
             parts = dict([(f"up-to-{state.number}", self.write(rows)), latest])
             self.publish(parts, state.schema, state.label, state.notes)

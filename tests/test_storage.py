@@ -45,6 +45,13 @@ def test_a_write_that_fails_midway_is_never_seen(spark, stored):
     assert_rows(stored.read(), [(0,), (1,)])
 
 
+def test_a_writer_cannot_undo_what_another_published_meanwhile(spark, stored):
+    Table(spark, stored.path).replace(spark.range(1))
+    with pytest.raises(RuntimeError, match="another writer"):
+        stored.replace(spark.range(5))
+    assert_rows(stored.read(), [(0,)])
+
+
 def test_an_append_is_applied_once_per_label(spark, stored):
     stored.append(spark.range(1), "monday")
     assert_rows(stored.append(spark.range(5, 6), "monday"), [(0,)])
