@@ -77,6 +77,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--only", nargs="+", choices=STEPS, default=STEPS, help="the tables to load")
     load.add_argument("--keep-history", action="store_true", help="leave closed versions alone")
     load.add_argument("--null-safe", action="store_true", help="merge changes to and from null")
+    load.add_argument("--keys-at-order-date", action="store_true", help="don't move stored facts")
     load.add_argument("--max-loss", type=float, default=1.0, help="share a table may shrink by")
 
     command(_resume, "source", "warehouse")
@@ -111,7 +112,15 @@ def _load(options: argparse.Namespace) -> int:
     """bring the warehouse in step with a full extract"""
     policy = Policy(restamp_history=not options.keep_history)
     calendar = Calendar(*options.calendar) if options.calendar else DEFAULT_CALENDAR
-    load = Load(key_of(options.date), calendar, policy, policy, options.null_safe, options.max_loss)
+    load = Load(
+        key_of(options.date),
+        calendar,
+        products=policy,
+        customers=policy,
+        null_safe=options.null_safe,
+        keys_at_order_date=options.keys_at_order_date,
+        max_loss=options.max_loss,
+    )
     return _report(run_load(_source(options), _warehouse(options), load, options.only))
 
 

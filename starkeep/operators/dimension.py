@@ -18,6 +18,8 @@ START = "start_date"
 END = "end_date"
 CURRENT = "is_current"
 
+BEFORE_ALL_DAYS = -(2**31)
+
 
 @dataclass(frozen=True)
 class Dimension:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starkeep.functions.dates import date_key, key_of, year_of
 from starkeep.operators.calendar import Calendar
-from starkeep.operators.dimension import END, START, Dimension, current_rows
+from starkeep.operators.dimension import BEFORE_ALL_DAYS, END, START, Dimension, current_rows
 from starkeep.operators.skew import spread_join
 from starkeep.sources.scratch import materialize
 
@@ -57,6 +57,13 @@ def superseded_keys(dim: DataFrame, spec: Dimension, name: str) -> DataFrame:
     return versions.where(F.col(spec.key) != F.col(name)).select(spec.key, name)
 
 
+def with_first_key_as_fallback(dim: DataFrame, spec: Dimension) -> DataFrame:
+    """Keys and dates for `lookup_as_of` in which an id's first key holds wherever no other does."""
+    always = (F.lit(BEFORE_ALL_DAYS), F.lit(None))
+    first = dim.groupBy(*spec.ids).agg(F.min(spec.key), *always)
+    return dim.select(*spec.ids, spec.key, START, END).union(first)
+
+
 def timeline(
     dim: DataFrame, spec: Dimension, calendar: Calendar, carry: Sequence[str] = ()
 ) -> DataFrame:

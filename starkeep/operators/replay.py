@@ -15,7 +15,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starkeep.functions.logic import has_null
-from starkeep.operators.dimension import CURRENT, END, START, Dimension, current_rows, is_current
+from starkeep.operators.dimension import (
+    BEFORE_ALL_DAYS,
+    CURRENT,
+    END,
+    START,
+    Dimension,
+    current_rows,
+    is_current,
+)
 from starkeep.operators.dml import insert_select, update_where
 from starkeep.operators.integrity import CONFLICTING
 from starkeep.operators.ordering import Sequences, numbered
@@ -24,8 +32,6 @@ from starkeep.sources.scratch import literal_rows
 
 STATE = "state"
 
-_BEFORE_ALL_DAYS = -(2**31)
-
 
 @dataclass(frozen=True)
 class Replayed:
@@ -137,13 +143,14 @@ def _snapshot_states(
     """Each id's state in every snapshot that holds it, and its absence where it drops out."""
     given = snapshots.where(~has_null(spec.ids))
     given = given.select(*spec.ids, START, spec.values().alias(STATE))
-    stored = current_rows(dim).select(*spec.ids, F.lit(_BEFORE_ALL_DAYS).alias(START))
+    stored = current_rows(dim).select(*spec.ids, F.lit(BEFORE_ALL_DAYS).alias(START))
     sightings = (
         given.unionByName(stored, allowMissingColumns=True)
         .groupBy(*spec.ids, START)
         .agg(F.min(STATE).alias(STATE), (F.min(STATE) != F.max(STATE)).alias(CONFLICTING))
     )
-    successors = zip([_BEFORE_ALL_DAYS, *days], [*days, None], strict=True)
+    # One row per snapshot, and there is at most one snapshot a day.
+    successors = zip([BEFORE_ALL_DAYS, *days], [*days, None], strict=True)
     following = literal_rows(dim.sparkSession, successors, f"{START} int, _following int")
     seen_next = F.lead(START).over(Window.partitionBy(*spec.ids).orderBy(START))
     sightings = sightings.join(F.broadcast(following), START).withColumn("_seen_next", seen_next)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from functools import reduce
 
@@ -35,6 +36,8 @@ from starkeep.plans.warehouse import Warehouse
 from starkeep.sources.schemas import EXTRACT
 from starkeep.sources.scratch import literal_rows
 
+logger = logging.getLogger(__name__)
+
 # The source columns that the warehouse stores in a limited width.
 SIZED_COLUMNS = {
     "src_categories": {"category_name": NAME_WIDTH},
@@ -64,6 +67,8 @@ def check_foreign_keys(warehouse: Warehouse, calendar: Calendar = DEFAULT_CALEND
 
     counts = dict(violations.groupBy("missing_in").count().collect())
     verdicts = [(name, counts.get(name, 0), name not in counts) for name in broken]
+    for name, orphans in counts.items():
+        logger.warning("%s facts refer to a key that %s lacks", orphans, name)
     report = literal_rows(warehouse.spark, verdicts, "parent string, orphans long, passed boolean")
     warehouse.table("foreign_key_report").replace(report.coalesce(1))
     return violations

@@ -15,6 +15,7 @@ from starkeep.operators.skew import spread_join
 from starkeep.plans import extracts
 from starkeep.plans.model import DEFAULT_CALENDAR, Tables
 from starkeep.plans.reports import CATEGORY, DAY, dated_facts, with_category
+from starkeep.session import concurrently
 from starkeep.sources.scratch import materialize
 
 # Base-2 logarithms of the sketch sizes: standard errors of about 1.2% and 0.4%.
@@ -89,8 +90,12 @@ def hot_source_keys(source: Tables, share: float = 0.01) -> DataFrame:
             F.col("row_count").alias("estimated_rows"),
         )
 
-    products = frequent(source["src_order_details"], "product_id")
-    customers = frequent(source["src_orders"].select(extracts.customer_id()), "customer_id")
+    buyers = source["src_orders"].select(extracts.customer_id())
+    products, customers = concurrently(
+        buyers.sparkSession,
+        lambda: frequent(source["src_order_details"], "product_id"),
+        lambda: frequent(buyers, "customer_id"),
+    )
     return products.union(customers)
 
 

@@ -102,15 +102,16 @@ def _volume_terms(period: Calendar, known_days: int) -> list[Column]:
 
 def _expected_steps(seen: DataFrame, products: DataFrame) -> tuple[DataFrame, int]:
     """The price `step` of every product that was sold or whose category was, and the usual one."""
-    inflated = seen.join(F.broadcast(_inflation_since(seen)), "year")
+    per_year = _inflation_since(seen)
+    inflated = seen.join(F.broadcast(per_year), "year")
     inflated = inflated.withColumn("step", F.col("step") + F.col("inflation"))
     by_product = materialize(_median_step(inflated, ["product_id"]), "product-prices")
     catalogue = products.select("product_id", "category_id")
     votes = by_product.withColumn("count", F.lit(1))
-    by_category = _median_step(votes.join(catalogue, "product_id"), ["category_id"])
+    by_category = _median_of_many(votes.join(catalogue, "product_id"), ["category_id"])
     unsold = catalogue.join(by_product, "product_id", "left_anti")
     unsold = spread_join(unsold, by_category, ["category_id"], like=catalogue).drop("category_id")
-    overall = _median_step(votes.withColumn("all", F.lit(0)), ["all"]).collect()
+    overall = _median_of_many(votes.withColumn("all", F.lit(0)), ["all"]).collect()
     return by_product.unionByName(unsold), overall[0]["step"] if overall else 0
 
 
@@ -132,7 +133,7 @@ def _inflation_since(seen: DataFrame) -> DataFrame:
         comparable.cast("int").alias("count"),
     )
     inflation, rows = 0, []
-    for year, rise in sorted(_median_step(rises, ["year"]).collect(), reverse=True):
+    for year, rise in sorted(_median_of_many(rises, ["year"]).collect(), reverse=True):
         rows.append((year, inflation))
         inflation += rise or 0
     return literal_rows(seen.sparkSession, rows, "year int, inflation int")
@@ -146,3 +147,8 @@ def _median_step(counted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     median = F.percentile("step", 0.5, F.col("count"))
     return counted.groupBy(*keys).agg(F.round(median).cast("int").alias("step"))
+
+
+def _median_of_many(counted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`_median_step` for keys that every task holds, whose counters are first added up apart."""
+    return _median_step(counted.groupBy(*keys, "step").agg(F.sum("count").alias("count")), keys)

@@ -9,12 +9,13 @@ from starkeep.functions.dates import date_key
 from starkeep.functions.numbers import MONEY
 from starkeep.functions.text import bounded, fixed
 from starkeep.operators.calendar import Calendar
-from starkeep.operators.lookups import lookup_as_of, lookup_key
+from starkeep.operators.lookups import lookup_as_of, lookup_key, with_first_key_as_fallback
 from starkeep.operators.skew import spread_join
 from starkeep.plans.model import (
     CUSTOMER_ID_WIDTH,
     CUSTOMERS,
     DEFAULT_CALENDAR,
+    DIMENSIONS,
     FACTS,
     LINE_COLUMNS,
     NAME_WIDTH,
@@ -149,3 +150,18 @@ def lines_as_of_order_date(
     dated = spread_join(lines, headers.drop("customer_id"), ["order_id"])
     keyed = lookup_as_of(dated, keys_from["dim_products"], PRODUCTS, day, calendar, like=lines)
     return keyed.select(*LINE_COLUMNS, day, "customer_key", "product_key")
+
+
+def facts_as_of_order_date(
+    source: Tables, keys_from: Tables, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
+    """Fact rows under the versions that held on the order's day, which later versions don't move.
+
+    On a day when none held, as for orders older than the warehouse, the id's first version counts.
+    Only lines whose customer or product has no version at all drop out.
+    """
+    dims = {
+        name: with_first_key_as_fallback(keys_from[name], spec) for name, spec in DIMENSIONS.items()
+    }
+    keyed = lines_as_of_order_date(source, dims, calendar)
+    return keyed.dropna(subset=LOOKED_UP).select(*fact_columns())

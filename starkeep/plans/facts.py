@@ -1,7 +1,8 @@
 """Jobs that load the fact table from a full extract, and what is derived from its changes.
 
 Surrogate keys are part of a fact's key. When a customer or product gets a new version, a merge
-therefore moves its facts to that version, and it deletes the facts of a closed id.
+therefore moves its facts to that version, and it deletes the facts of a closed id, unless the load
+asks for `keys_at_order_date`.
 """
 
 from __future__ import annotations
@@ -36,7 +37,8 @@ from starkeep.sources.table import Table
 
 def classify_facts(source: Tables, warehouse: Tables, load: Load) -> DataFrame:
     """What a merge would do with each key; see `merge.classify`. Nothing is written."""
-    lines = extracts.facts(source, warehouse, load.calendar)
+    extract = extracts.facts_as_of_order_date if load.keys_at_order_date else extracts.facts
+    lines = extract(source, warehouse, load.calendar)
     return merge.classify(warehouse["fact_orders"], lines, FACTS, load.null_safe)
 
 

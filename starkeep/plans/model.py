@@ -65,7 +65,8 @@ class Load:
 
     By default a load restamps history: when it closes an id, it moves the end date of all the
     id's versions, as the warehouse's earlier loads did. Pass `Policy()` to leave closed versions
-    alone. `null_safe` makes the fact merge apply changes to and from null.
+    alone. `null_safe` makes the fact merge apply changes to and from null. With
+    `keys_at_order_date`, facts name the versions of their order's day instead of the current ones.
 
     What the extract lacks counts as deleted, so one that broke off would empty the warehouse. A
     step fails instead if its table would lose more than the share `max_loss` of its live rows.
@@ -78,6 +79,7 @@ class Load:
     products: Policy = Policy(restamp_history=True)
     customers: Policy = Policy(restamp_history=True)
     null_safe: bool = False
+    keys_at_order_date: bool = False
     max_loss: float = 1.0
     id: str = field(default_factory=lambda: uuid.uuid4().hex)
 

@@ -161,6 +161,7 @@ def month_end_customer_counts(
 ) -> DataFrame:
     """The customers on record in each country on the last day of every month."""
     dim = warehouse["dim_customers"]
+    # Twelve rows per year of the calendar.
     month_ends = (
         calendar.days(dim.sparkSession)
         .where(F.col("day") == F.last_day("day"))

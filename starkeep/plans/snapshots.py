@@ -140,8 +140,8 @@ def guard_snapshots(
     verdicts = assess_snapshots(snapshots, max_missing_percent)
 
     def snapshots_with(accepted: bool) -> DataFrame:
-        days = verdicts.where(F.col("accepted") == accepted)
-        return snapshots.join(F.broadcast(days), "snapshot_date", "left_semi")
+        one_row_per_day = verdicts.where(F.col("accepted") == accepted)
+        return snapshots.join(F.broadcast(one_row_per_day), "snapshot_date", "left_semi")
 
     concurrently(
         warehouse.spark,

@@ -61,6 +61,11 @@ def sync_fact_orders_null_safe(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.facts_with_last_action(trial_step(spark, data_dir, "fact_orders", null_safe=True))
 
 
+def sync_fact_orders_at_order_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table merged under the versions of each order's day, so new versions move none."""
+    return trial_step(spark, data_dir, "fact_orders", keys_at_order_date=True)["fact_orders"]
+
+
 def merge_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact key with the action that a merge would take, and its old and new measures."""
     tables = Source(spark, data_dir)

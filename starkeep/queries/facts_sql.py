@@ -21,14 +21,13 @@ LOOKUP_SURROGATE_KEY_ALL_VERSIONS = parts.keyed_lines(all_versions=True)
 _CUSTOMER_THEN = parts.version_on("dim_customers", CUSTOMERS, "buyer", "customer_key")
 _PRODUCT_THEN = parts.version_on("dim_products", PRODUCTS, "dated.product_id", "product_key")
 
-LOOKUP_KEYS_AT_ORDER_DATE = with_tables(
-    f"""
-    SELECT * EXCLUDE (buyer), {_CUSTOMER_THEN} AS customer_key, {_PRODUCT_THEN} AS product_key
-    FROM dated""",
-    dated=f"""
-    SELECT l.*, {_ORDER_DAY} AS order_date_key, rpad(customer_id, 5, ' ') AS buyer
-    FROM src_order_details l JOIN src_orders USING (order_id) WHERE {_IN_CALENDAR}""",
-)
+_DATED_LINES = f"""
+SELECT l.*, {_ORDER_DAY} AS order_date_key, rpad(customer_id, 5, ' ') AS buyer
+FROM src_order_details l JOIN src_orders USING (order_id) WHERE {_IN_CALENDAR}"""
+
+LOOKUP_KEYS_AT_ORDER_DATE = f"""
+SELECT * EXCLUDE (buyer), {_CUSTOMER_THEN} AS customer_key, {_PRODUCT_THEN} AS product_key
+FROM ({_DATED_LINES}) dated"""
 
 LOOKUP_KEYS_UNKNOWN_MEMBER = f"""
 SELECT l.*, coalesce(customer_key, -1) AS customer_key,
@@ -46,6 +45,19 @@ SYNC_FACT_ORDERS_NULL_SAFE = parts.merged(
     "if(action IN ('insert', 'update'), action, 'none') AS last_action",
 )
 
+_FACTS_THEN = f"""
+SELECT order_id, order_date_key,
+       unit_price AS actual_order_unit_price, quantity AS actual_order_quantity,
+       coalesce({_CUSTOMER_THEN}, first_customer_key) AS customer_key,
+       coalesce({_PRODUCT_THEN}, first_product_key) AS product_key
+FROM ({_DATED_LINES}) dated
+JOIN (SELECT product_id, min(product_key) AS first_product_key FROM dim_products GROUP BY 1)
+USING (product_id)
+JOIN (SELECT customer_id, min(customer_key) AS first_customer_key FROM dim_customers GROUP BY 1)
+  ON customer_id = buyer"""
+
+SYNC_FACT_ORDERS_AT_ORDER_DATE = parts.merged(parts.classified(lines=_FACTS_THEN))
+
 MERGE_CLASSIFY = f"SELECT * EXCLUDE (was_stored) FROM ({_ACTIONS})"
 
 _INSERTS = f"""

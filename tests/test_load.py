@@ -112,6 +112,14 @@ def test_a_renamed_category_moves_facts_to_new_product_versions(seeded, extract)
     assert_rows(seeded["fact_orders"], [(10, 1, 19980506, 2, 18, 5)])
 
 
+def test_facts_keyed_at_their_order_date_outlast_their_versions(seeded, extract):
+    for day, products in [(DAY_1, [(76, "Treacle", 2)]), (DAY_2, [])]:
+        source = extract(only={"src_products": products})
+        result = run_load(source, seeded, Load(day, keys_at_order_date=True))
+        assert result.steps["fact_orders"].counts == Counts(unchanged=1)
+    assert_rows(seeded["fact_orders"], [FIRST_FACT])
+
+
 def test_keys_can_come_from_another_warehouse(spark, extract):
     other = {
         "dim_products": table(spark, "dim_products", [(500, *SYRUP[1:])]),

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql.readwriter import DataFrameWriter
 
 from starkeep import Source
-from starkeep.operators import scd
+from starkeep.operators import scd, similarity
 from starkeep.plans import extracts
 from starkeep.plans.model import CUSTOMERS
 from starkeep.queries import catalog
@@ -26,6 +26,20 @@ def folder(spark):
         yield data_folder("sf0.001")
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The DataFrames that have been written during the test."""
+    frames = []
+    write = DataFrameWriter.parquet
+
+    def recording_write(writer, *arguments):
+        frames.append(writer._df)
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
+    return frames
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -41,19 +55,16 @@ def folder(spark):
         "approx_similar_customers",
     ],
 )
-def test_no_step_pairs_all_rows_uses_one_task_or_calls_python(spark, folder, name, monkeypatch):
-    written = []
-    write = DataFrameWriter.parquet
-
-    def recording_write(writer, *arguments):
-        written.append(writer._df)
-        write(writer, *arguments)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
+def test_no_step_pairs_all_rows_uses_one_task_or_calls_python(spark, folder, name, written):
     for frame in [QUERIES[name](spark, folder), *written]:
         assert not FORBIDDEN.search(physical_plan(frame))
 
 
+def test_a_crowded_signature_is_cut_short_before_the_shuffle(spark, folder, written):
+    QUERIES["approx_similar_customers"](spark, folder)
+    assert any(f"{similarity.CROWDED + 1}, Partial" in physical_plan(frame) for frame in written)
+
+
 def test_a_dimension_is_compared_in_one_shuffle(spark, folder):
     source = Source(spark, folder)
     compared = scd.compare(source["dim_customers"], extracts.customers(source), CUSTOMERS)
