@@ -5,24 +5,28 @@ Two exact methods share the work:
 * Covering signatures (Pagh, 2016). Characters are dealt into classes, and a signature is the text
   with about half of the classes struck out. The halves are chosen so that, whichever characters
   the edits involve, one signature strikes them all out and is therefore equal for both texts.
-  Two edits need 31 signatures.
-* Deletion variants (Bocek, Hunt and Stiller, 2007) take over for texts with a signature that too
-  many share. They cost hundreds of rows per text, but only nearly equal texts share one.
+  Two edits need 31 signatures. A signature that too many texts share, as those with a long
+  common prefix do, is split once more by a second set with other halves.
+* Deletion variants (Bocek, Hunt and Stiller, 2007) take over for texts that are still crowded
+  then. They cost hundreds of rows per text, but only nearly equal texts share one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starkeep.operators.skew import measured, spread_join
+from starkeep.operators.skew import fanned_out, measured, spread_join
 from starkeep.sources.scratch import materialize
 
-# A signature that more texts share than this is handed to the second method.
+# The most texts that are compared with each other for sharing a signature.
 CROWDED = 32
 
+# For each set of signatures, the factor that deals code points into classes.
+_DEALS = (1, 3)
 _FIRST_CLASS_LETTER = ord("A")
 
 
@@ -53,7 +57,27 @@ def near_duplicates(
 
 
 def _candidate_pairs(items: DataFrame, max_edits: int) -> DataFrame:
-    signatures = _covering_signatures(items, max_edits)
+    found = []
+    remaining = items.withColumn("buckets", F.array(F.xxhash64("block")))
+    for deal in _DEALS:
+        signatures = _covering_signatures(remaining, max_edits, deal)
+        pairs, crowded = _pairs_in_buckets(signatures)
+        found.append(pairs)
+        if crowded.isEmpty():
+            break
+        members = spread_join(signatures, measured(crowded, "crowded"), ["bucket"], "left_semi")
+        # A text is in at most as many buckets as it has signatures.
+        buckets = members.groupBy("item").agg(F.collect_list("bucket").alias("buckets"))
+        remaining = materialize(items.join(buckets, "item"), "crowded-texts")
+    else:
+        variants = materialize(_deletion_variants(remaining, max_edits), "variants")
+        alike = spread_join(variants.toDF("bucket", "a"), variants.toDF("bucket", "b"), ["bucket"])
+        found.append(alike.drop("bucket"))
+    return reduce(DataFrame.unionByName, found).where(F.col("a") < F.col("b")).distinct()
+
+
+def _pairs_in_buckets(signatures: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All pairs of items that share an uncrowded bucket, and the buckets that are crowded."""
     # Each text meets those before it in its bucket. One member beyond the limit shows that the
     # bucket is crowded; Spark drops later ones before the shuffle, so no task receives them all.
     so_far = Window.partitionBy("bucket").orderBy("item").rowsBetween(Window.unboundedPreceding, 0)
@@ -62,17 +86,11 @@ def _candidate_pairs(items: DataFrame, max_edits: int) -> DataFrame:
     )
     meetings = materialize(meetings.where(F.col("place").between(2, CROWDED + 1)), "meetings")
     pairs = meetings.select(F.explode("met").alias("a"), F.col("item").alias("b"))
-    crowded = meetings.where(F.col("place") > CROWDED).select("bucket")
-    if not crowded.isEmpty():
-        members = spread_join(signatures, measured(crowded, "crowded"), ["bucket"], "left_semi")
-        remaining = items.join(members.select("item").distinct(), "item", "left_semi")
-        variants = materialize(_deletion_variants(remaining, max_edits), "variants")
-        alike = spread_join(variants.toDF("bucket", "a"), variants.toDF("bucket", "b"), ["bucket"])
-        pairs = pairs.unionByName(alike.drop("bucket"))
-    return pairs.where(F.col("a") < F.col("b")).distinct()
+    return pairs, meetings.where(F.col("place") > CROWDED).select("bucket")
 
 
-def _covering_signatures(items: DataFrame, max_edits: int) -> DataFrame:
+def _covering_signatures(items: DataFrame, max_edits: int, deal: int) -> DataFrame:
+    """Split each of an item's `buckets` by each of its signatures."""
     # Classes and signatures are the non-zero bit vectors of length 2 * max_edits + 1, and a
     # signature strikes out the classes that are orthogonal to it. The edits involve at most
     # 2 * max_edits classes, and that few vectors always have an orthogonal one.
@@ -83,19 +101,25 @@ def _covering_signatures(items: DataFrame, max_edits: int) -> DataFrame:
         for signature in vectors
     ]
     classes = F.transform(
-        F.split("text", ""), lambda char: F.char(F.ascii(char) % len(vectors) + _FIRST_CLASS_LETTER)
+        F.split("text", ""),
+        lambda char: F.char(F.ascii(char) * deal % len(vectors) + _FIRST_CLASS_LETTER),
     )
-    buckets = [
-        F.xxhash64("block", F.lit(number), F.translate("classes", dropped, ""))
+    signatures = [
+        F.xxhash64(F.lit(number), F.translate("classes", dropped, ""))
         for number, dropped in enumerate(struck_out)
     ]
-    classified = items.withColumn("classes", F.array_join(classes, ""))
-    return classified.select(F.explode(F.array(*buckets)).alias("bucket"), "item")
+    return (
+        fanned_out(items, "item")
+        .withColumn("classes", F.array_join(classes, ""))
+        .select("item", "buckets", F.explode(F.array(*signatures)).alias("signature"))
+        .select("item", "signature", F.explode("buckets").alias("bucket"))
+        .select(F.xxhash64("bucket", "signature").alias("bucket"), "item")
+    )
 
 
 def _deletion_variants(items: DataFrame, max_edits: int) -> DataFrame:
     # Deletions go from left to right; the position after the end stands for none.
-    variants = items.withColumn("position", F.lit(1))
+    variants = fanned_out(items, "item").withColumn("position", F.lit(1))
     for _ in range(max_edits):
         positions = F.explode(F.sequence("position", F.length("text") + 1))
         variants = variants.withColumn("position", positions)

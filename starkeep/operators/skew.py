@@ -47,6 +47,14 @@ def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
     return measured(spread_join(table, keys.distinct(), keys.columns, "left_semi"), "narrowed")
 
 
+def fanned_out(rows: DataFrame, unique: str) -> DataFrame:
+    """Rows dealt over all shuffle partitions, for a step that multiplies them.
+
+    Spark sizes tasks by their input, and would give such a step far too few.
+    """
+    return rows.repartition(_shuffle_partitions(rows), unique)
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The xxhash64 of each key that is too frequent for one task, with the slices it needs.
 

@@ -73,6 +73,17 @@ def test_both_methods_find_exactly_the_near_duplicates(spark, monkeypatch, crowd
     assert_rows(similarity.near_duplicates(given, ["shelf"], "name", max_edits), expected)
 
 
+def test_a_long_common_prefix_needs_no_deletion_variants(spark, monkeypatch):
+    monkeypatch.delattr(similarity, "_deletion_variants")
+    rng = random.Random(0)
+    prefix = "general trading " * 5
+    names = [prefix + "".join(rng.sample("bcfhjkmopqsuvwxyz", 7)) for _ in range(3000)]
+    mistyped = names[0][1:-1]
+    given = table(spark, "shelf int, name string", [(0, name) for name in [*names, mistyped]])
+    found = similarity.near_duplicates(given, ["shelf"], "name").collect()
+    assert (0, mistyped, names[0], 2) in found
+
+
 def test_similar_customers_agree_with_a_comparison_of_all_pairs(customers):
     cities = defaultdict(set)
     for id_, row in with_ids(customers):
