@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starkeep.functions.dates import date_key, key_of, year_of
 from starkeep.operators.calendar import Calendar
 from starkeep.operators.dimension import BEFORE_ALL_DAYS, END, START, Dimension, current_rows
-from starkeep.operators.skew import spread_join
+from starkeep.operators.skew import measured, spread_join
 from starkeep.sources.scratch import materialize
 
 # The history of an id with more versions than this is flattened year by year.
@@ -81,7 +81,7 @@ def timeline(
     ).where(F.col(SINCE) < F.col(UNTIL))
 
     long = dim.groupBy(*spec.ids).count().where(F.col("count") > LONG_HISTORY).drop("count")
-    long = materialize(long, "long-histories")
+    long = measured(long, "long-histories")
     if long.isEmpty():
         periods = _by_year(_flattened(spans, spec.ids))
     else:

@@ -76,9 +76,9 @@ def date_add_days(spark: SparkSession, data_dir: str, days: int = 1) -> DataFram
 
 
 def string_left(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order's month, as the first six characters of its date key."""
-    month = F.left(dates.date_key("order_date").cast("string"), F.lit(6))
-    return _per_order(spark, data_dir, month_text=month)
+    """Each order's month, as the first six characters of its day written as yyyyMMdd."""
+    day = F.lpad(dates.date_key("order_date").cast("string"), 8, "0")
+    return _per_order(spark, data_dir, month_text=F.left(day, F.lit(6)))
 
 
 def string_concat(spark: SparkSession, data_dir: str) -> DataFrame:
