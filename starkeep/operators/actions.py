@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
@@ -41,10 +42,21 @@ class ActionCounter:
     _ACTIONS = (INSERT, UPDATE, DELETE, UNCHANGED, CONFLICT, NULL_KEY)
 
     def __init__(self, classified: DataFrame) -> None:
+        self._classified = classified
         self._observation = Observation()
         counts = (F.count_if(F.col(ACTION) == action).alias(action) for action in self._ACTIONS)
         self.rows = classified.observe(self._observation, *counts)
 
-    def counts(self) -> Counts:
-        observed = self._observation.get
-        return Counts(*(observed[action] for action in self._ACTIONS))
+    def counts(self, wait_seconds: float = 120) -> Counts:
+        """The counts of the finished write.
+
+        Spark reports them through an event queue that drops events when it is full. If they don't
+        come in time, the rows are classified and counted again.
+        """
+        observed: dict[str, int] = {}
+        waiting = threading.Thread(target=lambda: observed.update(self._observation.get))
+        waiting.daemon = True
+        waiting.start()
+        waiting.join(wait_seconds)
+        counted = observed or dict(self._classified.groupBy(ACTION).count().collect())
+        return Counts(*(counted.get(action, 0) for action in self._ACTIONS))

@@ -6,6 +6,7 @@ import pytest
 
 from starkeep import Fact
 from starkeep.operators import merge
+from starkeep.operators.actions import ActionCounter, Counts
 from tests.support import assert_rows, rows_of, table
 
 SALES = Fact(keys=("sale",), measures=("price", "count"))
@@ -48,6 +49,15 @@ def test_a_second_merge_changes_nothing(spark, sides):
     assert {row.action for row in again.collect()} == {"unchanged", "conflict"}
 
 
+@pytest.mark.parametrize("reported", [True, False])
+def test_actions_are_counted_even_if_spark_never_reports_them(sides, reported):
+    counter = ActionCounter(merge.classify(*sides, SALES))
+    if reported:
+        counter.rows.collect()
+    counts = counter.counts(wait_seconds=1)
+    assert counts == Counts(inserted=2, updated=2, deleted=1, unchanged=3, conflicts=2)
+
+
 def test_the_three_arms_in_turn_equal_a_merge(sides):
     target, source = sides
     for arm in (merge.insert_missing, merge.update_matched, merge.delete_unmatched):
