@@ -40,13 +40,18 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all. An existing file is never replaced."""
-        draft, target = self._child(f".{uuid.uuid4().hex}.draft"), self._child(name)
-        stream = self._fs.create(draft, False)
+        draft = f".{uuid.uuid4().hex}.draft"
+        stream = self._fs.create(self._child(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file a name that no other has."""
+        target = self._child(new_name)
+        if self._fs.exists(target) or not self._fs.rename(self._child(name), target):
             raise FileExistsError(target.toString())
 
     def create_temporary(self, prefix: str) -> str:
