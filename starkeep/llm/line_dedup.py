@@ -1,9 +1,9 @@
 """Deleting runs of lines that occurred earlier in the corpus, found by winnowing.
 
-A window is a shortest run of lines that is long enough to count as a repeat. Its least line hash is
-its fingerprint, so two texts that share such a run are sure to share a fingerprint (Schleimer,
-Wilkerson and Aiken, "Winnowing", 2003). Positions are joined by fingerprint, and each match is
-extended to the left and right, to the borders of the windows that chose it.
+A window is the shortest run from or up to some line that is long enough to count as a repeat. Its
+least line hash is its fingerprint, so two texts that share such a run are sure to share a
+fingerprint (Schleimer, Wilkerson and Aiken, "Winnowing", 2003). Positions are joined by
+fingerprint, and each match is extended left and right, to the borders of the windows that chose it.
 
 All matches of a fingerprint are extended together, by grouping on the lines they reach. A line that
 a third of the corpus holds thus makes no pairs, and no repeat is missed because the line first
@@ -30,7 +30,8 @@ from starkeep.operators.skew import spread_join
 class Repeats:
     """A run of lines counts as a repeat once it has `min_lines` lines or `min_words` words.
 
-    Lines are compared without the white space around them, and blank lines are skipped.
+    Lines are compared without the white space around them. Blank lines are skipped, and deleted
+    only between two deleted lines.
     """
 
     min_lines: int = 3
@@ -45,16 +46,11 @@ def winnow(
     hashes: Sequence[int], words: Sequence[int], repeats: Repeats
 ) -> Iterator[tuple[int, int, int]]:
     """For each window: the place of its least hash, and the lines it has left and right of that."""
-    stop = held = 0
-    for start in range(len(hashes)):
-        while stop - start < repeats.min_lines and held < repeats.min_words:
-            if stop == len(hashes):
-                return
-            held += words[stop]
-            stop += 1
+    count = len(hashes)
+    backwards = ((count - stop, count - start) for start, stop in _windows(words[::-1], repeats))
+    for start, stop in {*_windows(words, repeats), *backwards}:
         place = min(range(stop - 1, start - 1, -1), key=hashes.__getitem__)
         yield place, place - start, stop - 1 - place
-        held -= words[start]
 
 
 def repeated_runs(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
@@ -96,6 +92,19 @@ def remove_repeated_runs(docs: DataFrame, repeats: Repeats = Repeats()) -> DataF
     ).select("row.*", "lines_removed")
 
 
+def _windows(words: Sequence[int], repeats: Repeats) -> Iterator[tuple[int, int]]:
+    """The start and stop of the shortest long enough run from each line that has one."""
+    stop = held = 0
+    for start in range(len(words)):
+        while stop - start < repeats.min_lines and held < repeats.min_words:
+            if stop == len(words):
+                return
+            held += words[stop]
+            stop += 1
+        yield start, stop
+        held -= words[start]
+
+
 def _hashed_lines(docs: DataFrame, repeats: Repeats) -> DataFrame:
     """For each text, its lines that aren't blank, and the places that winnowing chose."""
 
@@ -137,15 +146,19 @@ def _extended(matches: DataFrame, repeats: Repeats) -> DataFrame:
                 if place in matched:
                     first, last = place - left, place + right
                     lines_hash = xxh3_128_digest(row.hashes[first : last + 1])
-                    yield row.doc_id, row.text_hash, numbers[first], numbers[last], lines_hash
+                    yield *row[:2], first, last, numbers[first], numbers[last], lines_hash
 
-    schema = "doc_id long, text_hash long, first_line int, last_line int, lines_hash binary"
+    schema = (
+        "doc_id long, text_hash long, first int, last int, first_line int, last_line int, "
+        "lines_hash binary"
+    )
     return stored(map_rows(matches.drop("chosen"), extend, schema), "extended")
 
 
 def _merged(later: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy(*TEXT_KEY).orderBy("first_line")
-    is_apart = F.col("first_line") > F.lag("last_line").over(in_order) + 1
+    in_order = Window.partitionBy(*TEXT_KEY).orderBy("first", "last")
+    reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    is_apart = F.col("first") > reached + 1
     return (
         later.withColumn("run", F.count_if(is_apart).over(in_order))
         .groupBy(*TEXT_KEY, "run")
