@@ -53,7 +53,8 @@ class Detector:
 def train_detector(labelled: DataFrame, training: Training = Training()) -> Detector:
     """Fit on texts (`doc_id`, `text`) whose `spans` (kind, start, end) list all personal data.
 
-    A candidate is right if it equals a listed span. A kind without any adds no spans.
+    A candidate is right if it equals a listed span, and wrong if it touches none. Those in between
+    and base spans teach nothing. A kind without examples adds no spans.
     """
     labelled = stored(labelled.select("doc_id", "text", "spans"), "labelled")
     truth = labelled.select("doc_id", F.xxhash64("text").alias("text_hash"), "spans").distinct()
@@ -63,10 +64,12 @@ def train_detector(labelled: DataFrame, training: Training = Training()) -> Dete
         & (span.start == F.col("start"))
         & (span.end == F.col("end")),
     )
+    touches = F.exists("spans", lambda s: (s.start < F.col("end")) & (F.col("start") < s.end))
     is_held_out = F.pmod("text_hash", F.lit(100)) < 100 * training.held_out
     sample = (
         candidates(keyed_texts(labelled))
         .join(truth, list(TEXT_KEY))
+        .where(~F.col("is_base") & F.coalesce(is_right | ~touches, F.lit(True)))
         .orderBy(F.xxhash64(*TEXT_KEY, "generator", "start"))
         .select(*FEATURES, F.coalesce(is_right, F.lit(False)), is_held_out)
         .take(training.max_spans)
@@ -114,12 +117,12 @@ def find_personal_data(docs: DataFrame, detector: Detector) -> DataFrame:
 def redacted(text: Column, spans: Column) -> Column:
     """The text with each of its spans replaced by its kind, as in [EMAIL].
 
-    Base spans that overlap each get their mark, and nothing of any of them remains.
+    Nothing remains of any accepted span, not even of one that gave way to a span it overlaps.
     """
 
     def pieces(characters: Column) -> Column:
         starts = F.array_prepend(spans["covered_to"], 0)
-        stops = F.array_append(spans["start"], F.size(characters))
+        stops = F.array_append(spans["covered_from"], F.size(characters))
         gaps = F.zip_with(
             starts,
             stops,
@@ -145,7 +148,7 @@ def _threshold(probabilities: np.ndarray, right: np.ndarray, precision: float) -
 def _without_overlaps(accepted: DataFrame) -> DataFrame:
     """Each text's `spans`. Only spans in the same cluster of overlaps are held against each other.
 
-    A span's `covered_to` is the furthest end of it and all spans before it.
+    A span's cluster reaches from `covered_from` to `covered_to`.
     """
     in_order = Window.partitionBy(*TEXT_KEY).orderBy("start", "kind", "generator")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -154,7 +157,11 @@ def _without_overlaps(accepted: DataFrame) -> DataFrame:
     clusters = (
         accepted.withColumn("cluster", F.count_if(F.col("start") >= reached).over(in_order))
         .groupBy(*TEXT_KEY, "cluster")
-        .agg(F.collect_list(F.struct(*fields, "generator", merit.alias("merit"))).alias("rivals"))
+        .agg(
+            F.collect_list(F.struct(*fields, merit.alias("merit"))).alias("rivals"),
+            F.min("start").alias("covered_from"),
+            F.max("end").alias("covered_to"),
+        )
     )
 
     def stays(span: Column) -> Column:
@@ -166,10 +173,6 @@ def _without_overlaps(accepted: DataFrame) -> DataFrame:
     def named(span: Column) -> Column:
         return span.withField("kind", F.get(F.lit(list(KINDS)), span.kind))
 
-    ordered = F.sort_array(F.collect_list(F.struct(*fields, "covered_to")))
-    return (
-        clusters.select(*TEXT_KEY, F.inline(F.filter("rivals", stays)))
-        .withColumn("covered_to", F.max("end").over(in_order))
-        .groupBy(*TEXT_KEY)
-        .agg(F.transform(ordered, named).alias("spans"))
-    )
+    ordered = F.sort_array(F.collect_list(F.struct(*fields, "covered_from", "covered_to")))
+    staying = clusters.select("*", F.inline(F.filter("rivals", stays)))
+    return staying.groupBy(*TEXT_KEY).agg(F.transform(ordered, named).alias("spans"))

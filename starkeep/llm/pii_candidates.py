@@ -108,7 +108,7 @@ FEATURES = {
     "follows_counter_cue": _announced_by(COUNTER_CUES),
     "joins_left": r"before RLIKE r'(?:[\p{L}\d_/+]|\d[.,:-])\z'",
     "joins_right": r"after RLIKE r'^(?:[\p{L}\d_/]|[.,:-]\d)'",
-    "is_amount": r"before RLIKE r'[$€£] ?\z' OR after RLIKE r'^ ?(?:[€£]|(?:USD|EUR|kg|km)\b)'",
+    "is_amount": r"before RLIKE r'[$€£] ?\z' OR after RLIKE r'^ ?([€£]|(USD|EUR|kg|km)\b)'",
 }
 
 # No shorter match is personal data of any kind.
