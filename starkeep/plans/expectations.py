@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
-import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starkeep.operators.calendar import Calendar
@@ -16,11 +14,14 @@ from starkeep.operators.skew import spread_join
 from starkeep.plans.model import LINE_COLUMNS, Tables
 from starkeep.sources.scratch import literal_rows, materialize
 
-# The volume model learns from this many days, and needs this many for each of its terms.
-HISTORY_DAYS = 3 * 365
-DAYS_FOR_WEEKDAYS = 14
-DAYS_FOR_TREND = 90
-DAYS_FOR_SEASONS = 2 * 365
+# The volume model learns from all earlier days, and a day counts half as much per half-life.
+HALF_LIFE_DAYS = 270
+# Each term but the level is held at 0 with the weight of so many days, which keeps a short history
+# from suggesting trends or seasons.
+RIDGE = 0.5
+# Counting noise moves a root by about 0.5. Beyond this error, a day pulls no harder (Huber's loss).
+HUBER_LIMIT = 1.0
+FITTING_ROUNDS = 30
 
 # Prices are learned as whole steps on a logarithmic scale; a step is 0.1%.
 STEPS_PER_LOG_UNIT = 1000
@@ -29,35 +30,18 @@ STEPS_PER_LOG_UNIT = 1000
 def forecast_daily_orders(orders: DataFrame, period: Calendar) -> DataFrame:
     """Each day of `period` with its `actual_orders` and the `expected_orders` by earlier days.
 
-    The model is a regression of the square root of the daily count, on which counting noise has
-    the same size at any volume, on trend, weekday and season.
+    The model is a robust regression of the square root of the daily count, on which counting noise
+    has the same size at any volume, on trend, weekday and season. Spark counts the orders, and
+    only one count per day is collected.
     """
-    spark = orders.sparkSession
-    span = Calendar(period.first - dt.timedelta(HISTORY_DAYS), period.last)
-    dated = orders.where(span.covers("order_date"))
-    counts = dated.groupBy(F.col("order_date").cast("date").alias("day")).count()
-    daily = materialize(span.days(spark).join(counts, "day", "left").fillna(0), "daily-orders")
-
-    earlier = daily.where(~period.covers("day"))
-    busy = earlier.where(F.col("count") > 0)
-    first_day, usual_peak = busy.agg(F.min("day"), F.percentile("count", 0.95)).collect()[0]
-    coming = daily.where(period.covers("day"))
-    if first_day is None:
-        predicted = coming.withColumn("expected", F.lit(0.0))
-    else:
-        features = array_to_vector(F.array(*_volume_terms(period, (period.first - first_day).days)))
-        # A day that was loaded many times over must not be learned as usual.
-        root = F.sqrt(F.least("count", F.lit(2 * usual_peak)))
-        training = earlier.where(Calendar(first_day, period.first).covers("day"))
-        training = training.select(features.alias("features"), root.alias("label"))
-        model = LinearRegression(solver="normal", regParam=1e-4).fit(training)
-        # The mean of a square is the square of the mean plus the variance.
-        expected = F.greatest("prediction", F.lit(0.0)) ** 2 + model.summary.meanSquaredError
-        predicted = model.transform(coming.withColumn("features", features))
-        predicted = predicted.withColumn("expected", F.round(expected, 3))
-    return predicted.select("day", "count", "expected").toDF(
-        "order_day", "actual_orders", "expected_orders"
-    )
+    day = F.col("order_date").cast("date")
+    dated = orders.where(day <= period.bounds()[1])
+    counts = dict(dated.groupBy(F.datediff(day, period.bounds()[0])).count().collect())
+    expected = _expected_counts(counts, period)
+    rows = [(ahead, counts.get(ahead, 0), expected[ahead]) for ahead in range(period.size)]
+    schema = "ahead int, actual_orders long, expected_orders double"
+    order_day = F.date_add(period.bounds()[0], "ahead").alias("order_day")
+    return literal_rows(orders.sparkSession, rows, schema).select(order_day, "*").drop("ahead")
 
 
 def flag_price_errors(source: Tables, since: dt.date, factor: int = 10) -> DataFrame:
@@ -85,19 +69,33 @@ def flag_price_errors(source: Tables, since: dt.date, factor: int = 10) -> DataF
     return priced.select(*LINE_COLUMNS, expected.alias("expected_price"), suspect.alias("suspect"))
 
 
-def _volume_terms(period: Calendar, known_days: int) -> list[Column]:
-    """The regression terms that this many days of history can support."""
-    if known_days < DAYS_FOR_WEEKDAYS:
-        return [F.lit(0.0)]
-    weekdays = [(F.weekday("day") == weekday).cast("double") for weekday in range(1, 7)]
-    if known_days < DAYS_FOR_TREND:
-        return weekdays
-    years = F.datediff("day", period.bounds()[0]) / 365.25
-    if known_days < DAYS_FOR_SEASONS:
-        return [*weekdays, years]
-    seasons = [wave(years * cycles * math.tau) for cycles in (1, 2) for wave in (F.sin, F.cos)]
+def _expected_counts(counts: Mapping[int, int], period: Calendar) -> list[float]:
+    """The count to expect on each day of the period, given counts by days since its start."""
+    days = np.arange(min([0, *counts]), 0)
+    if not len(days):
+        return [0.0] * period.size
+    roots = np.sqrt([counts.get(day, 0) for day in days.tolist()])
+    terms, recency = _volume_terms(days), 0.5 ** (-days / HALF_LIFE_DAYS)
+    ridge = np.diag([0.0] + [RIDGE] * (terms.shape[1] - 1))
+    errors = np.zeros(len(days))
+    for _ in range(FITTING_ROUNDS):
+        weighted = terms.T * (recency * HUBER_LIMIT / np.maximum(np.abs(errors), HUBER_LIMIT))
+        model = np.linalg.solve(weighted @ terms + ridge, weighted @ roots)
+        errors = roots - terms @ model
+    # The mean of a square is the square of the mean plus the variance.
+    variance = np.average(np.minimum(errors**2, HUBER_LIMIT**2), weights=recency)
+    expected_roots = np.maximum(_volume_terms(np.arange(period.size)) @ model, 0)
+    return np.round(expected_roots**2 + variance, 3).tolist()
+
+
+def _volume_terms(days: np.ndarray) -> np.ndarray:
+    """The regression terms of each day: level, weekday, trend and season."""
+    years = days / 365.25
+    weekdays = [days % 7 == weekday for weekday in range(7)]
+    seasons = [wave(years * cycles * 2 * np.pi) for cycles in (1, 2) for wave in (np.sin, np.cos)]
     # The differences between weekdays grow with the volume.
-    return [*weekdays, years, *seasons, *(weekday * years for weekday in weekdays)]
+    growth = [weekday * years for weekday in weekdays]
+    return np.column_stack([np.ones(len(days)), *weekdays, years, *seasons, *growth])
 
 
 def _expected_steps(seen: DataFrame, products: DataFrame) -> tuple[DataFrame, int]:

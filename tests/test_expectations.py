@@ -48,6 +48,11 @@ def test_the_forecast_ignores_later_orders(orders):
     assert rows_of(with_later) == rows_of(without)
 
 
+def test_even_the_oldest_years_have_a_say(orders):
+    recent = forecast_daily_orders(orders.where("year(order_date) <> 1995"), NEW_MONTH)
+    assert rows_of(forecast_daily_orders(orders, NEW_MONTH)) != rows_of(recent)
+
+
 def test_one_huge_day_barely_moves_the_forecast(spark, orders):
     flood = spark.range(50_000).select("id", F.lit("x"), F.lit("1998-03-03").cast("timestamp_ntz"))
     usual, flooded = (
