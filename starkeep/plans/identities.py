@@ -20,24 +20,24 @@ from pyspark.sql import functions as F
 
 from starkeep.functions.dates import date_key
 from starkeep.functions.logic import decode, first_label
-from starkeep.functions.text import bounded, match_form, null_if_empty
+from starkeep.functions.text import match_form, null_if_empty
 from starkeep.operators.components import connected_groups, links_by_shared_key
 from starkeep.operators.dimension import START
 from starkeep.operators.similarity import near_duplicates
 from starkeep.operators.skew import spread_join
 from starkeep.plans import extracts
-from starkeep.plans.model import CUSTOMERS, NAME_WIDTH, Tables
+from starkeep.plans.model import CUSTOMERS, Tables
 from starkeep.plans.warehouse import Warehouse
 from starkeep.session import concurrently
 from starkeep.sources.scratch import materialize
 
 # Ways in which two records can agree, strongest first: one feature for who and one for the place.
-# The stem is a name's first word, which many renames keep.
+# The stem is a name's first word, which many renames keep. With only the country it would link
+# too many strangers.
 RULES = {
     "name_and_city": ("name", "city"),
     "name_and_country": ("name", "country"),
     "stem_and_city": ("stem", "city"),
-    "stem_and_country": ("stem", "country"),
     "contact_and_street": ("contact", "street"),
 }
 # The warehouse keeps no history of contacts, so their agreement rate is taken as even odds.
@@ -89,8 +89,8 @@ def known_records(source: Tables, warehouse: Tables, extract_date: int) -> DataF
     )
     extract = source["src_customers"].select(
         *extracts.customer_columns(),
-        bounded("contact_name", NAME_WIDTH).alias("contact_name"),
-        bounded("street", NAME_WIDTH).alias("contact_street"),
+        "contact_name",
+        F.col("street").alias("contact_street"),
         F.lit(extract_date).alias("day"),
     )
     sightings = extract.unionByName(versions.unionByName(snapshots), allowMissingColumns=True)

@@ -144,7 +144,7 @@ def test_the_model_learns_how_often_companies_are_renamed_and_move(spark):
 
     model = identities.learn_model(identities.known_records(tables, tables, 3))
     assert model.ids == 6
-    assert list(model.agreement.values()) == pytest.approx([0.3, 0.2, 0.2, 0.1, 0.5])
+    assert list(model.agreement.values()) == pytest.approx([3 / 9, 2 / 9, 2 / 9, 0.5])
 
 
 def test_records_held_out_under_another_id_find_their_company(records):
@@ -191,3 +191,39 @@ def test_identities_follow_renames_and_typing_errors_but_not_common_names(spark,
         [(f"A{n}   ", "A1   ", 4, "Birch Traders", "Town 2", "Land") for n in (1, 2, 3, 4)],
     )
     assert warehouse["company_records"].count() == len(unrelated) + len(common) + 1
+
+
+def test_nearly_all_linked_pairs_are_truly_one_company(spark):
+    # Made-up companies, many of which share the first word of their name or their town with others.
+    rng, customers, company_of = random.Random(0), [], {}
+    stems = ["".join(rng.choices("abcdefghiklmnoprstu", k=8)) for _ in range(1500)]
+    trades = ["Foods", "Imports", "Market", "Brothers", "Supplies", "Trading House", "Cellars"]
+    for company in range(2000):
+        town = rng.randrange(120)
+        name = f"{rng.choice(stems)} {rng.choice(trades)}"
+        for _ in range(1 + (company % 10 == 0)):
+            company_of[id_ := f"{len(customers):05d}"] = company
+            place = f"{company} Way", f"Town {town}", f"Land {town % 20}"
+            customers.append((id_, name, f"Kim {company}", *place))
+    # Half of them were once called otherwise, and in another town, but kept their first word.
+    former = [
+        (key, id_, f"{name.split()[0]} Old {key}", f"Hamlet {key}", country, 19950101, 19970101, 0)
+        for key, (id_, name, _, _, _, country) in enumerate(customers[::2])
+    ]
+    given = {"src_customers": customers, "dim_customers": former, "customer_snapshots": []}
+    tables = {name: table(spark, name, rows) for name, rows in given.items()}
+
+    members = defaultdict(list)
+    for row in identities.match_ids(identities.known_records(tables, tables, 19991201)).collect():
+        members[row.master_id].append(company_of[row.customer_id])
+    is_true = [a == b for group in members.values() for a, b in combinations(group, 2)]
+    assert sum(is_true) > 0.95 * 200 and sum(is_true) > 0.95 * len(is_true)
+
+
+def test_contacts_that_differ_only_late_in_the_text_stay_apart(spark):
+    rows = [(id_, None, "x" * 100 + id_, "y" * 100 + id_, None, None) for id_ in "ab"]
+    tables = {name: table(spark, name) for name in ("dim_customers", "customer_snapshots")}
+    tables["src_customers"] = table(spark, "src_customers", rows)
+    records = identities.known_records(tables, tables, 19991201)
+    assert_rows(records.select("contact_name", "contact_street"), [row[2:4] for row in rows])
+    assert_rows(identities.match_ids(records).select("group_size"), [(1,), (1,)])
