@@ -1,4 +1,4 @@
-"""Small bookkeeping files on any file system that Spark can reach."""
+"""Small bookkeeping files, and Parquet footers, on any file system that Spark can reach."""
 
 from __future__ import annotations
 
@@ -11,6 +11,21 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
+def parquet_columns(spark: SparkSession, uri: str) -> list[str]:
+    """The names of the columns that one Parquet file holds."""
+
+    def java(name: str) -> Any:
+        return getattr(spark._jvm, name)
+
+    footer = java("org.apache.parquet.hadoop.ParquetFileReader").readFooter(
+        spark._jsc.hadoopConfiguration(),
+        java("org.apache.hadoop.fs.Path")(java("java.net.URI")(uri)),
+        java("org.apache.parquet.format.converter.ParquetMetadataConverter").SKIP_ROW_GROUPS,
+    )
+    schema = footer.getFileMetaData().getSchema()
+    return [schema.getFieldName(place) for place in range(schema.getFieldCount())]
+
+
 class Folder:
     """A folder reached through the session's Hadoop file systems."""
 

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from starkeep.sources.files import Folder, parquet_columns
 from starkeep.sources.schemas import SCHEMAS
 
 CATALOG_PREFIX = "catalog:"
 
+_FOOTER_READERS = 32
+
 
 @dataclass(frozen=True)
 class Source:
@@ -19,20 +24,38 @@ class Source:
 
     `location` is a folder that holds each table as `<name>.parquet`, a file or a folder of
     files, or it is `catalog:<database>` for the tables of a database in Spark's catalog.
+
+    Spark reads a column that a file lacks as nulls, which a load would take for deletions. So a
+    table is refused unless each of its files has every declared column.
     """
 
     spark: SparkSession
     location: str
     overrides: Mapping[str, DataFrame | str] = field(default_factory=dict)
+    _sound_files: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
+    _streamed: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def __getitem__(self, name: str) -> DataFrame:
         override = self.overrides.get(name)
         if isinstance(override, DataFrame):
             return override
         if override is None and self._database:
-            return self.spark.table(f"{self._database}.{name}").to(_schema(name))
+            rows = self.spark.table(f"{self._database}.{name}")
+            _require_columns(name, rows.columns, self.location)
+            return rows.to(_schema(name))
         path = override or f"{self.location}/{name}.parquet"
-        return self.spark.read.schema(SCHEMAS[name]).parquet(path)
+        return self._with_checked_files(name, self.spark.read.schema(SCHEMAS[name]).parquet(path))
+
+    def check(self, *names: str) -> None:
+        """Raise unless the tables exist and have all their columns."""
+        for name in names:
+            self[name]
+
+    def check_streams(self) -> None:
+        """`check` the files that have landed for the streamed tables, as is due before a batch."""
+        for name in self._streamed:
+            if self._database or Folder(self.spark, f"{self.location}/{name}.parquet").exists():
+                self.check(name)
 
     def with_tables(self, **tables: DataFrame | str) -> Source:
         """The same source with some tables taken from DataFrames or from other Parquet paths."""
@@ -40,6 +63,8 @@ class Source:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream that picks up new files as they land."""
+        self._streamed.add(name)
+        self.check_streams()
         reader = self.spark.readStream
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -48,6 +73,15 @@ class Source:
         # A file stream accepts a single file only as a glob; the braces make the name one.
         return reader.schema(SCHEMAS[name]).parquet(f"{self.location}/{{{name}.parquet}}")
 
+    def _with_checked_files(self, name: str, rows: DataFrame) -> DataFrame:
+        files = sorted(set(rows.inputFiles()) - self._sound_files)
+        with ThreadPoolExecutor(_FOOTER_READERS) as pool:
+            each = pool.map if len(files) > _FOOTER_READERS else map
+            for uri, columns in zip(files, each(partial(parquet_columns, self.spark), files)):
+                _require_columns(name, columns, uri)
+        self._sound_files.update(files)
+        return rows
+
     @property
     def _database(self) -> str | None:
         in_catalog = self.location.startswith(CATALOG_PREFIX)
@@ -60,5 +94,10 @@ def publish_view(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.table(name)
 
 
+def _require_columns(name: str, present: Iterable[str], place: str) -> None:
+    if missing := set(_schema(name).names) - set(map(str.lower, present)):
+        raise ValueError(f"{name} lacks the column {', '.join(sorted(missing))} in {place}")
+
+
 def _schema(name: str) -> StructType:
     return StructType.fromDDL(SCHEMAS[name])
