@@ -7,6 +7,7 @@ import datetime as dt
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,9 +16,9 @@ import starkeep
 from starkeep.functions.dates import key_of
 from starkeep.operators.calendar import Calendar
 from starkeep.operators.scd import Policy
-from starkeep.plans import exports
+from starkeep.plans import exports, fact_layout, line_updates
 from starkeep.plans.load import STEPS, LoadResult, resume_load, run_load
-from starkeep.plans.model import DEFAULT_CALENDAR, Load
+from starkeep.plans.model import Load
 from starkeep.plans.warehouse import Warehouse
 from starkeep.queries import catalog
 from starkeep.session import build_session
@@ -72,7 +73,7 @@ def _parser() -> argparse.ArgumentParser:
         type=_date_as("%m/%d/%Y"),
         nargs=2,
         metavar="MM/dd/yyyy",
-        help="the calendar's first and last day; default 1990 to 1999",
+        help="the calendar's first and last day; default as stored, or 1990 to 1999",
     )
     load.add_argument("--only", nargs="+", choices=STEPS, default=STEPS, help="the tables to load")
     load.add_argument("--keep-history", action="store_true", help="leave closed versions alone")
@@ -81,12 +82,20 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--max-loss", type=float, default=1.0, help="share a table may shrink by")
 
     command(_resume, "source", "warehouse")
+    retry = command(_retry, "source", "warehouse")
 
     stream = command(_stream, "source", "warehouse")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--interval", help="such as '1 minute'; without it, catch up and end")
     stream.add_argument("--files-per-batch", type=int)
 
+    for keying in (load, retry, stream):
+        keying.add_argument(
+            "--caseless-ids", action="store_true", help="match customer ids whatever their case"
+        )
+
+    command(_sql, "warehouse").add_argument("statement")
+
     export = command(_export, "warehouse")
     export.add_argument("folder")
     export.add_argument("--format", choices=exports.FORMATS, default="parquet")
@@ -111,12 +120,12 @@ def _adopt(options: argparse.Namespace) -> None:
 def _load(options: argparse.Namespace) -> int:
     """bring the warehouse in step with a full extract"""
     policy = Policy(restamp_history=not options.keep_history)
-    calendar = Calendar(*options.calendar) if options.calendar else DEFAULT_CALENDAR
+    calendar = Calendar(*options.calendar) if options.calendar else None
     load = Load(
         key_of(options.date),
         calendar,
         products=policy,
-        customers=policy,
+        customers=replace(policy, caseless_ids=options.caseless_ids),
         null_safe=options.null_safe,
         keys_at_order_date=options.keys_at_order_date,
         max_loss=options.max_loss,
@@ -129,11 +138,21 @@ def _resume(options: argparse.Namespace) -> int:
     return _report(resume_load(_source(options), _warehouse(options)))
 
 
+def _retry(options: argparse.Namespace) -> None:
+    """load the quarantined order lines and changes whose keys can now be found"""
+    loaded = line_updates.retry_unkeyed(_source(options), _warehouse(options), _keying(options))
+    print(f"{loaded.count()} facts loaded")
+
+
 def _stream(options: argparse.Namespace) -> None:
     """run a streaming job on the files that land in the source folder"""
     source = _source(options)
     feed = partial(source.stream, files_per_batch=options.files_per_batch)
-    into = {"warehouse": _warehouse(options), "interval": options.interval}
+    into = {
+        "warehouse": _warehouse(options),
+        "interval": options.interval,
+        "before_batch": source.check_streams,
+    }
     match options.name:
         case "customer-sync":
             query = dimensions.start_customer_sync(feed("customer_snapshots"), **into)
@@ -141,7 +160,8 @@ def _stream(options: argparse.Namespace) -> None:
             categories = source["src_categories"]
             query = dimensions.start_product_history(feed("product_changes"), categories, **into)
         case "fact-merge":
-            query = orders.start_fact_merge(feed("order_detail_changes"), source, **into)
+            changes = feed("order_detail_changes")
+            query = orders.start_fact_merge(changes, source, load=_keying(options), **into)
         case "order-join":
             query = orders.start_order_join(feed("src_orders"), feed("src_order_details"), **into)
         case "order-files":
@@ -151,6 +171,13 @@ def _stream(options: argparse.Namespace) -> None:
     query.awaitTermination()
 
 
+def _sql(options: argparse.Namespace) -> None:
+    """run SQL that names dim_products, dim_customers, dim_dates and fact_orders"""
+    warehouse = _warehouse(options)
+    warehouse.publish_views()
+    _print(warehouse.spark.sql(options.statement))
+
+
 def _export(options: argparse.Namespace) -> None:
     """write the four star-schema tables to plain folders"""
     exports.export_tables(_warehouse(options), options.folder, options.format)
@@ -162,8 +189,12 @@ def _show(options: argparse.Namespace) -> None:
 
 
 def _compact(options: argparse.Namespace) -> None:
-    """join the many small parts of a table that is appended to"""
-    _warehouse(options).table(options.table).compact()
+    """fold a table's changes into it, and join its many small parts"""
+    table = _warehouse(options).table(options.table)
+    if options.table == "fact_orders":
+        fact_layout.compact(table)
+    else:
+        table.compact()
 
 
 def _unused(options: argparse.Namespace) -> None:
@@ -197,6 +228,10 @@ def _date_as(pattern: str) -> Callable[[str], dt.date]:
     return parse
 
 
+def _keying(options: argparse.Namespace) -> Load:
+    return Load(customers=Policy(caseless_ids=options.caseless_ids))
+
+
 def _source(options: argparse.Namespace) -> Source:
     return Source(build_session(), options.source)
 

@@ -38,6 +38,12 @@ class Calendar:
         """Whether a date or timestamp falls on one of the days. Scans can push this down."""
         return as_column(moment).cast("date").between(*self.bounds())
 
+    def with_keys(self, rows: DataFrame, moment: str, name: str, how: str = "inner") -> DataFrame:
+        """Add the date key of `moment` as `name`. Other days drop out, or get null if "left"."""
+        if how == "left":
+            return rows.withColumn(name, F.when(self.covers(moment), dates.date_key(moment)))
+        return rows.where(self.covers(moment)).withColumn(name, dates.date_key(moment))
+
     def has_key(self, key: Column | str) -> Column:
         """Whether an int is the date key of one of the days. It saves a join to the table."""
         within = as_column(key).between(dates.key_of(self.first), dates.key_of(self.last))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starkeep.functions.logic import any_of, first_label, has_null
@@ -43,12 +43,17 @@ def orphans(child: DataFrame, parent: DataFrame, foreign_key: Mapping[str, str])
     return spread_join(checked, missing, on, "left_semi")
 
 
-def one_row_per_key(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Reduce each key to one row; if its rows differ, with `conflicting` true and null values."""
-    differs = any_of(
-        F.count(name).between(1, F.count("*") - 1) | ~F.equal_null(F.min(name), F.max(name))
+def disagree(values: Sequence[str], rows: Column) -> Column:
+    """An aggregate that tells whether a group's rows, of which there are `rows`, differ."""
+    return any_of(
+        F.count(name).between(1, rows - 1) | ~F.equal_null(F.min(name), F.max(name))
         for name in values
     )
+
+
+def one_row_per_key(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Reduce each key to one row; if its rows differ, with `conflicting` true and null values."""
+    differs = disagree(values, F.count("*"))
     agreed = (F.when(~differs, F.min(name)).alias(name) for name in values)
     return rows.groupBy(*keys).agg(*agreed, differs.alias(CONFLICTING))
 

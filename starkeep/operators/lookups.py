@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,10 +46,33 @@ def lookup_key(
     return spread_join(rows, keys, spec.ids, how, like=like)
 
 
-def lookup_date_key(rows: DataFrame, dim_dates: DataFrame, moment: str, name: str) -> DataFrame:
-    """Add the date key of `moment` as `name`, keeping the rows whose day a stored calendar has."""
-    days = dim_dates.select(F.col("date_key").alias(name))
-    return spread_join(rows.withColumn(name, date_key(moment)), days, [name], "left_semi")
+def lookup_date_key(
+    rows: DataFrame, dim_dates: DataFrame, moment: str, name: str, how: str = "inner"
+) -> DataFrame:
+    """Add a stored calendar's key for `moment` as `name`.
+
+    Rows whose day it lacks drop out, or get null with `how="left"`.
+    """
+    days = dim_dates.select(F.col("date_key").alias("_day"), F.col("date_key").alias(name))
+    return spread_join(rows.withColumn("_day", date_key(moment)), days, ["_day"], how).drop("_day")
+
+
+@dataclass(frozen=True)
+class StoredCalendar(Calendar):
+    """The days that a calendar table holds. Its bounds only help scans to skip other days."""
+
+    dim_dates: DataFrame
+
+    @classmethod
+    def of(cls, dim_dates: DataFrame) -> StoredCalendar:
+        keys = dim_dates.agg(F.min("date_key"), F.max("date_key")).collect()[0]
+        if None in tuple(keys):
+            return cls(dt.date.max, dt.date.min, dim_dates)
+        return cls(*(dt.date(key // 10000, key // 100 % 100, key % 100) for key in keys), dim_dates)
+
+    def with_keys(self, rows: DataFrame, moment: str, name: str, how: str = "inner") -> DataFrame:
+        within = rows if how == "left" else rows.where(self.covers(moment))
+        return lookup_date_key(within, self.dim_dates, moment, name, how)
 
 
 def superseded_keys(dim: DataFrame, spec: Dimension, name: str) -> DataFrame:

@@ -7,9 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starkeep.functions.logic import first_label, measures_differ
+from starkeep.functions.logic import first_label, has_null, measures_differ
 from starkeep.operators.actions import ACTION, CONFLICT, DELETE, INSERT, UNCHANGED, UPDATE
-from starkeep.operators.integrity import CONFLICTING, one_row_per_key
+from starkeep.operators.integrity import CONFLICTING, disagree, one_row_per_key
 
 STORED = "stored"
 SIGN = "sign"
@@ -36,28 +36,39 @@ def classify(
 
     Identical source rows count once, and a key with differing ones is a conflict. A matched key
     is updated if `measures_differ` says so, which without `null_safe` misses a change to or from
-    null. Both sides have one row per key by the time they are joined, so no key can be hot.
+    null, or if the target holds it twice, so that one row remains. Both sides go through one
+    aggregate, which needs no shuffle if they are already partitioned alike by some of the keys.
     """
-    old = target.select(
-        *spec.keys,
-        F.lit(True).alias(STORED),
-        *(F.col(name).alias(f"old_{name}") for name in spec.measures),
-    )
-    new = one_row_per_key(source, spec.keys, spec.measures).withColumnsRenamed(
-        {name: f"new_{name}" for name in spec.measures}
-    )
     pairs = [(f"old_{name}", f"new_{name}") for name in spec.measures]
+    old_names, new_names = zip(*pairs)
+    old = target.select(*spec.columns, F.lit(1)).toDF(*spec.keys, *old_names, "_held")
+    new = source.select(*spec.columns, F.lit(1)).toDF(*spec.keys, *new_names, "_given")
+    held, given = F.count("_held"), F.count("_given")
+    differs = disagree(new_names, given)
+    # As in a join, a stored key with a null in it matches nothing.
+    unmatchable = has_null(spec.keys) & F.isnotnull("_held")
+    per_key = (
+        old.unionByName(new, allowMissingColumns=True)
+        .groupBy(*spec.keys, unmatchable.alias("_unmatchable"))
+        .agg(
+            *(F.min(name).alias(name) for name in old_names),
+            *(F.when(~differs, F.min(name)).alias(name) for name in new_names),
+            held.alias("_held"),
+            given.alias("_given"),
+            differs.alias(CONFLICTING),
+        )
+    )
     action = first_label(
         {
             CONFLICT: F.col(CONFLICTING),
-            INSERT: F.isnull(STORED),
-            DELETE: F.isnull(CONFLICTING),
-            UPDATE: measures_differ(pairs, null_safe),
+            INSERT: F.col("_held") == 0,
+            DELETE: F.col("_given") == 0,
+            UPDATE: measures_differ(pairs, null_safe) | (F.col("_held") > 1),
         },
         otherwise=UNCHANGED,
     )
-    matched = old.join(new, list(spec.keys), "full_outer")
-    return matched.withColumns({ACTION: action, STORED: F.isnotnull(STORED)}).drop(CONFLICTING)
+    is_stored = (F.col("_held") > 0).alias(STORED)
+    return per_key.select(*spec.keys, is_stored, *old_names, *new_names, action.alias(ACTION))
 
 
 def survives() -> Column:

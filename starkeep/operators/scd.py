@@ -48,6 +48,8 @@ from starkeep.operators.dml import insert_select, update_where
 from starkeep.operators.skew import spread_join
 from starkeep.sources.scratch import materialize
 
+_SPELLING = "_spelling"
+
 
 @dataclass(frozen=True)
 class Policy:
@@ -61,24 +63,40 @@ class Policy:
     overwrite_history: Sequence[str] = ()
     # Text attributes that compare without regard to case and trailing spaces.
     ignore_case: Sequence[str] = ()
+    # Text ids are the same if equal in lower case. A new version takes the least source spelling.
+    caseless_ids: bool = False
 
     @property
     def overwritten(self) -> tuple[str, ...]:
         return (*self.overwrite_current, *self.overwrite_history)
 
+    def matchable(self, rows: DataFrame, spec: Dimension) -> DataFrame:
+        """Rows with their ids in the form that is compared. `as_spelled` undoes it."""
+        if not self.caseless_ids:
+            return rows
+        texts = (name for name, kind in rows.dtypes if name in spec.ids and kind == "string")
+        lowered = {name: F.lower(name) for name in texts}
+        return rows.withColumns({_SPELLING: F.struct(*spec.ids), **lowered})
+
+    def as_spelled(self, rows: DataFrame, spec: Dimension) -> DataFrame:
+        if not self.caseless_ids:
+            return rows
+        return rows.withColumns({name: F.col(_SPELLING)[name] for name in spec.ids}).drop(_SPELLING)
+
 
 def compare(
     dim: DataFrame, source: DataFrame, spec: Dimension, policy: Policy = Policy()
 ) -> DataFrame:
     """One row per id that is in the source or has a current version.
 
-    It holds the id, its `action`, and `new`, the source's attributes as a struct.
+    It holds the `matchable` id, its `action`, and `new`, the source's attributes as a struct.
     """
     if unknown := {*policy.overwritten, *policy.ignore_case} - set(spec.attributes):
         raise ValueError(f"the dimension has no attribute {', '.join(sorted(unknown))}")
-    given = source.select(*spec.ids, spec.values().alias("given"))
+    given = policy.matchable(source.select(*spec.ids, spec.values().alias("given")), spec)
     tracked = _tracked(spec.values(), spec, policy)
-    stored = current_rows(dim).select(*spec.ids, tracked.alias("stored"))
+    stored = policy.matchable(current_rows(dim), spec).select(*spec.ids, tracked.alias("stored"))
+    spelling = [_SPELLING] if policy.caseless_ids else []
     # A side's rows are all equal exactly if its least and greatest are. Unlike a join, these
     # aggregates reduce any number of rows per id before the shuffle.
     per_id = (
@@ -89,6 +107,7 @@ def compare(
             (F.min("given") != F.max("given")).alias("conflicting"),
             F.min("stored").alias("old"),
             (F.min("stored") != F.max("stored")).alias("mixed"),
+            *(F.min(name).alias(name) for name in spelling),
         )
     )
     action = first_label(
@@ -101,7 +120,7 @@ def compare(
         },
         otherwise=UNCHANGED,
     )
-    return per_id.select(*spec.ids, action.alias(ACTION), "new")
+    return per_id.select(*spec.ids, action.alias(ACTION), "new", *spelling)
 
 
 def find_changes(
@@ -129,12 +148,13 @@ def apply_changes(
     def new_values(names: Sequence[str]) -> dict[str, Column]:
         return {name: F.col("new")[name] for name in names}
 
-    stored = spread_join(dim, changes, spec.ids, "left")
+    stored = spread_join(policy.matchable(dim, spec), changes.drop(_SPELLING), spec.ids, "left")
+    stored = policy.as_spelled(stored, spec)
     stored = update_where(stored, in_source, new_values(policy.overwrite_history))
     stored = update_where(stored, in_source & is_current(), new_values(policy.overwrite_current))
     stored = update_where(stored, closes, {END: load_date, CURRENT: 0})
-    members = changes.where(action.isin(INSERT, UPDATE)).select(*spec.ids, "new.*")
-    opened = open_versions(members, spec, load_date, after_key)
+    members = policy.as_spelled(changes.where(action.isin(INSERT, UPDATE)), spec)
+    opened = open_versions(members.select(*spec.ids, "new.*"), spec, load_date, after_key)
     return insert_select(stored.select(*dim.columns), opened)
 
 

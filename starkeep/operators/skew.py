@@ -14,6 +14,8 @@ SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 20
 # A key is cut until each slice holds at most a quarter of an average shuffle partition.
 SLICES_PER_PARTITION = 4
+# Up to this many values are collected and handed to a scan as a list.
+MAX_LISTED_VALUES = 1000
 
 _SALT = "_salt"
 
@@ -36,6 +38,17 @@ def measured(rows: DataFrame, purpose: str) -> DataFrame:
     return rows if is_small(rows) else materialize(rows.hint("rebalance"), purpose)
 
 
+def among(rows: DataFrame, name: str) -> Column:
+    """A condition that holds at least for the rows' values of a column, and that scans push down.
+
+    A table that is stored roughly in the order of that column is then read only in part.
+    """
+    least, greatest, count = rows.agg(F.min(name), F.max(name), F.count(name)).collect()[0]
+    if count > MAX_LISTED_VALUES:
+        return F.col(name).between(least, greatest)
+    return F.col(name).isin({value for (value,) in rows.select(name).dropna().collect()})
+
+
 def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
     """A table that has at least the rows with the given keys.
 

@@ -56,9 +56,11 @@ def check_foreign_keys(warehouse: Warehouse, calendar: Calendar = DEFAULT_CALEND
     """Find the facts whose day, customer or product is missing; one row for each that is.
 
     The rows go to `foreign_key_violations`, and pass or fail per parent to `foreign_key_report`.
+    `calendar` stands in for `dim_dates` until that has been written.
     """
     facts = warehouse["fact_orders"].select(*FACTS.keys)
-    days = calendar.table(warehouse.spark)
+    dim_dates = warehouse.table("dim_dates")
+    days = dim_dates.read() if dim_dates.state().number else calendar.table(warehouse.spark)
     broken = {"dim_dates": integrity.orphans(facts, days, {"order_date_key": "date_key"})}
     for name, spec in DIMENSIONS.items():
         broken[name] = integrity.orphans(facts, warehouse[name], {spec.key: spec.key})

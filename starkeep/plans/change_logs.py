@@ -10,8 +10,9 @@ from starkeep.operators import replay
 from starkeep.operators.changelog import CHANGE_ORDER, apply_log, is_delete
 from starkeep.operators.dimension import START
 from starkeep.operators.ordering import Sequences
+from starkeep.operators.skew import among, spread_join
 from starkeep.plans import extracts, snapshots
-from starkeep.plans.model import LINE_KEY, PRODUCTS, Tables
+from starkeep.plans.model import LINE_KEY, PRODUCTS, VERSIONED_UNTIL, Tables
 from starkeep.plans.warehouse import Warehouse
 from starkeep.session import concurrently
 from starkeep.sources.scratch import materialize
@@ -33,14 +34,44 @@ def product_states(log: DataFrame, categories: DataFrame) -> DataFrame:
 def apply_product_changes(source: Tables, warehouse: Warehouse) -> DataFrame:
     """Version `dim_products` from `product_changes` as if a sync had followed every change.
 
-    The log must begin where the dimension ends: entries that are applied again count as changes.
+    Each entry is applied once, however often the job runs. One that comes only after a later
+    change to its product was applied, or after a later load, is quarantined instead.
     """
     log, table = source["product_changes"], warehouse.table("dim_products")
-    states = product_states(log, source["src_categories"]).distinct()
-    sequences = Sequences.of(log, PRODUCTS.ids, CHANGE_ORDER)
-    last_key = warehouse.last_key("dim_products", PRODUCTS.key)
-    replayed = replay.apply_states(table.read(), states, PRODUCTS, sequences, last_key)
-    return table.replace(replayed.dimension)
+    notes = table.state().notes
+    # The dimension names the state of this table that belongs to it, so both move on at once.
+    register = warehouse.table("applied_product_changes")
+    applied = register.state(notes.get("applied_changes", 0))
+    unseen = log
+    if applied.number:
+        seen = register.read(applied.number).select("change_id").where(among(log, "change_id"))
+        unseen = materialize(spread_join(log, seen, ["change_id"], "left_anti"), "unseen-changes")
+        if unseen.isEmpty():
+            return table.read()
+    due, loaded_on = unseen, notes.get("load", {}).get("date")
+    if applied.number or loaded_on:
+        due = _without_overtaken(unseen, register.read(applied.number), loaded_on, warehouse)
+
+    def write_dimension() -> str:
+        states = product_states(due, source["src_categories"]).distinct()
+        sequences = Sequences.of(log, PRODUCTS.ids, CHANGE_ORDER)
+        last_key = warehouse.last_key("dim_products", PRODUCTS.key)
+        replayed = replay.apply_states(table.read(), states, PRODUCTS, sequences, last_key)
+        return table.write(replayed.dimension)
+
+    folder, entries, (last_day,) = concurrently(
+        warehouse.spark,
+        write_dimension,
+        lambda: register.write(unseen.select(*PRODUCTS.ids, *CHANGE_ORDER).distinct()),
+        lambda: unseen.agg(date_key(F.max("changed_at"))).collect()[0],
+    )
+    register.publish({**applied.parts, f"after-{applied.number}": entries}, register.schema)
+    progress = {
+        "applied_changes": register.state().number,
+        VERSIONED_UNTIL: max(last_day or 0, notes.get(VERSIONED_UNTIL, 0)),
+    }
+    table.publish({"all": folder}, table.state().schema, None, progress)
+    return table.read()
 
 
 def apply_line_changes(source: Tables, warehouse: Warehouse) -> DataFrame:
@@ -63,3 +94,20 @@ def extract_after_feeds(source: Source) -> Source:
     return source.with_tables(
         src_products=products, src_order_details=lines, src_customers=customers
     )
+
+
+def _without_overtaken(
+    log: DataFrame, applied: DataFrame, loaded_on: int | None, warehouse: Warehouse
+) -> DataFrame:
+    """The entries that are newer than what the dimension holds. The others are quarantined."""
+    moment = F.struct(*CHANGE_ORDER)
+    latest = applied.groupBy(*PRODUCTS.ids).agg(F.max(moment).alias("_latest"))
+    is_overtaken = (moment < F.col("_latest")) | (date_key("changed_at") < F.lit(loaded_on))
+    judged = spread_join(log, latest, PRODUCTS.ids, "left").select(
+        *log.columns, F.coalesce(is_overtaken, F.lit(False)).alias("_overtaken")
+    )
+    judged = materialize(judged, "judged-changes")
+    label = f"from-state-{warehouse.table('dim_products').state().number}"
+    overtaken = judged.where("_overtaken").select(*log.columns)
+    warehouse.quarantine("product_changes").append(overtaken, label)
+    return judged.where("NOT _overtaken").select(*log.columns)

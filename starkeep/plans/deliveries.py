@@ -8,11 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starkeep.functions.logic import has_null, total
-from starkeep.operators.lookups import lookup_key
+from starkeep.functions.logic import total
 from starkeep.operators.ordering import latest_per
-from starkeep.plans import extracts, fact_layout
-from starkeep.plans.model import CUSTOMERS, LINE_KEY, PRODUCTS, Load, revenue
+from starkeep.operators.skew import among, spread_join
+from starkeep.plans import extracts, line_updates
+from starkeep.plans.model import LINE_KEY, Load, revenue
 from starkeep.plans.warehouse import Warehouse
 from starkeep.session import concurrently
 from starkeep.sources import order_files
@@ -24,21 +24,21 @@ from starkeep.sources.table import Table
 def ingest_lines(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Append accepted lines, typed, to `delivered_lines` and quarantine the rejected ones.
 
-    Lines that an earlier run has stored are passed over. Returns the others, the rejected ones
-    with their `reject_reason` and no values.
+    Lines may come in any order and more than once; each `line_id` is stored once. Returns every
+    given line that isn't skipped, the rejected ones with their `reject_reason` and no values.
     """
-    parsed = order_files.parse_lines(lines)
-    accepted, rejected = concurrently(
+    parsed = _parsed_once(lines)
+    concurrently(
         warehouse.spark,
         lambda: _append_new(warehouse.table("delivered_lines"), order_files.accepted(parsed)),
         lambda: _append_new(warehouse.quarantine("order_exports"), order_files.rejected(parsed)),
     )
-    return accepted.unionByName(rejected.drop("raw_line"), allowMissingColumns=True)
+    return parsed.where(~F.col(REASON).eqNullSafe(SKIPPED)).drop("raw_line")
 
 
 def file_report(lines: DataFrame) -> DataFrame:
     """Account for each file's lines: skipped, rejected, resent (seen in any file) or fresh."""
-    parsed, reason = order_files.parse_lines(lines), F.col(REASON)
+    parsed, reason = _parsed_once(lines), F.col(REASON)
     files = parsed.groupBy("file_name").agg(
         F.count("*").alias("line_count"),
         F.count_if(reason == SKIPPED).alias("skipped"),
@@ -68,33 +68,27 @@ def upsert_facts(lines: DataFrame, warehouse: Warehouse, load: Load) -> None:
     """Let the last delivered line of each order and product replace that line's facts.
 
     The files are no full extract, so facts that they don't mention stay. Rejected lines and lines
-    whose keys can't be found are quarantined.
+    whose keys can't be found are quarantined, the latter for `line_updates.retry_unkeyed`.
     """
-    parsed = order_files.parse_lines(lines)
-
-    def keyed_lines() -> DataFrame:
-        accepted = order_files.accepted(parsed).withColumn("customer_id", extracts.customer_id())
-        latest = materialize(latest_per(accepted, LINE_KEY, ["line_id"]), "latest-lines")
-        keyed = latest.select("*", extracts.order_date_key(load.calendar))
-        keyed = lookup_key(keyed, warehouse["dim_customers"], CUSTOMERS, "left")
-        keyed = lookup_key(keyed, warehouse["dim_products"], PRODUCTS, "left", like=latest)
-        return materialize(keyed, "keyed-lines")
-
-    keyed, _ = concurrently(
+    parsed = _parsed_once(lines)
+    accepted = order_files.accepted(parsed).withColumn("customer_id", extracts.customer_id())
+    latest, _ = concurrently(
         warehouse.spark,
-        keyed_lines,
+        lambda: materialize(latest_per(accepted, LINE_KEY, ["line_id"]), "latest-lines"),
         lambda: _append_new(warehouse.quarantine("order_exports"), order_files.rejected(parsed)),
     )
-    lacks_key = has_null(extracts.LOOKED_UP)
-    warehouse.quarantine("unkeyed_lines").append(keyed.where(lacks_key), load.id)
-    usable = keyed.where(~lacks_key)
-    label = f"deliveries-{load.id}"
-    fact_layout.replace_lines(warehouse, usable, usable.select(*extracts.fact_columns()), label)
-
-
-def _append_new(table: Table, lines: DataFrame) -> DataFrame:
-    """Append the lines that arrived after the table's last, and return them."""
-    number = table.state().number
-    last_id = table.read().agg(F.max("line_id")).collect()[0][0] if number else None
-    new = lines if last_id is None else lines.where(F.col("line_id") > last_id)
-    return table.append(new, f"lines-{number + 1}")
+    line_updates.apply_file_lines(latest, warehouse, load)
+
+
+def _parsed_once(lines: DataFrame) -> DataFrame:
+    """The parsed lines on scratch storage, with the raw text only of those that aren't accepted."""
+    raw_line = F.when(F.isnotnull(REASON), F.col("raw_line"))
+    return materialize(order_files.parse_lines(lines).withColumn("raw_line", raw_line), "parsed")
+
+
+def _append_new(table: Table, lines: DataFrame) -> None:
+    """Append the lines whose `line_id` the table doesn't have yet."""
+    if number := table.state().number:
+        known = table.read(number).select("line_id").where(among(lines, "line_id"))
+        lines = spread_join(lines, known, ["line_id"], "left_anti")
+    table.append(lines, f"lines-{number + 1}")

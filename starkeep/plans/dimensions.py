@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +13,7 @@ from starkeep.operators.dml import insert_select
 from starkeep.operators.integrity import orphans, unusable_rows
 from starkeep.operators.skew import spread_join
 from starkeep.plans import extracts
-from starkeep.plans.model import CUSTOMERS, DIMENSIONS, NAME_WIDTH, Load, Tables
+from starkeep.plans.model import CUSTOMERS, DIMENSIONS, NAME_WIDTH, VERSIONED_UNTIL, Load, Tables
 from starkeep.plans.warehouse import Warehouse
 from starkeep.session import concurrently
 
@@ -31,19 +29,20 @@ def sync_customers(source: Tables, warehouse: Warehouse, load: Load) -> None:
 
 
 def fill_calendar(warehouse: Warehouse, load: Load) -> None:
-    """Replace `dim_dates` by the load's calendar, and note if stored facts don't fit it."""
-    days = load.calendar.table(warehouse.spark)
-    notes = {"counts": asdict(Counts(inserted=load.calendar.size))}
+    """Build `dim_dates` anew for the load's calendar, and note if stored facts don't fit it."""
+    calendar = load.calendar or warehouse.calendar()
+    days = calendar.table(warehouse.spark)
     strays = orphans(warehouse["fact_orders"], days, {"order_date_key": "date_key"}).count()
-    if strays:
-        notes["problem"] = f"{strays} stored facts are dated outside the calendar"
+    problem = f"{strays} stored facts are dated outside the calendar" if strays else None
+    notes = load.notes(Counts(inserted=calendar.size), problem=problem)
     warehouse.table("dim_dates").replace(days, load.id, notes)
 
 
 def extend_calendar(source: Tables, warehouse: Warehouse, load: Load) -> DataFrame:
-    """Replace `dim_dates` by the load's calendar, widened to cover every order date."""
-    calendar = load.calendar.widened_to(source["src_orders"], "order_date")
-    return warehouse.table("dim_dates").replace(calendar.table(warehouse.spark))
+    """Widen `dim_dates` to cover every order date. Later loads keep it and key facts by it."""
+    calendar = load.calendar or warehouse.calendar()
+    widened = calendar.widened_to(source["src_orders"], "order_date")
+    return warehouse.table("dim_dates").replace(widened.table(warehouse.spark))
 
 
 def add_customer_attribute(
@@ -83,6 +82,8 @@ def _sync(
 ) -> None:
     table, spec = warehouse.table(name), DIMENSIONS[name]
     state = table.state()
+    if load.date < (until := state.notes.get(VERSIONED_UNTIL, load.date)):
+        raise ValueError(f"{name} has history up to {until}, so a load of {load.date} is too late")
     dim = table.read(state.number)
     (changes, counts), last_key = concurrently(
         warehouse.spark,
@@ -100,8 +101,9 @@ def _sync(
     def write_quarantine() -> None:
         if counts.conflicts or counts.null_keys:
             conflicts = changes.where(F.col(ACTION) == CONFLICT).select(*spec.ids)
-            unusable = unusable_rows(members, conflicts).withColumn("load_date", F.lit(load.date))
-            warehouse.quarantine(name).append(unusable, load.id)
+            unusable = unusable_rows(policy.matchable(members, spec), conflicts)
+            dated = policy.as_spelled(unusable, spec).withColumn("load_date", F.lit(load.date))
+            warehouse.quarantine(name).append(dated, load.id)
 
     parts, _ = concurrently(warehouse.spark, write_dimension, write_quarantine)
-    table.publish(parts, state.schema, load.id, {"counts": asdict(counts)})
+    table.publish(parts, state.schema, load.id, {**load.notes(counts), VERSIONED_UNTIL: load.date})

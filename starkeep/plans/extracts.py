@@ -15,7 +15,6 @@ from starkeep.plans.model import (
     CUSTOMER_ID_WIDTH,
     CUSTOMERS,
     DEFAULT_CALENDAR,
-    DIMENSIONS,
     FACTS,
     LINE_COLUMNS,
     NAME_WIDTH,
@@ -53,11 +52,6 @@ def fact_columns() -> list[Column]:
     return [*map(F.col, FACTS.keys), *measures]
 
 
-def order_date_key(calendar: Calendar) -> Column:
-    """The date key of `order_date`; null outside the calendar."""
-    return F.when(calendar.covers("order_date"), date_key("order_date")).alias("order_date_key")
-
-
 def customers(source: Tables) -> DataFrame:
     """Every source customer row, renamed and sized for the dimension."""
     return source["src_customers"].select(*customer_columns())
@@ -85,10 +79,18 @@ def products(source: Tables) -> DataFrame:
     return shaped.select(*PRODUCTS.source_columns)
 
 
-def dated_orders(orders: DataFrame, calendar: Calendar) -> DataFrame:
-    """The order headers within the calendar, with their customer id and date key."""
-    dated = orders.where(calendar.covers("order_date"))
-    return dated.select("order_id", customer_id(), date_key("order_date").alias("order_date_key"))
+def dated_orders(orders: DataFrame, calendar: Calendar, how: str = "inner") -> DataFrame:
+    """The order headers within the calendar, with their customer id and date key.
+
+    With `how="left"` the others stay, without a key.
+    """
+    dated = calendar.with_keys(orders, "order_date", "order_date_key", how)
+    return dated.select("order_id", customer_id(), "order_date_key")
+
+
+def by_buyer(rows: DataFrame, caseless_ids: bool) -> DataFrame:
+    """Rows with their `customer_id` in the form in which lookups compare it."""
+    return rows.withColumn("customer_id", F.lower("customer_id")) if caseless_ids else rows
 
 
 def keyed_lines(
@@ -97,16 +99,22 @@ def keyed_lines(
     keys_from: Tables,
     calendar: Calendar = DEFAULT_CALENDAR,
     all_versions: bool = False,
+    *,
+    caseless_ids: bool = False,
+    how: str = "inner",
 ) -> DataFrame:
     """The lines that have an order within the calendar, a customer and a product, with their keys.
 
-    The keys are the current ones in the dimensions of `keys_from`. Customers are looked up once
-    per order, before orders meet their lines.
+    The keys are the current ones in the dimensions of `keys_from`. With `how="left"` every line
+    stays, and a key that can't be found is null. Customers are looked up once per order, before
+    orders meet their lines.
     """
-    headers = dated_orders(orders, calendar)
-    headers = lookup_key(headers, keys_from["dim_customers"], CUSTOMERS, all_versions=all_versions)
-    keyed = lookup_key(lines, keys_from["dim_products"], PRODUCTS, all_versions=all_versions)
-    return spread_join(keyed, headers.drop("customer_id"), ["order_id"], like=lines)
+    headers = by_buyer(dated_orders(orders, calendar, how), caseless_ids)
+    buyers = by_buyer(keys_from["dim_customers"], caseless_ids)
+    headers = lookup_key(headers, buyers, CUSTOMERS, how, all_versions=all_versions)
+    keyed = lookup_key(lines, keys_from["dim_products"], PRODUCTS, how, all_versions=all_versions)
+    joined = spread_join(keyed, headers.drop("customer_id"), ["order_id"], how, like=lines)
+    return joined.select(*lines.columns, *LOOKED_UP)
 
 
 def facts(
@@ -114,21 +122,13 @@ def facts(
     keys_from: Tables,
     calendar: Calendar = DEFAULT_CALENDAR,
     all_versions: bool = False,
+    *,
+    caseless_ids: bool = False,
 ) -> DataFrame:
     """The source's `keyed_lines` as fact rows. Repeated and conflicting lines are still there."""
     lines, orders = source["src_order_details"], source["src_orders"]
-    return keyed_lines(lines, orders, keys_from, calendar, all_versions).select(*fact_columns())
-
-
-def lines_with_optional_keys(
-    lines: DataFrame, orders: DataFrame, keys_from: Tables, calendar: Calendar = DEFAULT_CALENDAR
-) -> DataFrame:
-    """Every line with its three current keys, each null if it can't be found."""
-    headers = orders.select("order_id", customer_id(), order_date_key(calendar))
-    headers = lookup_key(headers, keys_from["dim_customers"], CUSTOMERS, "left").drop("customer_id")
-    keyed = lookup_key(lines, keys_from["dim_products"], PRODUCTS, "left")
-    joined = spread_join(keyed, headers, ["order_id"], "left", like=lines)
-    return joined.select(*lines.columns, *LOOKED_UP)
+    keyed = keyed_lines(lines, orders, keys_from, calendar, all_versions, caseless_ids=caseless_ids)
+    return keyed.select(*fact_columns())
 
 
 def lines_with_unknown_members(
@@ -136,32 +136,43 @@ def lines_with_unknown_members(
 ) -> DataFrame:
     """Every order line with its three keys; a failed lookup gives the unknown member's key."""
     lines, orders = source["src_order_details"], source["src_orders"]
-    keyed = lines_with_optional_keys(lines, orders, keys_from, calendar)
+    keyed = keyed_lines(lines, orders, keys_from, calendar, how="left")
     return keyed.fillna(UNKNOWN_KEY, LOOKED_UP)
 
 
 def lines_as_of_order_date(
-    source: Tables, keys_from: Tables, calendar: Calendar = DEFAULT_CALENDAR
+    source: Tables,
+    keys_from: Tables,
+    calendar: Calendar = DEFAULT_CALENDAR,
+    *,
+    caseless_ids: bool = False,
 ) -> DataFrame:
     """The lines of orders within the calendar, with the versions that held on the order's day."""
     lines, day = source["src_order_details"], "order_date_key"
-    headers = dated_orders(source["src_orders"], calendar)
-    headers = lookup_as_of(headers, keys_from["dim_customers"], CUSTOMERS, day, calendar)
+    headers = by_buyer(dated_orders(source["src_orders"], calendar), caseless_ids)
+    buyers = by_buyer(keys_from["dim_customers"], caseless_ids)
+    headers = lookup_as_of(headers, buyers, CUSTOMERS, day, calendar)
     dated = spread_join(lines, headers.drop("customer_id"), ["order_id"])
     keyed = lookup_as_of(dated, keys_from["dim_products"], PRODUCTS, day, calendar, like=lines)
     return keyed.select(*LINE_COLUMNS, day, "customer_key", "product_key")
 
 
 def facts_as_of_order_date(
-    source: Tables, keys_from: Tables, calendar: Calendar = DEFAULT_CALENDAR
+    source: Tables,
+    keys_from: Tables,
+    calendar: Calendar = DEFAULT_CALENDAR,
+    *,
+    caseless_ids: bool = False,
 ) -> DataFrame:
     """Fact rows under the versions that held on the order's day, which later versions don't move.
 
     On a day when none held, as for orders older than the warehouse, the id's first version counts.
     Only lines whose customer or product has no version at all drop out.
     """
+    buyers = by_buyer(keys_from["dim_customers"], caseless_ids)
     dims = {
-        name: with_first_key_as_fallback(keys_from[name], spec) for name, spec in DIMENSIONS.items()
+        "dim_customers": with_first_key_as_fallback(buyers, CUSTOMERS),
+        "dim_products": with_first_key_as_fallback(keys_from["dim_products"], PRODUCTS),
     }
-    keyed = lines_as_of_order_date(source, dims, calendar)
+    keyed = lines_as_of_order_date(source, dims, calendar, caseless_ids=caseless_ids)
     return keyed.dropna(subset=LOOKED_UP).select(*fact_columns())

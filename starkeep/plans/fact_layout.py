@@ -1,20 +1,16 @@
 """Changing some rows of the stored fact table.
 
-A fact table that is stored by month has one folder per month, and a change rewrites only the
-months it touches. Any other fact table is rewritten whole.
+A job writes only the facts that it changes, and `compact` folds them into the table. A table that
+is stored by month has one folder per month, and folding rewrites only the months that changed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import reduce
-from typing import Any
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starkeep.functions.dates import is_real_day, month_of
-from starkeep.operators.skew import measured, narrowed, spread_join
+from starkeep.operators.skew import among, narrowed, spread_join
 from starkeep.plans.model import FACTS, LINE_KEY
 from starkeep.plans.warehouse import Warehouse
 from starkeep.sources.table import State, Table
@@ -25,60 +21,45 @@ def is_stored_by_month(table: Table) -> bool:
 
 
 def store_by_month(table: Table) -> None:
-    """Lay the fact table out by month, unless it already is."""
+    """File all changes, and all rows that lie in no month's folder, under their months."""
     state = table.state()
-    if not _month_parts(state):
-        table.replace_parts(state.parts, table.read(state.number), _month_part())
-
-
-def change_facts(
-    table: Table,
-    removed: DataFrame,
-    added: DataFrame,
-    label: str,
-    notes: Mapping[str, Any] | None = None,
-    by_month: bool = False,
-) -> None:
-    """Remove the facts with the keys of `removed` and add the rows of `added`, all or none.
-
-    With `by_month` the result is stored by month even if the table wasn't.
-    """
-    state = table.state()
-
-    def read(names: set[str]) -> DataFrame:
-        folders = [folder for name, folder in state.parts.items() if name in names]
-        return table.read_folders(folders, state.schema)
-
     months = _month_parts(state)
     touched = set(state.parts) - months
+    if not touched and not state.changes:
+        return
     if months:
-        # Rows that were appended since the last change are filed under their months as well.
-        dated = (rows.select(_month_part()) for rows in (removed, added, read(touched)))
-        touched |= {str(month) for (month,) in reduce(DataFrame.union, dated).distinct().collect()}
-    rows = read(touched).join(removed, list(FACTS.keys), "left_anti").unionByName(added)
-    if months or by_month:
-        table.replace_parts(touched, rows, _month_part(), label, notes)
+        unfiled = table.read_folders(map(state.parts.get, touched), state.schema)
+        dated = unfiled.select(_month_part()).union(table.read_changes(state).select(_month_part()))
+        touched |= {str(month) for (month,) in dated.distinct().collect()} & months
+    table.replace_parts(touched, table.read_parts(state, touched), _month_part(), state.label)
+
+
+def compact(table: Table) -> None:
+    """Fold in the fact table's changes, and keep it stored by month if it is."""
+    if is_stored_by_month(table):
+        store_by_month(table)
     else:
-        table.replace(rows, label, notes)
+        table.compact()
 
 
-def replace_lines(
-    warehouse: Warehouse, lines: DataFrame, added: DataFrame, label: str, by_month: bool = False
-) -> None:
-    """Replace all facts of some order lines, whichever product versions they name, by `added`.
+def facts_of_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """The facts of some order lines, whichever product versions they name, with `product_id`.
 
     Facts are narrowed to the lines' orders before their product ids are looked up, so a small
-    batch of lines shuffles none of the other facts.
+    batch of lines shuffles none of the other facts and skips the files that hold none of its own.
     """
-    table = warehouse.table("fact_orders")
-    keys = table.read().select(*FACTS.keys)
-    of_orders = spread_join(keys, lines.select("order_id").distinct(), ["order_id"], "left_semi")
+    stored = warehouse["fact_orders"].where(among(lines, "order_id"))
+    of_orders = spread_join(stored, lines.select("order_id").distinct(), ["order_id"], "left_semi")
     product_ids = warehouse["dim_products"].select("product_key", "product_id")
     product_ids = narrowed(product_ids, lines.select("product_id"))
-    named = spread_join(of_orders, product_ids, ["product_key"], like=keys)
-    replaced = spread_join(named, lines.select(*LINE_KEY), LINE_KEY, "left_semi", like=keys)
-    removed = measured(replaced.select(*FACTS.keys), "replaced-facts")
-    change_facts(table, removed, added, label, by_month=by_month)
+    named = spread_join(of_orders, product_ids, ["product_key"], like=stored)
+    return spread_join(named, lines.select(*LINE_KEY), LINE_KEY, "left_semi", like=stored)
+
+
+def replace_lines(warehouse: Warehouse, lines: DataFrame, added: DataFrame, label: str) -> None:
+    """Replace all `facts_of_lines` by `added`, all or none."""
+    table = warehouse.table("fact_orders")
+    table.change(facts_of_lines(warehouse, lines), added, FACTS.keys, label)
 
 
 def _month_part() -> Column:

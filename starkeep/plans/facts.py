@@ -7,13 +7,11 @@ asks for `keys_at_order_date`.
 
 from __future__ import annotations
 
-from dataclasses import asdict
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starkeep.functions.dates import month_of
-from starkeep.functions.logic import first_label, has_null, total
+from starkeep.functions.logic import has_null, total
 from starkeep.operators import merge
 from starkeep.operators.actions import (
     ACTION,
@@ -23,10 +21,9 @@ from starkeep.operators.actions import (
     UNCHANGED,
     UPDATE,
     ActionCounter,
-    Counts,
 )
 from starkeep.operators.integrity import CONFLICTING, one_row_per_key
-from starkeep.operators.skew import spread_join
+from starkeep.operators.skew import hot_keys, is_small, spread_join
 from starkeep.plans import extracts, fact_layout
 from starkeep.plans.model import FACTS, LINE_KEY, LINE_MEASURES, QUANTITY, Load, Tables, revenue
 from starkeep.plans.warehouse import Warehouse
@@ -35,45 +32,49 @@ from starkeep.sources.scratch import materialize
 from starkeep.sources.table import Table
 
 
-def classify_facts(source: Tables, warehouse: Tables, load: Load) -> DataFrame:
+def classify_facts(source: Tables, warehouse: Warehouse, load: Load) -> DataFrame:
     """What a merge would do with each key; see `merge.classify`. Nothing is written."""
     extract = extracts.facts_as_of_order_date if load.keys_at_order_date else extracts.facts
-    lines = extract(source, warehouse, load.calendar)
-    return merge.classify(warehouse["fact_orders"], lines, FACTS, load.null_safe)
+    calendar, caseless = warehouse.calendar(load.calendar), load.customers.caseless_ids
+    lines = extract(source, warehouse, calendar, caseless_ids=caseless)
+    stored = warehouse["fact_orders"]
+    if _can_meet_by_order(source, stored):
+        stored = stored.repartition("order_id")
+    return merge.classify(stored, lines, FACTS, load.null_safe)
 
 
-def sync_facts(source: Tables, warehouse: Warehouse, load: Load) -> None:
+def sync_facts(source: Tables, warehouse: Warehouse, load: Load) -> DataFrame:
     """Bring `fact_orders` in step with the source's order lines, all or none.
 
-    Keys with differing lines and lines with a null id are quarantined.
+    Only the changes are written, and they are returned as `merge.classify` describes them. Keys
+    with differing lines and lines with a null id are quarantined.
     """
     table = warehouse.table("fact_orders")
-    if fact_layout.is_stored_by_month(table):
-        _apply_changes(table, *_find_changes(source, warehouse, load), load)
-        return
-
-    def write_facts() -> tuple[dict[str, str], Counts]:
-        counter = ActionCounter(classify_facts(source, warehouse, load))
-        remaining = counter.rows.where(F.col(ACTION) != DELETE).select(
-            *merge.merged_columns(FACTS),
-            F.when(F.col(ACTION).isin(INSERT, UPDATE), F.col(ACTION)).alias("last_action"),
-            merge.STORED,
-            (F.col(ACTION) == CONFLICT).alias(CONFLICTING),
-        )
-        return _write_and_quarantine(remaining, warehouse, load), counter.counts()
-
-    (parts, counts), _ = concurrently(
-        warehouse.spark, write_facts, lambda: _quarantine_null_ids(source, warehouse, load)
+    counter = ActionCounter(classify_facts(source, warehouse, load))
+    changed = counter.rows.where(F.col(ACTION) != UNCHANGED).select(
+        *merge.merged_columns(FACTS), *counter.rows.drop(*FACTS.keys).columns
+    )
+    folder, _ = concurrently(
+        warehouse.spark,
+        lambda: _write_and_quarantine(changed, table, warehouse, load),
+        lambda: _quarantine_null_ids(source, warehouse, load),
     )
+    counts = counter.counts()
     load.check_loss(counts)
-    table.publish(parts, table.schema, load.id, {"counts": asdict(counts)})
+    table.publish_changes(folder, FACTS.keys, load.id, load.notes(counts, changes=folder))
+    if fact_layout.is_stored_by_month(table):
+        fact_layout.store_by_month(table)
+    return table.read_folders(filter(None, [folder]), counter.rows.schema)
 
 
 def facts_with_last_action(warehouse: Warehouse) -> DataFrame:
-    """The facts with what the last whole-table merge did to each: 'insert', 'update' or 'none'."""
+    """The facts with what the last merge did to each: 'insert', 'update' or 'none'."""
     table = warehouse.table("fact_orders")
-    rows = table.read_folders(table.state().parts.values(), f"{table.schema}, last_action string")
-    return rows.fillna("none", "last_action")
+    folder = table.state().notes.get("load", {}).get("changes")
+    changes = table.read_folders(filter(None, [folder]), f"{table.schema}, {ACTION} string")
+    actions = changes.where(F.col(ACTION) != DELETE).select(*FACTS.keys, ACTION)
+    marked = spread_join(table.read(), actions, FACTS.keys, "left")
+    return marked.withColumnRenamed(ACTION, "last_action").fillna("none", "last_action")
 
 
 def sync_changed_months(source: Tables, warehouse: Warehouse, load: Load) -> DataFrame:
@@ -81,14 +82,11 @@ def sync_changed_months(source: Tables, warehouse: Warehouse, load: Load) -> Dat
 
     Returns each month's size before and after, its changes, and whether it was rewritten.
     """
-    table = warehouse.table("fact_orders")
-    before = table.read()
-    (changes, counts), _ = concurrently(
-        warehouse.spark,
-        lambda: _find_changes(source, warehouse, load),
-        lambda: fact_layout.store_by_month(table),
-    )
-    _apply_changes(table, changes, counts, load, by_month=True)
+    fact_layout.store_by_month(warehouse.table("fact_orders"))
+    before = warehouse["fact_orders"]
+    changes = sync_facts(source, warehouse, load)
+    # A table that was empty has no months by which `sync_facts` could tell its layout.
+    fact_layout.store_by_month(table := warehouse.table("fact_orders"))
 
     month = month_of("order_date_key").alias("month_key")
     events = (
@@ -115,19 +113,19 @@ def append_new_facts(source: Tables, warehouse: Warehouse, load: Load) -> None:
     Stored facts, and their files, stay as they are and so keep the versions they were loaded with.
     """
     table = warehouse.table("fact_orders")
-    state = table.state()
     product_ids = warehouse["dim_products"].select("product_key", "product_id")
-    stored = table.read(state.number).select("order_id", "product_key")
+    stored = table.read().select("order_id", "product_key")
     loaded = spread_join(stored, product_ids, ["product_key"]).select(*LINE_KEY).distinct()
     lines = one_row_per_key(source["src_order_details"], LINE_KEY, LINE_MEASURES)
     lines = lines.join(loaded.withColumn("loaded", F.lit(True)), list(LINE_KEY), "left")
     # Keys are looked up only for the few lines that are left.
     left = materialize(lines.where(F.isnull("loaded") | F.col(CONFLICTING)), "unloaded-lines")
-    keyed = extracts.keyed_lines(left, source["src_orders"], warehouse, load.calendar)
-    new = keyed.select(*extracts.fact_columns(), CONFLICTING, F.lit(False).alias(merge.STORED))
-    written = _write_and_quarantine(new, warehouse, load)
-    appended = {f"{name}-{state.number + 1}": folder for name, folder in written.items()}
-    table.publish({**state.parts, **appended}, table.schema)
+    calendar, caseless = warehouse.calendar(load.calendar), load.customers.caseless_ids
+    orders = source["src_orders"]
+    keyed = extracts.keyed_lines(left, orders, warehouse, calendar, caseless_ids=caseless)
+    action = F.when(F.col(CONFLICTING), CONFLICT).otherwise(INSERT).alias(ACTION)
+    new = keyed.select(*extracts.fact_columns(), action)
+    table.publish_changes(_write_and_quarantine(new, table, warehouse, load), FACTS.keys)
 
 
 def post_corrections(source: Tables, warehouse: Warehouse, load: Load) -> DataFrame:
@@ -156,17 +154,11 @@ def sync_facts_and_summary(source: Tables, warehouse: Warehouse, load: Load) ->
         every_fact = _contributions(facts.read(before).withColumn(merge.SIGN, F.lit(1)))
         return summary.replace(_summed(every_fact), notes={"facts_state": before})
 
-    (changes, counts), stored = concurrently(
-        warehouse.spark, lambda: _find_changes(source, warehouse, load), stored_summary
+    changes, stored = concurrently(
+        warehouse.spark, lambda: sync_facts(source, warehouse, load), stored_summary
     )
     updated = _summed(stored.unionByName(_contributions(merge.postings(changes, FACTS))))
-    folder, _ = concurrently(
-        warehouse.spark,
-        lambda: summary.write(updated),
-        lambda: _apply_changes(facts, changes, counts, load),
-    )
-    summary.publish({"all": folder}, updated.schema, load.id, {"facts_state": facts.state().number})
-    return summary.read()
+    return summary.replace(updated, load.id, {"facts_state": facts.state().number})
 
 
 def _contributions(postings: DataFrame) -> DataFrame:
@@ -185,47 +177,31 @@ def _summed(contributions: DataFrame) -> DataFrame:
     return contributions.groupBy("month_key", "product_key").agg(*sums).where(F.col("facts") > 0)
 
 
-def _find_changes(source: Tables, warehouse: Warehouse, load: Load) -> tuple[DataFrame, Counts]:
-    """Classify once and quarantine what is unusable; return the changed keys and the counts."""
-    counter = ActionCounter(classify_facts(source, warehouse, load))
-    changes, _ = concurrently(
-        warehouse.spark,
-        lambda: materialize(counter.rows.where(F.col(ACTION) != UNCHANGED), "fact-changes"),
-        lambda: _quarantine_null_ids(source, warehouse, load),
-    )
-    counts = counter.counts()
-    load.check_loss(counts)
-    if counts.conflicts:
-        _quarantine_conflicts(changes.where(F.col(ACTION) == CONFLICT), warehouse, load)
-    return changes.where(F.col(ACTION) != CONFLICT), counts
-
+def _can_meet_by_order(source: Tables, stored: DataFrame) -> bool:
+    """Whether to send the stored facts to where the lines lie after joining their orders.
 
-def _apply_changes(
-    table: Table, changes: DataFrame, counts: Counts, load: Load, by_month: bool = False
-) -> None:
-    removed = changes.where(F.col(ACTION) != INSERT)
-    added = changes.where(F.col(ACTION) != DELETE).select(*merge.merged_columns(FACTS))
-    fact_layout.change_facts(table, removed, added, load.id, {"counts": asdict(counts)}, by_month)
+    That saves the lines a shuffle. It doesn't if the orders are broadcast, and a hot order has to
+    be spread by the whole key.
+    """
+    if is_small(source["src_orders"]):
+        return False
+    return not any(hot_keys(rows, ["order_id"]) for rows in (source["src_order_details"], stored))
 
 
-def _write_and_quarantine(rows: DataFrame, warehouse: Warehouse, load: Load) -> dict[str, str]:
-    """Write fact rows, unpublished, and quarantine those marked `conflicting`.
+def _write_and_quarantine(
+    changes: DataFrame, table: Table, warehouse: Warehouse, load: Load
+) -> str | None:
+    """Write changes, unpublished, and quarantine the conflicts; return the others' folder, if any.
 
-    One write sorts them into folders, so the joins behind the rows run once. Returns the folders
-    that belong in the table: a conflicting row does only if it is marked `stored`.
+    One write sorts them into two folders, so the joins behind the rows run once.
     """
-    table = warehouse.table("fact_orders")
-    route = first_label({"sound": ~F.col(CONFLICTING), "held": F.col(merge.STORED)}, "refused")
-    routed = rows.withColumn("route", route).drop(CONFLICTING, merge.STORED)
-    folders = table.write_parts(routed, "route")
-    if conflicts := [folder for name, folder in folders.items() if name != "sound"]:
-        _quarantine_conflicts(table.read_folders(conflicts, table.schema), warehouse, load)
-    return {name: folder for name, folder in folders.items() if name != "refused"}
-
-
-def _quarantine_conflicts(rows: DataFrame, warehouse: Warehouse, load: Load) -> None:
-    keys = rows.select(*FACTS.keys, F.lit(load.date).alias("load_date"))
-    warehouse.quarantine("fact_orders").append(keys, load.id)
+    route = F.when(F.col(ACTION) == CONFLICT, "conflicts").otherwise("changes")
+    folders = table.write_changes(changes, route)
+    if "conflicts" in folders:
+        conflicts = table.read_folders([folders["conflicts"]], table.schema)
+        keys = conflicts.select(*FACTS.keys, F.lit(load.date).alias("load_date"))
+        warehouse.quarantine("fact_orders").append(keys, load.id)
+    return folders.get("changes")
 
 
 def _quarantine_null_ids(source: Tables, warehouse: Warehouse, load: Load) -> None:

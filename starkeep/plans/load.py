@@ -10,6 +10,7 @@ import logging
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -70,23 +71,28 @@ class LoadResult:
 
 
 def run_load(
-    source: Tables, warehouse: Warehouse, load: Load | None = None, steps: Collection[str] = STEPS
+    source: Tables,
+    warehouse: Warehouse,
+    load: Load | None = None,
+    steps: Collection[str] = STEPS,
+    stop_before_facts: bool = False,
 ) -> LoadResult:
     """Bring the warehouse, or the tables named in `steps`, in step with a full extract.
 
-    Called again with the same load, it repeats only the steps that haven't been published.
+    Called again with the same load, it repeats only the steps that haven't been published, whatever
+    other jobs have written since. With `stop_before_facts`, the facts are left to `resume_load`.
     """
     if unknown := set(steps) - set(STEPS):
         raise ValueError(f"no such step: {', '.join(sorted(unknown))}")
     load = load or Load()
-    attempt = warehouse.attempts().add(load.to_record())
+    attempt = warehouse.attempts().add({**load.to_record(), "steps": list(steps)})
     jobs = {
         "dim_products": partial(dimensions.sync_products, source, warehouse, load),
         "dim_customers": partial(dimensions.sync_customers, source, warehouse, load),
         "dim_dates": partial(dimensions.fill_calendar, warehouse, load),
         "fact_orders": partial(facts.sync_facts, source, warehouse, load),
     }
-    due = {name for name in steps if warehouse.table(name).state().label != load.id}
+    due = {name for name in steps if _last_load(warehouse, name).get("id") != load.id}
     if due:
         # Facts that were merged before one of the dimensions succeeded may hold outdated keys.
         due.add("fact_orders")
@@ -96,7 +102,7 @@ def run_load(
 
     first = [partial(run, name) for name in DIMENSION_STEPS if name in steps]
     results = concurrently(warehouse.spark, *first)
-    if "fact_orders" in steps:
+    if "fact_orders" in steps and not stop_before_facts:
         results.append(run("fact_orders"))
     rows = [_log_row(load, attempt, name, result) for name, result in results]
     log = literal_rows(warehouse.spark, rows, LOAD_LOG).coalesce(1)
@@ -104,14 +110,20 @@ def run_load(
 
 
 def resume_load(source: Tables, warehouse: Warehouse) -> LoadResult:
-    """Finish all four steps of the latest load, with the settings it recorded when it started."""
+    """Finish the latest load, with the steps and settings it recorded when it started."""
     record = warehouse.attempts().latest()
     if record is None:
         raise ValueError(f"no load has been started in {warehouse.root}")
-    return run_load(source, warehouse, Load.from_record(record))
+    steps = record.pop("steps", STEPS)
+    return run_load(source, warehouse, Load.from_record(record), steps)
 
 
-def _run_step(warehouse: Warehouse, name: str, job: Callable[[], None] | None) -> StepResult:
+def _last_load(warehouse: Warehouse, name: str) -> dict[str, Any]:
+    """The `Load.notes` of the last load that wrote a table."""
+    return warehouse.table(name).state().notes.get("load", {})
+
+
+def _run_step(warehouse: Warehouse, name: str, job: Callable[[], Any] | None) -> StepResult:
     try:
         if job:
             with scratch_scope(warehouse.spark):
@@ -120,7 +132,7 @@ def _run_step(warehouse: Warehouse, name: str, job: Callable[[], None] | None) -
         logger.error("loading %s failed: %s", name, error)
         return StepResult(error=error)
     # A step publishes its figures together with its table, so they survive a stop.
-    notes = warehouse.table(name).state().notes
+    notes = _last_load(warehouse, name)
     if problem := notes.get("problem"):
         logger.warning("%s was written, but %s", name, problem)
     return StepResult(Counts(**notes["counts"]), problem)

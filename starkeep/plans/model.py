@@ -22,6 +22,9 @@ NAME_WIDTH = 100
 CUSTOMER_ID_WIDTH = 5
 DEFAULT_CALENDAR = Calendar.parse("01/01/1990", "12/31/1999")
 
+# The note in which a dimension keeps the last day for which any job has versioned it.
+VERSIONED_UNTIL = "versioned_until"
+
 # The key that stands in when a lookup fails.
 UNKNOWN_KEY = -1
 
@@ -68,6 +71,9 @@ class Load:
     alone. `null_safe` makes the fact merge apply changes to and from null. With
     `keys_at_order_date`, facts name the versions of their order's day instead of the current ones.
 
+    A `calendar` replaces the stored one. Without it the stored one keeps its bounds, and the first
+    load takes `DEFAULT_CALENDAR`. Facts are keyed against the calendar that is stored.
+
     What the extract lacks counts as deleted, so one that broke off would empty the warehouse. A
     step fails instead if its table would lose more than the share `max_loss` of its live rows.
 
@@ -75,7 +81,7 @@ class Load:
     """
 
     date: int = field(default_factory=today_key)
-    calendar: Calendar = DEFAULT_CALENDAR
+    calendar: Calendar | None = None
     products: Policy = Policy(restamp_history=True)
     customers: Policy = Policy(restamp_history=True)
     null_safe: bool = False
@@ -94,14 +100,19 @@ class Load:
         if lost > self.max_loss * stored:
             raise ValueError(f"{lost} of {stored} rows would be lost; is the extract complete?")
 
+    def notes(self, counts: Counts, **more: Any) -> dict[str, Any]:
+        """What a step publishes with its table, so that a restart knows that and how it ended."""
+        return {"load": {"id": self.id, "date": self.date, "counts": asdict(counts), **more}}
+
     def to_record(self) -> dict[str, Any]:
-        bounds = [self.calendar.first.isoformat(), self.calendar.last.isoformat()]
-        return {**asdict(self), "calendar": bounds}
+        days = self.calendar
+        return {**asdict(self), "calendar": days and [str(days.first), str(days.last)]}
 
     @classmethod
     def from_record(cls, record: dict[str, Any]) -> Load:
+        bounds = record["calendar"]
         nested = {
-            "calendar": Calendar(*map(dt.date.fromisoformat, record["calendar"])),
+            "calendar": bounds and Calendar(*map(dt.date.fromisoformat, bounds)),
             "products": Policy(**record["products"]),
             "customers": Policy(**record["customers"]),
         }

@@ -22,6 +22,18 @@ from starkeep.sources.scratch import materialize
 CATEGORY = "product_category_id"
 DAY = "order_date_key"
 
+# Spark SQL over the views of `Warehouse.publish_views`.
+QUARTERLY_SALES = """
+SELECT quarter_name, customer_country, product_category_name,
+       count(*) AS facts, count(DISTINCT customer_id) AS buyers,
+       coalesce(sum(actual_order_quantity), 0) AS quantity,
+       coalesce(sum(actual_order_unit_price * actual_order_quantity), 0) AS revenue
+FROM fact_orders
+JOIN dim_dates ON date_key = order_date_key
+JOIN dim_customers USING (customer_key)
+JOIN dim_products USING (product_key)
+GROUP BY ALL"""
+
 
 def dated_facts(warehouse: Tables, calendar: Calendar) -> DataFrame:
     """The facts whose date key is a day of the calendar."""

@@ -15,7 +15,7 @@ from starkeep.operators import replay
 from starkeep.operators.dimension import END, START
 from starkeep.operators.integrity import unusable_rows
 from starkeep.plans import extracts
-from starkeep.plans.model import CUSTOMERS
+from starkeep.plans.model import CUSTOMERS, VERSIONED_UNTIL
 from starkeep.plans.warehouse import Warehouse
 from starkeep.session import concurrently
 from starkeep.sources.scratch import literal_rows, materialize
@@ -25,10 +25,13 @@ from starkeep.sources.scratch import literal_rows, materialize
 class _Progress:
     """What `replay_snapshots` publishes with the dimension so that it can correct itself later."""
 
-    # The dimension's state, and its greatest key, before the first snapshot.
-    base_state: int
-    base_key: int
-    last_day: int | None = None
+    # The dimension's state, greatest key and last versioned day when another job last wrote it.
+    base_state: int = 0
+    base_key: int = 0
+    base_day: int = 0
+    # The last snapshot replayed since then, and the state that this gave.
+    last_day: int = 0
+    last_state: int | None = None
 
 
 def snapshot_days(snapshots: DataFrame) -> list[int]:
@@ -49,8 +52,9 @@ def replay_snapshots(
     """Sync `dim_customers` with each snapshot in the archive, or those from day `since` on.
 
     If an earlier call has already gone past the first of them, the dimension is wound back to
-    that day first, and versions that come out the same keep their keys. That needs the dimension
-    to have had no other writer in between. Rows with null or conflicting ids are quarantined.
+    that day first, and versions that come out the same keep their keys. What was versioned before
+    another job last wrote the dimension can't be wound back, so an older snapshot is then refused.
+    Rows with null or conflicting ids are quarantined.
     """
     table = warehouse.table("dim_customers")
     state = table.state()
@@ -62,10 +66,15 @@ def replay_snapshots(
         return dim
 
     last_key = warehouse.retire_keys("dim_customers", CUSTOMERS.key)
-    noted = state.notes.get("snapshots")
-    before = _Progress(**noted) if noted else _Progress(state.number, last_key)
+    before = _Progress(**state.notes.get("snapshots", {}))
+    if before.last_state != state.number:
+        # A day that was replayed is closed; one on which another job wrote can still be added to.
+        closed_day = max(before.last_day, state.notes.get(VERSIONED_UNTIL, 0) - 1)
+        before = _Progress(state.number, last_key, closed_day)
+    if days[0] <= before.base_day:
+        raise ValueError(f"another job's write keeps dim_customers from going back to {days[0]}")
     withdrawn = None
-    if before.last_day is not None and days[0] <= before.last_day:
+    if days[0] <= before.last_day:
         withdrawn = dim.where((F.col(CUSTOMERS.key) > before.base_key) & (F.col(START) >= days[0]))
         dim = replay.rewind(dim, table.read(before.base_state), CUSTOMERS, days[0])
 
@@ -81,8 +90,9 @@ def replay_snapshots(
     folder, _ = concurrently(
         warehouse.spark, lambda: table.write(replayed.dimension), write_quarantine
     )
-    after = replace(before, last_day=days[-1])
-    table.publish({"all": folder}, state.schema, label, {"snapshots": asdict(after)})
+    after = replace(before, last_day=days[-1], last_state=state.number + 1)
+    notes = {"snapshots": asdict(after), VERSIONED_UNTIL: days[-1]}
+    table.publish({"all": folder}, state.schema, label, notes)
     return table.read()
 
 

@@ -14,11 +14,14 @@ from starkeep.operators import history
 from starkeep.operators.dimension import START
 from starkeep.operators.lookups import superseded_keys
 from starkeep.operators.skew import spread_join
-from starkeep.plans.model import DIMENSIONS, FACTS
+from starkeep.plans import fact_layout
+from starkeep.plans.model import DIMENSIONS, FACTS, VERSIONED_UNTIL
 from starkeep.plans.warehouse import Warehouse
 from starkeep.sources.scratch import materialize
 from starkeep.sources.table import Table
 
+_NEW_KEYS = {"customer_key": "new_customer_key", "product_key": "new_product_key"}
+
 
 def repair_end_dates(warehouse: Warehouse, name: str) -> DataFrame:
     """End every version no later than its successor starts. Returns all, with `repaired`."""
@@ -41,16 +44,20 @@ def collapse_repeated_versions(warehouse: Warehouse, name: str) -> DataFrame:
 
 
 def follow_key_map(warehouse: Warehouse, name: str) -> DataFrame:
-    """Move facts from versions that were collapsed away to the survivors. Returns all facts."""
-    key, maps = DIMENSIONS[name].key, warehouse.table(f"{name}_key_map")
+    """Move facts from versions that were collapsed away to the survivors. Returns all facts.
+
+    Facts whose keys then coincide are settled as in `rekey_stale_facts`.
+    """
+    new_key, maps = _NEW_KEYS[DIMENSIONS[name].key], warehouse.table(f"{name}_key_map")
     state, table = maps.state(), warehouse.table("fact_orders")
-    stored = facts = table.read()
+    stored = facts = table.read().withColumns({new: F.col(old) for old, new in _NEW_KEYS.items()})
     for folder in state.parts.values():
-        key_map = maps.read_folders([folder], state.schema)
-        moved = key_map.where(F.col(key) != F.col(history.SURVIVOR))
-        facts = spread_join(facts, moved, [key], "left", like=stored)
-        facts = facts.withColumn(key, F.coalesce(history.SURVIVOR, key)).drop(history.SURVIVOR)
-    return table.replace(facts)
+        key_map = maps.read_folders([folder], state.schema).toDF(new_key, "_survivor")
+        moved = key_map.where(F.col(new_key) != F.col("_survivor"))
+        facts = spread_join(facts, moved, [new_key], "left", like=stored)
+        facts = facts.withColumn(new_key, F.coalesce("_survivor", new_key)).drop("_survivor")
+    _move_facts(warehouse, table, facts)
+    return table.read()
 
 
 def roll_back_dimension(warehouse: Warehouse, name: str, day: int) -> DataFrame:
@@ -60,7 +67,9 @@ def roll_back_dimension(warehouse: Warehouse, name: str, day: int) -> DataFrame:
     removed = dim.where(F.col(START) > day)
     warehouse.table(f"{name}_removed").append(removed, f"{_label_of(table)}-after-{day}")
     warehouse.retire_keys(name, spec.key)
-    return table.replace(history.roll_back(dim, spec, day))
+    # What the undone jobs noted no longer holds, so their days can be loaded again.
+    forgotten = {VERSIONED_UNTIL: day, "load": {}, "snapshots": {}}
+    return table.replace(history.roll_back(dim, spec, day), notes=forgotten)
 
 
 def archive_unused_versions(warehouse: Warehouse, name: str, closed_before: int) -> DataFrame:
@@ -78,26 +87,39 @@ def archive_unused_versions(warehouse: Warehouse, name: str, closed_before: int)
 def rekey_stale_facts(warehouse: Warehouse) -> DataFrame:
     """Move facts to the current versions of their customers and products.
 
-    Returns the moved facts as they were, with `new_customer_key` and `new_product_key`. No fact
-    is dropped or combined with another, even if their new keys coincide.
+    Of facts whose keys then coincide, the one that didn't move stays, or else the one with the
+    greatest old product key and customer key. The others are quarantined as they were stored.
+    Returns the moved facts as they were, with both new keys and `quarantined`.
     """
     table = warehouse.table("fact_orders")
     stored = facts = table.read()
-    keys = []
-    for name in ("dim_customers", "dim_products"):
-        key = DIMENSIONS[name].key
-        successors = superseded_keys(warehouse[name], DIMENSIONS[name], "_current")
-        facts = spread_join(facts, successors, [key], "left", like=stored)
-        moves = {
-            f"old_{key}": F.when(F.isnotnull("_current"), F.col(key)),
-            key: F.coalesce("_current", key),
-        }
-        facts = facts.withColumns(moves).drop("_current")
-        keys.append(key)
-    moved = _replace_annotated(table, facts).where(any_of(F.isnotnull(f"old_{k}") for k in keys))
-    new_keys = {f"new_{key}": F.col(key) for key in keys}
-    old_keys = {key: F.coalesce(f"old_{key}", key) for key in keys}
-    return moved.withColumns({**old_keys, **new_keys}).select(*FACTS.columns, *new_keys)
+    for name, spec in DIMENSIONS.items():
+        new_key = _NEW_KEYS[spec.key]
+        successors = superseded_keys(warehouse[name], spec, new_key)
+        facts = spread_join(facts, successors, [spec.key], "left", like=stored)
+        facts = facts.withColumn(new_key, F.coalesce(new_key, spec.key))
+    return _move_facts(warehouse, table, facts)
+
+
+def _move_facts(warehouse: Warehouse, table: Table, facts: DataFrame) -> DataFrame:
+    """Give the stored facts their `_NEW_KEYS`, one fact per key; return those whose keys differ."""
+    moves = any_of(F.col(old) != F.col(new) for old, new in _NEW_KEYS.items())
+    moved = materialize(facts.where(moves), "moved-facts")
+    target, claim = [_NEW_KEYS.get(key, key) for key in FACTS.keys], F.struct(*reversed(_NEW_KEYS))
+    taken = table.read().select(*FACTS.keys).toDF(*target)
+    free = moved.groupBy(*target).agg(F.max(claim).alias("_best")).join(taken, target, "left_anti")
+    is_beaten = ~claim.eqNullSafe(F.col("_best"))
+    judged = spread_join(moved, free, target, "left")
+    judged = judged.select(*FACTS.columns, *_NEW_KEYS.values(), is_beaten.alias("quarantined"))
+    judged = materialize(judged, "judged-facts")
+
+    beaten = judged.where("quarantined").select(*FACTS.columns)
+    warehouse.quarantine("colliding_facts").append(beaten, _label_of(table))
+    rekeyed = judged.where("NOT quarantined").select(*target, *FACTS.measures).toDF(*FACTS.columns)
+    table.change(moved, rekeyed, FACTS.keys)
+    if fact_layout.is_stored_by_month(table):
+        fact_layout.store_by_month(table)
+    return judged
 
 
 def _replace_annotated(table: Table, rows: DataFrame) -> DataFrame:

@@ -3,17 +3,25 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starkeep.operators.calendar import Calendar
 from starkeep.operators.dimension import greatest_key
+from starkeep.operators.lookups import StoredCalendar
+from starkeep.plans.model import DEFAULT_CALENDAR
 from starkeep.sources.files import Folder, Journal
-from starkeep.sources.schemas import SCHEMAS
+from starkeep.sources.schemas import SCHEMAS, WAREHOUSE
+from starkeep.sources.source import Source
 from starkeep.sources.table import Table
 
 # The calendar is not among them because every load builds it anew.
 STORED_TABLES = ("dim_products", "dim_customers", "fact_orders")
 
+# The session setting that holds the root of the warehouse whose tables go by their plain names.
+_NAMED_WAREHOUSE = "starkeep.namedWarehouse"
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -30,11 +38,29 @@ class Warehouse:
         return self.table(name).read()
 
     def table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.root}/{name}", SCHEMAS.get(name))
+        refresh = partial(self._refresh_view, name) if name in WAREHOUSE else None
+        return Table(self.spark, f"{self.root}/{name}", SCHEMAS.get(name), on_publish=refresh)
+
+    def publish_views(self) -> None:
+        """Let this session's SQL use the four star-schema tables by name.
+
+        The views replace earlier ones, and follow every later write that this session makes.
+        """
+        self.spark.conf.set(_NAMED_WAREHOUSE, self.root)
+        for name in WAREHOUSE:
+            self._refresh_view(name)
+
+    def calendar(self, default: Calendar | None = None) -> Calendar:
+        """The days on which facts may lie: those of `dim_dates`, once that has been written."""
+        table = self.table("dim_dates")
+        if table.state().number:
+            return StoredCalendar.of(table.read())
+        return default or DEFAULT_CALENDAR
 
     def quarantine(self, name: str) -> Table:
         """The table that takes the rows which a job had to set aside."""
-        return Table(self.spark, f"{self.root}/quarantine/{name}", sparse=True)
+        name = f"quarantine/{name}"
+        return Table(self.spark, f"{self.root}/{name}", SCHEMAS.get(name), sparse=True)
 
     def attempts(self) -> Journal:
         """The settings of every load that was started or restarted."""
@@ -64,11 +90,16 @@ class Warehouse:
         paths = {name: f"{folder}/{name}.parquet" for name in STORED_TABLES}
         if missing := [path for path in paths.values() if not Folder(self.spark, path).exists()]:
             raise FileNotFoundError(", ".join(missing))
+        Source(self.spark, folder).check(*STORED_TABLES)
         for name, path in paths.items():
             table = self.table(name)
             if not table.state().number:
                 table.adopt(path)
         return self
 
+    def _refresh_view(self, name: str) -> None:
+        if self.spark.conf.get(_NAMED_WAREHOUSE, None) == self.root:
+            self[name].createOrReplaceTempView(name)
+
     def _retired_keys(self, name: str) -> Journal:
         return Journal(self.spark, f"{self.root}/{name}/retired_keys")

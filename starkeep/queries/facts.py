@@ -68,13 +68,12 @@ def sync_fact_orders_at_order_date(spark: SparkSession, data_dir: str) -> DataFr
 
 def merge_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact key with the action that a merge would take, and its old and new measures."""
-    tables = Source(spark, data_dir)
     measures = {
         f"{side}_{measure}": f"{side}_{name}"
         for side in ("old", "new")
         for measure, name in ((PRICE, "unit_price"), (QUANTITY, "quantity"))
     }
-    classified = facts.classify_facts(tables, tables, Load(EXTRACT_DATE))
+    classified = facts.classify_facts(*trial(spark, data_dir), Load(EXTRACT_DATE))
     return classified.select(*FACTS.keys, ACTION, *measures).withColumnsRenamed(measures)
 
 
@@ -116,7 +115,7 @@ def fact_correction_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rekey_stale_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The facts that were moved from outdated dimension versions to current ones."""
+    """The facts of outdated dimension versions, moved to current ones or else quarantined."""
     _, warehouse = trial(spark, data_dir)
     return upkeep.rekey_stale_facts(warehouse)
 

@@ -2,19 +2,18 @@
 
 from starkeep.plans.model import CUSTOMERS, PRODUCTS
 from starkeep.queries import sql_parts as parts
-from starkeep.queries.sql_parts import FACT_KEYS, with_tables
+from starkeep.queries.sql_parts import FACT_KEYS, IN_CALENDAR, with_tables
 
 _ACTIONS = parts.classified()
 _PRODUCT_KEYS = parts.current_keys("dim_products", PRODUCTS)
 _CUSTOMER_KEYS = parts.current_keys("dim_customers", CUSTOMERS)
 _ORDER_DAY = parts.date_key("order_date")
-_IN_CALENDAR = "year(order_date) BETWEEN 1990 AND 1999"
 
 EXTRACT_FACT_ORDERS = parts.keyed_lines()
 
 LOOKUP_SURROGATE_KEY = f"SELECT * FROM src_order_details JOIN ({_PRODUCT_KEYS}) USING (product_id)"
 
-LOOKUP_DATE_KEY = f"SELECT *, {_ORDER_DAY} AS order_date_key FROM src_orders WHERE {_IN_CALENDAR}"
+LOOKUP_DATE_KEY = f"SELECT *, {_ORDER_DAY} AS order_date_key FROM src_orders WHERE {IN_CALENDAR}"
 
 LOOKUP_SURROGATE_KEY_ALL_VERSIONS = parts.keyed_lines(all_versions=True)
 
@@ -23,7 +22,7 @@ _PRODUCT_THEN = parts.version_on("dim_products", PRODUCTS, "dated.product_id", "
 
 _DATED_LINES = f"""
 SELECT l.*, {_ORDER_DAY} AS order_date_key, rpad(customer_id, 5, ' ') AS buyer
-FROM src_order_details l JOIN src_orders USING (order_id) WHERE {_IN_CALENDAR}"""
+FROM src_order_details l JOIN src_orders USING (order_id) WHERE {IN_CALENDAR}"""
 
 LOOKUP_KEYS_AT_ORDER_DATE = f"""
 SELECT * EXCLUDE (buyer), {_CUSTOMER_THEN} AS customer_key, {_PRODUCT_THEN} AS product_key
@@ -31,7 +30,7 @@ FROM ({_DATED_LINES}) dated"""
 
 LOOKUP_KEYS_UNKNOWN_MEMBER = f"""
 SELECT l.*, coalesce(customer_key, -1) AS customer_key,
-       CASE WHEN {_IN_CALENDAR} THEN {_ORDER_DAY} ELSE -1 END AS order_date_key,
+       CASE WHEN {IN_CALENDAR} THEN {_ORDER_DAY} ELSE -1 END AS order_date_key,
        coalesce(product_key, -1) AS product_key
 FROM src_order_details l
 LEFT JOIN src_orders o USING (order_id)
@@ -105,12 +104,18 @@ FACT_CORRECTION_POSTINGS = with_tables(
     actions=_ACTIONS,
 )
 
-REKEY_STALE_FACTS = f"""
+_WITH_NEW_KEYS = f"""
 SELECT f.*, coalesce(c.customer_key, f.customer_key) AS new_customer_key,
-       coalesce(p.product_key, f.product_key) AS new_product_key
+       coalesce(p.product_key, f.product_key) AS new_product_key,
+       new_customer_key <> f.customer_key OR new_product_key <> f.product_key AS moves
 FROM fact_orders f
 LEFT JOIN dim_customers dc ON dc.customer_key = f.customer_key
 LEFT JOIN ({_CUSTOMER_KEYS}) c ON c.customer_id = dc.customer_id
 LEFT JOIN dim_products dp ON dp.product_key = f.product_key
-LEFT JOIN ({_PRODUCT_KEYS}) p ON p.product_id = dp.product_id
-WHERE new_customer_key <> f.customer_key OR new_product_key <> f.product_key"""
+LEFT JOIN ({_PRODUCT_KEYS}) p ON p.product_id = dp.product_id"""
+
+REKEY_STALE_FACTS = f"""
+SELECT * EXCLUDE (moves), row_number() OVER (
+    PARTITION BY order_id, new_customer_key, order_date_key, new_product_key
+    ORDER BY moves, product_key DESC, customer_key DESC) > 1 AS quarantined
+FROM ({_WITH_NEW_KEYS}) QUALIFY moves"""

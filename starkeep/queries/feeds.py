@@ -6,10 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starkeep.functions.dates import date_key
-from starkeep.plans import change_logs, deliveries, snapshots
-from starkeep.plans.model import Load
-from starkeep.queries.trial import AFTER_FEEDS_DATE, trial
+from starkeep.operators.skew import spread_join
+from starkeep.plans import (
+    audits,
+    change_logs,
+    deliveries,
+    dimensions,
+    exports,
+    fact_history,
+    line_updates,
+    snapshots,
+)
+from starkeep.plans.load import run_load
+from starkeep.plans.model import DIMENSIONS, FACTS, Load
+from starkeep.plans.warehouse import Warehouse
+from starkeep.queries.trial import AFTER_FEEDS_DATE, EXTRACT_DATE, trial
 from starkeep.sources.source import Source
+from starkeep.streaming.orders import start_fact_merge
 
 
 def replay_customer_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,3 +74,41 @@ def upsert_export_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     source, warehouse = trial(spark, data_dir)
     deliveries.upsert_facts(source["order_exports"], warehouse, Load(AFTER_FEEDS_DATE))
     return warehouse["fact_orders"]
+
+
+def keep_fact_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fact that was ever known while the change log arrived, with the days it was."""
+    return fact_history.keep_fact_history(*trial(spark, data_dir), Load(AFTER_FEEDS_DATE))
+
+
+def load_facts_stored_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts after a merge, the change log and the order files, under a widened calendar."""
+    source, warehouse = trial(spark, data_dir)
+    load = Load(EXTRACT_DATE)
+    days = dimensions.extend_calendar(source, warehouse, load)
+    run_load(source, warehouse, load, ["fact_orders"]).require("fact_orders")
+    _apply_line_feeds(source, warehouse)
+    audits.check_foreign_keys(warehouse)
+    names = days.select(F.col("date_key").alias("order_date_key"), "usa_date_name")
+    return spread_join(warehouse["fact_orders"], names, ["order_date_key"], "left")
+
+
+def retry_unkeyed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts after feed entries without keys have waited for two dimension syncs."""
+    source, warehouse = trial(spark, data_dir)
+    _apply_line_feeds(source, warehouse)
+    extracts = {EXTRACT_DATE: source, AFTER_FEEDS_DATE: change_logs.extract_after_feeds(source)}
+    for day, extract in extracts.items():
+        result = run_load(extract, warehouse, Load(day), DIMENSIONS)
+        for name in DIMENSIONS:
+            result.require(name)
+    retried = line_updates.retry_unkeyed(source, warehouse, Load(AFTER_FEEDS_DATE))
+    marks = retried.select(*FACTS.keys, F.lit(True).alias("retried"))
+    named = exports.flat_facts(warehouse, customer=["customer_id"], product=["product_id"])
+    marked = spread_join(named, marks, FACTS.keys, "left", like=warehouse["fact_orders"])
+    return marked.fillna(False, "retried")
+
+
+def _apply_line_feeds(source: Source, warehouse: Warehouse) -> None:
+    start_fact_merge(source.stream("order_detail_changes"), source, warehouse).awaitTermination()
+    deliveries.upsert_facts(source["order_exports"], warehouse, Load(AFTER_FEEDS_DATE))

@@ -3,6 +3,7 @@
 from starkeep.operators.dimension import Dimension
 from starkeep.plans.model import CUSTOMERS, PRODUCTS
 from starkeep.queries import sql_parts as parts
+from starkeep.queries.dimensions_sql import EXTEND_DIM_DATES
 from starkeep.queries.sql_parts import with_tables
 
 
@@ -128,18 +129,82 @@ EXPORT_FILE_REPORT = with_tables(
 )
 
 UPSERT_EXPORT_FACTS = with_tables(
+    parts.after_keyed_lines("keyed"),
+    last_lines=parts.LAST_FILE_LINES,
+    keyed=parts.keyed_file_lines("last_lines"),
+)
+
+# The facts that the log touches are worked out anew for every day on which anything arrives.
+KEEP_FACT_HISTORY = with_tables(
     f"""
-    {parts.facts_of_other_lines("(SELECT order_id, product_id FROM keyed)")}
-    UNION ALL SELECT * EXCLUDE (product_id) FROM keyed""",
-    latest=f"""
-    SELECT * FROM ({parts.ACCEPTED_LINES})
-    QUALIFY line_id = max(line_id) OVER (PARTITION BY order_id, product_id)""",
-    keyed=f"""
-    SELECT order_id, customer_key, {parts.date_key("order_date")} AS order_date_key, product_key,
-           unit_price, quantity, product_id
-    FROM latest l
+    SELECT *, 0 AS known_from, NULL::INT AS known_to FROM untouched
+    UNION ALL
+    SELECT {parts.FACT_KEYS}, actual_order_unit_price, actual_order_quantity,
+           min(day), last(next_day ORDER BY day)
+    FROM runs GROUP BY {parts.FACT_KEYS}, actual_order_unit_price, actual_order_quantity, run""",
+    log=f"SELECT *, {parts.date_key('arrived_at')} AS arrival FROM order_detail_changes",
+    days="""
+    SELECT day, lead(day) OVER (ORDER BY day) AS next_day, rank() OVER (ORDER BY day) AS step
+    FROM (SELECT 0 AS day UNION SELECT arrival FROM log)""",
+    untouched=parts.facts_of_other_lines("log"),
+    newest=parts.last_changes("log JOIN days ON arrival <= day", "order_id, product_id, day"),
+    known=f"""
+    SELECT f.*, day FROM fact_orders f JOIN dim_products USING (product_key)
+    JOIN (SELECT order_id, product_id, min(arrival) AS first_arrival FROM log GROUP BY ALL)
+    USING (order_id, product_id)
+    JOIN days ON day < first_arrival
+    UNION ALL
+    SELECT order_id, customer_key, {parts.date_key("order_date")}, product_key,
+           unit_price, quantity, day
+    FROM newest JOIN src_orders o USING (order_id)
     JOIN ({parts.current_keys("dim_products", PRODUCTS)}) USING (product_id)
     JOIN ({parts.current_keys("dim_customers", CUSTOMERS)}) c
-      ON c.customer_id = rpad(l.customer_id, 5, ' ')
-    WHERE year(order_date) BETWEEN 1990 AND 1999""",
+      ON c.customer_id = rpad(o.customer_id, 5, ' ')
+    WHERE op <> 'D' AND {parts.IN_CALENDAR}""",
+    runs=f"""
+    SELECT *, step - row_number() OVER (
+        PARTITION BY {parts.FACT_KEYS}, actual_order_unit_price, actual_order_quantity
+        ORDER BY day) AS run
+    FROM known JOIN days USING (day)""",
+)
+
+_IN_STORED_CALENDAR = f"{parts.date_key('order_date')} IN (SELECT date_key FROM widened)"
+
+LOAD_FACTS_STORED_CALENDAR = with_tables(
+    "SELECT f.*, usa_date_name FROM upserted f LEFT JOIN widened ON date_key = order_date_key",
+    widened=EXTEND_DIM_DATES,
+    merged=parts.merged(parts.classified(lines=parts.keyed_lines(in_calendar=_IN_STORED_CALENDAR))),
+    changed=parts.after_line_changes("merged", _IN_STORED_CALENDAR),
+    last_lines=parts.LAST_FILE_LINES,
+    keyed=parts.keyed_file_lines("last_lines", in_calendar=_IN_STORED_CALENDAR),
+    upserted=parts.after_keyed_lines("keyed", "changed"),
+)
+
+RETRY_UNKEYED_LINES = with_tables(
+    f"""
+    SELECT f.*, customer_id, p.product_id, again.order_id IS NOT NULL AS retried
+    FROM final_facts f
+    LEFT JOIN final_customers USING (customer_key) LEFT JOIN final_products p USING (product_key)
+    LEFT JOIN (SELECT DISTINCT {parts.FACT_KEYS} FROM (FROM late_changes UNION FROM late_lines))
+    again USING ({parts.FACT_KEYS})""",
+    **parts.LOADED,
+    **parts.CAUGHT_UP,
+    last_lines=parts.LAST_FILE_LINES,
+    last_upserts=f"""
+    FROM ({parts.last_changes("order_detail_changes", "order_id, product_id")}) WHERE op <> 'D'""",
+    changed_facts=parts.after_line_changes(),
+    keyed=parts.keyed_file_lines("last_lines"),
+    first_facts=parts.after_keyed_lines("keyed", "changed_facts"),
+    waiting_lines="FROM last_lines ANTI JOIN keyed USING (order_id, product_id)",
+    waiting_changes=f"""
+    FROM last_upserts ANTI JOIN keyed USING (order_id, product_id)
+    ANTI JOIN (FROM ({parts.keyed_lines("last_upserts")}) JOIN dim_products USING (product_key))
+    USING (order_id, product_id)""",
+    late_changes=f"""
+    SELECT f.*, product_id
+    FROM ({parts.keyed_lines("waiting_changes", "final_products", "final_customers")}) f
+    JOIN final_products USING (product_key)""",
+    late_lines=parts.keyed_file_lines("waiting_lines", "final_products", "final_customers"),
+    second_facts=parts.after_keyed_lines("late_changes", "first_facts", "final_products"),
+    final_facts=parts.after_keyed_lines("late_lines", "second_facts", "final_products"),
 )

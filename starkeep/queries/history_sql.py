@@ -47,7 +47,10 @@ GROUP BY product_id, chain, product_name, product_category_id, product_category_
 REKEY_COLLAPSED_FACTS = with_tables(
     """
     SELECT f.* REPLACE (coalesce(survivor, f.product_key) AS product_key)
-    FROM fact_orders f LEFT JOIN survivors s ON s.product_key = f.product_key""",
+    FROM fact_orders f LEFT JOIN survivors s ON s.product_key = f.product_key
+    QUALIFY row_number() OVER (
+        PARTITION BY order_id, customer_key, order_date_key, coalesce(survivor, f.product_key)
+        ORDER BY survivor <> f.product_key, f.product_key DESC) = 1""",
     survivors=f"""
     SELECT product_key, first(product_key) OVER (
                PARTITION BY product_id, chain ORDER BY start_date, product_key) AS survivor

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starkeep.plans import audits, change_logs, exports
-from starkeep.plans.load import DIMENSION_STEPS, resume_load, run_load
+from starkeep.operators.scd import Policy
+from starkeep.plans import audits, change_logs, exports, reports
+from starkeep.plans.load import resume_load, run_load
 from starkeep.plans.model import CUSTOMERS, DEFAULT_CALENDAR, PRODUCTS, Load
 from starkeep.plans.warehouse import Warehouse
 from starkeep.queries.trial import AFTER_FEEDS_DATE, EXTRACT_DATE, trial
@@ -33,6 +34,24 @@ def load_empty_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def load_caseless_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all four tables with customer ids matched whatever their case; return the facts."""
+    source, warehouse = trial(spark, data_dir)
+    load = Load(EXTRACT_DATE, customers=Policy(restamp_history=True, caseless_ids=True))
+    run_load(source, warehouse, load).require("fact_orders")
+    return _facts_with_versions(warehouse)
+
+
+def query_warehouse_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales over the whole star, asked in SQL by table name before and after a load."""
+    source, warehouse = trial(spark, data_dir)
+    warehouse.table("dim_dates").replace(DEFAULT_CALENDAR.table(spark))
+    warehouse.publish_views()
+    before = spark.sql(reports.QUARTERLY_SALES).select(F.lit("before").alias("stage"), "*")
+    run_load(source, warehouse, Load(EXTRACT_DATE)).require("fact_orders")
+    return before.union(spark.sql(reports.QUARTERLY_SALES).select(F.lit("after"), "*"))
+
+
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all four tables; return each one's status and how much of it changed."""
     log = run_load(*trial(spark, data_dir), Load(EXTRACT_DATE)).log
@@ -44,7 +63,7 @@ def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a load before the facts and finish it from storage alone; return control totals."""
     source, stopped = trial(spark, data_dir)
-    run_load(source, stopped, Load(EXTRACT_DATE), steps=DIMENSION_STEPS)
+    run_load(source, stopped, Load(EXTRACT_DATE), stop_before_facts=True)
     reopened = Warehouse(spark, stopped.root)
     resume_load(source, reopened).require("fact_orders")
     return audits.table_sizes(reopened, EXTRACT_DATE)

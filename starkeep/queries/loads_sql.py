@@ -14,6 +14,16 @@ def _with_versions(facts: str, customers: str, products: str) -> str:
     LEFT JOIN {customers} c USING (customer_key) LEFT JOIN {products} p USING (product_key)"""
 
 
+def _quarterly_sales(stage: str, facts: str, customers: str, products: str) -> str:
+    return f"""
+    SELECT '{stage}' AS stage, quarter_name, customer_country, product_category_name,
+           count(*) AS facts, count(DISTINCT customer_id) AS buyers,
+           coalesce(sum(actual_order_quantity), 0)::BIGINT AS quantity,
+           coalesce(sum({parts.REVENUE}), 0) AS revenue
+    FROM {facts} JOIN ({parts.calendar()}) ON date_key = order_date_key
+    JOIN {customers} USING (customer_key) JOIN {products} USING (product_key) GROUP BY 2, 3, 4"""
+
+
 def _id_counts(dim: str, step: int, source: str, spec: Dimension) -> str:
     (member,) = spec.ids
     variants = f"list(DISTINCT struct_pack({', '.join(spec.attributes)}))"
@@ -35,6 +45,41 @@ SYNC_WAREHOUSE = with_tables(
     _with_versions("loaded_facts", "loaded_customers", "loaded_products"), **LOADED
 )
 
+LOAD_CASELESS_CUSTOMER_IDS = with_tables(
+    _with_versions("final_facts", "spelled_customers", "loaded_products"),
+    loaded_products=LOADED["loaded_products"],
+    lower_dim="SELECT * REPLACE (lower(customer_id) AS customer_id) FROM dim_customers",
+    spellings=f"""
+    SELECT lower(customer_id) AS lower_id, min(customer_id) AS least_id
+    FROM ({parts.customers()}) GROUP BY 1""",
+    lower_customers=parts.synced(
+        "lower_dim",
+        f"SELECT * REPLACE (lower(customer_id) AS customer_id) FROM ({parts.customers()})",
+        CUSTOMERS,
+    ),
+    spelled_customers="""
+    SELECT customer_key, coalesce(stored.customer_id, least_id) AS customer_id, c.start_date
+    FROM lower_customers c
+    LEFT JOIN dim_customers stored USING (customer_key)
+    LEFT JOIN spellings ON lower_id = c.customer_id""",
+    as_ordered="""
+    SELECT buyer AS customer_id, customer_key, is_current
+    FROM (SELECT DISTINCT rpad(customer_id, 5, ' ') AS buyer FROM src_orders)
+    JOIN lower_customers ON customer_id = lower(buyer)""",
+    final_facts=parts.merged(
+        parts.classified(
+            lines=parts.keyed_lines(product_dim="loaded_products", customer_dim="as_ordered")
+        )
+    ),
+)
+
+QUERY_WAREHOUSE_BY_NAME = with_tables(
+    f"""
+    {_quarterly_sales("before", "fact_orders", "dim_customers", "dim_products")}
+    UNION ALL {_quarterly_sales("after", "loaded_facts", "loaded_customers", "loaded_products")}""",
+    **LOADED,
+)
+
 LOAD_EMPTY_WAREHOUSE = with_tables(
     f"""
     SELECT f.*, customer_id, customer_name, product_id, product_name, product_category_name
@@ -87,21 +132,10 @@ RESUME_STOPPED_LOAD = with_tables(
 CATCH_UP_WAREHOUSE = with_tables(
     _with_versions("final_facts", "final_customers", "final_products"),
     **LOADED,
-    later_products=parts.after_log(
-        "src_products", "product_changes", "product_id", "product_name, category_id"
-    ),
+    **parts.CAUGHT_UP,
     later_lines=parts.after_log(
         "src_order_details", "order_detail_changes", "order_id, product_id", "unit_price, quantity"
     ),
-    later_customers="""
-    SELECT * FROM customer_snapshots
-    WHERE snapshot_date = (SELECT max(snapshot_date) FROM customer_snapshots)""",
-    final_products=parts.synced(
-        "loaded_products", parts.products("later_products"), PRODUCTS, 20000101
-    ),
-    final_customers=parts.synced(
-        "loaded_customers", parts.customers("later_customers"), CUSTOMERS, 20000101
-    ),
     final_facts=parts.merged(
         parts.classified(
             "loaded_facts", parts.keyed_lines("later_lines", "final_products", "final_customers")

@@ -9,6 +9,7 @@ from starkeep.plans.model import CUSTOMERS, PRODUCTS
 
 FACT_KEYS = "order_id, customer_key, order_date_key, product_key"
 REVENUE = "actual_order_unit_price::DECIMAL(38,4) * actual_order_quantity"
+IN_CALENDAR = "year(order_date) BETWEEN 1990 AND 1999"
 
 
 def with_tables(select: str, **tables: str) -> str:
@@ -108,6 +109,7 @@ def keyed_lines(
     product_dim: str = "dim_products",
     customer_dim: str = "dim_customers",
     all_versions: bool = False,
+    in_calendar: str = IN_CALENDAR,
 ) -> str:
     """Order lines as fact rows."""
     if not all_versions:
@@ -120,7 +122,23 @@ def keyed_lines(
     JOIN src_orders o ON o.order_id = l.order_id
     JOIN {product_dim} p ON p.product_id = l.product_id
     JOIN {customer_dim} c ON c.customer_id = rpad(o.customer_id, 5, ' ')
-    WHERE year(order_date) BETWEEN 1990 AND 1999"""
+    WHERE {in_calendar}"""
+
+
+def keyed_file_lines(
+    lines: str,
+    product_dim: str = "dim_products",
+    customer_dim: str = "dim_customers",
+    in_calendar: str = IN_CALENDAR,
+) -> str:
+    """Delivered lines as fact rows, with their `product_id`."""
+    return f"""
+    SELECT order_id, customer_key, {date_key("order_date")} AS order_date_key, product_key,
+           unit_price, quantity, product_id
+    FROM {lines} l
+    JOIN ({current_keys(product_dim, PRODUCTS)}) USING (product_id)
+    JOIN ({current_keys(customer_dim, CUSTOMERS)}) c ON c.customer_id = rpad(l.customer_id, 5, ' ')
+    WHERE {in_calendar}"""
 
 
 def classified(
@@ -174,14 +192,32 @@ def after_log(table: str, log: str, keys: str, values: str) -> str:
     SELECT {keys}, {values}, change_id FROM ({last_changes(log, keys)}) WHERE op <> 'D'"""
 
 
-def facts_of_other_lines(lines: str) -> str:
-    """The stored facts that belong to no order and product in a table."""
+def facts_of_other_lines(
+    lines: str, facts: str = "fact_orders", product_dim: str = "dim_products"
+) -> str:
+    """The facts that belong to no order and product in the table `lines`."""
     return f"""
-    SELECT * FROM fact_orders f WHERE NOT EXISTS (
-        SELECT * FROM {lines} l JOIN dim_products p USING (product_id)
+    SELECT * FROM {facts} f WHERE NOT EXISTS (
+        SELECT * FROM {lines} l JOIN {product_dim} p USING (product_id)
         WHERE l.order_id = f.order_id AND p.product_key = f.product_key)"""
 
 
+def after_line_changes(facts: str = "fact_orders", in_calendar: str = IN_CALENDAR) -> str:
+    """A fact table after the log of order-line changes."""
+    added = keyed_lines("upserts", in_calendar=in_calendar)
+    return with_tables(
+        f"{facts_of_other_lines('latest', facts)} UNION ALL {added}",
+        latest=last_changes("order_detail_changes", "order_id, product_id"),
+        upserts="SELECT * FROM latest WHERE op <> 'D'",
+    )
+
+
+def after_keyed_lines(keyed: str, facts: str = "fact_orders", dim: str = "dim_products") -> str:
+    """A fact table after the rows of a table like `keyed_file_lines` have replaced their lines."""
+    added = f"SELECT * EXCLUDE (product_id) FROM {keyed}"
+    return f"{facts_of_other_lines(keyed, facts, dim)} UNION ALL {added}"
+
+
 def parsed_number(text: str, pattern: str, data_type: str) -> str:
     return f"if(regexp_full_match({text}, '{pattern}'), try_cast({text} AS {data_type}), NULL)"
 
@@ -225,6 +261,9 @@ PARSED_LINES = with_tables(
     FROM typed""",
 )
 ACCEPTED_LINES = f"SELECT * FROM ({PARSED_LINES}) WHERE reject_reason IS NULL"
+LAST_FILE_LINES = f"""
+SELECT * FROM ({ACCEPTED_LINES})
+QUALIFY line_id = max(line_id) OVER (PARTITION BY order_id, product_id)"""
 
 # The three tables after the load of the extract, for `with_tables`.
 LOADED = {
@@ -236,6 +275,20 @@ LOADED = {
     "loaded_facts": merged("SELECT * FROM fact_actions"),
 }
 
+# The dimensions after a further load, of the source as its feeds leave it. It follows `LOADED`.
+CAUGHT_UP = {
+    "later_products": after_log(
+        "src_products", "product_changes", "product_id", "product_name, category_id"
+    ),
+    "later_customers": """
+    SELECT * FROM customer_snapshots
+    WHERE snapshot_date = (SELECT max(snapshot_date) FROM customer_snapshots)""",
+    "final_products": synced("loaded_products", products("later_products"), PRODUCTS, 20000101),
+    "final_customers": synced(
+        "loaded_customers", customers("later_customers"), CUSTOMERS, 20000101
+    ),
+}
+
 CALENDAR_STATUS = f"""
 CASE WHEN EXISTS (SELECT * FROM fact_orders ANTI JOIN ({calendar()}) ON order_date_key = date_key)
      THEN -1 ELSE 1 END"""

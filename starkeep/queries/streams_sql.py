@@ -20,11 +20,7 @@ STREAM_PRODUCT_HISTORY = versioned(
     "day",
 )
 
-STREAM_FACT_MERGE = parts.with_tables(
-    f"{parts.facts_of_other_lines('latest')} UNION ALL {parts.keyed_lines('upserts')}",
-    latest=parts.last_changes("order_detail_changes", "order_id, product_id"),
-    upserts="SELECT * FROM latest WHERE op <> 'D'",
-)
+STREAM_FACT_MERGE = parts.after_line_changes()
 
 STREAM_JOIN_ORDERS_LINES = f"""
 SELECT l.*, rpad(customer_id, 5, ' ') AS customer_id,

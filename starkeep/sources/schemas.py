@@ -6,6 +6,11 @@ _VERSION = "start_date int, end_date int, is_current int"
 _LOG_ENTRY = "change_id bigint, changed_at timestamp_ntz, arrived_at timestamp_ntz, op string"
 _PRODUCT = "product_id bigint, product_name string, category_id bigint"
 _ORDER_LINE = f"order_id bigint, product_id bigint, unit_price {MONEY}, quantity int"
+_DELIVERED_LINE = (
+    "order_id bigint, customer_id string, order_date date, product_id bigint, "
+    f"unit_price {MONEY}, quantity int"
+)
+_LOOKED_UP = "customer_key bigint, order_date_key int, product_key bigint"
 
 EXTRACT = {
     "src_categories": "category_id bigint, category_name string",
@@ -50,10 +55,7 @@ STREAM_OUTPUTS = {
     "product_history": WAREHOUSE["dim_products"],
     "waiting_lines": _ORDER_LINE,
     "staged_lines": f"{_ORDER_LINE}, customer_id string, order_date_key int",
-    "distinct_lines": (
-        "order_id bigint, customer_id string, order_date date, product_id bigint, "
-        f"unit_price {MONEY}, quantity int"
-    ),
+    "distinct_lines": _DELIVERED_LINE,
     "change_counts": (
         "hour_start timestamp_ntz, changes bigint, inserts bigint, updates bigint, "
         "deletes bigint, late_changes bigint"
@@ -66,4 +68,16 @@ LOAD_LOG = (
     "unchanged bigint, quarantined bigint"
 )
 
-SCHEMAS = {**EXTRACT, **FEEDS, **WAREHOUSE, **STREAM_OUTPUTS, "load_log": LOAD_LOG}
+BOOKKEEPING = {
+    "load_log": LOAD_LOG,
+    "applied_product_changes": "product_id bigint, changed_at timestamp_ntz, change_id bigint",
+    "lines_from_files": "order_id bigint, product_id bigint",
+    "quarantine/unkeyed_changes": (
+        f"change_id bigint, changed_at timestamp_ntz, op string, {_ORDER_LINE}, {_LOOKED_UP}"
+    ),
+    "quarantine/unkeyed_lines": (
+        f"line_id bigint, file_name string, {_DELIVERED_LINE}, {_LOOKED_UP}"
+    ),
+}
+
+SCHEMAS = {**EXTRACT, **FEEDS, **WAREHOUSE, **STREAM_OUTPUTS, **BOOKKEEPING}

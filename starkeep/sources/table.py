@@ -9,21 +9,29 @@ lists its folders has been stored:
 
 Readers follow the latest record and so never see half a write. A table has one writer at a time:
 publishing fails if someone else has published since the table was opened.
+
+A job that changes only some rows writes just those, as a folder of changes. Reading applies them
+with an anti join, until `compact` folds them in.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starkeep.operators.actions import ACTION, DELETE, INSERT
+from starkeep.operators.ordering import latest_per
+from starkeep.operators.skew import spread_join
 from starkeep.sources.files import Folder, Journal
 
 _PART = "part"
+_CHANGED_IN = "changed_in_state"
 
 
 @dataclass(frozen=True)
@@ -35,24 +43,34 @@ class State:
     schema: str | None = None
     label: str | None = None
     notes: Mapping[str, Any] = field(default_factory=dict)
+    # Folders of changes to the parts, and the columns by which a change names its rows.
+    changes: Sequence[str] = ()
+    key: Sequence[str] = ()
 
 
 class Table:
     """A table made of named parts, each a folder of Parquet files.
 
     A writer may attach a `label`, such as the id of a load or of a stream's batch, to tell after
-    a restart whether its write went through, and `notes` that it wants to find again.
+    a restart whether its write went through, and `notes` that it wants to find again. A note
+    outlasts other writes until one of them gives it a new value.
 
     A `sparse` table takes a few rows from each of very many tasks, and gathers them before writing.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str | None = None, sparse: bool = False
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | None = None,
+        sparse: bool = False,
+        on_publish: Callable[[], None] | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
         self.sparse = sparse
+        self._on_publish = on_publish
         self._states = Journal(spark, f"{path}/states")
         self._last_known = self._states.last_number()
 
@@ -66,7 +84,25 @@ class Table:
         state = self.state(number)
         if state.schema is None:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        return self.read_folders(state.parts.values(), state.schema)
+        return self.read_parts(state, state.parts)
+
+    def read_parts(self, state: State, names: Iterable[str]) -> DataFrame:
+        """The rows of some of a state's parts, after all of its changes."""
+        rows = self.read_folders(map(state.parts.get, names), state.schema)
+        if not state.changes:
+            return rows
+        changes = self.read_changes(state)
+        outdated = changes.where(F.col(ACTION) != INSERT).select(*state.key)
+        if len(state.changes) > 1:
+            # Within one change a key is deleted before it is inserted, and so the actions sort.
+            changes = latest_per(changes, state.key, [_CHANGED_IN, ACTION])
+        added = changes.where(F.col(ACTION) != DELETE).select(*rows.columns)
+        return spread_join(rows, outdated, state.key, "left_anti").union(added)
+
+    def read_changes(self, state: State) -> DataFrame:
+        """The rows of a state's changes, each with its `action`."""
+        schema = f"{state.schema}, {ACTION} string, {_CHANGED_IN} int"
+        return self.read_folders(state.changes, schema)
 
     def adopt(self, path: str) -> None:
         """Make existing Parquet data the table's state, without copying or changing it."""
@@ -90,7 +126,48 @@ class Table:
         """Like `append`, for rows that have been written already."""
         state = self.state()
         if label not in state.parts:
-            self.publish({**state.parts, label: folder}, state.schema or schema, label)
+            parts = {**state.parts, label: folder}
+            self.publish(parts, state.schema or schema, label, None, state.changes, state.key)
+
+    def change(
+        self, removed: DataFrame, added: DataFrame, key: Sequence[str], label: str | None = None
+    ) -> None:
+        """Remove the rows with the keys of `removed`, then add `added`, and rewrite no others.
+
+        `added` has one row per key, and only keys that are new or removed. A removal also holds
+        for rows that are appended later.
+        """
+        changes = added.withColumn(ACTION, F.lit(INSERT))
+        if self.state().parts:
+            deletes = removed.select(*key, F.lit(DELETE).alias(ACTION))
+            changes = changes.unionByName(deletes, allowMissingColumns=True)
+        folders = self.write_changes(changes, F.lit("changes"))
+        self.publish_changes(folders.get("changes"), key, label, schema=added.schema)
+
+    def write_changes(self, changes: DataFrame, route: Column) -> dict[str, str]:
+        """Write rows that have an `action`, unpublished, to a folder for each value of `route`."""
+        stamped = changes.withColumns({_CHANGED_IN: F.lit(self._last_known + 1), _PART: route})
+        return self.write_parts(stamped.hint("rebalance") if self.sparse else stamped, _PART)
+
+    def publish_changes(
+        self,
+        folder: str | None,
+        key: Sequence[str],
+        label: str | None = None,
+        notes: Mapping[str, Any] | None = None,
+        schema: StructType | None = None,
+    ) -> None:
+        """Apply a folder from `write_changes`, or with None just record the label and notes."""
+        state = self.state()
+        parts, changes = dict(state.parts), list(state.changes)
+        if changes and list(key) != state.key:
+            raise ValueError(f"{self.path} is being changed by {state.key}; compact it first")
+        if folder and (parts or changes):
+            changes.append(folder)
+        elif folder:
+            # An empty table has nothing to update or delete, so its changes are its rows.
+            parts["all"] = folder
+        self.publish(parts, state.schema or schema, label, notes, changes, key)
 
     def replace_parts(
         self,
@@ -131,37 +208,52 @@ class Table:
         schema: StructType | str,
         label: str | None = None,
         notes: Mapping[str, Any] | None = None,
+        changes: Sequence[str] = (),
+        key: Sequence[str] = (),
     ) -> None:
         """Make the given folders the table's next state."""
         ddl = schema if isinstance(schema, str) else schema.toNullable().toDDL()
-        record = {"parts": parts, "schema": ddl, "label": label, "notes": notes or {}}
+        record = {
+            "parts": parts,
+            "schema": ddl,
+            "label": label,
+            "notes": {**self.state(self._last_known).notes, **(notes or {})},
+            "changes": changes,
+            "key": key,
+        }
         try:
             self._last_known = self._states.add(record, after=self._last_known)
         except FileExistsError as error:
             raise RuntimeError(f"{self.path} was changed by another writer") from error
+        if self._on_publish:
+            self._on_publish()
 
     def read_folders(self, folders: Iterable[str], schema: StructType | str) -> DataFrame:
         """The rows in some of the table's folders, published or not."""
         return self.spark.read.schema(schema).parquet(*map(self._resolve, folders))
 
     def compact(self) -> None:
-        """Rewrite the parts that appends have piled up as one.
+        """Fold in the changes, and rewrite the parts that appends have piled up as one.
 
-        The latest part stays, so that the job which added it can still tell that it did.
+        The latest part keeps its name, so that the job which added it can still tell that it did.
         """
         state = self.state()
-        if len(state.parts) > 2:
+        if state.changes:
+            folder = self.write(self.read(state.number).hint("rebalance"))
+            self.publish({list(state.parts)[-1]: folder}, state.schema, state.label)
+        elif len(state.parts) > 2:
             *earlier, latest = state.parts.items()
             rows = self.read_folders(dict(earlier).values(), state.schema).hint("rebalance")
             parts = dict([(f"up-to-{state.number}", self.write(rows)), latest])
-            self.publish(parts, state.schema, state.label, state.notes)
+            self.publish(parts, state.schema, state.label)
 
     def unused_folders(self) -> list[str]:
         """The folders of earlier states and failed writes, for whoever keeps the storage tidy.
 
         Removing them ends reading of earlier states. A write in progress is listed too.
         """
-        used = {"/".join(folder.split("/")[:2]) for folder in self.state().parts.values()}
+        state = self.state()
+        used = {"/".join(path.split("/")[:2]) for path in (*state.parts.values(), *state.changes)}
         written = {f"data/{name}" for name in Folder(self.spark, f"{self.path}/data").names()}
         return sorted(map(self._resolve, written - used))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable
+from typing import TypedDict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,21 +24,34 @@ STATE_SETTINGS = {
 _STARTING = threading.Lock()
 
 
+class Pace(TypedDict, total=False):
+    """The options that every stream hands on to `start_batches`."""
+
+    interval: str | None
+    before_batch: Callable[[], None] | None
+
+
 def start_batches(
     stream: DataFrame,
     warehouse: Warehouse,
     name: str,
     handle: Callable[[DataFrame, str], None],
     interval: str | None = None,
+    before_batch: Callable[[], None] | None = None,
 ) -> StreamingQuery:
     """Call `handle(rows, label)` for each batch of a stream.
 
     After a stop, Spark repeats the unfinished batch with the same rows and label. A handler that
     publishes every table under the label, and skips tables that have it, applies it exactly once.
+
+    Without an `interval` the stream catches up and ends. `before_batch`, usually a source's
+    `check_streams`, can stop the stream before a batch reaches its state or any table.
     """
     spark = warehouse.spark
 
     def on_batch(rows: DataFrame, number: int) -> None:
+        if before_batch:
+            before_batch()
         # Stored once, the batch can be read repeatedly without touching the stream's state again.
         with scratch_scope(spark):
             handle(materialize(rows, name, spark), f"{name}-{number}")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Unpack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,15 +13,16 @@ from starkeep.operators import replay
 from starkeep.operators.changelog import last_changes
 from starkeep.operators.dimension import START
 from starkeep.operators.ordering import Sequences
+from starkeep.operators.skew import among, spread_join
 from starkeep.plans.change_logs import product_states
 from starkeep.plans.model import PRODUCTS
 from starkeep.plans.snapshots import replay_snapshots
 from starkeep.plans.warehouse import Warehouse
-from starkeep.streaming.batches import start_batches
+from starkeep.streaming.batches import Pace, start_batches
 
 
 def start_customer_sync(
-    snapshots: DataFrame, warehouse: Warehouse, interval: str | None = None
+    snapshots: DataFrame, warehouse: Warehouse, **pace: Unpack[Pace]
 ) -> StreamingQuery:
     """Sync `dim_customers` with full snapshots, whose rows may come in any order and batches.
 
@@ -34,17 +37,17 @@ def start_customer_sync(
         if since is not None and warehouse.table("dim_customers").state().label != label:
             replay_snapshots(archive.read(), warehouse, since, label)
 
-    return start_batches(snapshots, warehouse, "customer-sync", handle, interval)
+    return start_batches(snapshots, warehouse, "customer-sync", handle, **pace)
 
 
 def start_product_history(
-    changes: DataFrame, categories: DataFrame, warehouse: Warehouse, interval: str | None = None
+    changes: DataFrame, categories: DataFrame, warehouse: Warehouse, **pace: Unpack[Pace]
 ) -> StreamingQuery:
     """Maintain `product_history`, with at most one version per product and day, from a change log.
 
     `product_days` keeps each day's last state, even if it changed nothing: a late entry may yet
-    make it a change. A batch rebuilds the history of its own products only, and a version that
-    still starts on the same day keeps its key.
+    make it a change. A batch rebuilds and writes the history of its own products only, and a
+    version that still starts on the same day keeps its key.
     """
     days = warehouse.table("product_days")
     history = warehouse.table("product_history")
@@ -55,12 +58,16 @@ def start_product_history(
         touched = days.append(arrived, label).select("product_id").distinct()
         if history.state().label == label:
             return
-        stored, last_key = history.read(), warehouse.retire_keys("product_history", PRODUCTS.key)
-        states = last_changes(days.read().join(touched, "product_id", "left_semi"), product_day)
+        last_key = warehouse.retire_keys("product_history", PRODUCTS.key)
+        in_batch = among(log, "product_id")
+        stored, known_days = (
+            spread_join(table.read().where(in_batch), touched, PRODUCTS.ids, "left_semi")
+            for table in (history, days)
+        )
+        states = last_changes(known_days, product_day)
         rebuilt = replay.apply_states(
             stored.limit(0), states, PRODUCTS, Sequences(PRODUCTS.ids, [START]), last_key, stored
         )
-        untouched = stored.join(touched, "product_id", "left_anti")
-        history.replace(rebuilt.dimension.unionByName(untouched), label)
+        history.change(stored, rebuilt.dimension, [*PRODUCTS.ids, PRODUCTS.key], label)
 
-    return start_batches(changes, warehouse, "product-history", handle, interval)
+    return start_batches(changes, warehouse, "product-history", handle, **pace)

@@ -2,58 +2,52 @@
 
 from __future__ import annotations
 
+from typing import Unpack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starkeep.functions.dates import date_key, hour_start
-from starkeep.functions.logic import has_null
 from starkeep.operators import changelog
-from starkeep.operators.calendar import Calendar
-from starkeep.operators.skew import narrowed, spread_join
-from starkeep.plans import extracts, fact_layout
-from starkeep.plans.model import DEFAULT_CALENDAR, LINE_COLUMNS, LINE_KEY, Tables
+from starkeep.operators.skew import among, narrowed, spread_join
+from starkeep.plans import extracts, line_updates
+from starkeep.plans.model import LINE_COLUMNS, LINE_KEY, Load, Tables
 from starkeep.plans.warehouse import Warehouse
 from starkeep.sources import order_files
-from starkeep.sources.scratch import materialize
-from starkeep.streaming.batches import first_arrivals, start_batches
+from starkeep.streaming.batches import Pace, first_arrivals, start_batches
 
 
 def start_fact_merge(
     changes: DataFrame,
     source: Tables,
     warehouse: Warehouse,
-    calendar: Calendar = DEFAULT_CALENDAR,
-    interval: str | None = None,
+    load: Load | None = None,
+    **pace: Unpack[Pace],
 ) -> StreamingQuery:
     """Keep `fact_orders` up to date from a log of order-line changes; `source` has the orders.
 
     The stream's state holds each line's last change, deletes included, so a late older entry can't
-    undo it. The table is stored by month, and a batch rewrites only the months it touches. A
+    undo it. A batch writes only the facts that it changes, keyed as `load` would key them. A
     change whose keys can't be found removes the line's facts and is quarantined.
     """
 
     def handle(latest: DataFrame, label: str) -> None:
-        if warehouse.table("fact_orders").state().label == label:
-            return
-        keyed = _with_keys(latest.where(~changelog.is_delete()), source, warehouse, calendar)
-        lacks_key = has_null(extracts.LOOKED_UP)
-        warehouse.quarantine("unkeyed_changes").append(keyed.where(lacks_key), label)
-        added = keyed.where(~lacks_key).select(*extracts.fact_columns())
-        fact_layout.replace_lines(warehouse, latest, added, label, by_month=True)
+        if warehouse.table("fact_orders").state().label != label:
+            line_updates.apply_changes(latest, source, warehouse, load or Load(), label)
 
     latest = changelog.last_changes(changes.drop("arrived_at"), LINE_KEY)
-    return start_batches(latest, warehouse, "fact-merge", handle, interval)
+    return start_batches(latest, warehouse, "fact-merge", handle, **pace)
 
 
 def start_order_join(
-    headers: DataFrame, lines: DataFrame, warehouse: Warehouse, interval: str | None = None
+    headers: DataFrame, lines: DataFrame, warehouse: Warehouse, **pace: Unpack[Pace]
 ) -> StreamingQuery:
     """Append each order line, with its header's customer and date, to `staged_lines`.
 
     Spark's own stream-stream join would, without a watermark, keep every line for ever and all
     lines of an order in one task. Here a line is kept, in `waiting_lines`, only until its header
-    is among the `known_orders`.
+    is among the `known_orders`. A batch writes only its own rows and the lines that it releases.
     """
     known, waiting, staged = map(warehouse.table, ["known_orders", "waiting_lines", "staged_lines"])
     header = F.struct(extracts.customer_id(), date_key("order_date").alias("order_date_key"))
@@ -62,25 +56,25 @@ def start_order_join(
     def handle(rows: DataFrame, label: str) -> None:
         if waiting.state().label == label:
             return
-        known.append(rows.where(has_header).select("order_id", "header"), label)
-        unmatched = waiting.read().union(rows.where(~has_header).select(*LINE_COLUMNS))
-        orders = narrowed(known.read(), unmatched.select("order_id"))
-        matched = spread_join(unmatched, orders, ["order_id"], "left")
-        fate = F.when(has_header, "complete").otherwise("waiting").alias("fate")
-        folders = staged.write_parts(matched.select(*LINE_COLUMNS, "header.*", fate), "fate")
-        if complete := folders.pop("complete", None):
-            staged.append_folder(complete, label)
-        waiting.replace(staged.read_folders(folders.values(), waiting.schema), label)
+        arrived = known.append(rows.where(has_header).select("order_id", "header"), label)
+        new_lines, in_batch = rows.where(~has_header).select(*LINE_COLUMNS), among(rows, "order_id")
+        orders = narrowed(known.read().where(in_batch), new_lines.select("order_id"))
+        released = spread_join(waiting.read().where(in_batch), arrived, ["order_id"])
+        complete = spread_join(new_lines, orders, ["order_id"]).union(released)
+        staged.append(complete.select(*LINE_COLUMNS, "header.*"), label)
+        waiting.append(spread_join(new_lines, orders, ["order_id"], "left_anti"), f"{label}-new")
+        gone = released.select("order_id").distinct()
+        waiting.change(gone, new_lines.limit(0), ["order_id"], label)
 
     # A line without an order id would wait for ever.
     both = lines.where(F.isnotnull("order_id")).unionByName(
         headers.select("order_id", header.alias("header")), allowMissingColumns=True
     )
-    return start_batches(both, warehouse, "order-join", handle, interval)
+    return start_batches(both, warehouse, "order-join", handle, **pace)
 
 
 def start_order_file_ingest(
-    lines: DataFrame, warehouse: Warehouse, interval: str | None = None
+    lines: DataFrame, warehouse: Warehouse, **pace: Unpack[Pace]
 ) -> StreamingQuery:
     """Append each distinct accepted line of delivered order files to `distinct_lines`.
 
@@ -98,11 +92,11 @@ def start_order_file_ingest(
         warehouse.table("distinct_lines").append(accepted, label)
 
     new_lines = first_arrivals(wanted.select(*order_files.FIELDS, rejection))
-    return start_batches(new_lines, warehouse, "order-files", handle, interval)
+    return start_batches(new_lines, warehouse, "order-files", handle, **pace)
 
 
 def start_change_counts(
-    changes: DataFrame, warehouse: Warehouse, late_hours: int = 1, interval: str | None = None
+    changes: DataFrame, warehouse: Warehouse, late_hours: int = 1, **pace: Unpack[Pace]
 ) -> StreamingQuery:
     """Keep `change_counts` up to date: a log's entries per hour, by operation, and late ones."""
     table = warehouse.table("change_counts")
@@ -121,18 +115,4 @@ def start_change_counts(
         table.replace(table.read().unionByName(counts).groupBy("hour_start").agg(*sums), label)
 
     entries = first_arrivals(changes.select("change_id", "changed_at", "arrived_at", "op"))
-    return start_batches(entries, warehouse, "change-counts", handle, interval)
-
-
-def _with_keys(
-    lines: DataFrame, source: Tables, warehouse: Warehouse, calendar: Calendar
-) -> DataFrame:
-    """A batch of order lines with their keys, each null if it can't be found."""
-    orders = narrowed(source["src_orders"], lines.select("order_id"))
-    buyers = orders.select(extracts.customer_id())
-    dimensions = {
-        "dim_products": narrowed(warehouse["dim_products"], lines.select("product_id")),
-        "dim_customers": narrowed(warehouse["dim_customers"], buyers),
-    }
-    keyed = extracts.lines_with_optional_keys(lines, orders, dimensions, calendar)
-    return materialize(keyed, "keyed-changes")
+    return start_batches(entries, warehouse, "change-counts", handle, **pace)

@@ -33,7 +33,9 @@ UNCOALESCED_SHUFFLES = {
 
 def data_folder(name: str) -> str:
     """One of the data sets under TEST_DATA_DIR."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+    if not (root := os.environ.get("TEST_DATA_DIR")):
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return str(Path(root) / name)
 
 
 def table(spark: SparkSession, schema: str, rows: Iterable[Sequence] = ()) -> DataFrame:
@@ -50,6 +52,11 @@ def assert_rows(frame: DataFrame, expected: Iterable[Sequence]) -> None:
     assert rows_of(frame) == Counter(map(tuple, expected))
 
 
+def rows_in_files(folder: Path) -> int:
+    """The number of rows in all Parquet files that have ever been written below a folder."""
+    return sum(pq.read_metadata(path).num_rows for path in folder.rglob("*.parquet"))
+
+
 def write_rows(path: Path, name: str, rows: Iterable[Sequence]) -> None:
     """Write tuples as a Parquet file with the declared schema of the table `name`."""
     schema = StructType.fromDDL(SCHEMAS[name])

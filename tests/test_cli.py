@@ -23,6 +23,10 @@ def test_a_warehouse_is_adopted_loaded_and_exported(spark, tmp_path, awkward_fol
     assert spark.read.orc(str(tmp_path / "dim_dates.orc")).count() == 3653
     main(["show", "load_log", "--warehouse", root])
     assert "fact_orders" in capsys.readouterr().out
+    main(["compact", "fact_orders", "--warehouse", root])
+    assert not Warehouse(spark, root).table("fact_orders").state().changes
+    main(["sql", "SELECT count(*) FROM dim_dates", "--warehouse", root])
+    assert "3653" in capsys.readouterr().out
 
 
 def test_queries_are_listed_and_run(spark, tmp_path, awkward_folder, capsys):

@@ -3,14 +3,21 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from starkeep import Load, Source
-from starkeep.plans import deliveries, fact_layout, facts
-from starkeep.queries import facts_sql, feeds_sql
-from tests.support import assert_matches_sql, assert_rows, rows_of, table, write_data_folder
+from starkeep.plans import deliveries, fact_history, fact_layout, facts, upkeep
+from starkeep.queries import facts_sql, feeds_sql, streams_sql
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    rows_in_files,
+    rows_of,
+    table,
+    write_data_folder,
+)
 
 
 @pytest.fixture
@@ -113,13 +120,14 @@ def test_the_summary_follows_successive_merges_and_other_writers(warehouse, sour
         assert rows_of(summary) == rows_of(recomputed)
 
 
-def test_a_second_ingest_takes_only_the_lines_that_arrived_since(warehouse, source):
-    lines = source["order_exports"]
-    first = deliveries.ingest_lines(lines.where(F.col("line_id") < 2**32 + 300), warehouse)
-    second = deliveries.ingest_lines(lines, warehouse)
-    assert_matches_sql(first.union(second), feeds_sql.INGEST_ORDER_EXPORTS, source.location)
-    stored = warehouse["delivered_lines"].count() + warehouse["quarantine/order_exports"].count()
-    assert stored == first.count() + second.count()
+@pytest.mark.parametrize("first_half", [f"line_id {side} {2**32 + 300}" for side in "<>"])
+def test_lines_are_stored_once_in_whatever_order_they_are_ingested(warehouse, source, first_half):
+    lines, expected = source["order_exports"], feeds_sql.INGEST_ORDER_EXPORTS
+    assert not deliveries.ingest_lines(lines.where(first_half), warehouse).isEmpty()
+    assert_matches_sql(deliveries.ingest_lines(lines, warehouse), expected, source.location)
+    rejected = warehouse["quarantine/order_exports"].drop("raw_line")
+    stored = warehouse["delivered_lines"].unionByName(rejected, allowMissingColumns=True)
+    assert_matches_sql(stored, expected, source.location)
 
 
 def test_delivered_lines_are_upserted_once_and_the_unusable_quarantined(warehouse, source):
@@ -132,3 +140,63 @@ def test_delivered_lines_are_upserted_once_and_the_unusable_quarantined(warehous
     assert warehouse["quarantine/unkeyed_lines"].count() > 0
     deliveries.upsert_facts(lines, warehouse, Load())
     assert rows_of(warehouse["fact_orders"]) == once
+    ingested = deliveries.ingest_lines(lines, warehouse)
+    assert_matches_sql(ingested, feeds_sql.INGEST_ORDER_EXPORTS, source.location)
+    assert rows_of(warehouse["quarantine/order_exports"]) == rows_of(rejected)
+
+
+def test_a_merge_writes_only_what_it_changes(spark, warehouse, tmp_path):
+    lines = [(order_id, 76, 10, 1) for order_id in range(500)]
+    tables = {
+        "dim_products": [(1, 76, "Syrup", 2, "Sauces", 19950101, None, 1)],
+        "dim_customers": [(1, "C0001", "Acme", None, None, 19950101, None, 1)],
+        "fact_orders": [(order_id, 1, 19980101, 1, 10, 1) for order_id in range(500)],
+        "src_orders": [(order_id, "C0001", dt.datetime(1998, 1, 1)) for order_id in range(500)],
+    }
+    source = Source(spark, write_data_folder(tmp_path / "data", tables))
+    warehouse.adopt(source.location)
+    edits = [lines, [(0, 76, 10, 2), *lines[1:]], lines[1:], lines, lines]
+    for edited, written in zip(edits, [0, 1, 2, 3, 3], strict=True):
+        given = source.with_tables(src_order_details=table(spark, "src_order_details", edited))
+        facts.sync_facts(given, warehouse, Load())
+        assert rows_in_files(Path(warehouse.root, "fact_orders")) == written
+        expected = ((order_id, 1, 19980101, 1, *measures) for order_id, _, *measures in edited)
+        assert_rows(warehouse["fact_orders"], expected)
+    fact_layout.compact(warehouse.table("fact_orders"))
+    assert not warehouse.table("fact_orders").state().changes
+    assert_rows(warehouse["fact_orders"], tables["fact_orders"])
+
+
+@pytest.mark.parametrize("rekey", ["stale", "collapsed"])
+def test_rekeying_keeps_the_key_unique_and_the_table_monthly(spark, warehouse, three_months, rekey):
+    syrup = (76, "Syrup", 2, "Sauces")
+    versions = [(1, *syrup, 19950101, 19960101, 0), (2, *syrup, 19960101, None, 1)]
+    warehouse.table("dim_products").replace(table(spark, "dim_products", versions))
+    twin = table(spark, "fact_orders", [(1, 1, 19980101, 2, 99, 1)])
+    warehouse.table("fact_orders").append(twin, "twin")
+    if rekey == "stale":
+        upkeep.rekey_stale_facts(warehouse)
+        assert upkeep.rekey_stale_facts(warehouse).isEmpty()
+    else:
+        upkeep.collapse_repeated_versions(warehouse, "dim_products")
+        upkeep.follow_key_map(warehouse, "dim_products")
+    assert_rows(warehouse["fact_orders"].select("order_id"), [(1,), (2,), (3,)])
+    set_aside = (1, 10) if rekey == "stale" else (2, 99)
+    assert_rows(warehouse["quarantine/colliding_facts"], [(1, 1, 19980101, *set_aside, 1)])
+    state = warehouse.table("fact_orders").state()
+    assert state.parts.keys() == {"199801", "199802", "199803"} and not state.changes
+
+
+def test_compacting_files_an_upserts_changes_under_their_months(warehouse, source):
+    fact_layout.store_by_month(warehouse.table("fact_orders"))
+    deliveries.upsert_facts(source["order_exports"], warehouse, Load())
+    fact_layout.compact(stored := warehouse.table("fact_orders"))
+    assert all(map(str.isdigit, stored.state().parts)) and not stored.state().changes
+    assert_matches_sql(stored.read(), feeds_sql.UPSERT_EXPORT_FACTS, source.location)
+
+
+def test_the_history_runs_from_the_stored_facts_to_the_merged_ones(warehouse, source):
+    fact_history.keep_fact_history(source, warehouse, Load())
+    assert rows_of(fact_history.facts_known_on(warehouse, 0)) == rows_of(source["fact_orders"])
+    at_last = fact_history.facts_known_on(warehouse, 99991231)
+    assert_matches_sql(at_last, streams_sql.STREAM_FACT_MERGE, source.location)

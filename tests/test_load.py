@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starkeep import Calendar, Load, Policy, Warehouse, resume_load, run_load
 from starkeep.functions.dates import today_key
 from starkeep.operators.actions import Counts
-from starkeep.plans import audits, dimensions, exports, extracts, upkeep
+from starkeep.plans import audits, change_logs, dimensions, exports, extracts, upkeep
 from starkeep.plans.load import STEPS
 from starkeep.sources.schemas import WAREHOUSE
 from starkeep.sources.source import Source
@@ -240,6 +240,109 @@ def test_a_placeholder_is_added_once_for_an_unknown_buyer(seeded, extract):
     assert_rows(seeded["dim_customers"], [ACME, placeholder])
 
 
+@pytest.mark.parametrize("in_catalog", [False, True])
+@pytest.mark.parametrize(
+    ("name", "column", "step"),
+    [
+        ("src_categories", "category_name", "dim_products"),
+        ("src_products", "category_id", "dim_products"),
+        ("src_customers", "customer_id", "dim_customers"),
+        ("src_orders", "order_date", "fact_orders"),
+        ("src_order_details", "quantity", "fact_orders"),
+    ],
+)
+def test_a_missing_source_column_fails_its_step(
+    spark, seeded, extract, tmp_path, name, column, step, in_catalog
+):
+    for each, rows in extract().items():
+        renamed = rows.withColumnRenamed(column, "renamed") if each == name else rows
+        if in_catalog:
+            renamed.createOrReplaceGlobalTempView(each)
+        else:
+            # Only one of the table's files lacks the column.
+            for part in {rows, renamed}:
+                part.write.mode("append").parquet(str(tmp_path / f"{each}.parquet"))
+    before = seeded.table(step).state()
+    source = Source(spark, "catalog:global_temp" if in_catalog else str(tmp_path))
+    (logged,) = run_load(source, seeded, Load(DAY_1), [step]).log.collect()
+    assert logged.status == -1 and f"{name} lacks the column {column}" in logged.error
+    assert seeded.table(step).state() == before
+
+
+def test_neither_a_resume_nor_a_log_is_applied_again_over_newer_history(spark, seeded, extract):
+    def apply(*entries):
+        log = table(spark, "product_changes", entries)
+        return change_logs.apply_product_changes(extract() | {"product_changes": log}, seeded)
+
+    def renamed(change_id, day, name):
+        return change_id, dt.datetime(2002, 1, day), dt.datetime(2002, 1, 9), "U", 76, name, 2
+
+    first = [renamed(1, 2, "Jam"), renamed(5, 4, "Jelly")]
+    once = rows_of(apply(*first))
+    states = [seeded.table(name).state() for name in STEPS]
+    assert rows_of(apply(*first)) == once
+    assert resume_load(extract(), seeded).succeeded
+    assert [seeded.table(name).state() for name in STEPS] == states
+    assert "too late" in run_load(extract(), seeded, Load(DAY_2), STEPS[:1]).log.first().error
+
+    versions = apply(*first, renamed(3, 3, "Overtaken"), renamed(2, 5, "Honey"))
+    assert_rows(
+        versions.select("product_name", "start_date", "end_date"),
+        [
+            ("Syrup", DAY_0, DAY_1),
+            ("Jam", DAY_1, DAY_3),
+            ("Jelly", DAY_3, 20020105),
+            ("Honey", 20020105, None),
+        ],
+    )
+    assert_rows(seeded["quarantine/product_changes"], [renamed(3, 3, "Overtaken")])
+
+
+def test_a_resume_keeps_to_the_steps_that_were_asked_for(seeded, extract):
+    source = extract(only={"src_products": [], "src_order_details": []})
+    run_load(source, seeded, Load(DAY_1), ["dim_products"])
+    assert list(resume_load(source, seeded).steps) == ["dim_products"]
+    assert_rows(seeded["fact_orders"], [FIRST_FACT])
+
+
+def test_facts_follow_the_stored_calendar_and_a_widened_one_stays(seeded, extract):
+    later = (12, "C1", dt.datetime(2001, 2, 3))
+    source = extract(src_orders=[later], src_order_details=[(12, 76, 1, 1)])
+    days = dimensions.extend_calendar(source, seeded, Load(DAY_1))
+    assert run_load(source, seeded, Load(DAY_1)).succeeded
+    assert rows_of(seeded["dim_dates"]) == rows_of(days)
+    assert_rows(seeded["fact_orders"], [FIRST_FACT, (12, 1, 20010203, 1, 1, 1)])
+
+    seeded.table("dim_dates").replace(days.where("date_key <> 19980506"))
+    run_load(source, seeded, Load(DAY_2), ["fact_orders"])
+    assert_rows(seeded["fact_orders"].select("order_id"), [(12,)])
+
+
+@pytest.mark.parametrize("at_order_date", [False, True])
+def test_caseless_ids_match_any_spelling_and_change_none(seeded, extract, at_order_date):
+    acme = SEED["src_customers"][0][1:]
+    source = extract(
+        only={"src_customers": [("c1", *acme), ("éb", *acme), ("ÉB", *acme)]},
+        src_orders=[(12, "c1", ORDERED), (13, "éB", ORDERED)],
+        src_order_details=[(12, 76, 1, 1), (13, 76, 1, 1)],
+    )
+    for day in (DAY_1, DAY_2):
+        load = Load(day, customers=Policy(caseless_ids=True), keys_at_order_date=at_order_date)
+        assert run_load(source, seeded, load).succeeded
+        assert_rows(seeded["dim_customers"], [ACME, (2, "ÉB   ", *ACME[2:5], DAY_1, None, 1)])
+        buyers = seeded["fact_orders"].select("order_id", "customer_key")
+        assert_rows(buyers, [(10, 1), (12, 1), (13, 2)])
+
+
+def test_published_names_follow_later_loads_of_their_own_warehouse(spark, seeded, extract):
+    seeded.publish_views()
+    source = extract(src_order_details=[(11, 76, 1, 2)])
+    run_load(source, Warehouse(spark, seeded.root), Load(DAY_1), ["fact_orders"])
+    run_load(source, Warehouse(spark, f"{seeded.root}-other"), Load(DAY_1), ["fact_orders"])
+    sold = "SELECT product_name, count(*) FROM fact_orders NATURAL JOIN dim_products GROUP BY 1"
+    assert_rows(spark.sql(sold), [("Syrup", 2)])
+
+
 @pytest.mark.parametrize("file_format", exports.FORMATS)
 def test_an_export_changes_no_value_and_overwrites_nothing(
     spark, tmp_path, awkward_folder, file_format

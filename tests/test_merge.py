@@ -70,3 +70,10 @@ def test_postings_lead_from_the_stored_to_the_merged_table(sides):
     for *row, sign in rows_of(merge.postings(merge.classify(*sides, SALES), SALES)).elements():
         balance[tuple(row)] += sign
     assert balance == Counter(MERGED)
+
+
+def test_a_key_that_is_stored_twice_ends_up_once(spark):
+    twice = table(spark, SCHEMA, [("a", 1, 1), ("a", 2, 2), ("b", 1, 1), ("b", 1, 1)])
+    source = table(spark, SCHEMA, [("a", 1, 1), ("b", 1, 1)])
+    assert_rows(merge.classify(twice, source, SALES).select("action"), [("update",)] * 2)
+    assert rows_of(merge.sync(twice, source, SALES)) == rows_of(source)

@@ -5,13 +5,15 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
-from starkeep import Source
+from starkeep import Load, Source
 from starkeep.operators import scd, similarity
-from starkeep.plans import extracts
+from starkeep.plans import extracts, fact_layout, facts
 from starkeep.plans.model import CUSTOMERS
 from starkeep.queries import catalog
+from starkeep.queries.trial import trial
 from starkeep.session import temporary_settings
 from starkeep.sources import order_files
 from tests.support import UNCOALESCED_SHUFFLES, data_folder, physical_plan
@@ -44,6 +46,7 @@ def written(monkeypatch):
     "name",
     [
         "sync_warehouse",
+        "keep_fact_history",
         "order_by_key",
         "lookup_keys_at_order_date",
         "collapse_repeated_versions",
@@ -71,6 +74,27 @@ def test_a_dimension_is_compared_in_one_shuffle(spark, folder):
     assert len(re.findall(r"\) Exchange", physical_plan(compared))) == 1
 
 
+def test_lines_meet_the_stored_facts_without_a_further_shuffle(spark, folder):
+    plan = physical_plan(QUERIES["merge_classify"](spark, folder))
+    exchanges = re.findall(r"hashpartitioning\(.*", plan)
+    assert exchanges and not any("order_date_key" in exchange for exchange in exchanges)
+
+
+def test_a_hot_order_is_merged_by_the_whole_key(spark, folder):
+    source, warehouse = trial(spark, folder)
+    hot = spark.range(20_000).selectExpr("10300L", "id", "decimal(1)", "1")
+    source = source.with_tables(src_order_details=source["src_order_details"].union(hot))
+    plan = physical_plan(facts.classify_facts(source, warehouse, Load()))
+    assert re.search(r"hashpartitioning\(order_id.*order_date_key", plan)
+    assert not re.search(r"hashpartitioning\(order_id#\d+L, \d+\)", plan)
+
+
+def test_a_few_lines_are_looked_for_only_where_their_orders_can_be(spark, folder):
+    source, warehouse = trial(spark, folder)
+    lines = source["src_order_details"].orderBy(F.desc("order_id")).limit(1)
+    assert "EqualTo(order_id," in physical_plan(fact_layout.facts_of_lines(warehouse, lines))
+
+
 def test_lookups_push_filters_down_and_read_no_text_they_do_not_need(spark, folder):
     plan = physical_plan(QUERIES["extract_fact_orders"](spark, folder))
     assert plan.count("EqualTo(is_current,1)") == 2

@@ -5,8 +5,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from starkeep import Source
-from starkeep.plans import snapshots
+from starkeep import Load, Source
+from starkeep.plans import dimensions, snapshots
 from starkeep.queries import feeds_sql
 from tests.support import assert_matches_sql, assert_rows, rows_of, table
 
@@ -63,6 +63,22 @@ def test_any_snapshot_may_come_last(spark, warehouse, awkward_folder, day):
     assert_matches_sql(spliced, in_order, awkward_folder, ignore=["customer_key"])
 
 
+def test_history_is_not_wound_back_past_another_jobs_write(spark, warehouse):
+    archive = archive_of(spark, [(day, "a", f"Name {day}") for day in (5, 10, 15, 20, 25)])
+    snapshots.replay_snapshots(archive.where("day(snapshot_date) IN (5, 15)"), warehouse)
+    orders = {"src_orders": table(spark, "src_orders", [(1, "b", None)])}
+    dimensions.infer_missing_customers(orders, warehouse, Load(19991216))
+    before = warehouse.table("dim_customers").state()
+    with pytest.raises(ValueError, match="going back to 19991210"):
+        snapshots.splice_snapshot(archive, warehouse, 19991210)
+    assert warehouse.table("dim_customers").state() == before
+
+    snapshots.replay_snapshots(archive, warehouse, since=19991225)
+    spliced = snapshots.splice_snapshot(archive, warehouse, 19991220)
+    days = [(5, 15), (15, 20), (16, 20), (20, 25), (25, None)]
+    assert_rows(spliced.selectExpr("start_date % 100", "end_date % 100"), days)
+
+
 def test_a_snapshot_is_assessed_against_the_last_accepted_one(spark, warehouse):
     members = {1: "abcde", 2: "abcd", 3: "ab", 4: [None], 5: "abcx", 6: "abcdx"}
     archive = archive_of(spark, [(day, id_, "") for day, ids in members.items() for id_ in ids])

@@ -69,6 +69,31 @@ def test_compacting_keeps_the_rows_and_the_latest_label(spark, stored):
     assert_rows(stored.read(), [(0,), (1,), (2,), (3,)])
 
 
+def test_changes_apply_in_order_until_they_are_folded_in(spark, tmp_path):
+    def change(removed, added):
+        rows = table(spark, "id long, name string", added)
+        named.change(table(spark, "id long", zip(removed)), rows, ["id"])
+        return named.read()
+
+    named = Table(spark, str(tmp_path), "id long, name string")
+    assert_rows(change([9], [(1, "a"), (2, "b")]), [(1, "a"), (2, "b")])
+    assert_rows(change([1], [(1, "c"), (3, "d")]), [(1, "c"), (2, "b"), (3, "d")])
+    assert_rows(change([2, 3], []), [(1, "c")])
+    assert_rows(change([1], [(1, "e"), (2, "f")]), [(1, "e"), (2, "f")])
+    assert named.unused_folders() == []
+    named.compact()
+    assert_rows(named.read(), [(1, "e"), (2, "f")])
+    assert_rows(named.read(3), [(1, "c")])
+    assert len(named.unused_folders()) == 4
+
+
+def test_a_note_outlasts_other_writes(spark, stored):
+    stored.replace(spark.range(1), notes={"kept": 1, "changed": 1})
+    stored.append(spark.range(1), "more")
+    stored.replace(spark.range(1), notes={"changed": 2})
+    assert stored.state().notes == {"kept": 1, "changed": 2}
+
+
 def test_replacing_parts_leaves_the_others_alone(spark, stored):
     stored.replace_parts([], spark.range(6), F.col("id") % 3)
     before = stored.state().parts

@@ -5,17 +5,19 @@ from __future__ import annotations
 import datetime as dt
 import random
 from dataclasses import dataclass
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from starkeep import Source
+from starkeep import Load, Source
 from starkeep.cli import main
+from starkeep.plans import deliveries, line_updates
 from starkeep.queries import streams_sql
 from starkeep.sources.table import Table
 from starkeep.streaming import dimensions, orders
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, assert_rows, rows_of, table, write_rows
+from tests.support import assert_matches_sql, assert_rows, rows_in_files, rows_of, table, write_rows
 
 TABLES = awkward_tables(seed=0)
 
@@ -98,7 +100,7 @@ def test_batches_and_restarts_do_not_alter_the_result(
     shuffled = {feed: rng.sample(TABLES[feed], len(TABLES[feed])) for feed in stream.feeds}
 
     def run():
-        main(["stream", name, "--source", str(landing.folder), "--warehouse", warehouse.root])
+        run_stream(name, landing, warehouse)
 
     for batch in range(3):
         for feed, rows in shuffled.items():
@@ -119,6 +121,80 @@ def entry(change_id, day, op, *row):
     return change_id, changed_at, changed_at, op, *row
 
 
+def run_stream(name, landing, warehouse):
+    main(["stream", name, "--source", str(landing.folder), "--warehouse", warehouse.root])
+
+
+@pytest.fixture
+def shop(spark, landing, warehouse):
+    """A warehouse that knows one customer and one product, and 300 orders of that customer."""
+    known = {
+        "dim_products": (1, 76, "Syrup", 1, "Tea", 19950101, None, 1),
+        "dim_customers": (1, "C0001", "Acme", None, None, 19950101, None, 1),
+    }
+    for name, row in known.items():
+        warehouse.table(name).replace(table(spark, name, [row]))
+    landing.deliver("src_orders", [(n, "C0001", dt.datetime(1998, 1, 1)) for n in range(300)])
+    landing.deliver("src_categories", [(1, "Tea")])
+    return warehouse
+
+
+@pytest.mark.parametrize(
+    ("name", "feed", "row"),
+    [
+        ("fact-merge", "order_detail_changes", lambda n: entry(n, 1, "U", n % 300, 76, n, 1)),
+        ("product-history", "product_changes", lambda n: entry(n, 1, "U", n % 300, str(n), 1)),
+        ("order-join", "src_order_details", lambda n: (n, 76, 1, 1)),
+    ],
+)
+def test_a_batch_of_one_row_writes_only_a_few(landing, shop, name, feed, row):
+    written = []
+    for numbers in (range(600), [600]):
+        landing.deliver(feed, map(row, numbers))
+        run_stream(name, landing, shop)
+        written.append(rows_in_files(Path(shop.root)))
+    assert written[0] > 300 and 1 <= written[1] - written[0] <= 3
+
+
+def test_a_file_that_lacks_a_column_stops_a_running_stream(spark, landing, shop):
+    landing.deliver("order_detail_changes", [entry(1, 1, "I", 5, 76, 1, 1)])
+    source = Source(spark, str(landing.folder))
+    pace = {"interval": "100 milliseconds", "before_batch": source.check_streams}
+    query = orders.start_fact_merge(source.stream("order_detail_changes"), source, shop, **pace)
+    try:
+        query.processAllAvailable()
+        damaged = table(spark, "order_detail_changes", [entry(2, 2, "U", 5, 76, 1, 1)]).coalesce(1)
+        path = f"{landing.folder}/order_detail_changes.parquet"
+        damaged.drop("quantity").write.mode("append").parquet(path)
+        with pytest.raises(StreamingQueryException, match="lacks the column quantity"):
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(shop["fact_orders"], [(5, 1, 19980101, 1, 1, 1)])
+    with pytest.raises(ValueError, match="lacks the column quantity"):
+        run_stream("fact-merge", landing, shop)
+
+
+def test_only_the_latest_unkeyed_entries_wait_and_are_retried_once(spark, landing, shop):
+    for entries in (
+        [*(entry(n, 1, "I", n, 77, 1, 1) for n in (1, 2, 3, 4)), entry(5, 1, "I", 5, 78, 1, 1)],
+        [entry(6, 2, "U", 2, 77, 1, 2), entry(7, 2, "D", 3, 77, None, None)],
+    ):
+        landing.deliver("order_detail_changes", entries)
+        run_stream("fact-merge", landing, shop)
+    delivered = table(spark, "order_exports", [(1, "a.csv", "4,C0001,01/01/1998,77,1,4")])
+    deliveries.upsert_facts(delivered, shop, Load())
+    assert_rows(shop["fact_orders"], [])
+
+    jam = table(spark, "dim_products", [(2, 77, "Jam", 1, "Tea", 19991203, None, 1)])
+    shop.table("dim_products").append(jam, "jam")
+    main(["retry", "--source", str(landing.folder), "--warehouse", shop.root])
+    assert_rows(line_updates.retry_unkeyed(Source(spark, str(landing.folder)), shop, Load()), [])
+    assert_rows(shop["fact_orders"], [(n, 1, 19980101, 2, 1, n) for n in (1, 2, 4)])
+    assert_rows(shop["quarantine/unkeyed_changes"].select("change_id"), [(5,)])
+    assert_rows(shop["quarantine/unkeyed_lines"], [])
+
+
 def test_a_late_change_splits_a_version_and_the_others_keep_their_keys(spark, landing, warehouse):
     categories = table(spark, "src_categories", [(1, "Tea")])
 
