@@ -18,6 +18,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starkeep.functions.logic import first_label
 from starkeep.llm import warc_format
 from starkeep.llm.tasks import map_rows, stored
 from starkeep.operators.skew import spread_join
@@ -164,13 +165,12 @@ def _with_roles(captures: DataFrame, min_bytes: int) -> DataFrame:
     headers = stored(captures.where(F.length("payload") >= min_bytes).drop("payload"), "headers")
     # Exact repeats of a capture travel as one row and a count.
     counted = headers.groupBy(*headers.columns).agg(F.count("*").alias("times"))
-    first = F.struct(_precedence().alias("order"), "http_head")
-    groups = headers.groupBy("digest").agg(F.min(first).alias("first"), F.count("*").alias("size"))
-    firsts = stored(groups.where("size > 1").drop("size").hint("rebalance"), "originals")
-
-    singles = spread_join(captures, firsts, ["digest"], "left_anti", like=headers)
-    is_first = first == F.col("first")
-    originals = spread_join(captures, firsts, ["digest"], "left_semi", where=is_first, like=headers)
+    identity = F.struct(_precedence().alias("order"), "http_head")
+    least = F.min(F.struct(identity.alias("first"), (F.col("times") > 1).alias("is_repeated")))
+    groups = counted.groupBy("digest").agg(least.alias("least"), F.sum("times").alias("size"))
+    shared = groups.where("size > 1").select("digest", "least.*")
+    firsts = stored(shared.hint("rebalance"), "originals")
+    is_first = identity == F.col("first")
     revisits = spread_join(counted, firsts, ["digest"], like=headers).select(
         *headers.columns,
         F.col("first.order.url").alias("first_url"),
@@ -179,11 +179,15 @@ def _with_roles(captures: DataFrame, min_bytes: int) -> DataFrame:
             F.array_repeat(F.lit("revisit"), F.col("times").cast("int") - is_first.cast("int"))
         ).alias("role"),
     )
-    return (
-        singles.withColumn("role", F.lit("single"))
-        .unionByName(originals.dropDuplicates(["digest"]).withColumn("role", F.lit("original")))
-        .unionByName(revisits, allowMissingColumns=True)
-    )
+    # Payloads move only here, and not at all if the shared digests are few enough to broadcast.
+    marked = spread_join(captures, firsts, ["digest"], "left", like=headers)
+    role = first_label({"single": F.isnull("first"), "original": is_first & ~F.col("is_repeated")})
+    responses = marked.select(*captures.columns, role.alias("role")).dropna(subset="role")
+    if not (repeated := firsts.where("is_repeated")).isEmpty():
+        copies = spread_join(captures, repeated, ["digest"], where=is_first, like=headers)
+        one_each = copies.dropDuplicates(["digest"]).select(*captures.columns, F.lit("original"))
+        responses = responses.union(one_each)
+    return responses.unionByName(revisits, allowMissingColumns=True)
 
 
 def _line(member: bytes) -> bytes:
