@@ -11,8 +11,10 @@ and Scalable Processing of String Similarity Join", 2013). The steps:
 4. In each tile, intersect the length filter and the prefix filters of all orders.
 5. Fetch the texts that still have a partner, and count their shared shingles.
 
-No link is missed. Shingles are compared by 64-bit hashes. Exact copies cost one comparison in all;
-n distinct near copies have up to n * n links, which tiles count as matrix products.
+Shingles are compared by 64-bit hashes, and exact copies cost one comparison in all. But n distinct
+near copies have up to n * n links. If only classes are wanted, the blocks of such a crowd first
+meet just their neighbours, and what that connects isn't compared again. Otherwise tiles count every
+link, as matrix products.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -37,6 +39,8 @@ from starkeep.operators.skew import spread_join
 _STRETCH = 1 << 16
 # What a node weighs in its block besides its shingles; this bounds the nodes per block.
 _NODE_WEIGHT = 500
+# Once a group has more blocks than this, connecting it first is cheaper than all its tiles.
+_CROWD_BLOCKS = 16
 _TOKENS_PER_PRODUCT = 2048
 
 
@@ -64,17 +68,20 @@ class JaccardJoin:
         return Fraction(self.threshold).limit_denominator(1_000_000).as_integer_ratio()
 
 
-def near_duplicate_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
-    """One row per row of `docs` (`doc_id`, `text`): its set size, class and number of links.
+def near_duplicate_classes(
+    docs: DataFrame, join: JaccardJoin = JaccardJoin(), count_links: bool = False
+) -> DataFrame:
+    """One row per row of `docs` (`doc_id`, `text`), with `n_shingles` and its class.
 
-    `component_id` is the least id reachable by links, its own included, and `n_links` counts the
-    other rows linked directly. A null or blank text has no shingles and no links. A row without an
-    id has no links and a null class. Repeated rows are copies of each other, and rows that only
-    share an id are compared like any others. Other columns are ignored.
+    `component_id` is the least id reachable by links, its own included. With `count_links`,
+    `n_links` counts the other rows linked directly. A null or blank text has no shingles and no
+    links. A row without an id has no links and a null class. Repeated rows are copies of each
+    other, and rows that only share an id are compared like any others. Other columns are ignored.
     """
-    sketches, nodes, linked = _join(docs, join, pairs=False)
+    sketches, nodes, linked = _join(docs, join, every_link=count_links)
     members = sketches.select("doc_id", F.col("size").alias("n_shingles"), "digest")
-    return tiles.with_classes(members, "doc_id", nodes, linked).drop("digest")
+    classes = tiles.with_classes(members, "doc_id", nodes, linked).drop("digest")
+    return classes if count_links else classes.drop("n_links")
 
 
 def similar_pairs(
@@ -85,7 +92,7 @@ def similar_pairs(
     A set goes by the least id that has it. The second result gives that `first_id` for the
     `doc_id` of every row with an id and words.
     """
-    sketches, nodes, linked = _join(docs, join, pairs=True)
+    sketches, nodes, linked = _join(docs, join, every_link=True, pairs=True)
     names = nodes.select("digest", "first_id")
     members = spread_join(sketches.select("doc_id", "digest"), names, ["digest"])
     return tiles.id_pairs(linked), members.drop("digest")
@@ -103,20 +110,40 @@ def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) ->
     return kept.union(docs.where(F.isnull("doc_id")))
 
 
-def _join(docs: DataFrame, join: JaccardJoin, pairs: bool) -> tuple[DataFrame, ...]:
+def _join(
+    docs: DataFrame, join: JaccardJoin, every_link: bool, pairs: bool = False
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The sketches, the nodes, and either every link or enough to give the same classes."""
     texts = keyed_texts(docs)
     sketches = _sketches(texts, join)
-    nodes = _nodes(sketches, join)
-    prefixes = nodes.join(sketches.select("node", "prefix", "further_prefixes"), "node")
-    visits = _visits(prefixes, _shared_tokens(sketches), join).join(prefixes, "node")
-    shortlists = tiles.shortlisted(
-        visits.drop("digest", "text_hash"), lambda left, right: passes_filters(left, right, join)
-    )
-    wanted = nodes.join(shortlists, "node", "left_semi").select("first_id", "text_hash", "node")
-    fetched = texts.join(wanted.toDF(*TEXT_KEY, "node"), list(TEXT_KEY))
-    contents = fetched.select("node", "text").dropDuplicates(["node"])
-    linked = tiles.verified(shortlists, contents, lambda *tile: _similar(*tile, join), pairs)
-    return sketches, nodes, linked
+    tokens = sketches.select(F.explode("prefix").alias("token"))
+    # Being rare, most tokens lie in just one prefix.
+    shared = stored(tokens.groupBy("token").count().where("count > 1").drop("count"), "tokens")
+
+    def candidates(nodes: DataFrame) -> DataFrame:
+        postings = _postings(nodes.join(sketches.select("node", "prefix"), "node"), join)
+        found = spread_join(postings, shared, ["token"], "left_semi", like=tokens)
+        return _candidate_blocks(stored(found, "postings"))
+
+    def links(nodes: DataFrame, meetings: DataFrame) -> DataFrame:
+        prefixes = sketches.select("node", "prefix", "further_prefixes")
+        items = nodes.select("node", "block", "first_id", "copies", "size").join(prefixes, "node")
+        visits = meetings.join(items, "node")
+        shortlists = tiles.shortlisted(visits, lambda *tile: passes_filters(*tile, join))
+        wanted = nodes.join(shortlists, "node", "left_semi").select("first_id", "text_hash", "node")
+        fetched = texts.join(wanted.toDF(*TEXT_KEY, "node"), list(TEXT_KEY))
+        contents = fetched.select("node", "text").dropDuplicates(["node"])
+        return tiles.verified(shortlists, contents, lambda *tile: _similar(*tile, join), pairs)
+
+    nodes, known = _in_blocks(_distinct_sets(sketches), join), None
+    if not every_link and not nodes.where(F.col("slices") > _CROWD_BLOCKS).isEmpty():
+        # One family may have several anchors; their groups meet through their first blocks.
+        crowds = nodes.where("slices > 1")
+        meetings = _neighbouring_blocks(crowds).union(candidates(crowds.where("slice = 0")))
+        known = links(crowds, meetings.distinct())
+        nodes = _in_blocks(_regrouped(nodes, known, join), join)
+    linked = links(nodes, candidates(nodes))
+    return sketches, nodes, linked if known is None else linked.union(known)
 
 
 def _scramblers(join: JaccardJoin) -> np.ndarray:
@@ -179,8 +206,10 @@ def _sketches(texts: DataFrame, join: JaccardJoin) -> DataFrame:
             ranks = levels[cells].astype(np.uint64) << np.uint64(48) | scrambled >> np.uint64(16)
             length = len(tokens) * (below - above) // below + 1
             places = np.array([_least(order, length) for order in ranks])
-            # Near copies differ in their rarest tokens, so they mostly agree on the least other.
-            anchor = np.delete(tokens, places[0, : len(tokens) - 1])[:1].view(np.int64)[0]
+            # Near copies differ in their rarest tokens and strangers share their commonest, so
+            # the least of those in between mostly tells a family of texts.
+            middle = _least(ranks[0], (length + len(tokens)) // 2)[length - 1 :]
+            anchor = tokens.view(np.int64)[middle.min()]
             # A false match in a filter is harmless, so half of each hash is enough.
             further = tokens[places[1:]].astype(np.uint32).tobytes()
             digest, prefix = xxh3_128_digest(tokens), tokens[places[0]].view(np.int64)
@@ -202,45 +231,73 @@ def _least(ranks: np.ndarray, count: int) -> np.ndarray:
     return places[np.argsort(ranks[places], kind="stable")[:count]]
 
 
-def _nodes(sketches: DataFrame, join: JaccardJoin) -> DataFrame:
-    """One node per distinct set, in a block with others of its anchor."""
+def _distinct_sets(sketches: DataFrame) -> DataFrame:
+    """One node per distinct set, in a `group` with the others of its anchor."""
     first = F.min(F.struct(F.col("doc_id").alias("first_id"), "text_hash", "node"))
-    sets = (
+    return (
         sketches.where(F.isnotnull("digest"))
-        .groupBy("digest", "size", "anchor")
+        .groupBy("digest", "size", F.col("anchor").alias("group"))
         .agg(first.alias("first"), F.count("*").alias("copies"))
-        .select("first.*", "digest", "size", "anchor", "copies")
+        .select("first.*", "digest", "size", "copies", "group", F.lit(False).alias("is_connected"))
     )
-    share = F.least((F.col("size") + _NODE_WEIGHT) / join.block_shingles, F.lit(1.0))
-    sliced = tiles.with_slices(stored(sets, "sets"), "anchor", share)
-    blocked = sliced.withColumn("block", F.xxhash64("anchor", "slice"))
-    return stored(blocked.drop("anchor", "slices", "slice"), "nodes")
 
 
-def _shared_tokens(sketches: DataFrame) -> DataFrame:
-    """The tokens that lie in several first-order prefixes. Being rare, most lie in just one."""
-    counted = sketches.select(F.explode("prefix").alias("token")).groupBy("token").count()
-    return stored(counted.where(F.col("count") > 1).select("token"), "shared-tokens")
+def _block_share(join: JaccardJoin) -> Column:
+    return F.least((F.col("size") + _NODE_WEIGHT) / join.block_shingles, F.lit(1.0))
+
+
+def _in_blocks(nodes: DataFrame, join: JaccardJoin) -> DataFrame:
+    sliced = tiles.with_slices(stored(nodes, "sets"), "group", _block_share(join))
+    return stored(sliced.withColumn("block", F.xxhash64("group", "slice")), "nodes")
+
+
+def _neighbouring_blocks(crowds: DataFrame) -> DataFrame:
+    """Each `node` with its own block and the two beside it as `other_block`."""
+    slices = (F.pmod(F.col("slice") + step, "slices") for step in (-1, 0, 1))
+    blocks = F.array(*(F.xxhash64("group", other) for other in slices))
+    return crowds.select("node", F.explode(blocks).alias("other_block"))
+
+
+def _regrouped(nodes: DataFrame, linked: DataFrame, join: JaccardJoin) -> DataFrame:
+    """The nodes, with each class that fills a good part of a block as a connected group."""
+    is_connected = F.zeroifnull("group_size") * _block_share(join) >= 0.25
+    group = F.when(is_connected, F.xxhash64("master_id")).otherwise(F.col("group"))
+    regrouped = nodes.join(tiles.components(linked), "node", "left").withColumns(
+        {"group": group, "is_connected": is_connected}
+    )
+    return regrouped.select(nodes.drop("slices", "slice", "block").columns)
+
 
+def _postings(prefixes: DataFrame, join: JaccardJoin) -> DataFrame:
+    """One row for each `token` of a node's first-order prefix.
 
-def _visits(prefixes: DataFrame, shared: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Each `node` with every `other_block` in which it may have a partner."""
+    Its `reach` is the largest partner for which the tokens from this one on could be enough.
+    """
     above, below = join.ratio
-    # The largest partner for which the tokens from this place on could still be enough.
     reach = F.expr(f"(size - place) * {above + below} div {above} - size").alias("reach")
-    listed = prefixes.select(
-        "node", "block", "size", F.posexplode("prefix").alias("place", "token")
-    ).select("token", "node", "block", "size", reach)
-    postings = stored(spread_join(listed, shared, ["token"], "left_semi"), "postings")
-    offers = postings.groupBy("token", F.col("block").alias("other_block")).agg(
-        F.min("size").alias("least_size"),
-        F.max("reach").alias("widest_reach"),
-        F.count("*").alias("members"),
-    )
-    may_link = F.expr(
-        "least_size <= reach AND size <= widest_reach AND (block != other_block OR members > 1)"
-    )
-    met = spread_join(postings, offers, ["token"], where=may_link)
+    kept = ("node", "group", "is_connected", "block", "size")
+    placed = prefixes.select(*kept, F.posexplode("prefix").alias("place", "token"))
+    return placed.select(*kept, "token", reach)
+
+
+def _candidate_blocks(postings: DataFrame) -> DataFrame:
+    """Each `node` with every `other_block` in which it may have a partner.
+
+    A posting first meets a summary of each group that has its token, and only then those groups'
+    blocks. The members of a connected group thus pass over all of its blocks at once.
+    """
+    met = postings
+    offered = postings.withColumnsRenamed({"group": "other_group", "block": "other_block"})
+    for level, keys in (("group", ["token"]), ("block", ["token", "other_group"])):
+        summaries = offered.groupBy(*keys, f"other_{level}").agg(
+            F.min("size").alias("least_size"),
+            F.max("reach").alias("widest_reach"),
+            F.count("*").alias("members"),
+        )
+        fits = F.expr("least_size <= reach AND size <= widest_reach")
+        is_open = F.expr(f"`{level}` != other_{level} OR (members > 1 AND NOT is_connected)")
+        met = spread_join(met, summaries, keys, where=fits & is_open, like=postings)
+        met = met.drop("least_size", "widest_reach", "members")
     return met.select("node", "other_block").distinct()
 
 

@@ -23,7 +23,7 @@ from starkeep.sources.scratch import scratch_path
 
 
 def jaccard_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class and links at a Jaccard similarity of 0.9 on three-word shingles."""
+    """Each document's class at a Jaccard similarity of 0.9 on three-word shingles."""
     join = jaccard.JaccardJoin(width=3, threshold=0.9)
     return jaccard.near_duplicate_classes(table(spark, data_dir, "documents"), join)
 

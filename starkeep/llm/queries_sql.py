@@ -42,7 +42,7 @@ links AS MATERIALIZED (
     SELECT a, b FROM shared JOIN ids x ON x.id = a JOIN ids y ON y.id = b
     WHERE 100 * common >= 90 * (x.size + y.size - common)
 ),{_CLASSES}
-SELECT id AS doc_id, size AS n_shingles, component_id, n_links FROM ids JOIN classes USING (id)
+SELECT id AS doc_id, size AS n_shingles, component_id FROM ids JOIN classes USING (id)
 """
 
 VECTOR_CLASSES = f"""

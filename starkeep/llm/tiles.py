@@ -100,16 +100,20 @@ def verified(shortlists: DataFrame, contents: DataFrame, verify: Verify, pairs:
     return stored(map_groups(tiled, _TILE, ["node"], verify_tile, _LINKED), "links")
 
 
+def components(linked: DataFrame) -> DataFrame:
+    """Each linked `node` with its `n_links`, and the `master_id` and `group_size` of its class."""
+    item = F.struct("first_id", "node").alias("a")
+    counts = linked.groupBy(item).agg(F.sum("n_links").alias("n_links"))
+    groups = connected_groups(counts.select("a"), linked.select(item, F.col("hub").alias("b")))
+    return groups.join(counts, "a").select("a.node", "n_links", "master_id", "group_size")
+
+
 def with_classes(rows: DataFrame, own_id: str, nodes: DataFrame, linked: DataFrame) -> DataFrame:
     """Add `component_id`, the least id a row is connected to, and its `n_links` to other rows.
 
     A row belongs to the node with its `digest`, if there is one.
     """
-    item = F.struct("first_id", "node").alias("a")
-    counts = linked.groupBy(item).agg(F.sum("n_links").alias("n_links"))
-    groups = connected_groups(counts.select("a"), linked.select(item, F.col("hub").alias("b")))
-    classes = groups.join(counts, "a").select("a.node", "n_links", "master_id")
-    found = nodes.join(classes, "node", "left").select(
+    found = nodes.join(components(linked), "node", "left").select(
         "digest",
         F.coalesce("master_id.first_id", "first_id").alias("component_id"),
         (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links"),

@@ -2,15 +2,15 @@ from __future__ import annotations
 
 import random
 import re
-from fractions import Fraction
 from itertools import combinations
 from types import SimpleNamespace
+from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starkeep.llm import jaccard, queries, queries_sql
+from starkeep.llm import jaccard, queries, queries_sql, tiles
 from starkeep.llm.jaccard import JaccardJoin
 from tests.llm.support import TEXTS, assert_equals_sql, brute_force_classes, edited, prose, words
 from tests.support import as_if_huge, assert_rows, data_folder, table
@@ -23,7 +23,8 @@ def shingles(text, width):
 
 
 def are_similar(a, b, threshold):
-    return bool(a and b) and Fraction(len(a & b), len(a | b)) >= Fraction(str(threshold))
+    shared = len(a & b)
+    return shared > 0 and 100 * shared >= round(100 * threshold) * (len(a) + len(b) - shared)
 
 
 def expected_classes(rows, join):
@@ -58,7 +59,21 @@ def corpus():
 def test_classes_and_links_equal_brute_force(spark, join):
     rows = corpus()
     docs = table(spark, TEXTS, rows).withColumns({"node": F.lit("x"), "digest": F.lit(1)})
-    assert_rows(jaccard.near_duplicate_classes(docs, join), expected_classes(rows, join))
+    classes = jaccard.near_duplicate_classes(docs, join, count_links=True)
+    assert_rows(classes, expected_classes(rows, join))
+
+
+def test_a_crowd_of_near_copies_costs_a_few_visits_each_and_loses_no_straggler(spark):
+    rng = random.Random(1)
+    base = prose(rng, 200)
+    crowd = [edited(rng, base, 1 if number > 25 else rng.randint(3, 6)) for number in range(900)]
+    rows = [*corpus(), *enumerate(crowd, 1000)]
+    join = JaccardJoin(3, 0.9, count_bits=16, block_shingles=8000)
+    with mock.patch.object(tiles, "shortlisted", wraps=tiles.shortlisted) as spy:
+        classes = jaccard.near_duplicate_classes(table(spark, TEXTS, rows), join)
+    assert_rows(classes, (row[:3] for row in expected_classes(rows, join)))
+    # The crowd fills 75 blocks, and without the short cut every member would visit them all.
+    assert sum(call.args[0].count() for call in spy.call_args_list) < 15 * len(rows)
 
 
 def test_pairs_and_membership_hold_every_link_even_with_all_keys_hot(spark):
