@@ -24,8 +24,7 @@ from pyspark.sql import functions as F
 
 from starkeep.llm import tiles
 from starkeep.llm.tasks import map_rows, stored
-from starkeep.llm.vectors import directions, is_usable, matrix_of, usual_dimensions
-from starkeep.operators.skew import spread_join
+from starkeep.llm.vectors import digest_of, directions, is_usable, matrix_of, usual_dimensions
 
 # With a low threshold, buckets grow instead of the number of bands.
 _MOST_BANDS = 96
@@ -116,8 +115,7 @@ def near_duplicate_vectors(vectors: DataFrame, dedup: CosineDedup = CosineDedup(
     """
     dimensions = usual_dimensions(vectors, "embedding")
     can_link = is_usable("embedding", dimensions) & F.isnotnull("label") & F.isnotnull("vec_id")
-    halves = (F.xxhash64(F.lit(half), "label", "embedding").alias(half) for half in ("a", "b"))
-    digest = F.when(can_link, F.struct(*halves)).alias("digest")
+    digest = F.when(can_link, digest_of("label", "embedding")).alias("digest")
     rows = vectors.select(F.col("vec_id").cast("long"), "label", "embedding", digest)
     nodes = _nodes(rows)
 

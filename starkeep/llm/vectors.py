@@ -19,6 +19,11 @@ def is_usable(vector: str, dimensions: int | None = None) -> Column:
     return F.coalesce(usable, F.lit(False))
 
 
+def digest_of(*columns: str) -> Column:
+    """A 128-bit hash, which is far cheaper to group and join by than a vector."""
+    return F.struct(*(F.xxhash64(F.lit(half), *columns).alias(half) for half in ("low", "high")))
+
+
 def usual_dimensions(vectors: DataFrame, vector: str) -> int:
     """The most common length of the usable vectors, the lesser of equals; 1 if there are none."""
     lengths = vectors.where(is_usable(vector)).select(F.mode(F.size(vector), deterministic=True))
