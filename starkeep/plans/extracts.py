@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starkeep.functions.dates import date_key
 from starkeep.functions.numbers import MONEY
 from starkeep.functions.text import bounded, fixed
 from starkeep.operators.calendar import Calendar
