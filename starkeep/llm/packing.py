@@ -13,6 +13,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain, repeat
+from pathlib import Path
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -20,9 +21,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starkeep.llm.tasks import chunks, map_rows
+from starkeep.llm.tasks import map_rows
 from starkeep.llm.texts import TEXT_KEY, keyed_texts
-from starkeep.llm.tokenizing import ID_TYPE, Encoder, read_tokenizer
+from starkeep.llm.tokenizing import ID_TYPE, Encoder, merge_ranks
 
 _PIECES = (
     "doc_id long, doc_tokens long, start long, ids binary, length long, "
@@ -111,16 +112,15 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, packing: Packing = Pack
     id. Every row is packed by itself, also if it is repeated or has no id. Other columns are
     ignored. The result depends on how `docs` is partitioned, but not on the order of its rows.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_file))
-    end = np.array([packing.end_id], ID_TYPE).tobytes()
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    tokenizer = docs.sparkSession.sparkContext.broadcast((definition, merge_ranks(definition)))
+    end = np.array([packing.end_id], ID_TYPE)
 
     def tokenized(rows: Iterator[Any]) -> Iterator[Piece]:
-        encoder = None
-        for chunk in chunks(rows, lambda row: len(row.text or "") + 100, 200_000):
-            encoder = encoder or Encoder(definition.value)
-            for row, packed in zip(chunk, encoder.encode([row.text or "" for row in chunk])):
-                ids = np.frombuffer(packed + end, ID_TYPE)
-                yield Piece(row.doc_id, len(ids), 0, ids)
+        encoder = Encoder(*tokenizer.value)
+        for doc_id, text in rows:
+            ids = np.concatenate((encoder.encode(text or ""), end), dtype=ID_TYPE)
+            yield Piece(doc_id, len(ids), 0, ids)
 
     def pack(rows: Iterator[Any]) -> Iterator[tuple]:
         first_id = TaskContext.get().partitionId() << 32

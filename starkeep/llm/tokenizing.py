@@ -1,70 +1,62 @@
-"""Token ids from a byte-level BPE tokenizer, with each distinct word encoded only once."""
+"""The token ids that a `tokenizers` file gives, with special tokens read as ordinary text."""
 
 from __future__ import annotations
 
 import json
-import re
-from collections.abc import Sequence
-from itertools import batched, chain, pairwise
-from pathlib import Path
+from contextlib import suppress
+from functools import cached_property
 
 import numpy as np
+import tiktoken
 from tokenizers import Tokenizer
 
 ID_TYPE = np.dtype("<u4")
 
-# The byte-level split pattern always starts anew at a space that precedes a visible character.
-_WORD_START = re.compile(r" (?=\S)")
-_MOST_REMEMBERED_WORDS = 750_000
+# The pattern by which the byte-level pre-tokenizer splits text.
+_BYTE_LEVEL_SPLIT = r"(?:'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
 
 
-def read_tokenizer(path: str) -> str:
-    """The definition in a `tokenizers` file, which must be plain byte-level BPE."""
-    definition = Path(path).read_text(encoding="utf-8")
+def merge_ranks(definition: str) -> dict[bytes, int] | None:
+    """Each token's bytes and id, for plain byte-level BPE whose ids follow its merges, or None."""
     parts = json.loads(definition)
-    splitter = {"use_regex": True} | (parts["pre_tokenizer"] or {})
-    expected = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-    has_plain_additions = any(not token["special"] for token in parts["added_tokens"])
-    if parts["normalizer"] or has_plain_additions or not expected.items() <= splitter.items():
-        raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
-    return definition
+    model, splitter = parts["model"], {"use_regex": True} | (parts["pre_tokenizer"] or {})
+    plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+    options = map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
+    if parts["normalizer"] or any(options) or not plain.items() <= splitter.items():
+        return None
+    if "merges" not in model or not all(token["special"] for token in parts["added_tokens"]):
+        return None
+    # Printable bytes stand for themselves, and the others for the characters from U+0100 on.
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    shifted = dict(enumerate(sorted(set(range(0x100)) - set(printable)), 0x100))
+    merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
+    tokens = [*map(chr, printable), *map(chr, shifted), *merged]
+    ids = list(map(model["vocab"].get, tokens))
+    if None in ids or ids[0x100:] != sorted(set(ids[0x100:])):
+        return None
+    return dict(zip((token.translate(shifted).encode("latin-1") for token in tokens), ids))
 
 
 class Encoder:
-    """Gives the ids that the tokenizer gives for whole texts. Special tokens are ordinary text."""
-
-    def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._tokenizer.encode_special_tokens = True
-        vocabulary = self._tokenizer.get_vocab()
-        # A byte-level token has one character per byte of text.
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._known: dict[str, bytes] = {}
-
-    def encode(self, texts: Sequence[str]) -> list[bytes]:
-        """Each text's ids, packed as `ID_TYPE`."""
-        if len(self._known) > _MOST_REMEMBERED_WORDS:
-            self._known.clear()
-        split = list(map(_WORD_START.split, texts))
-        openings = self._ids([words.pop(0) for words in split])
-        self._learn(list(set(chain.from_iterable(split)).difference(self._known)))
-        return [
-            np.array(opening, ID_TYPE).tobytes() + b"".join(map(self._known.get, words))
-            for opening, words in zip(openings, split)
-        ]
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode words many at a time, and cut the ids apart where each word's bytes end."""
-        encoded = self._ids([" " + " ".join(some) for some in batched(words, 64)])
-        ids = np.fromiter(chain.from_iterable(encoded), ID_TYPE)
-        word_ends = np.cumsum(np.fromiter(map(len, map(str.encode, words)), np.int64) + 1)
-        id_ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends, "right")
-        packed, borders = ids.tobytes(), [0, *(id_ends * ID_TYPE.itemsize).tolist()]
-        self._known.update(zip(words, [packed[start:stop] for start, stop in pairwise(borders)]))
-
-    def _ids(self, texts: list[str]) -> list[list[int]]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
+    """Encodes whole texts. Given the definition's `merge_ranks`, it does so five times faster."""
+
+    def __init__(self, definition: str, ranks: dict[bytes, int] | None) -> None:
+        self._definition = definition
+        self._by_rank = ranks and tiktoken.Encoding(
+            "own", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={}
+        )
+
+    def encode(self, text: str) -> np.ndarray:
+        # The fast splitter gives up on a million blanks in a row.
+        with suppress(ValueError):
+            if self._by_rank:
+                return self._by_rank.encode_to_numpy(text)
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE)
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        tokenizer.encode_special_tokens = True
+        return tokenizer
