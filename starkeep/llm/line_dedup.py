@@ -82,7 +82,9 @@ def remove_repeated_runs(docs: DataFrame, repeats: Repeats = Repeats()) -> DataF
     cuts = repeated_runs(docs, repeats).groupBy(*TEXT_KEY).agg(F.collect_list(run).alias("runs"))
     docs = docs.drop("lines_removed")
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
-    marked = spread_join(rows, stored(cuts, "cuts"), TEXT_KEY, "left", like=docs.select("doc_id"))
+    # The cuts grow with the corpus, so they are never broadcast; hashing them saves sorting texts.
+    cuts = stored(cuts, "cuts").hint("shuffle_hash")
+    marked = spread_join(rows, cuts, TEXT_KEY, "left", like=docs.select("doc_id"))
     runs, text = F.sort_array("runs"), F.col("row.text")
     removed = F.aggregate("runs", F.lit(0), lambda n, run: n + run.last_line - run.first_line + 1)
     rest = F.when(F.isnull("runs"), text).otherwise(_without(text, runs))
