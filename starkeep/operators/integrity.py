@@ -33,14 +33,30 @@ def orphans(child: DataFrame, parent: DataFrame, foreign_key: Mapping[str, str])
 
     As in SQL, a key that holds a null is not checked.
     """
-    on = list(foreign_key)
+    return flag_orphans(child, parent, foreign_key, "_orphan").where("_orphan").drop("_orphan")
+
+
+def flag_orphans(
+    child: DataFrame,
+    parent: DataFrame,
+    foreign_key: Mapping[str, str],
+    name: str,
+    stored: DataFrame | None = None,
+) -> DataFrame:
+    """Add the column `name`, true for `orphans`, so that one pass can check several keys.
+
+    `stored` is the child as it was before other flags were added.
+    """
+    on, stored = list(foreign_key), child if stored is None else stored
     parents = parent.select(*(F.col(theirs).alias(ours) for ours, theirs in foreign_key.items()))
-    checked = child.where(~has_null(on))
     if is_small(parents):
-        return spread_join(checked, parents, on, "left_anti")
-    # Shuffle the distinct keys rather than the child rows. The missing ones are usually few.
-    missing = measured(checked.select(*on).distinct().join(parents, on, "left_anti"), "missing")
-    return spread_join(checked, missing, on, "left_semi")
+        listed, is_orphan = parents.distinct(), F.isnull(name) & ~has_null(on)
+    else:
+        # Shuffle the distinct keys rather than the child rows. The missing ones are usually few.
+        missing = stored.select(*on).dropna().distinct().join(parents, on, "left_anti")
+        listed, is_orphan = measured(missing, "missing"), F.isnotnull(name)
+    marked = spread_join(child, listed.withColumn(name, F.lit(True)), on, "left", like=stored)
+    return marked.withColumn(name, is_orphan)
 
 
 def disagree(values: Sequence[str], rows: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starkeep.functions.dates import date_key
-from starkeep.functions.logic import first_label, total
+from starkeep.functions.logic import any_of, first_label, total
 from starkeep.operators import history, integrity, profile
 from starkeep.operators.calendar import Calendar
 from starkeep.operators.dimension import END, START, Dimension, is_current
@@ -61,14 +61,18 @@ def check_foreign_keys(warehouse: Warehouse, calendar: Calendar = DEFAULT_CALEND
     facts = warehouse["fact_orders"].select(*FACTS.keys)
     dim_dates = warehouse.table("dim_dates")
     days = dim_dates.read() if dim_dates.state().number else calendar.table(warehouse.spark)
-    broken = {"dim_dates": integrity.orphans(facts, days, {"order_date_key": "date_key"})}
+    flagged = integrity.flag_orphans(facts, days, {"order_date_key": "date_key"}, "dim_dates")
     for name, spec in DIMENSIONS.items():
-        broken[name] = integrity.orphans(facts, warehouse[name], {spec.key: spec.key})
-    found = _stacked(broken, "missing_in").select(*FACTS.keys, "missing_in")
+        key = {spec.key: spec.key}
+        flagged = integrity.flag_orphans(flagged, warehouse[name], key, name, facts)
+    parents = ("dim_dates", *DIMENSIONS)
+    missing_in = F.array_compact(F.array(*(F.when(F.col(name), name) for name in parents)))
+    broken = flagged.where(any_of(map(F.col, parents)))
+    found = broken.select(*FACTS.keys, F.explode(missing_in).alias("missing_in"))
     violations = warehouse.table("foreign_key_violations").replace(found)
 
     counts = dict(violations.groupBy("missing_in").count().collect())
-    verdicts = [(name, counts.get(name, 0), name not in counts) for name in broken]
+    verdicts = [(name, counts.get(name, 0), name not in counts) for name in parents]
     for name, orphans in counts.items():
         logger.warning("%s facts refer to a key that %s lacks", orphans, name)
     report = literal_rows(warehouse.spark, verdicts, "parent string, orphans long, passed boolean")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starkeep.functions.logic import total
 from starkeep.operators.ordering import latest_per
-from starkeep.operators.skew import among, spread_join
+from starkeep.operators.skew import among
 from starkeep.plans import extracts, line_updates
 from starkeep.plans.model import LINE_KEY, Load, revenue
 from starkeep.plans.warehouse import Warehouse
@@ -90,5 +90,5 @@ def _append_new(table: Table, lines: DataFrame) -> None:
     """Append the lines whose `line_id` the table doesn't have yet."""
     if number := table.state().number:
         known = table.read(number).select("line_id").where(among(lines, "line_id"))
-        lines = spread_join(lines, known, ["line_id"], "left_anti")
+        lines = lines.join(known, "line_id", "left_anti")
     table.append(lines, f"lines-{number + 1}")

@@ -32,9 +32,7 @@ def keep_fact_history(source: Tables, warehouse: Warehouse, load: Load) -> DataF
     first_days = spells.where("is_first").select(*LINE_KEY, F.col(KNOWN_FROM).alias(KNOWN_TO))
     replaced = spread_join(fact_layout.facts_of_lines(warehouse, first_days), first_days, LINE_KEY)
     replaced = materialize(replaced.drop("product_id"), "replaced-facts")
-    untouched = spread_join(
-        warehouse["fact_orders"], replaced.select(*FACTS.keys), FACTS.keys, "left_anti"
-    )
+    untouched = warehouse["fact_orders"].join(replaced, list(FACTS.keys), "left_anti")
     always = {KNOWN_FROM: F.lit(0)}
     history = _joined(logged.unionByName(replaced.withColumns(always))).unionByName(
         untouched.withColumns(always), allowMissingColumns=True

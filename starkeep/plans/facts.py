@@ -51,8 +51,9 @@ def sync_facts(source: Tables, warehouse: Warehouse, load: Load) -> DataFrame:
     """
     table = warehouse.table("fact_orders")
     counter = ActionCounter(classify_facts(source, warehouse, load))
-    changed = counter.rows.where(F.col(ACTION) != UNCHANGED).select(
-        *merge.merged_columns(FACTS), *counter.rows.drop(*FACTS.keys).columns
+    new_names = {name: f"new_{name}" for name in FACTS.measures}
+    changed = counter.rows.where(F.col(ACTION) != UNCHANGED).withColumnsRenamed(
+        {new_name: name for name, new_name in new_names.items()}
     )
     folder, _ = concurrently(
         warehouse.spark,
@@ -64,7 +65,7 @@ def sync_facts(source: Tables, warehouse: Warehouse, load: Load) -> DataFrame:
     table.publish_changes(folder, FACTS.keys, load.id, load.notes(counts, changes=folder))
     if fact_layout.is_stored_by_month(table):
         fact_layout.store_by_month(table)
-    return table.read_folders(filter(None, [folder]), counter.rows.schema)
+    return table.read_folders(filter(None, [folder]), changed.schema).withColumnsRenamed(new_names)
 
 
 def facts_with_last_action(warehouse: Warehouse) -> DataFrame:
@@ -73,7 +74,7 @@ def facts_with_last_action(warehouse: Warehouse) -> DataFrame:
     folder = table.state().notes.get("load", {}).get("changes")
     changes = table.read_folders(filter(None, [folder]), f"{table.schema}, {ACTION} string")
     actions = changes.where(F.col(ACTION) != DELETE).select(*FACTS.keys, ACTION)
-    marked = spread_join(table.read(), actions, FACTS.keys, "left")
+    marked = table.read().join(actions, list(FACTS.keys), "left")
     return marked.withColumnRenamed(ACTION, "last_action").fillna("none", "last_action")
 
 

@@ -105,8 +105,7 @@ def retry_unkeyed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     retried = line_updates.retry_unkeyed(source, warehouse, Load(AFTER_FEEDS_DATE))
     marks = retried.select(*FACTS.keys, F.lit(True).alias("retried"))
     named = exports.flat_facts(warehouse, customer=["customer_id"], product=["product_id"])
-    marked = spread_join(named, marks, FACTS.keys, "left", like=warehouse["fact_orders"])
-    return marked.fillna(False, "retried")
+    return named.join(marks, list(FACTS.keys), "left").fillna(False, "retried")
 
 
 def _apply_line_feeds(source: Source, warehouse: Warehouse) -> None:

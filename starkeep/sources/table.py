@@ -27,7 +27,6 @@ from pyspark.sql.types import StructType
 
 from starkeep.operators.actions import ACTION, DELETE, INSERT
 from starkeep.operators.ordering import latest_per
-from starkeep.operators.skew import spread_join
 from starkeep.sources.files import Folder, Journal
 
 _PART = "part"
@@ -97,7 +96,7 @@ class Table:
             # Within one change a key is deleted before it is inserted, and so the actions sort.
             changes = latest_per(changes, state.key, [_CHANGED_IN, ACTION])
         added = changes.where(F.col(ACTION) != DELETE).select(*rows.columns)
-        return spread_join(rows, outdated, state.key, "left_anti").union(added)
+        return rows.join(outdated, list(state.key), "left_anti").select(*rows.columns).union(added)
 
     def read_changes(self, state: State) -> DataFrame:
         """The rows of a state's changes, each with its `action`."""
