@@ -42,15 +42,17 @@ def apply_product_changes(source: Tables, warehouse: Warehouse) -> DataFrame:
     # The dimension names the state of this table that belongs to it, so both move on at once.
     register = warehouse.table("applied_product_changes")
     applied = register.state(notes.get("applied_changes", 0))
-    unseen = log
+    # Entries that a roll-back has undone count as new again.
+    until = notes.get(VERSIONED_UNTIL, 0)
+    in_effect, unseen = register.read(applied.number).where(date_key("changed_at") <= until), log
     if applied.number:
-        seen = register.read(applied.number).select("change_id").where(among(log, "change_id"))
+        seen = in_effect.select("change_id").where(among(log, "change_id"))
         unseen = materialize(spread_join(log, seen, ["change_id"], "left_anti"), "unseen-changes")
         if unseen.isEmpty():
             return table.read()
     due, loaded_on = unseen, notes.get("load", {}).get("date")
     if applied.number or loaded_on:
-        due = _without_overtaken(unseen, register.read(applied.number), loaded_on, warehouse)
+        due = _without_overtaken(unseen, in_effect, loaded_on, warehouse)
 
     def write_dimension() -> str:
         states = product_states(due, source["src_categories"]).distinct()
@@ -66,10 +68,8 @@ def apply_product_changes(source: Tables, warehouse: Warehouse) -> DataFrame:
         lambda: unseen.agg(date_key(F.max("changed_at"))).collect()[0],
     )
     register.publish({**applied.parts, f"after-{applied.number}": entries}, register.schema)
-    progress = {
-        "applied_changes": register.state().number,
-        VERSIONED_UNTIL: max(last_day or 0, notes.get(VERSIONED_UNTIL, 0)),
-    }
+    progress = {VERSIONED_UNTIL: max(last_day or 0, until)}
+    progress["applied_changes"] = register.state().number
     table.publish({"all": folder}, table.state().schema, None, progress)
     return table.read()
 

@@ -297,6 +297,9 @@ def test_neither_a_resume_nor_a_log_is_applied_again_over_newer_history(spark, s
     )
     assert_rows(seeded["quarantine/product_changes"], [renamed(3, 3, "Overtaken")])
 
+    upkeep.roll_back_dimension(seeded, "dim_products", DAY_1)
+    assert_rows(apply(*first).select("product_name"), [("Syrup",), ("Jam",), ("Jelly",)])
+
 
 def test_a_resume_keeps_to_the_steps_that_were_asked_for(seeded, extract):
     source = extract(only={"src_products": [], "src_order_details": []})
