@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from starkeep.llm.html_blocks import HEADINGS, Block, Element, Page
 from starkeep.llm.linear import fit_logistic
 from starkeep.llm.mincut import source_side
-from starkeep.llm.tasks import map_rows
+from starkeep.llm.tasks import bounded_sample, map_rows
 
 # The classifier's features, with the weights that hold until training says otherwise.
 PRIOR_WEIGHTS = {
@@ -80,9 +80,9 @@ def train_classifier(
                 if zone in (ARTICLE, BOILERPLATE):
                     yield row.ticket, place, features, zone == ARTICLE
 
-    sample = pages.select(F.xxhash64("html").alias("ticket"), "html").orderBy("ticket")
+    tickets = pages.select(F.xxhash64("html").alias("ticket"), "html")
     schema = "ticket long, place int, features array<double>, is_content boolean"
-    blocks = map_rows(sample.limit(max_pages), examples, schema)
+    blocks = map_rows(bounded_sample(tickets, F.col("ticket"), max_pages), examples, schema)
     rows = blocks.orderBy(F.xxhash64("ticket", "place")).take(max_blocks)
     prior = np.array(list(PRIOR_WEIGHTS.values()))
     features = np.array([row.features for row in rows]).reshape(-1, len(prior))

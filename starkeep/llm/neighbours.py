@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starkeep.llm.hilbert import Curves
-from starkeep.llm.tasks import map_groups, map_rows, stored
+from starkeep.llm.tasks import bounded_sample, map_groups, map_rows, stored
 from starkeep.llm.vectors import is_usable, matrix_of, usual_dimensions
 from starkeep.operators.ordering import numbered
 from starkeep.operators.skew import spread_join
@@ -107,7 +107,7 @@ def _points(vectors: DataFrame, queries: DataFrame, search: CurveSearch) -> Data
 
 
 def _sample(points: DataFrame, size: int, seed: int) -> list:
-    chosen = points.orderBy(F.xxhash64(F.lit(seed), "node"), "is_query").limit(size)
+    chosen = bounded_sample(points, F.xxhash64(F.lit(seed), "node", "is_query"), size)
     return chosen.select("node", "embedding").collect()
 
 

@@ -1,4 +1,4 @@
-"""Running Python inside Spark tasks, and storing the steps of a job."""
+"""Running Python inside Spark tasks, storing the steps of a job, and sampling for training."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from operator import attrgetter
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -37,6 +37,15 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
         return materialize(rows, purpose)
 
 
+def bounded_sample(rows: DataFrame, lot: Column, size: int) -> DataFrame:
+    """At most `size` rows: those with the least `lot`, a 64-bit hash.
+
+    Lots far beyond the last one needed are dropped first, or every task would send `size` rows.
+    """
+    share = (4 * size + 100) / max(rows.count(), 1)
+    return rows.where(lot <= (2 * share - 1) * 2.0**63).orderBy(lot).limit(size)
+
+
 def map_rows(rows: DataFrame, function: RowFunction, schema: str) -> DataFrame:
     """Stream each partition's rows through `function`, in Arrow batches of bounded size."""
     result = StructType.fromDDL(schema)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starkeep.llm.linear import SparseMatrix, fit_logistic, sigmoid
-from starkeep.llm.tasks import map_rows, stored
+from starkeep.llm.tasks import bounded_sample, map_rows, stored
 from starkeep.llm.texts import hashes_of, shingle_set
 
 FEATURES = 1 << 22
@@ -155,7 +155,7 @@ def _examples(
     truth = F.array(*(F.max(name).cast("int") for name in categories)).alias("truth")
     lot = F.xxhash64(F.lit(training.seed), "doc_id")
     labelled = labels.dropna(subset=["doc_id", *categories]).groupBy("doc_id").agg(truth)
-    chosen = F.broadcast(labelled.orderBy(lot).limit(training.max_rows))
+    chosen = F.broadcast(bounded_sample(labelled, lot, training.max_rows))
     texts = docs.select("doc_id", "text").join(chosen, "doc_id")
     ticket = F.xxhash64(lot, "text").alias("ticket")
     schema = "ticket long, truth array<int>, family long, entries int, places binary, values binary"
