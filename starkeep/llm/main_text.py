@@ -13,6 +13,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from itertools import dropwhile, takewhile
 from typing import Any
 
 import numpy as np
@@ -26,18 +27,21 @@ from starkeep.llm.tasks import bounded_sample, map_rows
 
 # The classifier's features, with the weights that hold until training says otherwise.
 PRIOR_WEIGHTS = {
-    "bias": -3.2,
+    "bias": -4.7,
     "log_length": 0.5,
-    "link_share": -6.0,
+    "link_share": -7.5,
     "ends_sentence": 0.5,
     "is_prose_element": 0.5,
-    "is_in_densest_part": 3.5,
+    "is_in_densest_part": 5.0,
+    "continues_densest_part": 2.0,
     "reads_like_notice": -4.0,
 }
 # What the markup says about a part of the page, as log odds that its blocks are content.
 ARTICLE, MAIN, UNMARKED, BESIDE_CONTENT, BOILERPLATE = 4.0, 2.0, 0.0, -3.0, -12.0
 # What it costs, in log odds, to label related blocks differently.
 ADJACENT_COST, SIBLING_COST = 1.2, 0.8
+# A headline stands at most so many blocks before the body of its text.
+_LEAD_BLOCKS = 4
 
 # Element names, ARIA roles and words of class names that mark the parts of a page.
 _BOILERPLATE_TAGS = frozenset("aside dialog footer header menu nav search".split())
@@ -46,11 +50,12 @@ _BOILERPLATE_ROLES = frozenset(
     "search".split()
 )
 _BOILERPLATE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs "
-    "comment commentlist comments consent cookie cookies copyright disclaimer foot footer gdpr "
-    "header login masthead menu modal nav navbar navigation newsletter notice pager pagination "
-    "popup promo recommended related replies reply respond share sharing sidebar signup social "
-    "sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb "
+    "breadcrumbs comment commentlist comments consent cookie cookies copyright disclaimer "
+    "discussion foot footer gdpr header legal login masthead menu modal nav navbar navigation "
+    "newsletter notice pager pagination popup promo rail recommended related replies reply "
+    "respond share sharing side sidebar signup social sponsor sponsored subscribe teaser teasers "
+    "toolbar topbar widget".split()
 )
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 # A class with one of these words describes a state or topic, as in "has-sidebar".
@@ -60,6 +65,13 @@ _NOTICE = re.compile(
     r"©|all rights reserved|uses? cookies|privacy policy|terms of (?:use|service)|"
     r"^(?:advertisement|sponsored|share this|read more|subscribe|sign (?:in|up)|log in)\b"
 )
+# Headings that open a section of comments or of other articles, in four languages.
+_APPENDIX = re.compile(
+    r"(?:\d+ )?(?:(?:reader'?s?'? |user )?comments?|replies|responses|leave a (?:comment|reply)|"
+    r"related (?:articles|posts|stories)|most (?:popular|read)|you (?:may|might) also like|"
+    r"kommentare|commentaires|comentarios)\W*\d*\W*",
+    re.I,
+)
 
 
 def train_classifier(
@@ -137,15 +149,16 @@ def _steps_between(a: Element, b: Element, far: int = 8) -> int:
 
 def _features(page: Page, zones: Sequence[float]) -> np.ndarray:
     """One row per block, with a column for each of `PRIOR_WEIGHTS`."""
-    densest = _densest_part(page, zones)
+    inside, beside = _near_densest_part(page, zones)
     rows = [
         (
             1.0,
             math.log(min(len(block.text), 400)),
-            block.link_share * (block.element.box.tag != "h1"),
+            block.link_share * (block.element.box.tag != "h1" or block not in inside),
             block.text[-1] in '.!?…。"”',
             block.element.box.tag in ("p", "pre", "blockquote", *HEADINGS),
-            block.element in densest or block.element.box.tag == "h1",
+            block in inside,
+            block in beside,
             len(block.text) < 250 and bool(_NOTICE.search(block.text.lower())),
         )
         for block in page.blocks
@@ -153,8 +166,34 @@ def _features(page: Page, zones: Sequence[float]) -> np.ndarray:
     return np.array(rows, float).reshape(-1, len(PRIOR_WEIGHTS))
 
 
-def _densest_part(page: Page, zones: Sequence[float]) -> set[Element]:
-    """The element that holds the most plain text closely, with everything inside it."""
+def _near_densest_part(page: Page, zones: Sequence[float]) -> tuple[set[Block], set[Block]]:
+    """The blocks of the densest part with its headline, and those that may belong to it too.
+
+    The latter lie between the two, or directly in a sibling element that is marked up like it.
+    """
+    if not (densest := _densest_part(page, zones)):
+        return set(), set()
+    within = {densest}
+    for element in page.elements:
+        if element.parent in within:
+            within.add(element)
+
+    def is_twin(element: Element | None) -> bool:
+        alike = element and element.parent is densest.parent and element.tag == densest.tag
+        return bool(alike) and element.attributes.get("class") == densest.attributes.get("class")
+
+    inside = {block for block in page.blocks if block.element in within}
+    beside = {block for block in page.blocks if is_twin(block.element.box.parent)}
+    if not any(block.element.box.tag == "h1" for block in inside):
+        before = list(takewhile(lambda block: block not in inside, page.blocks))[-_LEAD_BLOCKS:]
+        lead = list(dropwhile(lambda block: block.element.box.tag != "h1", before))
+        inside.update(lead[:1])
+        beside.update(lead)
+    return inside, beside - inside
+
+
+def _densest_part(page: Page, zones: Sequence[float]) -> Element | None:
+    """The element that holds the most plain text closely, preferably beside the headline."""
     density: Counter[Element] = Counter()
     headed = set()
     for block, zone in zip(page.blocks, zones):
@@ -168,11 +207,7 @@ def _densest_part(page: Page, zones: Sequence[float]) -> set[Element]:
                 headed.add(holder)
             if not (holder := holder.parent):
                 break
-    inside = {max(density, key=lambda part: density[part] * (1 + 3 * (part in headed)), default=0)}
-    for element in page.elements:
-        if element.parent in inside:
-            inside.add(element)
-    return inside
+    return max(density, key=lambda part: density[part] * (1 + 3 * (part in headed)), default=None)
 
 
 def _zones(page: Page) -> list[float]:
@@ -181,7 +216,14 @@ def _zones(page: Page) -> list[float]:
     zone_of: dict[Element | None, float] = {None: UNMARKED}
     for element in page.elements:
         zone_of[element] = _zone(element, zone_of[element.parent], element in wrappers)
-    zones = [zone_of[block.element] for block in page.blocks]
+    zones, appendix_in = [], None
+    for block in page.blocks:
+        box = block.element.box
+        if appendix_in and not _lies_in(box, appendix_in):
+            appendix_in = None
+        if box.tag in HEADINGS - {"h1"} and _APPENDIX.fullmatch(block.text[:80]):
+            appendix_in = appendix_in or box.parent
+        zones.append(BOILERPLATE if appendix_in else zone_of[block.element])
     length: Counter[float] = Counter()
     for block, zone in zip(page.blocks, zones):
         length[zone] += block.plain_length * (20 if block.element.box.tag == "h1" else 1)
@@ -193,6 +235,14 @@ def _zones(page: Page) -> list[float]:
     return zones
 
 
+def _lies_in(element: Element, around: Element, far: int = 32) -> bool:
+    """Whether an element is inside another. One that is very much deeper is taken to be."""
+    levels = element.depth - around.depth
+    for _ in range(min(levels, far)):
+        element = element.parent
+    return element is around or levels > far
+
+
 def _zone(element: Element, around: float, is_wrapper: bool) -> float:
     tag, attributes = element.tag, element.attributes
     if around == BOILERPLATE or tag in ("html", "body"):

@@ -41,6 +41,26 @@ PAGES = {
         "<div>&copy; 1999 The Daily. All rights reserved.</div>",
         STORY_BLOCKS,
     ),
+    "long unmarked comments and sidebar": (
+        f"<div class=a><h1><a href=/>The Daily</a></h1><ul>{MENU}</ul></div><div class=b>"
+        f"<div class=c>{STORY}</div><div class=d><h3>About us</h3><p>{CHAT * 4}</div></div>"
+        f"<div class=e>{f'<div class=f><b>Ann</b><p>{CHAT * 3}</div>' * 3}</div>",
+        STORY_BLOCKS,
+    ),
+    "comments under a heading": (
+        f"<div>{STORY}<h2>12 Comments</h2>{f'<div><p>{CHAT * 5}</div>' * 12}</div>",
+        STORY_BLOCKS,
+    ),
+    "a text in several parts": (
+        f"<ul>{MENU}</ul><div><div class=t><h1>Flood</h1></div><div class=l><p>{CHAT}</div>"
+        f"<div class=s>{f'<p>{ONE}' * 6}</div><div class=s><p>{TWO}</div></div>",
+        ["Flood", CHAT, *[ONE] * 6, TWO],
+    ),
+    "paragraphs as divisions": (
+        f"<div><a href=/>Home</a> | <a href=/a>About</a></div><div><div>{ONE}</div>"
+        f"<div>Why?</div><div>{TWO}</div><div>{CHAT}</div></div><div>Imprint</div>",
+        [ONE, "Why?", TWO, CHAT],
+    ),
     "a layout table": (
         f"<table><tr><td><ul>{MENU}</ul><td>{STORY}<tr><td><a href=/>Imprint</a></table>",
         STORY_BLOCKS,
