@@ -11,7 +11,7 @@ from starkeep import Calendar, Dimension, Source
 from starkeep.functions.dates import key_of
 from starkeep.operators import history, integrity, lookups
 from starkeep.plans import upkeep
-from starkeep.plans.model import PRODUCTS
+from starkeep.plans.model import FACTS, PRODUCTS
 from tests.support import assert_rows, rows_of, table
 
 
@@ -89,5 +89,7 @@ def test_archiving_loses_no_version_and_orphans_no_fact(warehouse, stored):
 def test_rekeying_keeps_every_fact_and_finds_nothing_twice(warehouse, stored):
     assert upkeep.rekey_stale_facts(warehouse).count() > 0
     assert warehouse["fact_orders"].schema == stored["fact_orders"].schema
-    assert warehouse["fact_orders"].count() == stored["fact_orders"].count()
+    kept, set_aside = warehouse["fact_orders"], warehouse["quarantine/colliding_facts"]
+    assert kept.count() + set_aside.count() == stored["fact_orders"].count()
+    assert kept.dropDuplicates(list(FACTS.keys)).count() == kept.count()
     assert upkeep.rekey_stale_facts(warehouse).count() == 0
