@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
 _MOST_STEPS = 100
+_ENTRIES_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -21,11 +22,35 @@ class SparseMatrix:
     shape: tuple[int, int]
 
     def __matmul__(self, vector: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, self.values * vector[self.columns], self.shape[0])
+        product = np.zeros(self.shape[0])
+        for rows, columns, values in self._stretches():
+            product += np.bincount(rows, values * vector[columns], len(product))
+        return product
 
     def transpose(self) -> SparseMatrix:
         return SparseMatrix(self.columns, self.rows, self.values, self.shape[::-1])
 
+    def column_counts(self, is_counted: np.ndarray) -> np.ndarray:
+        """How many of the rows marked in `is_counted` have an entry in each column."""
+        counts = np.zeros(self.shape[1], np.int32)
+        for rows, columns, _ in self._stretches():
+            np.add.at(counts, columns[is_counted[rows]], np.int32(1))
+        return counts
+
+    def only_columns(self, chosen: np.ndarray) -> SparseMatrix:
+        """The matrix of the sorted columns `chosen`."""
+        is_chosen = np.zeros(self.shape[1], bool)
+        is_chosen[chosen] = True
+        kept = np.flatnonzero(is_chosen[self.columns])
+        places, shape = np.searchsorted(chosen, self.columns[kept]), (self.shape[0], len(chosen))
+        return SparseMatrix(self.rows[kept], places, self.values[kept], shape)
+
+    def _stretches(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The entries a few at a time, so that no intermediate array is as large as the matrix."""
+        for start in range(0, len(self.values), _ENTRIES_AT_ONCE):
+            part = slice(start, start + _ENTRIES_AT_ONCE)
+            yield self.rows[part], self.columns[part], self.values[part]
+
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(margins / 2)) / 2

@@ -91,7 +91,8 @@ def train_chain(
     Near copies count once, or they would leak between folds. A category without positive
     examples is never predicted.
     """
-    features, truth = _examples(docs, labels, categories, training)
+    examples = _examples(docs, labels, categories, training)
+    features, truth = _collected(examples, len(categories), training)
     folds = np.arange(len(truth)) % training.folds
     known = np.ones((len(truth), 1))
     links, thresholds = [], []
@@ -142,8 +143,8 @@ def drop_rejected(docs: DataFrame, chain: Chain) -> DataFrame:
 
 def _examples(
     docs: DataFrame, labels: DataFrame, categories: Sequence[str], training: Training
-) -> tuple[SparseMatrix, np.ndarray]:
-    """The sample's word features, and its labels as one column per category."""
+) -> DataFrame:
+    """The sampled texts' word features and labels, each with a random `ticket`."""
 
     def describe(rows: Iterator[Any]) -> Iterator[tuple]:
         for ticket, truth, text in rows:
@@ -161,30 +162,35 @@ def _examples(
     schema = "ticket long, truth array<int>, family long, entries int, places binary, values binary"
     described = map_rows(texts.select(ticket, "truth", "text"), describe, schema)
     one_each = described.groupBy("family", "truth").agg(F.min(F.struct("*")).alias("first"))
-    examples = stored(one_each.select("first.*"), "examples")
+    return stored(one_each.select("first.*"), "examples")
+
 
+def _collected(
+    examples: DataFrame, categories: int, training: Training
+) -> tuple[SparseMatrix, np.ndarray]:
+    """The features of as many examples as the bounds allow, and a column of labels per category."""
     sizes = examples.select("ticket", "entries").orderBy("ticket").take(training.max_rows)
     totals = accumulate(row.entries for row in sizes)
-    fitting = [row.ticket for row, total in zip(sizes, totals) if total <= training.max_entries]
-    sample = examples.where(F.col("ticket") <= fitting[-1]).toLocalIterator() if fitting else ()
-    rows = sorted(sample)
-    features = SparseMatrix(
-        np.repeat(np.arange(len(rows), dtype=np.int32), [row.entries for row in rows]),
-        np.frombuffer(b"".join(row.places for row in rows), np.int32),
-        np.frombuffer(b"".join(row.values for row in rows), np.float32),
-        (len(rows), FEATURES),
-    )
-    return features, np.array([row.truth for row in rows], bool).reshape(-1, len(categories))
+    fitting = [row for row, total in zip(sizes, totals) if total <= training.max_entries]
+    entries = np.array([row.entries for row in fitting], np.int64)
+    rows, ends = np.repeat(np.arange(len(entries), dtype=np.int32), entries), entries.cumsum()
+    places, values = np.zeros_like(rows), np.zeros(len(rows), np.float32)
+    known = np.zeros((len(entries), categories), bool)
+    numbers = {row.ticket: number for number, row in enumerate(fitting)}
+    for row in examples.where(F.col("ticket") <= max(numbers, default=None)).toLocalIterator():
+        number = numbers[row.ticket]
+        own = slice(ends[number] - row.entries, ends[number])
+        places[own] = np.frombuffer(row.places, np.int32)
+        values[own] = np.frombuffer(row.values, np.float32)
+        known[number] = row.truth
+    return SparseMatrix(rows, places, values, (len(entries), FEATURES)), known
 
 
 def _telling_words(
     features: SparseMatrix, positive: np.ndarray, used: np.ndarray, limit: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The words most surely more common in positive rows, and the log of how much more."""
-    with_word = [
-        np.bincount(features.columns[group[features.rows]], minlength=FEATURES)
-        for group in (used & positive, used & ~positive)
-    ]
+    with_word = features.column_counts(used & positive), features.column_counts(used & ~positive)
     words = np.flatnonzero(with_word[0] > 1)
     # A long text holds any word more often, so the groups are measured by their words.
     share = (with_word[0].sum() + 1) / (with_word[0].sum() + with_word[1].sum() + 2)
@@ -205,16 +211,15 @@ def _fit_link(
 ) -> Link:
     """Fit on the rows `used`, with each word scaled by its ratio (Wang and Manning, 2012)."""
     words, ratios = _telling_words(features, positive, used, training.vocabulary)
-    is_telling = np.zeros(FEATURES, bool)
-    is_telling[words] = True
-    kept = is_telling[features.columns] & used[features.rows]
-    columns = np.searchsorted(words, features.columns[kept])
+    telling = features.only_columns(words)
+    kept = used[telling.rows]
+    columns = telling.columns[kept]
     dense = known[used]
     dense_rows, dense_columns = np.indices(dense.shape).reshape(2, -1)
     design = SparseMatrix(
-        np.concatenate(((np.cumsum(used) - 1)[features.rows[kept]], dense_rows)),
+        np.concatenate(((np.cumsum(used) - 1)[telling.rows[kept]], dense_rows)),
         np.concatenate((columns, dense_columns + len(words))),
-        np.concatenate((features.values[kept] * ratios[columns], dense.ravel())),
+        np.concatenate((telling.values[kept] * ratios[columns], dense.ravel())),
         (len(dense), len(words) + known.shape[1]),
     )
     penalty = np.repeat([training.penalty, _DENSE_PENALTY], [len(words), known.shape[1]])

@@ -70,7 +70,9 @@ def test_later_models_learn_from_predictions_made_without_the_row(spark):
 def test_the_sample_stays_within_its_bounds(spark, bounds):
     texts, labels = labelled(0, 200)
     docs, known = table(spark, TEXTS, texts), table(spark, LABELS, labels)
-    features, truth = toxicity._examples(docs, known, CATEGORIES, bounds)
+    with mock.patch.object(toxicity, "_fit_link", wraps=toxicity._fit_link) as spy:
+        toxicity.train_chain(docs, known, CATEGORIES, bounds)
+    features, _, truth, *_ = spy.call_args.args
     assert 20 < len(truth) <= min(bounds.max_rows, 50)
     assert len(features.values) <= bounds.max_entries
 
