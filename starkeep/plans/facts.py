@@ -23,7 +23,7 @@ from starkeep.operators.actions import (
     ActionCounter,
 )
 from starkeep.operators.integrity import CONFLICTING, one_row_per_key
-from starkeep.operators.skew import hot_keys, is_small, spread_join
+from starkeep.operators.skew import hot_keys, spread_join
 from starkeep.plans import extracts, fact_layout
 from starkeep.plans.model import FACTS, LINE_KEY, LINE_MEASURES, QUANTITY, Load, Tables, revenue
 from starkeep.plans.warehouse import Warehouse
@@ -38,8 +38,10 @@ def classify_facts(source: Tables, warehouse: Warehouse, load: Load) -> DataFram
     calendar, caseless = warehouse.calendar(load.calendar), load.customers.caseless_ids
     lines = extract(source, warehouse, calendar, caseless_ids=caseless)
     stored = warehouse["fact_orders"]
-    if _can_meet_by_order(source, stored):
-        stored = stored.repartition("order_id")
+    # Both sides meet by order, unless a hot one has to be spread by the whole key. Lines that were
+    # shuffled to join their orders already lie there.
+    if not any(hot_keys(rows, ["order_id"]) for rows in (source["src_order_details"], stored)):
+        stored, lines = stored.repartition("order_id"), lines.repartition("order_id")
     return merge.classify(stored, lines, FACTS, load.null_safe)
 
 
@@ -178,17 +180,6 @@ def _summed(contributions: DataFrame) -> DataFrame:
     return contributions.groupBy("month_key", "product_key").agg(*sums).where(F.col("facts") > 0)
 
 
-def _can_meet_by_order(source: Tables, stored: DataFrame) -> bool:
-    """Whether to send the stored facts to where the lines lie after joining their orders.
-
-    That saves the lines a shuffle. It doesn't if the orders are broadcast, and a hot order has to
-    be spread by the whole key.
-    """
-    if is_small(source["src_orders"]):
-        return False
-    return not any(hot_keys(rows, ["order_id"]) for rows in (source["src_order_details"], stored))
-
-
 def _write_and_quarantine(
     changes: DataFrame, table: Table, warehouse: Warehouse, load: Load
 ) -> str | None:

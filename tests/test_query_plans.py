@@ -77,7 +77,9 @@ def test_a_dimension_is_compared_in_one_shuffle(spark, folder):
 def test_lines_meet_the_stored_facts_without_a_further_shuffle(spark, folder):
     plan = physical_plan(QUERIES["merge_classify"](spark, folder))
     exchanges = re.findall(r"hashpartitioning\(.*", plan)
-    assert exchanges and not any("order_date_key" in exchange for exchange in exchanges)
+    assert not any("order_date_key" in exchange for exchange in exchanges)
+    # Once each for the stored facts, the lines and the orders.
+    assert sum("(order_id#" in exchange or "_order_id#" in exchange for exchange in exchanges) == 3
 
 
 def test_a_hot_order_is_merged_by_the_whole_key(spark, folder):
