@@ -24,10 +24,11 @@ from pyspark.sql import functions as F
 
 from starkeep.llm.hilbert import Curves
 from starkeep.llm.tasks import bounded_sample, map_groups, map_rows, stored
-from starkeep.llm.vectors import is_usable, matrix_of, usual_dimensions
+from starkeep.llm.vectors import digest_of, is_usable, matrix_of, usual_dimensions
 from starkeep.operators.ordering import numbered
 from starkeep.operators.skew import spread_join
 
+_DIGEST = ("low", "high")
 _BEST = "query long, nodes array<long>, scores array<double>"
 
 
@@ -63,20 +64,20 @@ def nearest_neighbours(
     length than most. An id with several rows counts once, with the least of its vectors.
     """
     dimensions = usual_dimensions(vectors, "embedding")
-    queries = _one_per_id(queries, dimensions)
+    queries = stored(_one_per_id(queries, dimensions), "queries")
     points = _points(_one_per_id(vectors, dimensions), queries, search)
-    index = _placed(points, dimensions, search)
+    index = _placed(points.select("node", "is_query", "embedding"), dimensions, search)
     found = _merged(_search_windows(index, window_radius(index, search), search), search)
 
     copies = points.where("NOT is_query AND size(ids) > 1").select("node", "ids")
     answers = spread_join(found, copies, ["node"], "left").select(
         "query", "score", F.explode(F.coalesce("ids", F.array("node"))).alias("vec_id")
     )
-    asked = points.where("is_query").select("embedding", F.col("node").alias("query"))
-    askers = spread_join(queries.toDF("query_id", "embedding"), asked, ["embedding"])
+    asked = points.where("is_query").select(*_DIGEST, F.col("node").alias("query"))
+    askers = spread_join(queries, asked, _DIGEST).select(F.col("vec_id").alias("query_id"), "query")
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
-        spread_join(stored(askers.drop("embedding"), "askers"), answers, ["query"])
+        spread_join(stored(askers, "askers"), answers, ["query"])
         .where(F.col("query_id") != F.col("vec_id"))
         .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
         .where(F.col("rank") <= search.k)
@@ -86,7 +87,8 @@ def nearest_neighbours(
 def _one_per_id(vectors: DataFrame, dimensions: int) -> DataFrame:
     usable = vectors.where(is_usable("embedding", dimensions) & F.isnotnull("vec_id"))
     ids = usable.groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-    return ids.agg(F.min("embedding").alias("embedding"))
+    least = ids.agg(F.min("embedding").alias("embedding"))
+    return least.select("*", *(digest_of("embedding")[half].alias(half) for half in _DIGEST))
 
 
 def _points(vectors: DataFrame, queries: DataFrame, search: CurveSearch) -> DataFrame:
@@ -94,15 +96,15 @@ def _points(vectors: DataFrame, queries: DataFrame, search: CurveSearch) -> Data
 
     Ties go to smaller ids, so only the first k + 1 `ids` of a vector can ever be an answer.
     """
-    by_id = Window.partitionBy("embedding").orderBy("vec_id")
-    node = F.min("vec_id").alias("node")
+    by_id = Window.partitionBy(*_DIGEST).orderBy("vec_id")
+    point = F.min("vec_id").alias("node"), F.any_value("embedding").alias("embedding")
     items = (
         vectors.withColumn("copy", F.row_number().over(by_id))
         .where(F.col("copy") <= search.k + 1)
-        .groupBy("embedding")
-        .agg(node, F.collect_list("vec_id").alias("ids"), F.lit(False).alias("is_query"))
+        .groupBy(*_DIGEST)
+        .agg(*point, F.collect_list("vec_id").alias("ids"), F.lit(False).alias("is_query"))
     )
-    asked = queries.groupBy("embedding").agg(node, F.lit(True).alias("is_query"))
+    asked = queries.groupBy(*_DIGEST).agg(*point, F.lit(True).alias("is_query"))
     return stored(items.unionByName(asked, allowMissingColumns=True), "points")
 
 
@@ -123,11 +125,11 @@ def _placed(points: DataFrame, dimensions: int, search: CurveSearch) -> DataFram
                 yield row.node, row.is_query, keys
 
     point = ["node", "is_query"]
-    located = map_rows(points.drop("ids"), locate, "node long, is_query boolean, keys array<long>")
+    located = map_rows(points, locate, "node long, is_query boolean, keys array<long>")
     keyed = stored(located, "keys").select(*point, F.posexplode("keys").alias("curve", "key"))
     ordered = numbered(keyed, ["curve", "key", *point], "place")
     places = ordered.groupBy(point).agg(F.sort_array(F.collect_list("place")).alias("places"))
-    return stored(points.drop("ids").join(places, point), "index")
+    return stored(points.join(places, point), "index")
 
 
 def window_radius(index: DataFrame, search: CurveSearch) -> int:
