@@ -10,9 +10,12 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import sys
 import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from itertools import groupby
+from operator import attrgetter
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 
 from starkeep.functions.logic import first_label
 from starkeep.llm import warc_format
-from starkeep.llm.tasks import map_rows, stored
+from starkeep.llm.tasks import OUTPUT_BATCH_BYTES, chunks, map_rows, stored
 from starkeep.operators.skew import spread_join
 from starkeep.sources.files import Folder
 
@@ -30,6 +33,8 @@ _HEADERS = (
     "record_id string, record_type string, page_id long, url string, fetched_at string, "
     "declared_digest string, declared_original string, payload_bytes long, payload_digest string"
 )
+# Every header line holds this byte, so no piece of an archive is longer than a record.
+_PIECE_END = b"\r"
 
 
 def captures_of_pages(pages: DataFrame, fetched_at: datetime | None = None) -> DataFrame:
@@ -98,15 +103,17 @@ def write_archives(captures: DataFrame, folder: str, min_bytes: int = 100, level
 
 
 def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
-    """The response and revisit records of a folder's .warc and .warc.gz files, each below 2 GB.
+    """The response and revisit records of a folder's .warc.gz and .warc files.
 
     `payload_bytes` and `payload_digest` (SHA-256) are measured on what a response really holds,
     and are null for a revisit. Without `payloads`, only headers are returned. A damaged file fails
-    the job.
+    the job. A .warc.gz file is streamed and may have any size; a .warc file is read whole and
+    must be below 2 GB.
     """
 
-    def decode(files: Iterator[Any]) -> Iterator[tuple]:
-        records = (record for file in files for record in warc_format.decode_records(file.content))
+    def decode(pieces: Iterator[Any]) -> Iterator[tuple]:
+        files = (_rejoined(of_file) for _, of_file in groupby(pieces, attrgetter("file")))
+        records = (record for file in files for record in warc_format.decode_records(file))
         for fields, block in records:
             if (kind := fields.get("warc-type")) not in ("response", "revisit"):
                 continue
@@ -125,9 +132,8 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
                 *((head, payload if is_whole else None) if payloads else ()),
             )
 
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}")
     schema = _HEADERS + (", http_head binary, payload binary" if payloads else "")
-    return map_rows(files.select("content"), decode, schema)
+    return map_rows(_pieces(spark, folder), decode, schema)
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -154,6 +160,25 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     return responses.unionByName(resolved, allowMissingColumns=True)
 
 
+def _pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """The `content` of each `file`, in order, and cut at `_PIECE_END` if it is a .warc.gz file.
+
+    Spark's text reader unpacks such a file bit by bit in one task, and leaves its bytes as they
+    are. A plain file it would split between tasks, in the middle of a record.
+    """
+    packed = spark.read.text(folder, lineSep=_PIECE_END.decode(), pathGlobFilter="*.warc.gz")
+    plain = spark.read.load(folder, "binaryFile", pathGlobFilter="*.warc")
+    file = F.xxhash64("_metadata.file_path").alias("file")
+    return plain.select(file, "content").union(packed.select(file, F.col("value").cast("binary")))
+
+
+def _rejoined(pieces: Iterator[Any]) -> Iterator[bytes]:
+    """A file's bytes, a batch of pieces at a time."""
+    batches = chunks((piece.content for piece in pieces), sys.getsizeof, OUTPUT_BATCH_BYTES)
+    for place, batch in enumerate(batches):
+        yield _PIECE_END.join([b"", *batch] if place else batch)
+
+
 def _precedence() -> Column:
     return F.struct(F.isnull("page_id").alias("lacks_id"), "page_id", "fetched_at", "url")
 

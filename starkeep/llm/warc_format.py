@@ -6,7 +6,7 @@ import gzip
 import hashlib
 import io
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 HTTP_RESPONSE = "application/http; msgtype=response"
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -15,6 +15,23 @@ _UNSAFE_IN_URI = re.compile(r"[\x00-\x20\x7f]")
 _END_OF_HEAD = re.compile(rb"\r?\n\r?\n|\Z")
 
 
+class _Pieces(io.RawIOBase):
+    """Consecutive pieces of a file, read as that file."""
+
+    def __init__(self, pieces: Iterable[bytes]) -> None:
+        self._pieces = filter(None, pieces)
+        self._current = io.BytesIO()
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        if size := self._current.readinto(buffer):
+            return size
+        self._current = io.BytesIO(next(self._pieces, b""))
+        return self._current.readinto(buffer)
+
+
 def encode_record(fields: Mapping[str, object], block: bytes, level: int) -> bytes:
     """A record as a gzip member of its own. Fields that are None are left out."""
     measured = {
@@ -26,13 +43,14 @@ def encode_record(fields: Mapping[str, object], block: bytes, level: int) -> byt
     return gzip.compress(f"WARC/1.1\r\n{head}\r\n".encode() + block + b"\r\n\r\n", level, mtime=0)
 
 
-def decode_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
+def decode_records(archive: bytes | Iterable[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
     """The fields, by lower-case name, and the block of each record of a plain or gzipped archive.
 
-    Raises ValueError or EOFError if the archive is damaged or cut off.
+    An archive that comes in pieces is read only as far as the next record reaches. Raises
+    ValueError or EOFError if the archive is damaged or cut off.
     """
-    stream = io.BytesIO(archive)
-    if archive.startswith(b"\x1f\x8b"):
+    stream = io.BufferedReader(_Pieces([archive] if isinstance(archive, bytes) else archive))
+    if stream.peek().startswith(b"\x1f\x8b"):
         stream = gzip.GzipFile(fileobj=stream)
     while version := stream.readline():
         if version.isspace():

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import random
 import zlib
 from collections import Counter
 
@@ -86,6 +87,35 @@ def test_foreign_archives_are_resolved_and_written_anew(spark, tmp_path):
     assert_rows(again.select("record_type", server), expected)
 
 
+def test_payloads_of_any_bytes_come_back_as_they_were(spark, tmp_path):
+    rng = random.Random(0)
+    payloads = [b"\r" * 70_000, b"\xef\xbb\xbf\xff\r", b"\r\n\r\r\n\r\n", gzip.compress(b"x")]
+    payloads += [rng.randbytes(rng.randrange(200_000)) for _ in range(60)]
+    rows = [(number, "u", None, None, payload) for number, payload in enumerate(payloads)]
+    schema = "page_id long, url string, fetched_at string, http_head binary, payload binary"
+    warc.write_archives(table(spark, schema, rows).coalesce(2), folder := str(tmp_path / "new"))
+    records = warc.read_archives(spark, folder).select("page_id", "payload")
+    assert_rows(records, enumerate(payloads))
+
+
+def test_an_archive_is_read_no_further_than_its_next_record():
+    record = gzip.decompress(warc_format.encode_record({"WARC-Type": "response"}, b"body", 1))
+    pieces = iter([record[:7], b"", record[7:]] * 1000)
+    assert next(warc_format.decode_records(pieces))[1] == b"body"
+    assert len(list(pieces)) == 2997
+
+
+@pytest.mark.parametrize("cut", ["packed", "unpacked"])
+def test_a_cut_off_file_fails_the_job(spark, tmp_path, cut):
+    """The damage is made up; the intact file beside it must not fill the gap."""
+    whole = warc_format.encode_record({"WARC-Type": "response"}, b"body" * 50, 1)
+    damaged = whole[:-20] if cut == "packed" else gzip.compress(gzip.decompress(whole)[:-5])
+    (tmp_path / "damaged.warc.gz").write_bytes(whole + damaged)
+    (tmp_path / "whole.warc.gz").write_bytes(whole)
+    with pytest.raises(Exception, match="damaged.warc.gz|is cut off"):
+        warc.read_archives(spark, str(tmp_path)).collect()
+
+
 @pytest.mark.parametrize("archive", [b"junk", b"WARC/1.1\r\nContent-Length: 9\r\n\r\nshort"])
 def test_a_damaged_archive_is_refused(archive):
     with pytest.raises(ValueError):
