@@ -16,7 +16,7 @@ import starkeep
 from starkeep.functions.dates import key_of
 from starkeep.operators.calendar import Calendar
 from starkeep.operators.scd import Policy
-from starkeep.plans import exports, fact_layout, line_updates
+from starkeep.plans import exports, line_updates, upkeep
 from starkeep.plans.load import STEPS, LoadResult, resume_load, run_load
 from starkeep.plans.model import Load
 from starkeep.plans.warehouse import Warehouse
@@ -88,6 +88,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--interval", help="such as '1 minute'; without it, catch up and end")
     stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument(
+        "--compact-every", type=int, metavar="BATCHES", help="compact the stream's tables so often"
+    )
 
     for keying in (load, retry, stream):
         keying.add_argument(
@@ -152,6 +155,7 @@ def _stream(options: argparse.Namespace) -> None:
         "warehouse": _warehouse(options),
         "interval": options.interval,
         "before_batch": source.check_streams,
+        "compact_every": options.compact_every,
     }
     match options.name:
         case "customer-sync":
@@ -190,11 +194,7 @@ def _show(options: argparse.Namespace) -> None:
 
 def _compact(options: argparse.Namespace) -> None:
     """fold a table's changes into it, and join its many small parts"""
-    table = _warehouse(options).table(options.table)
-    if options.table == "fact_orders":
-        fact_layout.compact(table)
-    else:
-        table.compact()
+    upkeep.compact_table(_warehouse(options), options.table)
 
 
 def _unused(options: argparse.Namespace) -> None:

@@ -23,6 +23,15 @@ from starkeep.sources.table import Table
 _NEW_KEYS = {"customer_key": "new_customer_key", "product_key": "new_product_key"}
 
 
+def compact_table(warehouse: Warehouse, name: str) -> None:
+    """Fold a table's changes into it and join its many small parts. Its rows stay the same."""
+    table = warehouse.table(name)
+    if name == "fact_orders":
+        fact_layout.compact(table)
+    else:
+        table.compact()
+
+
 def repair_end_dates(warehouse: Warehouse, name: str) -> DataFrame:
     """End every version no later than its successor starts. Returns all, with `repaired`."""
     table = warehouse.table(name)

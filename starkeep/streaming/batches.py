@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import TypedDict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starkeep.plans.upkeep import compact_table
 from starkeep.plans.warehouse import Warehouse
 from starkeep.session import temporary_settings
 from starkeep.sources.scratch import materialize, scratch_scope
@@ -29,6 +30,7 @@ class Pace(TypedDict, total=False):
 
     interval: str | None
     before_batch: Callable[[], None] | None
+    compact_every: int | None
 
 
 def start_batches(
@@ -38,6 +40,8 @@ def start_batches(
     handle: Callable[[DataFrame, str], None],
     interval: str | None = None,
     before_batch: Callable[[], None] | None = None,
+    compact_every: int | None = None,
+    growing: Sequence[str] = (),
 ) -> StreamingQuery:
     """Call `handle(rows, label)` for each batch of a stream.
 
@@ -46,7 +50,12 @@ def start_batches(
 
     Without an `interval` the stream catches up and ends. `before_batch`, usually a source's
     `check_streams`, can stop the stream before a batch reaches its state or any table.
+
+    Each batch adds a folder to the tables named in `growing`, and no other job may write to them
+    meanwhile. With `compact_every`, the stream compacts them itself after every so many batches.
     """
+    if compact_every is not None and compact_every < 1:
+        raise ValueError("compact_every must be a positive number of batches")
     spark = warehouse.spark
 
     def on_batch(rows: DataFrame, number: int) -> None:
@@ -55,6 +64,9 @@ def start_batches(
         # Stored once, the batch can be read repeatedly without touching the stream's state again.
         with scratch_scope(spark):
             handle(materialize(rows, name, spark), f"{name}-{number}")
+        if compact_every and (number + 1) % compact_every == 0:
+            for table in growing:
+                compact_table(warehouse, table)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = (

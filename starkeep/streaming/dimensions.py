@@ -29,15 +29,16 @@ def start_customer_sync(
     Rows are kept in `snapshot_archive`. A batch replays the snapshots from its earliest day on, so
     customers that a half-arrived snapshot seemed to lack are reopened when the rest comes.
     """
-    archive = warehouse.table("snapshot_archive")
+    growing = ["snapshot_archive"]
 
     def handle(rows: DataFrame, label: str) -> None:
+        archive = warehouse.table("snapshot_archive")
         archive.append(rows, label)
         since = rows.agg(date_key(F.min("snapshot_date"))).collect()[0][0]
         if since is not None and warehouse.table("dim_customers").state().label != label:
             replay_snapshots(archive.read(), warehouse, since, label)
 
-    return start_batches(snapshots, warehouse, "customer-sync", handle, **pace)
+    return start_batches(snapshots, warehouse, "customer-sync", handle, growing=growing, **pace)
 
 
 def start_product_history(
@@ -49,11 +50,11 @@ def start_product_history(
     make it a change. A batch rebuilds and writes the history of its own products only, and a
     version that still starts on the same day keeps its key.
     """
-    days = warehouse.table("product_days")
-    history = warehouse.table("product_history")
+    growing = ["product_days", "product_history"]
     product_day = [*PRODUCTS.ids, START]
 
     def handle(log: DataFrame, label: str) -> None:
+        days, history = map(warehouse.table, growing)
         arrived = last_changes(product_states(log, categories), product_day)
         touched = days.append(arrived, label).select("product_id").distinct()
         if history.state().label == label:
@@ -70,4 +71,4 @@ def start_product_history(
         )
         history.change(stored, rebuilt.dimension, [*PRODUCTS.ids, PRODUCTS.key], label)
 
-    return start_batches(changes, warehouse, "product-history", handle, **pace)
+    return start_batches(changes, warehouse, "product-history", handle, growing=growing, **pace)

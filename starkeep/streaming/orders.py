@@ -37,7 +37,8 @@ def start_fact_merge(
             line_updates.apply_changes(latest, source, warehouse, load or Load(), label)
 
     latest = changelog.last_changes(changes.drop("arrived_at"), LINE_KEY)
-    return start_batches(latest, warehouse, "fact-merge", handle, **pace)
+    growing = ["fact_orders", "quarantine/unkeyed_changes"]
+    return start_batches(latest, warehouse, "fact-merge", handle, growing=growing, **pace)
 
 
 def start_order_join(
@@ -49,11 +50,12 @@ def start_order_join(
     lines of an order in one task. Here a line is kept, in `waiting_lines`, only until its header
     is among the `known_orders`. A batch writes only its own rows and the lines that it releases.
     """
-    known, waiting, staged = map(warehouse.table, ["known_orders", "waiting_lines", "staged_lines"])
+    growing = ["known_orders", "waiting_lines", "staged_lines"]
     header = F.struct(extracts.customer_id(), date_key("order_date").alias("order_date_key"))
     has_header = F.isnotnull("header")
 
     def handle(rows: DataFrame, label: str) -> None:
+        known, waiting, staged = map(warehouse.table, growing)
         if waiting.state().label == label:
             return
         arrived = known.append(rows.where(has_header).select("order_id", "header"), label)
@@ -70,7 +72,7 @@ def start_order_join(
     both = lines.where(F.isnotnull("order_id")).unionByName(
         headers.select("order_id", header.alias("header")), allowMissingColumns=True
     )
-    return start_batches(both, warehouse, "order-join", handle, **pace)
+    return start_batches(both, warehouse, "order-join", handle, growing=growing, **pace)
 
 
 def start_order_file_ingest(
@@ -92,7 +94,8 @@ def start_order_file_ingest(
         warehouse.table("distinct_lines").append(accepted, label)
 
     new_lines = first_arrivals(wanted.select(*order_files.FIELDS, rejection))
-    return start_batches(new_lines, warehouse, "order-files", handle, **pace)
+    growing = ["distinct_lines"]
+    return start_batches(new_lines, warehouse, "order-files", handle, growing=growing, **pace)
 
 
 def start_change_counts(

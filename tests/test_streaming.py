@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -69,7 +70,7 @@ def landing(spark, tmp_path):
     return Landing(tmp_path / "landing")
 
 
-def run_stopping_after_every_write(run, monkeypatch):
+def run_stopping_after_every_write(run, monkeypatch, most_writes=5):
     """Run a stream to its end, breaking it off each time it has published a table."""
     publish = Table.publish
 
@@ -79,7 +80,7 @@ def run_stopping_after_every_write(run, monkeypatch):
 
     with monkeypatch.context() as patch:
         patch.setattr(Table, "publish", publish_and_stop)
-        for stops in range(6):
+        for stops in range(most_writes + 1):
             try:
                 run()
                 return stops
@@ -88,32 +89,60 @@ def run_stopping_after_every_write(run, monkeypatch):
     raise AssertionError("the stream keeps repeating writes that it has already published")
 
 
-@pytest.mark.parametrize("name", STREAMS)
-def test_batches_and_restarts_do_not_alter_the_result(
-    name, landing, warehouse, awkward_folder, monkeypatch
-):
-    stream = STREAMS[name]
-    warehouse.adopt(awkward_folder)
+def three_deliveries(stream, landing):
+    """Deliver a stream's feeds in shuffled thirds, and yield the number of each."""
     for static in {"src_categories", "src_orders"} - set(stream.feeds):
         landing.deliver(static, TABLES[static])
     rng = random.Random(1)
     shuffled = {feed: rng.sample(TABLES[feed], len(TABLES[feed])) for feed in stream.feeds}
-
-    def run():
-        run_stream(name, landing, warehouse)
-
     for batch in range(3):
         for feed, rows in shuffled.items():
             landing.deliver(feed, rows[batch::3])
+        yield batch
+
+
+def assert_final_result(stream, warehouse, folder):
+    result = warehouse[stream.result]
+    assert_matches_sql(result, stream.sql, folder, ignore=[stream.new_key])
+    if stream.new_key:
+        assert result.select(stream.new_key).distinct().count() == result.count()
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_batches_and_restarts_do_not_alter_the_result(
+    name, landing, warehouse, awkward_folder, monkeypatch
+):
+    run = partial(run_stream, name, landing, warehouse.adopt(awkward_folder))
+    for batch in three_deliveries(STREAMS[name], landing):
         if batch == 1:
             assert run_stopping_after_every_write(run, monkeypatch) > 0
         else:
             run()
+    assert_final_result(STREAMS[name], warehouse, awkward_folder)
 
-    result = warehouse[stream.result]
-    assert_matches_sql(result, stream.sql, awkward_folder, ignore=[stream.new_key])
-    if stream.new_key:
-        assert result.select(stream.new_key).distinct().count() == result.count()
+
+@pytest.mark.parametrize(
+    ("name", "growing"),
+    [
+        ("order-files", ["distinct_lines"]),
+        ("customer-sync", ["snapshot_archive"]),
+        ("product-history", ["product_days", "product_history"]),
+        ("fact-merge", ["fact_orders", "quarantine/unkeyed_changes"]),
+        ("order-join", ["known_orders", "waiting_lines", "staged_lines"]),
+    ],
+)
+def test_a_stream_that_compacts_keeps_few_folders_and_its_result(
+    name, growing, landing, warehouse, awkward_folder, monkeypatch
+):
+    run = partial(run_stream, name, landing, warehouse.adopt(awkward_folder), "--compact-every=1")
+    for batch in three_deliveries(STREAMS[name], landing):
+        if batch == 2:
+            assert run_stopping_after_every_write(run, monkeypatch, 5 + len(growing)) > len(growing)
+        else:
+            run()
+    assert_final_result(STREAMS[name], warehouse, awkward_folder)
+    for state in (warehouse.table(grown).state() for grown in growing):
+        assert len(state.parts) in (1, 2) and not state.changes
 
 
 def entry(change_id, day, op, *row):
@@ -121,8 +150,8 @@ def entry(change_id, day, op, *row):
     return change_id, changed_at, changed_at, op, *row
 
 
-def run_stream(name, landing, warehouse):
-    main(["stream", name, "--source", str(landing.folder), "--warehouse", warehouse.root])
+def run_stream(name, landing, warehouse, *more):
+    main(["stream", name, "--source", str(landing.folder), "--warehouse", warehouse.root, *more])
 
 
 @pytest.fixture
