@@ -37,13 +37,15 @@ class CurveSearch:
     """Find `k` neighbours per query, and on average the share `recall` of the true ones.
 
     At most `fit_sample` vectors and `recall_sample` queries are collected, to scale the curves
-    and to size the windows. Every vector is indexed and every query is answered.
+    and to size the windows. Every vector is indexed and every query is answered. A task holds one
+    block at a time, of `block_size` vectors or, for wide windows, up to `longest_block`.
     """
 
     k: int = 20
     recall: float = 0.96
     curves: int = 16
     block_size: int = 512
+    longest_block: int = 8192
     fit_sample: int = 2048
     recall_sample: int = 256
     seed: int = 0
@@ -52,6 +54,10 @@ class CurveSearch:
         if not 0 < self.recall <= 1 or min(self.k, self.curves, self.block_size) < 1:
             raise ValueError("recall must lie in (0, 1], and k, curves and block_size be positive")
 
+    def block_length(self, radius: int) -> int:
+        """Blocks grow with the windows, since a query is shuffled once for each that it touches."""
+        return max(self.block_size, min(radius // 2, self.longest_block))
+
 
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, search: CurveSearch = CurveSearch()
@@ -167,11 +173,11 @@ def _search_windows(index: DataFrame, radius: int, search: CurveSearch) -> DataF
                 names = [row.node for row in batch]
                 yield from _best_of_block(names, matrix_of(batch), nodes, matrix, search.k + 1)
 
-    length = index.count()
+    length, block_length = index.count(), search.block_length(radius)
     reach = F.when(F.col("is_query"), radius).otherwise(0)
     place = F.col("place") - 1 - F.col("curve").cast("long") * length
-    first = F.floor(F.greatest(place - reach, F.lit(0)) / search.block_size)
-    last = F.floor(F.least(place + reach, F.lit(length - 1)) / search.block_size)
+    first = F.floor(F.greatest(place - reach, F.lit(0)) / block_length)
+    last = F.floor(F.least(place + reach, F.lit(length - 1)) / block_length)
     point = ("node", "is_query", "embedding")
     visits = index.select(*point, F.posexplode("places").alias("curve", "place")).select(
         *point, "curve", F.explode(F.sequence(first, last)).alias("block")

@@ -70,6 +70,18 @@ def test_clustered_vectors_get_narrow_windows_that_serve_unsampled_queries_too(s
     assert 2 * spy.call_args.args[1] * search.curves < len(matrix) / 5
 
 
+def test_wide_windows_get_longer_blocks_rather_than_more_copies_of_each_query(spark):
+    matrix = directions(clustered(3000, 1, 100.0, 32)).astype(np.float32).astype(float)
+    vectors = table(spark, VECTORS, ((i, row.tolist(), 0) for i, row in enumerate(matrix)))
+    search = CurveSearch(k=10, block_size=4)
+    with mock.patch.object(neighbours, "map_groups", wraps=neighbours.map_groups) as spy:
+        result = neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 10 = 0"), search)
+    assert recall(answers(result), matrix, 10) >= 0.9
+    (visits,) = (call.args[0] for call in spy.call_args_list if "block" in call.args[1])
+    assert visits.where("is_query").count() <= 300 * search.curves * 6
+    assert search.block_length(10**9) == search.longest_block
+
+
 def test_the_search_is_by_inner_product_with_ties_copies_and_odd_rows(spark):
     lengths = np.arange(1.0, 4).repeat(30)[:, None]
     matrix = np.random.default_rng(1).integers(-2, 3, (90, 16)) * lengths
