@@ -53,7 +53,11 @@ def lookup_date_key(
 
     Rows whose day it lacks drop out, or get null with `how="left"`.
     """
-    days = dim_dates.select(F.col("date_key").alias("_day"), F.col("date_key").alias(name))
+    days = dim_dates.select(F.col("date_key").alias(name))
+    if how == "inner":
+        # Spark knows that a semi join adds no rows, so a later join still finds its smaller side.
+        return spread_join(rows.withColumn(name, date_key(moment)), days, [name], "left_semi")
+    days = days.withColumn("_day", F.col(name))
     return spread_join(rows.withColumn("_day", date_key(moment)), days, ["_day"], how).drop("_day")
 
 

@@ -60,12 +60,12 @@ def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
     return measured(spread_join(table, keys.distinct(), keys.columns, "left_semi"), "narrowed")
 
 
-def fanned_out(rows: DataFrame, unique: str) -> DataFrame:
-    """Rows dealt over all shuffle partitions, for a step that multiplies them.
+def fanned_out(rows: DataFrame, key: str) -> DataFrame:
+    """Rows dealt over all shuffle partitions by a key that isn't hot, for a costly step.
 
-    Spark sizes tasks by their input, and would give such a step far too few.
+    Spark sizes tasks by their input, and would give such a step too few.
     """
-    return rows.repartition(_shuffle_partitions(rows), unique)
+    return rows.repartition(_shuffle_partitions(rows), key)
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:

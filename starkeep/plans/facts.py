@@ -23,7 +23,7 @@ from starkeep.operators.actions import (
     ActionCounter,
 )
 from starkeep.operators.integrity import CONFLICTING, one_row_per_key
-from starkeep.operators.skew import hot_keys, spread_join
+from starkeep.operators.skew import fanned_out, hot_keys, spread_join
 from starkeep.plans import extracts, fact_layout
 from starkeep.plans.model import FACTS, LINE_KEY, LINE_MEASURES, QUANTITY, Load, Tables, revenue
 from starkeep.plans.warehouse import Warehouse
@@ -41,7 +41,7 @@ def classify_facts(source: Tables, warehouse: Warehouse, load: Load) -> DataFram
     # Both sides meet by order, unless a hot one has to be spread by the whole key. Lines that were
     # shuffled to join their orders already lie there.
     if not any(hot_keys(rows, ["order_id"]) for rows in (source["src_order_details"], stored)):
-        stored, lines = stored.repartition("order_id"), lines.repartition("order_id")
+        stored, lines = fanned_out(stored, "order_id"), fanned_out(lines, "order_id")
     return merge.classify(stored, lines, FACTS, load.null_safe)
 
 

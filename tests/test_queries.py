@@ -58,6 +58,16 @@ def test_the_comparison_notices_another_result(spark, awkward_folder):
         assert_matches_sql(restamped, kept, awkward_folder)
 
 
+@pytest.mark.parametrize("threshold_at_run_time", ["-1", "10m"])
+def test_lines_still_meet_their_facts_when_spark_replans_the_joins(spark, threshold_at_run_time):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": threshold_at_run_time,
+    }
+    with temporary_settings(spark, settings):
+        check(spark, QUERIES["merge_classify"], data_folder("sf0.01"))
+
+
 def test_history_is_listed_in_order(spark, awkward_folder, any_size):
     listed = QUERIES["order_by_key"](spark, awkward_folder)
     positions = [row.row_position for row in listed.collect()]

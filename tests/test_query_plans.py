@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
 from starkeep import Load, Source
-from starkeep.operators import scd, similarity
+from starkeep.operators import scd, similarity, skew
 from starkeep.plans import extracts, fact_layout, facts
-from starkeep.plans.model import CUSTOMERS
+from starkeep.plans.model import CUSTOMERS, DEFAULT_CALENDAR
 from starkeep.queries import catalog
 from starkeep.queries.trial import trial
 from starkeep.session import temporary_settings
@@ -91,6 +91,12 @@ def test_a_hot_order_is_merged_by_the_whole_key(spark, folder):
     assert not re.search(r"hashpartitioning\(order_id#\d+L, \d+\)", plan)
 
 
+def test_a_stored_calendar_does_not_make_the_orders_look_larger(spark):
+    source, warehouse = trial(spark, data_folder("sf0.001"))
+    warehouse.table("dim_dates").replace(DEFAULT_CALENDAR.table(spark))
+    assert skew.is_small(extracts.dated_orders(source["src_orders"], warehouse.calendar()))
+
+
 def test_a_few_lines_are_looked_for_only_where_their_orders_can_be(spark, folder):
     source, warehouse = trial(spark, folder)
     lines = source["src_order_details"].orderBy(F.desc("order_id")).limit(1)
