@@ -145,6 +145,14 @@ def test_a_stream_that_compacts_keeps_few_folders_and_its_result(
         assert len(state.parts) in (1, 2) and not state.changes
 
 
+def test_a_stream_goes_on_after_it_has_compacted(landing, warehouse, awkward_folder):
+    stream = STREAMS["order-join"]
+    list(three_deliveries(stream, landing))
+    run_stream("order-join", landing, warehouse, "--files-per-batch=1", "--compact-every=2")
+    assert_final_result(stream, warehouse, awkward_folder)
+    assert len(warehouse.table("waiting_lines").state().parts) == 2
+
+
 def entry(change_id, day, op, *row):
     changed_at = dt.datetime(1999, 12, day, 12)
     return change_id, changed_at, changed_at, op, *row
