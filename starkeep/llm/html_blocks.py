@@ -51,6 +51,8 @@ class Element:
     depth: int = 0
     is_hidden: bool = False
     is_link: bool = False
+    # Whether it has an end tag of its own.
+    is_closed: bool = False
 
 
 @dataclass(eq=False)
@@ -114,6 +116,7 @@ class Page:
         if tag in _BLOCKS:
             self._end_block()
         if (matching := self._open_by_tag[tag]) and self._may_close(matching[-1]):
+            matching[-1].is_closed = True
             self._close(matching[-1])
 
     def _may_close(self, element: Element) -> bool:

@@ -23,6 +23,14 @@ from pyspark.sql import functions as F
 from starkeep.llm.html_blocks import HEADINGS, Block, Element, Page
 from starkeep.llm.linear import fit_logistic
 from starkeep.llm.mincut import source_side
+from starkeep.llm.page_zones import (
+    ARTICLE,
+    BOILERPLATE,
+    UNMARKED,
+    block_zones,
+    is_article_body,
+    is_headline,
+)
 from starkeep.llm.tasks import bounded_sample, map_rows
 
 # The classifier's features, with the weights that hold until training says otherwise.
@@ -36,42 +44,15 @@ PRIOR_WEIGHTS = {
     "continues_densest_part": 2.0,
     "reads_like_notice": -4.0,
 }
-# What the markup says about a part of the page, as log odds that its blocks are content.
-ARTICLE, MAIN, UNMARKED, BESIDE_CONTENT, BOILERPLATE = 4.0, 2.0, 0.0, -3.0, -12.0
 # What it costs, in log odds, to label related blocks differently.
 ADJACENT_COST, SIBLING_COST = 1.2, 0.8
 # A headline stands at most so many blocks before the body of its text.
 _LEAD_BLOCKS = 4
 
-# Element names, ARIA roles and words of class names that mark the parts of a page.
-_BOILERPLATE_TAGS = frozenset("aside dialog footer header menu nav search".split())
-_BOILERPLATE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation "
-    "search".split()
-)
-_BOILERPLATE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb "
-    "breadcrumbs comment commentlist comments consent cookie cookies copyright disclaimer "
-    "discussion foot footer gdpr header legal login masthead menu modal nav navbar navigation "
-    "newsletter notice pager pagination popup promo rail recommended related replies reply "
-    "respond share sharing side sidebar signup social sponsor sponsored subscribe teaser teasers "
-    "toolbar topbar widget".split()
-)
-_ARTICLE_WORDS = frozenset("article entry post story".split())
-# A class with one of these words describes a state or topic, as in "has-sidebar".
-_MODIFIER_WORDS = frozenset("category has no open tag with without".split())
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _NOTICE = re.compile(
     r"©|all rights reserved|uses? cookies|privacy policy|terms of (?:use|service)|"
     r"^(?:advertisement|sponsored|share this|read more|subscribe|sign (?:in|up)|log in)\b"
 )
-# Headings that open a section of comments or of other articles, in four languages.
-_APPENDIX = re.compile(
-    r"(?:\d+ )?(?:(?:reader'?s?'? |user )?comments?|replies|responses|leave a (?:comment|reply)|"
-    r"related (?:articles|posts|stories)|most (?:popular|read)|you (?:may|might) also like|"
-    r"kommentare|commentaires|comentarios)\W*\d*\W*",
-    re.I,
-)
 
 
 def train_classifier(
@@ -87,7 +68,7 @@ def train_classifier(
     def examples(rows: Iterator[Any]) -> Iterator[tuple]:
         for row in rows:
             page = Page(row.html or "")
-            zones = _zones(page)
+            zones = block_zones(page)
             for place, (zone, features) in enumerate(zip(zones, _features(page, zones))):
                 if zone in (ARTICLE, BOILERPLATE):
                     yield row.ticket, place, features, zone == ARTICLE
@@ -118,7 +99,7 @@ def extract_main_text(pages: DataFrame, weights: Sequence[float] | None = None)
 def main_text(source: str, weights: np.ndarray) -> str:
     """The blocks of one page that the minimum cut labels as content."""
     page = Page(source)
-    zones = _zones(page)
+    zones = block_zones(page)
     odds = _features(page, zones) @ weights + zones
     # Whole capacities keep the flow exact.
     edges = ((a, b, round(100 * cost)) for a, b, cost in _smoothness(page.blocks))
@@ -154,7 +135,7 @@ def _features(page: Page, zones: Sequence[float]) -> np.ndarray:
         (
             1.0,
             math.log(min(len(block.text), 400)),
-            block.link_share * (block.element.box.tag != "h1" or block not in inside),
+            block.link_share * (block not in inside or not is_headline(block)),
             block.text[-1] in '.!?…。"”',
             block.element.box.tag in ("p", "pre", "blockquote", *HEADINGS),
             block in inside,
@@ -184,16 +165,16 @@ def _near_densest_part(page: Page, zones: Sequence[float]) -> tuple[set[Block],
 
     inside = {block for block in page.blocks if block.element in within}
     beside = {block for block in page.blocks if is_twin(block.element.box.parent)}
-    if not any(block.element.box.tag == "h1" for block in inside):
+    if not any(map(is_headline, inside)):
         before = list(takewhile(lambda block: block not in inside, page.blocks))[-_LEAD_BLOCKS:]
-        lead = list(dropwhile(lambda block: block.element.box.tag != "h1", before))
+        lead = list(dropwhile(lambda block: not is_headline(block), before))
         inside.update(lead[:1])
         beside.update(lead)
     return inside, beside - inside
 
 
 def _densest_part(page: Page, zones: Sequence[float]) -> Element | None:
-    """The element that holds the most plain text closely, preferably beside the headline."""
+    """The element that holds the most plain text closely, preferably a headed or named one."""
     density: Counter[Element] = Counter()
     headed = set()
     for block, zone in zip(page.blocks, zones):
@@ -207,82 +188,8 @@ def _densest_part(page: Page, zones: Sequence[float]) -> Element | None:
                 headed.add(holder)
             if not (holder := holder.parent):
                 break
-    return max(density, key=lambda part: density[part] * (1 + 3 * (part in headed)), default=None)
 
+    def merit(part: Element) -> float:
+        return density[part] * (1 + 3 * (part in headed) + 5 * is_article_body(part))
 
-def _zones(page: Page) -> list[float]:
-    """What the markup around each block says about it."""
-    wrappers = _wrappers(page)
-    zone_of: dict[Element | None, float] = {None: UNMARKED}
-    for element in page.elements:
-        zone_of[element] = _zone(element, zone_of[element.parent], element in wrappers)
-    zones, appendix_in = [], None
-    for block in page.blocks:
-        box = block.element.box
-        if appendix_in and not _lies_in(box, appendix_in):
-            appendix_in = None
-        if box.tag in HEADINGS - {"h1"} and _APPENDIX.fullmatch(block.text[:80]):
-            appendix_in = appendix_in or box.parent
-        zones.append(BOILERPLATE if appendix_in else zone_of[block.element])
-    length: Counter[float] = Counter()
-    for block, zone in zip(page.blocks, zones):
-        length[zone] += block.plain_length * (20 if block.element.box.tag == "h1" else 1)
-    # Where the markup names the content, what it doesn't name is probably something else. A few
-    # teasers marked as articles don't outweigh a long unmarked text.
-    for named, others in ((ARTICLE, (MAIN, UNMARKED)), (MAIN, (UNMARKED,))):
-        if 3 * length[named] > sum(length[zone] for zone in others):
-            return [BESIDE_CONTENT if zone in others else zone for zone in zones]
-    return zones
-
-
-def _lies_in(element: Element, around: Element, far: int = 32) -> bool:
-    """Whether an element is inside another. One that is very much deeper is taken to be."""
-    levels = element.depth - around.depth
-    for _ in range(min(levels, far)):
-        element = element.parent
-    return element is around or levels > far
-
-
-def _zone(element: Element, around: float, is_wrapper: bool) -> float:
-    tag, attributes = element.tag, element.attributes
-    if around == BOILERPLATE or tag in ("html", "body"):
-        return around
-    words, role = _name_words(attributes), attributes.get("role")
-    if around > UNMARKED or words & _ARTICLE_WORDS:
-        # An article's own header holds its headline.
-        tag, words = "div" if tag == "header" else tag, words - {"header"}
-    if tag in _BOILERPLATE_TAGS or role in _BOILERPLATE_ROLES:
-        return BOILERPLATE
-    if not is_wrapper and (tag == "form" or words & _BOILERPLATE_WORDS):
-        return BOILERPLATE
-    if "article" in (tag, role) or attributes.get("itemprop") == "articleBody":
-        # By the HTML standard, an article within an article is a comment on it.
-        is_comment = around == ARTICLE and tag == "article" and not is_wrapper
-        return BOILERPLATE if is_comment else ARTICLE
-    return max(around, MAIN) if "main" in (tag, role) else around
-
-
-def _name_words(attributes: dict[str, str]) -> set[str]:
-    words: set[str] = set()
-    for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".split():
-        parts = {part.lower() for part in _NAME_WORD.findall(name)}
-        if not parts & _MODIFIER_WORDS:
-            words |= parts
-    return words
-
-
-def _wrappers(page: Page) -> set[Element]:
-    """The elements around the main element, or around the headline and half of all text.
-
-    They hold the content, whatever they are called.
-    """
-    length: Counter[Element | None] = Counter()
-    for block in page.blocks:
-        length[block.element] += block.plain_length
-    around = {"main": set(), "h1": set()}
-    for element in reversed(page.elements):
-        length[element.parent] += length[element]
-        for tag, holders in around.items():
-            if element.tag == tag or element in holders:
-                holders.update((element, element.parent))
-    return around["main"] | {part for part in around["h1"] if 2 * length[part] > length[None]}
+    return max(density, key=merit, default=None)

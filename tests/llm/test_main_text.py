@@ -19,8 +19,9 @@ ONE = "The river rose all night, and by morning the lower town stood knee deep i
 TWO = "Nobody was hurt, although the old bridge will stay closed until engineers have seen it."
 CHAT = "I have lived here for forty years and have never seen anything like this, believe me."
 MENU = "".join(f'<li><a href="/{name}">{name}</a>' for name in ("Home", "World", "Sport", "About"))
-STORY = f"<h1>Flood</h1><p>{ONE}</p><p>Why?</p><p>{TWO}</p>"
-STORY_BLOCKS = ["Flood", ONE, "Why?", TWO]
+BODY, BODY_BLOCKS = f"<p>{ONE}</p><p>Why?</p><p>{TWO}</p>", [ONE, "Why?", TWO]
+STORY, STORY_BLOCKS = f"<h1>Flood</h1>{BODY}", ["Flood", *BODY_BLOCKS]
+TEASER = f"<article><h3><a href=/x>Drought</a></h3><p>{CHAT}</p></article>"
 
 PAGES = {
     "semantic markup": (
@@ -83,6 +84,77 @@ PAGES = {
         " at <a href=/x>Sam&apos;s</a>, 1 < 2.<svg><text>no</text></svg>",
         ["Fish & chips for €3 <b> at Sam's, 1 < 2."],
     ),
+    "a state in the article's class": (
+        f"<article class='post comments-enabled'>{STORY}</article><div id=comments>{CHAT * 8}",
+        STORY_BLOCKS,
+    ),
+    "a frame named after its sidebar": (
+        f"<div class=content-sidebar-wrap><div class=content>{BODY}</div>"
+        f"<div class=sidebar><p>{CHAT * 5}</div></div>",
+        BODY_BLOCKS,
+    ),
+    "a post inside a widget": (
+        f"<div class='widget Blog'><div class=post><h3 class=post-title>Flood</h3>"
+        f"<div class=post-body>{BODY}</div></div></div><div class=widget><p>{CHAT}</div>",
+        STORY_BLOCKS,
+    ),
+    "a page built of widgets": (
+        f"<nav>{MENU}</nav><div class=widget><h1>Flood</h1></div>"
+        f"<div class='widget widget-post-content'>{BODY}</div><div class=widget>{CHAT}</div>",
+        STORY_BLOCKS,
+    ),
+    "a teaser inside a widget": (
+        f"<div class=widget><div class=post-body><p>{CHAT * 4}</div></div><div>{STORY}</div>",
+        STORY_BLOCKS,
+    ),
+    "an empty article beside a widget": (
+        f"<article></article><div class=widget><div class=content><p>{CHAT}</div></div>",
+        [],
+    ),
+    "only comments": (f"<div class=comments><div class=post-body><p>{CHAT}</div></div>", []),
+    "only a form": ("<form><p>Name <input><p><a href=/help>Forgot it?</a></form>", []),
+    "a form around a text without headline": (
+        f"<form><ul>{MENU}</ul><div>{BODY}</div></form>",
+        BODY_BLOCKS,
+    ),
+    "teasers and comments marked as articles": (
+        f"<main><article>{STORY}</article><div>{TEASER * 3}</div><section><h2>Have your say</h2>"
+        f"{f'<article><p>{CHAT * 3}</article>' * 2}</section></main>",
+        STORY_BLOCKS,
+    ),
+    "several articles of equal rank": (
+        f"<main>{f'<article><h2>Flood</h2>{BODY}</article>' * 2}</main>",
+        STORY_BLOCKS * 2,
+    ),
+    "anchors that sound like boilerplate": (
+        f"<article>{STORY}<h2 id=legal-questions>Legal questions</h2><p>{ONE}"
+        f"<section id=social-impact><h2>Social impact</h2><p>{TWO}</section>"
+        f"<section id=newsletter><h2>Newsletter</h2><p>{CHAT}</section></article>",
+        [*STORY_BLOCKS, "Legal questions", ONE, "Social impact", TWO],
+    ),
+    "coloured code": (
+        f"<article><p>{ONE}<pre><span class=code-comment># level</span></pre><p>{TWO}</article>",
+        [ONE, "# level", TWO],
+    ),
+    "glued and foreign names": (
+        f"<div>{STORY}<div class=adbox>{CHAT}</div><div id=cookiebar>{CHAT}</div>"
+        f"<div class=werbung>{CHAT}</div><div class=commentaires>{CHAT}</div>"
+        f"<div class=sitefooter>{CHAT}</div></div>",
+        STORY_BLOCKS,
+    ),
+    "labels of adverts and comments": (
+        f"<article><h1>Flood</h1><div>- Advertisement -</div>{BODY}"
+        f"<section aria-label=Comments><p>{CHAT}</section></article>",
+        STORY_BLOCKS,
+    ),
+    "a menu that is never closed": (
+        f"<nav><ul>{MENU}</ul><article>{STORY}</article><footer>{CHAT}",
+        STORY_BLOCKS,
+    ),
+    "a named body beside longer chatter": (
+        f"<div class=entry-content>{BODY}</div><div class=x>{f'<p>{CHAT}' * 9}</div>",
+        BODY_BLOCKS,
+    ),
     "bare text": (f"{ONE}\n{TWO}", [f"{ONE} {TWO}"]),
     "only boilerplate": (f"<nav>{MENU}</nav><footer>{CHAT}</footer>", []),
 }
