@@ -15,7 +15,8 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched
+from functools import lru_cache
+from itertools import batched, groupby
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -24,7 +25,8 @@ from pyspark.sql import functions as F
 
 from starkeep.llm import tiles
 from starkeep.llm.tasks import map_rows, stored
-from starkeep.llm.vectors import digest_of, directions, is_usable, matrix_of, usual_dimensions
+from starkeep.llm.vectors import digest_of, directions, is_usable, matrix_of
+from starkeep.operators.skew import spread_join
 
 # With a low threshold, buckets grow instead of the number of bands.
 _MOST_BANDS = 96
@@ -108,13 +110,12 @@ def estimate_cosines(left: list, right: list, dedup: CosineDedup) -> tuple[np.nd
 def near_duplicate_vectors(vectors: DataFrame, dedup: CosineDedup = CosineDedup()) -> DataFrame:
     """One row per row of `vectors` (`vec_id`, `embedding`, `label`) with its links and class.
 
-    Only rows with equal labels are compared. `n_links` counts the other rows linked directly,
-    `component_id` is the least id reachable by links, and `kept` tells if that is the row's own.
-    A row links with nothing if its id or label is null, or its vector is null, zero, not finite or
-    of another length than most. Repeated rows are copies of each other. Other columns are ignored.
+    Only rows with equal labels and vectors of equal length are compared. `n_links` counts the other
+    rows linked directly, `component_id` is the least id reachable by links, and `kept` tells if
+    that is the row's own. A row links with nothing if its id or label is null, or its vector is
+    null, zero or not finite. Repeated rows are copies of each other. Other columns are ignored.
     """
-    dimensions = usual_dimensions(vectors, "embedding")
-    can_link = is_usable("embedding", dimensions) & F.isnotnull("label") & F.isnotnull("vec_id")
+    can_link = is_usable("embedding") & F.isnotnull("label") & F.isnotnull("vec_id")
     digest = F.when(can_link, digest_of("label", "embedding")).alias("digest")
     rows = vectors.select(F.col("vec_id").cast("long"), "label", "embedding", digest)
     nodes = _nodes(rows)
@@ -126,7 +127,7 @@ def near_duplicate_vectors(vectors: DataFrame, dedup: CosineDedup = CosineDedup(
     def link(left: list, right: list, passed: np.ndarray) -> np.ndarray:
         return _reach_cosine(matrix_of(left), matrix_of(right), passed, dedup.threshold)
 
-    shortlists = tiles.shortlisted(_visits(nodes, dimensions, dedup), may_link)
+    shortlists = tiles.shortlisted(_visits(nodes, dedup), may_link)
     linked = tiles.verified(shortlists, nodes.select("node", "embedding"), link, pairs=False)
     return tiles.with_classes(rows.select("vec_id", "digest"), "vec_id", nodes, linked).select(
         "vec_id",
@@ -146,28 +147,33 @@ def _nodes(rows: DataFrame) -> DataFrame:
     return stored(distinct.withColumn("node", F.monotonically_increasing_id()), "vectors")
 
 
-def _visits(nodes: DataFrame, dimensions: int, dedup: CosineDedup) -> DataFrame:
+def _visits(nodes: DataFrame, dedup: CosineDedup) -> DataFrame:
     """Each node's code, once for every block of each bucket that it falls into."""
-    (largest,) = nodes.groupBy("label").count().agg(F.max("count")).first()
+    plain = nodes.select("node", "first_id", "copies", F.col("label").cast("string"), "embedding")
+    (largest,) = plain.groupBy("label").count().agg(F.max("count")).first()
     bands, planes = dedup.banding(largest or 0)
-    quantizer = Quantizer(dimensions, dedup.seed)
-    normals = np.random.default_rng([dedup.seed, 1]).normal(size=(dimensions, bands * planes))
 
     def encode(rows: Iterator[Any]) -> Iterator[tuple]:
         for batch in batched(rows, 1024):
-            units = directions(matrix_of(batch))
-            sides = (units @ normals > 0).reshape(-1, bands, planes) @ (1 << np.arange(planes))
-            for row, code, keys in zip(batch, quantizer.encode(units), sides):
-                yield *row[:4], *code, keys
+            for dimensions, alike in groupby(sorted(batch, key=_dimensions), _dimensions):
+                alike = list(alike)
+                quantizer, normals = _projections(dimensions, bands * planes, dedup.seed)
+                units = directions(matrix_of(alike))
+                sides = (units @ normals > 0).reshape(-1, bands, planes) @ (1 << np.arange(planes))
+                for row, code, keys in zip(alike, quantizer.encode(units), sides):
+                    yield *row[:4], dimensions, *code, keys
 
     schema = (
-        "node long, first_id long, copies long, label string, "
+        "node long, first_id long, copies long, label string, dimensions int, "
         "signs binary, factor float, probe binary, step float, sides array<long>"
     )
-    plain = nodes.select("node", "first_id", "copies", F.col("label").cast("string"), "embedding")
-    codes = stored(map_rows(plain, encode, schema), "codes")
+    # A vector that alone has its length has no partner, and its rotation might be huge.
+    sized = plain.withColumn("dimensions", F.size("embedding"))
+    shared = stored(sized.groupBy("dimensions").count().where("count > 1"), "lengths")
+    comparable = spread_join(sized, shared, ["dimensions"], "left_semi")
+    codes = stored(map_rows(comparable, encode, schema), "codes")
     banded = codes.select("*", F.posexplode("sides").alias("band", "side"))
-    bucketed = banded.withColumn("bucket", F.xxhash64("label", "band", "side"))
+    bucketed = banded.withColumn("bucket", F.xxhash64("label", "dimensions", "band", "side"))
     sliced = tiles.with_slices(bucketed, "bucket", F.lit(1 / dedup.block_size))
     blocks = F.transform(
         F.sequence(F.lit(0), F.col("slices") - 1), lambda other: F.xxhash64("bucket", other)
@@ -183,6 +189,17 @@ def _visits(nodes: DataFrame, dimensions: int, dedup: CosineDedup) -> DataFrame:
     )
 
 
+def _dimensions(row: Any) -> int:
+    return len(row.embedding)
+
+
+@lru_cache(maxsize=4)
+def _projections(dimensions: int, planes: int, seed: int) -> tuple[Quantizer, np.ndarray]:
+    """The quantizer and the hyperplanes' normals for vectors of one length, alike in every task."""
+    normals = np.random.default_rng([seed, 1]).normal(size=(dimensions, planes))
+    return Quantizer(dimensions, seed), normals
+
+
 def _first_meeting(left: list, right: list) -> np.ndarray:
     """The pairs that share no earlier band, so that each link is counted in one tile only."""
     own, other = (np.array([row.earlier_sides for row in side]).T for side in (left, right))

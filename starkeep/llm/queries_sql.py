@@ -54,7 +54,8 @@ usable AS MATERIALIZED (
 ),
 links AS MATERIALIZED (
     SELECT x.vec_id AS a, y.vec_id AS b FROM usable x JOIN usable y USING (label)
-    WHERE x.vec_id <> y.vec_id AND list_cosine_similarity(x.vector, y.vector) >= 0.98
+    WHERE x.vec_id <> y.vec_id AND CASE WHEN len(x.vector) = len(y.vector)
+        THEN list_cosine_similarity(x.vector, y.vector) >= 0.98 END
 ),{_CLASSES}
 SELECT id AS vec_id, n_links, component_id, id = component_id AS kept FROM classes
 """

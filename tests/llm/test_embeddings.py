@@ -124,7 +124,7 @@ def test_vector_classes_equal_brute_force(spark):
     rows += [(500 + i, rows[6][1], 0) for i in range(40)] + [rows[8], (600, rows[8][1], 5)]
     units = directions(np.array([vector for _, vector, _ in rows]))
     near = units @ units.T >= 0.98
-    rows += [(700 + i, odd, 0) for i, odd in enumerate([*UNUSABLE, [1.0], [1.0], *UNUSABLE])]
+    rows += [(700 + i, odd, 0) for i, odd in enumerate([*UNUSABLE, [1.0], [-1.0], *UNUSABLE])]
     rows += [(800, rows[8][1], None), (801, rows[8][1], None), (None, rows[8][1], 0)]
 
     def links(a, b):
@@ -140,12 +140,20 @@ def test_vector_classes_equal_brute_force(spark):
     )
 
 
+def test_vectors_of_every_length_link_among_themselves(spark):
+    listed = [[1.0, 0.0], [2.0, 0.1], [0.0, 1.0], [1.0, 0.0, 0.0], [3.0, 0.0, 0.1]]
+    listed += [[1.0] * 100, [2.0] * 100, [1.0] * 200_000, [1.0] * 200_000]
+    vectors = table(spark, VECTORS, ((i, vector, 0) for i, vector in enumerate(listed)))
+    classes = embedding_dedup.near_duplicate_vectors(vectors).select("vec_id", "component_id")
+    assert_rows(classes, enumerate([0, 0, 2, 3, 3, 5, 5, 7, 7]))
+
+
 def test_no_vectors_make_no_classes(spark):
     assert_rows(embedding_dedup.near_duplicate_vectors(table(spark, VECTORS)), [])
 
 
 def test_the_dedup_query_matches_its_sql(spark, tmp_path):
-    listed = [*clustered(400, 80, 0.13).tolist(), *UNUSABLE]
+    listed = [*clustered(400, 80, 0.13).tolist(), *clustered(60, 9, 0.13, 8).tolist(), *UNUSABLE]
     rows = [(i, vector, i % 3 or None) for i, vector in enumerate(listed)]
     table(spark, VECTORS, rows).write.parquet(str(tmp_path / "embeddings.parquet"))
     result = queries.vector_classes(spark, str(tmp_path))
