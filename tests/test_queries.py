@@ -26,6 +26,12 @@ def check(spark, query, folder):
         result.collect()
 
 
+def selected_queries(request):
+    """The names of the queries that this run of the tests checks on the requested data set."""
+    cases = (item.callspec.params for item in request.session.items if hasattr(item, "callspec"))
+    return [case["name"] for case in cases if case.get("checks") == request.param]
+
+
 @pytest.fixture(scope="module", params=["sf0.01", "awkward", "awkward as if huge", "empty"])
 def checks(request, spark, tmp_path_factory):
     """The finished check of each query on one data set. They run side by side to save time."""
@@ -42,8 +48,9 @@ def checks(request, spark, tmp_path_factory):
             folder = write_data_folder(scratch, {})
         case name:
             folder = data_folder(name)
+    names = selected_queries(request)
     with setting, ThreadPoolExecutor(6) as pool:
-        return {name: pool.submit(check, spark, query, folder) for name, query in QUERIES.items()}
+        return {name: pool.submit(check, spark, QUERIES[name], folder) for name in names}
 
 
 @pytest.mark.parametrize("name", QUERIES)
