@@ -18,6 +18,8 @@ TUNING = {
     "spark.shuffle.accurateBlockSkewedFactor": "5.0",
     # Join without sorting wherever the smaller side turns out to fit in memory.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Route a task's rows to a few folders, such as changes and conflicts, without sorting them.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Sketches have a bounded size, so thousands can be kept before Spark falls back on sorting.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # A load or a stream's batch compiles more classes than the default cache of 100 holds.
