@@ -140,8 +140,23 @@ def lookup_as_of(
 
     No row is multiplied, and each is compared only with its id's `timeline` of the same year.
     """
-    # Spark's size estimate ignores that periods outnumber versions, and might broadcast too many.
-    periods = materialize(timeline(dim, spec, calendar, carry), "timeline")
+    return lookup_in_timeline(rows, stored_timeline(dim, spec, calendar, carry), spec, day, like)
+
+
+def stored_timeline(
+    dim: DataFrame, spec: Dimension, calendar: Calendar, carry: Sequence[str] = ()
+) -> DataFrame:
+    """The `timeline` as a scratch table, from which Spark learns its true size.
+
+    Its estimate ignores that periods outnumber versions, and it might broadcast too many.
+    """
+    return materialize(timeline(dim, spec, calendar, carry), "timeline")
+
+
+def lookup_in_timeline(
+    rows: DataFrame, periods: DataFrame, spec: Dimension, day: str, like: DataFrame | None = None
+) -> DataFrame:
+    """`lookup_as_of` with a `stored_timeline` that is already at hand."""
     holds = (F.col(SINCE) <= F.col(day)) & (F.col(day) < F.col(UNTIL))
     dated = rows.withColumn(YEAR, year_of(day))
     found = spread_join(dated, periods, [*spec.ids, YEAR], "left", where=holds, like=like)

@@ -92,6 +92,7 @@ def spread_join(
     *,
     where: Column | None = None,
     like: DataFrame | None = None,
+    balanced: bool = False,
 ) -> DataFrame:
     """Join `rows`, whose keys may be hot, to a `table` that has few rows per key.
 
@@ -100,7 +101,7 @@ def spread_join(
 
     `how` is inner, left, left_semi or left_anti, and `where` is a further join condition. When
     `rows` is costly to compute, `like` names the stored table it comes from, to be sampled
-    instead; it needs only some of the key columns.
+    instead; it needs only some of the key columns. Rows known to be `balanced` aren't sampled.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join can't be spread")
@@ -108,7 +109,7 @@ def spread_join(
     if not is_small(table):
         # A hash join saves sorting the rows, but each partition of the table must fit in memory.
         hashable = is_small(table, _shuffle_partitions(table)) and not is_small(rows)
-        if salted := _salted(rows, table, on, rows if like is None else like):
+        if not balanced and (salted := _salted(rows, table, on, rows if like is None else like)):
             rows, table = salted
             keys.append(_SALT)
         if hashable:

@@ -8,8 +8,13 @@ from pyspark.sql import functions as F
 from starkeep.functions.numbers import MONEY
 from starkeep.functions.text import bounded, fixed
 from starkeep.operators.calendar import Calendar
-from starkeep.operators.lookups import lookup_as_of, lookup_key, with_first_key_as_fallback
-from starkeep.operators.skew import spread_join
+from starkeep.operators.lookups import (
+    lookup_in_timeline,
+    lookup_key,
+    stored_timeline,
+    with_first_key_as_fallback,
+)
+from starkeep.operators.skew import fanned_out, spread_join
 from starkeep.plans.model import (
     CUSTOMER_ID_WIDTH,
     CUSTOMERS,
@@ -23,6 +28,7 @@ from starkeep.plans.model import (
     UNKNOWN_KEY,
     Tables,
 )
+from starkeep.session import concurrently
 
 LOOKED_UP = ("customer_key", "order_date_key", "product_key")
 
@@ -101,18 +107,23 @@ def keyed_lines(
     *,
     caseless_ids: bool = False,
     how: str = "inner",
+    by_order: bool = False,
 ) -> DataFrame:
     """The lines that have an order within the calendar, a customer and a product, with their keys.
 
     The keys are the current ones in the dimensions of `keys_from`. With `how="left"` every line
     stays, and a key that can't be found is null. Customers are looked up once per order, before
-    orders meet their lines.
+    orders meet their lines. A caller that has found no hot order can ask for the lines to be
+    partitioned `by_order`: they are then shuffled while the orders are still being keyed.
     """
     headers = by_buyer(dated_orders(orders, calendar, how), caseless_ids)
     buyers = by_buyer(keys_from["dim_customers"], caseless_ids)
     headers = lookup_key(headers, buyers, CUSTOMERS, how, all_versions=all_versions)
     keyed = lookup_key(lines, keys_from["dim_products"], PRODUCTS, how, all_versions=all_versions)
-    joined = spread_join(keyed, headers.drop("customer_id"), ["order_id"], how, like=lines)
+    if by_order:
+        keyed = fanned_out(keyed, "order_id")
+    headers = headers.drop("customer_id")
+    joined = spread_join(keyed, headers, ["order_id"], how, like=lines, balanced=by_order)
     return joined.select(*lines.columns, *LOOKED_UP)
 
 
@@ -123,10 +134,12 @@ def facts(
     all_versions: bool = False,
     *,
     caseless_ids: bool = False,
+    by_order: bool = False,
 ) -> DataFrame:
     """The source's `keyed_lines` as fact rows. Repeated and conflicting lines are still there."""
     lines, orders = source["src_order_details"], source["src_orders"]
-    keyed = keyed_lines(lines, orders, keys_from, calendar, all_versions, caseless_ids=caseless_ids)
+    options = {"caseless_ids": caseless_ids, "by_order": by_order}
+    keyed = keyed_lines(lines, orders, keys_from, calendar, all_versions, **options)
     return keyed.select(*fact_columns())
 
 
@@ -150,9 +163,14 @@ def lines_as_of_order_date(
     lines, day = source["src_order_details"], "order_date_key"
     headers = by_buyer(dated_orders(source["src_orders"], calendar), caseless_ids)
     buyers = by_buyer(keys_from["dim_customers"], caseless_ids)
-    headers = lookup_as_of(headers, buyers, CUSTOMERS, day, calendar)
+    customer_periods, product_periods = concurrently(
+        lines.sparkSession,
+        lambda: stored_timeline(buyers, CUSTOMERS, calendar),
+        lambda: stored_timeline(keys_from["dim_products"], PRODUCTS, calendar),
+    )
+    headers = lookup_in_timeline(headers, customer_periods, CUSTOMERS, day)
     dated = spread_join(lines, headers.drop("customer_id"), ["order_id"])
-    keyed = lookup_as_of(dated, keys_from["dim_products"], PRODUCTS, day, calendar, like=lines)
+    keyed = lookup_in_timeline(dated, product_periods, PRODUCTS, day, like=lines)
     return keyed.select(*LINE_COLUMNS, day, "customer_key", "product_key")
 
 

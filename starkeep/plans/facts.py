@@ -34,13 +34,23 @@ from starkeep.sources.table import Table
 
 def classify_facts(source: Tables, warehouse: Warehouse, load: Load) -> DataFrame:
     """What a merge would do with each key; see `merge.classify`. Nothing is written."""
-    extract = extracts.facts_as_of_order_date if load.keys_at_order_date else extracts.facts
-    calendar, caseless = warehouse.calendar(load.calendar), load.customers.caseless_ids
-    lines = extract(source, warehouse, calendar, caseless_ids=caseless)
-    stored = warehouse["fact_orders"]
-    # Both sides meet by order, unless a hot one has to be spread by the whole key. Lines that were
-    # shuffled to join their orders already lie there.
-    if not any(hot_keys(rows, ["order_id"]) for rows in (source["src_order_details"], stored)):
+    stored, caseless = warehouse["fact_orders"], load.customers.caseless_ids
+    order_ids = stored.select("order_id").union(source["src_order_details"].select("order_id"))
+    calendar, hot_orders = concurrently(
+        warehouse.spark,
+        lambda: warehouse.calendar(load.calendar),
+        lambda: hot_keys(order_ids, ["order_id"]),
+    )
+    # Both sides meet by order, unless a hot one has to be spread by the whole key.
+    by_order = not hot_orders
+    if load.keys_at_order_date:
+        lines = extracts.facts_as_of_order_date(source, warehouse, calendar, caseless_ids=caseless)
+    else:
+        lines = extracts.facts(
+            source, warehouse, calendar, caseless_ids=caseless, by_order=by_order
+        )
+    if by_order:
+        # Spark skips the shuffle for lines that already lie by order.
         stored, lines = fanned_out(stored, "order_id"), fanned_out(lines, "order_id")
     return merge.classify(stored, lines, FACTS, load.null_safe)
 

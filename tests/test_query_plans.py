@@ -82,6 +82,19 @@ def test_lines_meet_the_stored_facts_without_a_further_shuffle(spark, folder):
     assert sum("(order_id#" in exchange or "_order_id#" in exchange for exchange in exchanges) == 3
 
 
+def test_a_merge_samples_each_key_once(spark, folder, monkeypatch):
+    sampled, find = [], skew.hot_keys
+
+    def recording_find(rows, keys):
+        sampled.extend(keys)
+        return find(rows, keys)
+
+    for module in (skew, facts):
+        monkeypatch.setattr(module, "hot_keys", recording_find)
+    facts.classify_facts(*trial(spark, folder), Load())
+    assert sorted(sampled) == ["customer_id", "order_id", "product_id"]
+
+
 def test_a_hot_order_is_merged_by_the_whole_key(spark, folder):
     source, warehouse = trial(spark, folder)
     hot = spark.range(20_000).selectExpr("10300L", "id", "decimal(1)", "1")
