@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starkeep.functions.dates import date_key
-from starkeep.operators.skew import spread_join
+from starkeep.operators.skew import measured, spread_join
 from starkeep.plans import (
     audits,
     change_logs,
@@ -103,9 +103,12 @@ def retry_unkeyed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         for name in DIMENSIONS:
             result.require(name)
     retried = line_updates.retry_unkeyed(source, warehouse, Load(AFTER_FEEDS_DATE))
-    marks = retried.select(*FACTS.keys, F.lit(True).alias("retried"))
-    named = exports.flat_facts(warehouse, customer=["customer_id"], product=["product_id"])
-    return named.join(marks, list(FACTS.keys), "left").fillna(False, "retried")
+    marks = measured(retried.select(*FACTS.keys, F.lit(True).alias("retried")), "retried")
+    marked = warehouse["fact_orders"].join(marks, list(FACTS.keys), "left")
+    star = {"fact_orders": marked, **{name: warehouse[name] for name in DIMENSIONS}}
+    named = exports.flat_facts(star, customer=["customer_id"], product=["product_id"])
+    named = named.select(*FACTS.columns, "customer_id", "product_id", "retried")
+    return named.fillna(False, "retried")
 
 
 def _apply_line_feeds(source: Source, warehouse: Warehouse) -> None:
