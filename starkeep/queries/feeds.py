@@ -14,6 +14,7 @@ from starkeep.plans import (
     dimensions,
     exports,
     fact_history,
+    fact_layout,
     line_updates,
     snapshots,
 )
@@ -88,6 +89,9 @@ def load_facts_stored_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     days = dimensions.extend_calendar(source, warehouse, load)
     run_load(source, warehouse, load, ["fact_orders"]).require("fact_orders")
     _apply_line_feeds(source, warehouse)
+    # Each of the reads that follow would apply the changes anew.
+    if (facts := warehouse.table("fact_orders")).has_many_changes():
+        fact_layout.compact(facts)
     audits.check_foreign_keys(warehouse)
     names = days.select(F.col("date_key").alias("order_date_key"), "usa_date_name")
     return spread_join(warehouse["fact_orders"], names, ["order_date_key"], "left")

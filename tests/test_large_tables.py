@@ -72,3 +72,7 @@ def test_changed_facts_are_sampled_without_applying_their_changes(spark, huge, s
     warehouse.table("fact_orders").change(removed, removed.limit(0), FACTS.keys)
     assert expected and rows_of(fact_layout.facts_of_lines(warehouse, lines)) == expected
     assert sampled and not any("Join" in plan for plan in sampled)
+
+
+def test_many_changes_are_folded_in_before_the_facts_are_checked_and_returned(spark, huge):
+    assert "LeftAnti" not in physical_plan(checked(spark, "load_facts_stored_calendar", huge))
