@@ -7,8 +7,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from starkeep import Load
 from starkeep.operators import skew
-from starkeep.plans import fact_layout
+from starkeep.plans import fact_layout, facts
 from starkeep.plans.model import FACTS
 from starkeep.queries import catalog
 from starkeep.queries.trial import trial
@@ -76,3 +77,34 @@ def test_changed_facts_are_sampled_without_applying_their_changes(spark, huge, s
 
 def test_many_changes_are_folded_in_before_the_facts_are_checked_and_returned(spark, huge):
     assert "LeftAnti" not in physical_plan(checked(spark, "load_facts_stored_calendar", huge))
+
+
+def test_a_large_table_that_changes_much_is_rewritten_with_the_same_rows(
+    spark, awkward_folder, monkeypatch
+):
+    def merged():
+        source, warehouse = trial(spark, awkward_folder)
+        stored = source["fact_orders"]
+        unkeyed = stored.withColumn("product_key", F.lit(None).cast("long"))
+        twice = stored.where("order_id % 2 = 0")
+        warehouse.table("fact_orders").append(twice.union(unkeyed), "odd")
+        changes = facts.sync_facts(source, warehouse, Load(19991201))
+        conflicts = warehouse["quarantine/fact_orders"]
+        tables = changes, facts.facts_with_last_action(warehouse), conflicts
+        return warehouse.table("fact_orders").state(), [*map(rows_of, tables)]
+
+    monkeypatch.setattr(facts, "PROBED_ONE_IN", 1)
+    changed, expected = merged()
+    with as_if_huge(spark):
+        rewritten, actual = merged()
+    assert changed.changes and not rewritten.changes
+    assert actual == expected
+
+
+def test_a_large_table_that_hardly_changes_keeps_its_files(spark, huge, monkeypatch):
+    monkeypatch.setattr(facts, "PROBED_ONE_IN", 1)
+    source, warehouse = trial(spark, huge)
+    facts.sync_facts(source, warehouse, Load())
+    parts = warehouse.table("fact_orders").state().parts
+    assert facts.sync_facts(source, warehouse, Load()).isEmpty()
+    assert warehouse.table("fact_orders").state().parts == parts
