@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from starkeep import Load
-from starkeep.operators import skew
+from starkeep.operators import lookups, skew
 from starkeep.plans import fact_layout, facts
-from starkeep.plans.model import FACTS
+from starkeep.plans.model import FACTS, PRODUCTS
 from starkeep.queries import catalog
 from starkeep.queries.trial import trial
 from starkeep.session import temporary_settings
@@ -34,7 +34,8 @@ def sampled(monkeypatch):
         plans.append(physical_plan(rows))
         return find(rows, keys)
 
-    monkeypatch.setattr(skew, "hot_keys", recording_find)
+    for module in (skew, facts):
+        monkeypatch.setattr(module, "hot_keys", recording_find)
     return plans
 
 
@@ -108,3 +109,19 @@ def test_a_large_table_that_hardly_changes_keeps_its_files(spark, huge, monkeypa
     parts = warehouse.table("fact_orders").state().parts
     assert facts.sync_facts(source, warehouse, Load()).isEmpty()
     assert warehouse.table("fact_orders").state().parts == parts
+
+
+def test_the_keys_of_frequent_ids_are_looked_up_without_a_shuffle(spark, sales):
+    dim = spark.range(9000).selectExpr("id product_key", "id % 8000 product_id", "1 is_current")
+    keyed = lookups.lookup_key(sales, dim, PRODUCTS)
+    plain = sales.join(lookups.current_keys(dim, PRODUCTS), "product_id")
+    assert rows_of(keyed) == rows_of(plain.select(*sales.columns, "product_key"))
+    assert "BroadcastHashJoin Inner" in physical_plan(keyed)
+
+
+def test_a_merge_applies_earlier_changes_only_once(spark, huge, sampled):
+    source, warehouse = trial(spark, huge)
+    removed = source["fact_orders"].where("order_id % 2 = 0")
+    warehouse.table("fact_orders").change(removed, removed.limit(0), FACTS.keys)
+    facts.classify_facts(source, warehouse, Load())
+    assert sampled and not any("Join" in plan for plan in sampled)
