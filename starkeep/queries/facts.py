@@ -122,4 +122,4 @@ def rekey_stale_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stored_and_source_facts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     tables = Source(spark, data_dir)
-    return tables["fact_orders"], extracts.facts(tables, keys_from=tables)
+    return facts.merge_sides(tables, tables)

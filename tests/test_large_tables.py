@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 import pytest
@@ -14,7 +15,14 @@ from starkeep.plans.model import FACTS, PRODUCTS
 from starkeep.queries import catalog
 from starkeep.queries.trial import trial
 from starkeep.session import temporary_settings
-from tests.support import as_if_huge, assert_matches_sql, physical_plan, rows_of
+from tests.support import (
+    UNCOALESCED_SHUFFLES,
+    as_if_huge,
+    assert_matches_sql,
+    physical_plan,
+    rows_of,
+    write_data_folder,
+)
 
 QUERIES = catalog.queries()
 
@@ -125,3 +133,32 @@ def test_a_merge_applies_earlier_changes_only_once(spark, huge, sampled):
     warehouse.table("fact_orders").change(removed, removed.limit(0), FACTS.keys)
     facts.classify_facts(source, warehouse, Load())
     assert sampled and not any("Join" in plan for plan in sampled)
+
+
+def shuffles_with_small_tasks(spark, name, folder):
+    """The columns and the number of tasks of each shuffle by order, if a task may hold little."""
+    small_tasks = {**UNCOALESCED_SHUFFLES, "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"}
+    with temporary_settings(spark, small_tasks):
+        plan = physical_plan(QUERIES[name](spark, folder))
+    found = re.findall(r"hashpartitioning\((order_id.*), (\d+)\), ", re.sub(r"#\d+L?", "", plan))
+    return {(columns, int(tasks)) for columns, tasks in found}
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "merge_insert",
+    ],
+)
+def test_lines_are_grouped_by_order_in_tasks_that_grow_in_number_with_them(spark, tmp_path, name):
+    tables = {
+        "dim_products": [(1, 76, "Syrup", 2, "Sauces", 19950101, None, 1)],
+        "dim_customers": [(1, "C0001", "Acme", None, None, 19950101, None, 1)],
+        "fact_orders": [(order_id, 1, 19980101, 1, 10, 1) for order_id in range(5000)],
+        "src_orders": [(order_id, "C0001", dt.datetime(1998, 1, 1)) for order_id in range(5000)],
+        "src_order_details": [(order_id, 76, 10, 1) for order_id in range(5000)],
+    }
+    folder = write_data_folder(tmp_path, tables)
+    ((columns, tasks),) = shuffles_with_small_tasks(spark, name, folder)
+    assert columns == "order_id"
+    assert tasks > int(spark.conf.get("spark.sql.shuffle.partitions"))
