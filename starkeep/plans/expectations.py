@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starkeep.operators.calendar import Calendar
-from starkeep.operators.skew import spread_join
+from starkeep.operators.skew import fanned_out, hot_keys, is_small, spread_join, tasks_for
 from starkeep.plans.model import LINE_COLUMNS, Tables
 from starkeep.sources.scratch import literal_rows, materialize
 
@@ -56,12 +56,21 @@ def flag_price_errors(source: Tables, since: dt.date, factor: int = 10) -> DataF
     headers = source["src_orders"]
     earlier_orders = headers.where(~is_new).select("order_id", F.year("order_date").alias("year"))
     step = F.round(F.log("unit_price") * STEPS_PER_LOG_UNIT).cast("int").alias("step")
-    training = spread_join(lines, earlier_orders, ["order_id"]).distinct()
+    by_order = not is_small(lines) and not hot_keys(lines, ["order_id"])
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        # Removing repeats holds all of a task's lines in memory, so the tasks must grow in number.
+        return fanned_out(rows, "order_id", tasks_for(lines)) if by_order else rows
+
+    def lines_of(orders: DataFrame) -> DataFrame:
+        once = dealt(orders).distinct()
+        return spread_join(dealt(lines), once, ["order_id"], balanced=by_order).distinct()
+
+    training = lines_of(earlier_orders)
     seen = materialize(training.groupBy("product_id", "year", step).count(), "prices")
     steps, usual_step = _expected_steps(seen, source["src_products"])
 
-    new_orders = headers.where(is_new).select("order_id")
-    new_lines = spread_join(lines, new_orders, ["order_id"], "left_semi").distinct()
+    new_lines = lines_of(headers.where(is_new).select("order_id"))
     priced = spread_join(new_lines, steps, ["product_id"], "left", like=lines)
     expected = F.exp(F.coalesce("step", F.lit(usual_step)) / STEPS_PER_LOG_UNIT)
     price = F.col("unit_price").cast("double")
