@@ -163,3 +163,14 @@ def test_lines_are_grouped_by_order_in_tasks_that_grow_in_number_with_them(spark
     ((columns, tasks),) = shuffles_with_small_tasks(spark, name, folder)
     assert columns == "order_id"
     assert tasks > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "load_caseless_customer_ids",
+    ],
+)
+def test_facts_are_read_without_a_join_after_a_load_that_moved_many(spark, huge, monkeypatch, name):
+    monkeypatch.setattr(facts, "PROBED_ONE_IN", 1)
+    assert "LeftAnti" not in physical_plan(checked(spark, name, huge))
