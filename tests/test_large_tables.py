@@ -169,6 +169,7 @@ def test_lines_are_grouped_by_order_in_tasks_that_grow_in_number_with_them(spark
     "name",
     [
         "load_caseless_customer_ids",
+        "sync_warehouse",
     ],
 )
 def test_facts_are_read_without_a_join_after_a_load_that_moved_many(spark, huge, monkeypatch, name):
