@@ -171,6 +171,7 @@ def test_lines_are_grouped_by_order_in_tasks_that_grow_in_number_with_them(spark
     [
         "load_caseless_customer_ids",
         "sync_warehouse",
+        "query_warehouse_by_name",
     ],
 )
 def test_facts_are_read_without_a_join_after_a_load_that_moved_many(spark, huge, monkeypatch, name):
