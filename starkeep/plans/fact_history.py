@@ -30,7 +30,9 @@ def keep_fact_history(source: Tables, warehouse: Warehouse, load: Load) -> DataF
     logged = logged.select(*extracts.fact_columns(), KNOWN_FROM, KNOWN_TO)
 
     first_days = spells.where("is_first").select(*LINE_KEY, F.col(KNOWN_FROM).alias(KNOWN_TO))
-    replaced = spread_join(fact_layout.facts_of_lines(warehouse, first_days), first_days, LINE_KEY)
+    of_lines = fact_layout.facts_of_lines(warehouse, first_days)
+    written = warehouse.table("fact_orders").read_written()
+    replaced = spread_join(of_lines, first_days, LINE_KEY, like=written)
     replaced = materialize(replaced.drop("product_id"), "replaced-facts")
     untouched = warehouse["fact_orders"].join(replaced, list(FACTS.keys), "left_anti")
     always = {KNOWN_FROM: F.lit(0)}

@@ -177,3 +177,8 @@ def test_lines_are_grouped_by_order_in_tasks_that_grow_in_number_with_them(spark
 def test_facts_are_read_without_a_join_after_a_load_that_moved_many(spark, huge, monkeypatch, name):
     monkeypatch.setattr(facts, "PROBED_ONE_IN", 1)
     assert "LeftAnti" not in physical_plan(checked(spark, name, huge))
+
+
+def test_the_fact_history_runs_no_join_just_to_sample_it(spark, huge, sampled):
+    checked(spark, "keep_fact_history", huge)
+    assert sampled and not any("Join" in plan for plan in sampled)
