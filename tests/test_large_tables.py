@@ -150,6 +150,7 @@ def shuffles_with_small_tasks(spark, name, folder):
         "merge_insert",
         "flag_price_errors",
         "merge_update",
+        "merge_delete",
     ],
 )
 def test_lines_are_grouped_by_order_in_tasks_that_grow_in_number_with_them(spark, tmp_path, name):
