@@ -183,3 +183,25 @@ def test_facts_are_read_without_a_join_after_a_load_that_moved_many(spark, huge,
 def test_the_fact_history_runs_no_join_just_to_sample_it(spark, huge, sampled):
     checked(spark, "keep_fact_history", huge)
     assert sampled and not any("Join" in plan for plan in sampled)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "load_empty_warehouse",
+    ],
+)
+def test_a_best_sellers_facts_get_their_names_without_a_shuffle(spark, tmp_path, name):
+    sold = [(order_id, 76 if order_id % 2 else order_id) for order_id in range(5000)]
+    tables = {
+        "src_categories": [(2, "Sauces")],
+        "src_products": [(key, f"Syrup {key}", 2) for key in range(5000)],
+        "src_customers": [("C0001", "Acme", None, None, None, None)],
+        "src_orders": [(order_id, "C0001", dt.datetime(1998, 1, 1)) for order_id, _ in sold],
+        "src_order_details": [(*line, 10, 1) for line in sold],
+        "dim_products": [(key, key, "Syrup", 2, None, 19950101, None, 1) for key in range(5000)],
+        "fact_orders": [(order_id, 1, 19980101, key, 10, 1) for order_id, key in sold],
+    }
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        flat = checked(spark, name, write_data_folder(tmp_path, tables))
+    assert "BroadcastHashJoin LeftSemi" in physical_plan(flat)
