@@ -189,6 +189,7 @@ def test_the_fact_history_runs_no_join_just_to_sample_it(spark, huge, sampled):
     "name",
     [
         "load_empty_warehouse",
+        "export_warehouse",
     ],
 )
 def test_a_best_sellers_facts_get_their_names_without_a_shuffle(spark, tmp_path, name):
