@@ -206,3 +206,25 @@ def test_a_best_sellers_facts_get_their_names_without_a_shuffle(spark, tmp_path,
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
         flat = checked(spark, name, write_data_folder(tmp_path, tables))
     assert "BroadcastHashJoin LeftSemi" in physical_plan(flat)
+
+
+def broadcast_share(rows, table, key):
+    """The share of the rows that a star join serves by broadcast."""
+    _, part = skew._frequent_part(rows, table, key)
+    assert skew.is_small(part)
+    return rows.join(part, key, "left_semi").count() / rows.count()
+
+
+def test_customers_with_a_few_dozen_orders_are_looked_up_without_a_shuffle(spark):
+    orders = spark.range(60_000).selectExpr("id % 2000 AS customer_id")
+    keys = spark.range(50_000).selectExpr("id AS customer_id", "id + 1 AS customer_key")
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+        assert broadcast_share(orders, keys, "customer_id") > 0.95
+
+
+def test_wide_rows_are_broadcast_for_as_many_frequent_keys_as_fit(spark):
+    orders = spark.range(400_000).selectExpr("if(id < 200000, id % 50, id % 2000) AS customer_id")
+    name = F.concat(*(F.sha2((F.col("id") * 3 + part).cast("string"), 512) for part in range(3)))
+    names = spark.range(5000).select(F.col("id").alias("customer_id"), name.alias("name"))
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+        assert broadcast_share(orders, names, "customer_id") > 0.5
