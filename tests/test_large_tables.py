@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from starkeep import Load
+from starkeep import Load, Source
 from starkeep.operators import lookups, skew
 from starkeep.plans import fact_layout, facts
+from starkeep.plans.load import run_load
 from starkeep.plans.model import FACTS, PRODUCTS
 from starkeep.queries import catalog
 from starkeep.queries.trial import trial
@@ -228,3 +231,13 @@ def test_wide_rows_are_broadcast_for_as_many_frequent_keys_as_fit(spark):
     names = spark.range(5000).select(F.col("id").alias("customer_id"), name.alias("name"))
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
         assert broadcast_share(orders, names, "customer_id") > 0.5
+
+
+def codecs_in(folder):
+    footers = map(pq.read_metadata, Path(folder).rglob("part-*.parquet"))
+    return {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows}
+
+
+def test_a_load_compresses_every_table_tightly(spark, awkward_folder, warehouse):
+    run_load(Source(spark, awkward_folder), warehouse.adopt(awkward_folder)).require("fact_orders")
+    assert codecs_in(warehouse.root) == {"ZSTD"}
