@@ -57,10 +57,11 @@ def flag_price_errors(source: Tables, since: dt.date, factor: int = 10) -> DataF
     earlier_orders = headers.where(~is_new).select("order_id", F.year("order_date").alias("year"))
     step = F.round(F.log("unit_price") * STEPS_PER_LOG_UNIT).cast("int").alias("step")
     by_order = not is_small(lines) and not hot_keys(lines, ["order_id"])
+    tasks = tasks_for(lines) if by_order else None
 
     def dealt(rows: DataFrame) -> DataFrame:
         # Removing repeats holds all of a task's lines in memory, so the tasks must grow in number.
-        return fanned_out(rows, "order_id", tasks_for(lines)) if by_order else rows
+        return fanned_out(rows, "order_id", tasks) if by_order else rows
 
     def lines_of(orders: DataFrame) -> DataFrame:
         once = dealt(orders).distinct()

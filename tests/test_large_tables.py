@@ -241,3 +241,10 @@ def codecs_in(folder):
 def test_a_load_compresses_every_table_tightly(spark, awkward_folder, warehouse):
     run_load(Source(spark, awkward_folder), warehouse.adopt(awkward_folder)).require("fact_orders")
     assert codecs_in(warehouse.root) == {"ZSTD"}
+
+
+def test_facts_that_compress_well_are_merged_in_tasks_of_bounded_size(spark, tmp_path):
+    stored = [(line // 100, 1, 19980101, line % 100, 10, 1) for line in range(20_000)]
+    folder = write_data_folder(tmp_path, {"fact_orders": stored})
+    ((_, tasks),) = shuffles_with_small_tasks(spark, "merge_update", folder)
+    assert len(stored) / tasks < 200
