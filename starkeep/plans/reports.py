@@ -15,26 +15,53 @@ from starkeep.operators.calendar import Calendar
 from starkeep.operators.dimension import current_rows
 from starkeep.operators.lookups import SINCE, UNTIL, YEAR, lookup_as_of, timeline
 from starkeep.operators.ordering import latest_per
-from starkeep.operators.skew import spread_join
-from starkeep.plans.model import CUSTOMERS, DEFAULT_CALENDAR, QUANTITY, Tables, revenue
+from starkeep.operators.skew import FREQUENT_ONE_IN, frequent_key_room, spread_join
+from starkeep.plans.model import CUSTOMERS, DEFAULT_CALENDAR, DIMENSIONS, QUANTITY, Tables, revenue
 from starkeep.sources.scratch import materialize
 
 CATEGORY = "product_category_id"
 DAY = "order_date_key"
 
-# Spark SQL over the views of `Warehouse.publish_views`.
-QUARTERLY_SALES = """
+
+def quarterly_sales_sql(warehouse: Tables) -> str:
+    """Spark SQL over `Warehouse.publish_views` for the sales per quarter, country and category.
+
+    It holds for any state of the tables; their present sizes decide only how they are joined.
+    """
+    sold = _join_sql(warehouse, "fact_orders", "dim_products", "product_category_name")
+    bought = _join_sql(warehouse, "sold", "dim_customers", "customer_id", "customer_country")
+    return f"""
+WITH sold AS ({sold}), bought AS ({bought})
 SELECT quarter_name, customer_country, product_category_name,
        count(*) AS facts, count(DISTINCT customer_id) AS buyers,
        coalesce(sum(actual_order_quantity), 0) AS quantity,
        coalesce(sum(actual_order_unit_price * actual_order_quantity), 0) AS revenue
-FROM fact_orders
+FROM bought
 JOIN dim_dates ON date_key = order_date_key
-JOIN dim_customers USING (customer_key)
-JOIN dim_products USING (product_key)
 GROUP BY ALL"""
 
 
+def _join_sql(warehouse: Tables, facts: str, dimension: str, *names: str) -> str:
+    """SQL that adds a dimension's columns to facts. As in `star_join`, frequent keys stay put."""
+    key, columns = DIMENSIONS[dimension].key, ", ".join(names)
+    room = frequent_key_room(warehouse[dimension].select(key, *names)) // len(names)
+    if not room:
+        return f"SELECT f.*, {columns} FROM {facts} f JOIN {dimension} d ON f.{key} = d.{key}"
+    # Neither the sample nor the order is left to chance, so both halves see the same keys.
+    return f"""
+WITH counted AS (
+    SELECT {key} AS listed, count(*) AS sampled FROM fact_orders
+    WHERE {key} IS NOT NULL AND xxhash64(order_id, product_key) % {FREQUENT_ONE_IN} = 0
+    GROUP BY {key}
+),
+frequent AS (SELECT listed FROM counted WHERE sampled > 1 ORDER BY -sampled, listed LIMIT {room}),
+their_rows AS (SELECT /*+ BROADCAST(k) */ * FROM {dimension} SEMI JOIN frequent k ON {key} = listed)
+SELECT /*+ BROADCAST(d) */ f.*, {columns} FROM {facts} f JOIN their_rows d ON f.{key} = d.{key}
+UNION ALL
+SELECT /*+ BROADCAST(k) */ f.*, {columns}
+FROM {facts} f ANTI JOIN frequent k ON f.{key} = listed JOIN {dimension} d ON f.{key} = d.{key}"""
+
+
 def dated_facts(warehouse: Tables, calendar: Calendar) -> DataFrame:
     """The facts whose date key is a day of the calendar."""
     return warehouse["fact_orders"].where(calendar.has_key(DAY))

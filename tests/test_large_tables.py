@@ -248,3 +248,23 @@ def test_facts_that_compress_well_are_merged_in_tasks_of_bounded_size(spark, tmp
     folder = write_data_folder(tmp_path, {"fact_orders": stored})
     ((_, tasks),) = shuffles_with_small_tasks(spark, "merge_update", folder)
     assert len(stored) / tasks < 200
+
+
+def test_the_sales_report_joins_frequent_keys_without_a_shuffle(spark, tmp_path):
+    keys = range(3000)
+    sold = [(n, 7 if n % 3 else n, 76 if n % 2 else n) for n in range(4000)]
+    tables = {
+        "src_categories": [(2, "Sauces")],
+        "src_products": [(key, "Syrup", 2) for key in keys],
+        "src_customers": [(f"{key:05}", "Acme", None, None, None, "Peru") for key in keys],
+        "src_orders": [(n, f"{buyer:05}", dt.datetime(1998, 1, 1)) for n, buyer, _ in sold],
+        "src_order_details": [(n, product, 10, 1) for n, _, product in sold],
+        "dim_products": [(key, key, "Syrup", 2, f"K{key % 3}", 19950101, None, 1) for key in keys],
+        "dim_customers": [
+            (key, f"{key // 2:05}", "Acme", None, None, 19950101, None, key % 2) for key in keys
+        ],
+        "fact_orders": [(n, buyer, 19980101, product, 10, 1) for n, buyer, product in sold],
+    }
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        report = checked(spark, "query_warehouse_by_name", write_data_folder(tmp_path, tables))
+    assert "BroadcastHashJoin LeftAnti" in physical_plan(report)
