@@ -268,3 +268,17 @@ def test_the_sales_report_joins_frequent_keys_without_a_shuffle(spark, tmp_path)
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
         report = checked(spark, "query_warehouse_by_name", write_data_folder(tmp_path, tables))
     assert "BroadcastHashJoin LeftAnti" in physical_plan(report)
+
+
+def test_a_dimension_row_is_either_broadcast_or_shuffled(spark, sales, monkeypatch):
+    tables, join = [], skew.spread_join
+
+    def recording_join(rows, table, *arguments, **options):
+        tables.append(table)
+        return join(rows, table, *arguments, **options)
+
+    monkeypatch.setattr(skew, "spread_join", recording_join)
+    products = spark.range(9000).selectExpr("id AS product_id", "string(id) AS product_name")
+    skew.star_join(sales, {"product_id": products}, "left")
+    one, other = map(rows_of, tables)
+    assert one + other == rows_of(products)
