@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starkeep import Load, Source
 from starkeep.operators import lookups, skew
-from starkeep.plans import fact_layout, facts
+from starkeep.plans import exports, fact_layout, facts
 from starkeep.plans.load import run_load
 from starkeep.plans.model import FACTS, PRODUCTS
 from starkeep.queries import catalog
@@ -282,3 +282,17 @@ def test_a_dimension_row_is_either_broadcast_or_shuffled(spark, sales, monkeypat
     skew.star_join(sales, {"product_id": products}, "left")
     one, other = map(rows_of, tables)
     assert one + other == rows_of(products)
+
+
+def test_a_star_join_shuffles_rows_before_a_broadcast_widens_them(spark, sales):
+    shops = spark.range(10).selectExpr("id AS shop", "string(id) AS shop_name")
+    products = spark.range(9000).selectExpr("id AS product_id", "string(id) AS product_name")
+    joined = skew.star_join(sales, {"shop": shops, "product_id": products}, "left")
+    shuffled = re.findall(r"\) Exchange\nInput.*", physical_plan(joined))
+    assert shuffled and not any("shop_name" in columns for columns in shuffled)
+    assert joined.columns == [*sales.columns, "shop_name", "product_name"]
+
+
+def test_an_export_is_compressed_tightly(awkward_folder, warehouse, tmp_path):
+    exports.export_tables(warehouse.adopt(awkward_folder), str(tmp_path / "export"))
+    assert codecs_in(tmp_path / "export") == {"ZSTD"}
